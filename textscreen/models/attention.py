@@ -1,0 +1,173 @@
+"""The arithmetic of a transformer classifier on one mini-batch (Sanh et al., 2019).
+
+Every layer returns its output and a function that takes the loss's gradient in that output,
+adds the gradients of the layer's own tensors, and returns the gradient in its input.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+Tensors = dict[str, np.ndarray]
+Step = tuple[np.ndarray, Callable]
+
+WORD_VECTORS = "distilbert.embeddings.word_embeddings.weight"
+POSITION_VECTORS = "distilbert.embeddings.position_embeddings.weight"
+INPUT_NORM = "distilbert.embeddings.LayerNorm"
+BLOCK = "distilbert.transformer.layer.{}"
+NORM_EPSILON = 1e-12
+
+# Abramowitz and Stegun 7.1.26, which gives the error function to within 1.5e-7.
+ERF_SCALE = 0.3275911
+ERF_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+
+
+def tensor_shapes(config: dict) -> dict[str, tuple[int, ...]]:
+    """The name and shape of every tensor of a model with this configuration."""
+    width, hidden = config["dim"], config["hidden_dim"]
+    block = {
+        **{f"attention.{role}_lin": (width, width) for role in ("q", "k", "v", "out")},
+        "sa_layer_norm": (width,),
+        "ffn.lin1": (hidden, width),
+        "ffn.lin2": (width, hidden),
+        "output_layer_norm": (width,),
+    }
+    layers = {INPUT_NORM: (width,), "pre_classifier": (width, width), "classifier": (2, width)}
+    for depth in range(config["n_layers"]):
+        layers |= {f"{BLOCK.format(depth)}.{name}": shape for name, shape in block.items()}
+    return {
+        WORD_VECTORS: (config["vocab_size"], width),
+        POSITION_VECTORS: (config["max_position_embeddings"], width),
+        **{f"{name}.weight": shape for name, shape in layers.items()},
+        **{f"{name}.bias": shape[:1] for name, shape in layers.items()},
+    }
+
+
+def as_tensors(vector: np.ndarray, config: dict) -> Tensors:
+    """Views, by tensor name, into one flat vector of parameters."""
+    shapes = tensor_shapes(config)
+    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Softmax over the last axis."""
+    shares = np.exp(scores - scores.max(-1, keepdims=True))
+    shares /= shares.sum(-1, keepdims=True)
+    return shares
+
+
+def _gelu(inputs: np.ndarray) -> Step:
+    bell = np.exp(-0.5 * inputs * inputs)
+    base, series = 1 / (1 + ERF_SCALE / math.sqrt(2) * np.abs(inputs)), 0.0
+    for coefficient in reversed(ERF_COEFFICIENTS):
+        series = (series + coefficient) * base
+    share = 0.5 + np.copysign(0.5 - 0.5 * series * bell, inputs)
+    return inputs * share, lambda out: out * (share + inputs * bell / math.sqrt(2 * math.pi))
+
+
+class Encoder:
+    """A transformer over a flat vector of ``parameters``, with an optional ``gradient`` buffer."""
+
+    def __init__(self, config: dict, parameters: np.ndarray, gradient: np.ndarray | None = None):
+        self._config = config
+        self._tensors = as_tensors(parameters, config)
+        self._gradients = {} if gradient is None else as_tensors(gradient, config)
+
+    def logits(self, ids: np.ndarray, mask: np.ndarray) -> Step:
+        """The (legit, scam) logits of padded sequences; padding affects nothing."""
+        length = ids.shape[1]
+        embedded = self._tensors[WORD_VECTORS][ids] + self._tensors[POSITION_VECTORS][:length]
+        hidden, input_back = self._norm(INPUT_NORM, embedded)
+        barrier = np.where(mask, 0, -np.inf).astype(hidden.dtype)[:, None, None, :]
+        block_backs = []
+        for depth in range(self._config["n_layers"]):
+            # Only the first position is classified, so the last block computes no other.
+            kept = 1 if depth == self._config["n_layers"] - 1 else length
+            hidden, block_back = self._block(BLOCK.format(depth), hidden, barrier, kept)
+            block_backs.append(block_back)
+        pooled, pooled_back = self._linear("pre_classifier", hidden[:, 0])
+        logits, logits_back = self._linear("classifier", np.maximum(pooled, 0))
+
+        def back(out: np.ndarray) -> None:
+            out = pooled_back(logits_back(out) * (pooled > 0))[:, None]
+            for block_back in reversed(block_backs):
+                out = block_back(out)
+            out = input_back(out)
+            np.add.at(self._gradients[WORD_VECTORS], ids, out)
+            self._gradients[POSITION_VECTORS][:length] += out.sum(0)
+
+        return logits, back
+
+    def _block(self, name: str, inputs: np.ndarray, barrier: np.ndarray, kept: int) -> Step:
+        attended, attended_back = self._attention(f"{name}.attention", inputs, barrier, kept)
+        middle, middle_back = self._norm(f"{name}.sa_layer_norm", inputs[:, :kept] + attended)
+        widened, widened_back = self._linear(f"{name}.ffn.lin1", middle)
+        active, active_back = _gelu(widened)
+        narrowed, narrowed_back = self._linear(f"{name}.ffn.lin2", active)
+        outputs, outputs_back = self._norm(f"{name}.output_layer_norm", middle + narrowed)
+
+        def back(out: np.ndarray) -> np.ndarray:
+            out = outputs_back(out)
+            out = middle_back(out + widened_back(active_back(narrowed_back(out))))
+            total = attended_back(out)
+            total[:, :kept] += out
+            return total
+
+        return outputs, back
+
+    def _attention(self, name: str, inputs: np.ndarray, barrier: np.ndarray, kept: int) -> Step:
+        heads = self._config["n_heads"]
+        scale = math.sqrt(heads / inputs.shape[-1])
+
+        def by_head(values: np.ndarray) -> np.ndarray:
+            return values.reshape(*values.shape[:2], heads, -1).swapaxes(1, 2)
+
+        def joined(values: np.ndarray) -> np.ndarray:
+            return values.swapaxes(1, 2).reshape(len(values), values.shape[2], -1)
+
+        queries, queries_back = self._linear(f"{name}.q_lin", inputs[:, :kept])
+        keys, keys_back = self._linear(f"{name}.k_lin", inputs)
+        values, values_back = self._linear(f"{name}.v_lin", inputs)
+        queries, keys, values = by_head(queries * scale), by_head(keys), by_head(values)
+        shares = softmax(queries @ keys.mT + barrier)
+        outputs, outputs_back = self._linear(f"{name}.out_lin", joined(shares @ values))
+
+        def back(out: np.ndarray) -> np.ndarray:
+            out = by_head(outputs_back(out))
+            pull = shares * (out @ values.mT)
+            pull -= shares * pull.sum(-1, keepdims=True)
+            total = values_back(joined(shares.mT @ out)) + keys_back(joined(pull.mT @ queries))
+            total[:, :kept] += queries_back(joined(pull @ keys) * scale)
+            return total
+
+        return outputs, back
+
+    def _linear(self, name: str, inputs: np.ndarray) -> Step:
+        weight = self._tensors[f"{name}.weight"]
+        rows = inputs.reshape(-1, inputs.shape[-1])
+
+        def back(out: np.ndarray) -> np.ndarray:
+            out = out.reshape(len(rows), -1)
+            self._gradients[f"{name}.weight"] += out.T @ rows
+            self._gradients[f"{name}.bias"] += out.sum(0)
+            return (out @ weight).reshape(inputs.shape)
+
+        outputs = rows @ weight.T + self._tensors[f"{name}.bias"]
+        return outputs.reshape(*inputs.shape[:-1], -1), back
+
+    def _norm(self, name: str, inputs: np.ndarray) -> Step:
+        weight = self._tensors[f"{name}.weight"]
+        centred = inputs - inputs.mean(-1, keepdims=True)
+        deviation = np.sqrt((centred * centred).mean(-1, keepdims=True) + NORM_EPSILON)
+        unit = centred / deviation
+
+        def back(out: np.ndarray) -> np.ndarray:
+            self._gradients[f"{name}.weight"] += (out * unit).sum((0, 1))
+            self._gradients[f"{name}.bias"] += out.sum((0, 1))
+            out = out * weight
+            along = unit * (out * unit).mean(-1, keepdims=True)
+            return (out - out.mean(-1, keepdims=True) - along) / deviation
+
+        return unit * weight + self._tensors[f"{name}.bias"], back

@@ -1,0 +1,53 @@
+"""One pass of an iterative fit: parameters go out to every shard, and a vector comes back."""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from textscreen.operators.id_lists import IdLists
+
+Examples = Iterable[tuple[IdLists, np.ndarray]]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a fit. Their lineage stays, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def combine_shards(
+    encoded: DataFrame,
+    parameters: np.ndarray,
+    compute: Callable[[np.ndarray, Examples], np.ndarray],
+    combine: Callable[[str], Column],
+    size: int,
+) -> np.ndarray:
+    """Run ``compute`` on each partition of ``ids`` and ``label``, and combine the vectors.
+
+    The non-zero entries are combined by an ordinary aggregation on their index, so only one
+    vector of length ``size`` is ever fetched, however many shards there are.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(parameters)
+
+    def shard_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = ((IdLists.from_arrow(b["ids"]), b["label"].to_numpy()) for b in batches)
+        vector = compute(shared.value, examples)
+        index = np.flatnonzero(vector).astype(np.int32)
+        yield pa.record_batch({"index": index, "value": vector[index]})
+
+    value_type = "FLOAT" if parameters.dtype == np.float32 else "DOUBLE"
+    entries = encoded.mapInArrow(shard_entries, f"index INT, value {value_type}")
+    try:
+        totals = entries.groupBy("index").agg(combine("value").cast(value_type)).toArrow()
+    finally:
+        shared.destroy()
+    combined = np.zeros(size, parameters.dtype)
+    combined[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
+    return combined

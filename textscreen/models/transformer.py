@@ -1,0 +1,201 @@
+"""Scoring with, and fine-tuning, an uncased DistilBERT-style transformer across the cluster.
+
+Models are exchanged in the usual folder layout of ``config.json``, ``vocab.txt`` and
+``model.safetensors``. Tasks need only NumPy.
+"""
+
+import json
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from textscreen.errors import InputError, ModelNotFoundError
+from textscreen.models.attention import Encoder, Tensors, as_tensors, softmax, tensor_shapes
+from textscreen.models.base import ModelFolder, with_logits
+from textscreen.models.epochs import Learner
+from textscreen.models.passes import Examples
+from textscreen.operators.encoding import MAX_RESIDENT_BYTES, Vocabulary
+from textscreen.operators.id_lists import IdLists
+from textscreen.settings import (
+    LABEL_NAMES,
+    MAX_IDS,
+    SCORE_BATCH_SIZE,
+    SEED,
+    TRAIN_BATCH_SIZE,
+    WEIGHT_DECAY,
+)
+from textscreen.sources.files import Location, child, unique_name
+
+MODEL_FILES = CONFIG, TOKENS, WEIGHTS = ("config.json", "vocab.txt", "model.safetensors")
+TENSOR_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+HEAD_LAYERS = ("pre_classifier", "classifier")
+NEW_WEIGHT_DEVIATION = 0.02
+
+
+def read_tensors(content: bytes) -> Tensors:
+    """The floating-point tensors of a safetensors file."""
+    data_start = 8 + int.from_bytes(content[:8], "little")
+    data = memoryview(content)[data_start:]
+    tensors = {}
+    for name, entry in json.loads(content[8:data_start]).items():
+        if entry.get("dtype") in TENSOR_TYPES:
+            values = np.frombuffer(data[slice(*entry["data_offsets"])], TENSOR_TYPES[entry["dtype"]])
+            tensors[name] = values.reshape(entry["shape"])
+    return tensors
+
+
+def write_tensors(tensors: Tensors) -> bytes:
+    """Tensors as a safetensors file, in single precision."""
+    entries, end = {"__metadata__": {"format": "pt"}}, 0
+    for name, values in tensors.items():
+        start, end = end, end + 4 * values.size
+        entries[name] = {"dtype": "F32", "shape": values.shape, "data_offsets": [start, end]}
+    header = json.dumps(entries).encode()
+    header += b" " * (-len(header) % 8)
+    data = [values.astype(TENSOR_TYPES["F32"]).tobytes() for values in tensors.values()]
+    return b"".join([len(header).to_bytes(8, "little"), header, *data])
+
+
+def _similar_lengths(texts: IdLists, batch_size: int) -> list[np.ndarray]:
+    """The texts in batches of similar length, which wastes the least work on padding."""
+    by_length = np.argsort(texts.lengths, kind="stable")
+    return [by_length[start : start + batch_size] for start in range(0, len(texts), batch_size)]
+
+
+class TransformerModel:
+    """A transformer's configuration, vocabulary and parameters."""
+
+    KIND = "transformer"
+    label_names = LABEL_NAMES
+
+    def __init__(self, spark: SparkSession, config: dict, tokens: list[str], parameters: np.ndarray):
+        self.spark, self.config, self.tokens, self.parameters = spark, config, tokens, parameters
+        max_ids = min(MAX_IDS, config["max_position_embeddings"])
+        self.vocabulary = Vocabulary(spark, tokens, max_tokens=max_ids - 2)
+        self._shared = spark.sparkContext.broadcast(parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, head_seed: int | None = None) -> "TransformerModel":
+        """Load a model folder; with ``head_seed``, a missing head is drawn at random."""
+        folder = child(path, ModelFolder(spark, path).description.get("files", ""))
+        files = {name: Location(spark, child(folder, name)) for name in MODEL_FILES}
+        missing = [name for name, file in files.items() if not file.exists()]
+        if missing:
+            raise ModelNotFoundError(f"The model folder {path} lacks {', '.join(missing)}.")
+        if sum(file.size() for file in files.values()) > MAX_RESIDENT_BYTES:
+            raise InputError(f"The model at {path} is larger than {MAX_RESIDENT_BYTES} bytes.")
+        config = json.loads(files[CONFIG].read_bytes())
+        if (config.get("model_type"), config.get("activation", "gelu")) != ("distilbert", "gelu"):
+            raise InputError(f"The model at {path} is not a DistilBERT with GELU activation.")
+        tokens = files[TOKENS].read_bytes().decode().replace("\r", "").rstrip("\n").split("\n")
+        tensors = read_tensors(files[WEIGHTS].read_bytes())
+        shapes = tensor_shapes(config)
+        if head_seed is not None:
+            tensors = _new_head(shapes, head_seed) | tensors
+        wrong = [name for name, shape in shapes.items() if np.shape(tensors.get(name)) != shape]
+        if wrong:
+            raise InputError(f"In {path}, tensors are missing or misshapen: {', '.join(wrong)}.")
+        parameters = np.concatenate([tensors[name].ravel() for name in shapes], dtype=np.float32)
+        return cls(spark, config, tokens, parameters)
+
+    def save(self, path: str) -> None:
+        labels = {
+            "id2label": dict(enumerate(self.label_names)),
+            "label2id": {name: label for label, name in enumerate(self.label_names)},
+        }
+        contents = {
+            CONFIG: json.dumps(self.config | labels, indent=2).encode(),
+            TOKENS: "".join(f"{token}\n" for token in self.tokens).encode(),
+            WEIGHTS: write_tensors(as_tensors(self.parameters, self.config)),
+        }
+        subfolder = unique_name("files")
+        for name, content in contents.items():
+            Location(self.spark, child(path, subfolder, name)).create(content)
+        encoding = {"max_tokens": self.vocabulary.max_tokens}
+        ModelFolder(self.spark, path).publish(self.KIND, encoding, {}, files=subfolder)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        config, vocabulary, shared = self.config, self.vocabulary, self._shared
+
+        @F.arrow_udf("legit DOUBLE, scam DOUBLE")
+        def transformer_logits(texts: pa.Array) -> pa.Array:
+            encoder, sequences = Encoder(config, shared.value), vocabulary.sequences(texts)
+            logits = np.zeros((len(texts), 2))
+            for batch in _similar_lengths(sequences, SCORE_BATCH_SIZE):
+                logits[batch] = encoder.logits(*sequences.take(batch).padded())[0]
+            return pa.StructArray.from_arrays(logits.T, LABEL_NAMES, mask=texts.is_null())
+
+        scored = rows.withColumn("outputs", transformer_logits.asNondeterministic()("text"))
+        return with_logits(scored, F.col("outputs.legit"), F.col("outputs.scam")).drop("outputs")
+
+
+def _new_head(shapes: dict[str, tuple[int, ...]], seed: int) -> Tensors:
+    generator = np.random.default_rng(seed)
+    return {
+        name: generator.normal(0, NEW_WEIGHT_DEVIATION if len(shape) > 1 else 0, shape)
+        for name, shape in shapes.items()
+        if name.startswith(HEAD_LAYERS)
+    }
+
+
+@dataclass(frozen=True)
+class TransformerRecipe:
+    """Fine-tunes every layer of a pretrained model with AdamW (Loshchilov and Hutter, 2019)."""
+
+    pretrained_path: str
+    learning_rate: float = 2e-5
+    batch_size: int = TRAIN_BATCH_SIZE
+    weight_decay: float = WEIGHT_DECAY
+    momentum: tuple[float, float] = (0.9, 0.999)
+    max_gradient_norm: float = 1.0
+    rows_per_shard: int = 50_000
+    seed: int = SEED
+
+    def start(self, examples: DataFrame) -> Learner:
+        spark = examples.sparkSession
+        return self.resume(TransformerModel.load(spark, self.pretrained_path, self.seed))
+
+    def resume(self, checkpoint: TransformerModel) -> Learner:
+        config, vocabulary = checkpoint.config, checkpoint.vocabulary
+
+        @F.arrow_udf("ARRAY<INT>")
+        def input_ids(texts: pa.Array) -> pa.Array:
+            return vocabulary.sequences(texts).to_arrow(pa.int32())
+
+        def descend(parameters: np.ndarray, examples: Examples, pace: float) -> None:
+            self._descend(config, parameters, examples, pace * self.learning_rate)
+
+        def to_model(parameters: np.ndarray) -> TransformerModel:
+            return TransformerModel(checkpoint.spark, config, checkpoint.tokens, parameters)
+
+        return Learner(checkpoint.parameters, input_ids("text"), descend, to_model)
+
+    def _batches(self, examples: Examples) -> Iterator[tuple[IdLists, np.ndarray]]:
+        for texts, labels in examples:
+            # The texts come in random order, so ordering batches by a member shuffles them.
+            batches = _similar_lengths(texts, self.batch_size)
+            for batch in sorted(batches, key=lambda members: members[0]):
+                yield texts.take(batch), labels[batch]
+
+    def _descend(self, config: dict, parameters: np.ndarray, examples: Examples, rate: float) -> None:
+        gradient, mean, square, decay = np.zeros((4, len(parameters)), parameters.dtype)
+        for tensor in as_tensors(decay, config).values():
+            tensor.fill(self.weight_decay if tensor.ndim > 1 else 0)
+        encoder = Encoder(config, parameters, gradient)
+        first, second = self.momentum
+        for step, (texts, labels) in enumerate(self._batches(examples), start=1):
+            logits, back = encoder.logits(*texts.padded())
+            errors = softmax(logits)
+            errors[np.arange(len(labels)), labels] -= 1
+            gradient.fill(0)
+            back(errors / len(labels))
+            gradient /= max(1, np.linalg.norm(gradient) / self.max_gradient_norm)
+            mean += (1 - first) * (gradient - mean)
+            square += (1 - second) * (gradient * gradient - square)
+            correction = math.sqrt(1 - second**step) / (1 - first**step)
+            parameters -= rate * (correction * mean / (np.sqrt(square) + 1e-8) + decay * parameters)

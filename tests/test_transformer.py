@@ -1,0 +1,126 @@
+"""The transformer's arithmetic, its folder format, and fine-tuning across shards."""
+
+import json
+import math
+
+import numpy as np
+import pytest
+
+from tests.helpers import assert_same_rows
+from tests.odd_tables import TEXTS, write_rows
+from textscreen.errors import InputError, ModelNotFoundError
+from textscreen.models import attention
+from textscreen.models.attention import Encoder, as_tensors, tensor_shapes
+from textscreen.models.loading import load_model
+from textscreen.models.transformer import TransformerModel, TransformerRecipe, write_tensors
+from textscreen.operators.encoding import SPECIAL_TOKENS
+from textscreen.operators.frames import literal_table
+from textscreen.plans.train import EpochTrainer, train
+
+TOKENS = [*SPECIAL_TOKENS, "win", "prize", "lunch", "noon", "a", "at", "now", "!"]
+CONFIG = {
+    "model_type": "distilbert",
+    "vocab_size": len(TOKENS),
+    "max_position_embeddings": 12,
+    "dim": 8,
+    "hidden_dim": 12,
+    "n_layers": 2,
+    "n_heads": 2,
+}
+
+
+def random_parameters(deviation=0.5):
+    size = sum(map(math.prod, tensor_shapes(CONFIG).values()))
+    parameters = np.random.default_rng(5).normal(0, deviation, size)
+    for name, tensor in as_tensors(parameters, CONFIG).items():
+        if name.lower().endswith("norm.weight"):
+            tensor += 1
+    return parameters
+
+
+def textbook_logits(parameters, ids):
+    """One unpadded sequence through every position of every block."""
+    tensors = as_tensors(parameters, CONFIG)
+
+    def linear(name, values):
+        return values @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
+
+    def norm(name, values):
+        unit = (values - values.mean(1, keepdims=True)) / values.std(1, keepdims=True)
+        return unit * tensors[f"{name}.weight"] + tensors[f"{name}.bias"]
+
+    def attend(queries, keys, values):
+        weights = np.exp(queries @ keys.T / math.sqrt(keys.shape[1]))
+        return weights / weights.sum(1, keepdims=True) @ values
+
+    hidden = tensors[attention.WORD_VECTORS][ids] + tensors[attention.POSITION_VECTORS][: len(ids)]
+    hidden = norm(attention.INPUT_NORM, hidden)
+    for block in map(attention.BLOCK.format, range(CONFIG["n_layers"])):
+        roles = [np.hsplit(linear(f"{block}.attention.{role}_lin", hidden), 2) for role in "qkv"]
+        mixed = linear(f"{block}.attention.out_lin", np.hstack(list(map(attend, *roles))))
+        hidden = norm(f"{block}.sa_layer_norm", hidden + mixed)
+        wide = linear(f"{block}.ffn.lin1", hidden)
+        active = wide * (1 + np.vectorize(math.erf)(wide / math.sqrt(2))) / 2
+        hidden = norm(f"{block}.output_layer_norm", hidden + linear(f"{block}.ffn.lin2", active))
+    return linear("classifier", np.maximum(linear("pre_classifier", hidden[0]), 0))
+
+
+@pytest.fixture
+def pretrained(tmp_path):
+    """A plain model folder without a classification head."""
+    tensors = as_tensors(random_parameters(0.2), CONFIG)
+    body = {name: tensor for name, tensor in tensors.items() if "classifier" not in name}
+    folder = tmp_path / "pretrained"
+    folder.mkdir()
+    (folder / "config.json").write_text(json.dumps(CONFIG))
+    (folder / "vocab.txt").write_text("\n".join(TOKENS) + "\n")
+    (folder / "model.safetensors").write_bytes(write_tensors(body))
+    return str(folder)
+
+
+def test_gradients_match_finite_differences():
+    parameters = random_parameters()
+    ids = np.array([[2, 4, 4, 7, 3], [2, 6, 3, 0, 0]])
+    pull, gradient = np.array([[0.3, -1.0], [0.7, 0.2]]), np.zeros_like(parameters)
+    Encoder(CONFIG, parameters, gradient).logits(ids, ids > 0)[1](pull)
+
+    def value(at):
+        return np.sum(Encoder(CONFIG, at).logits(ids, ids > 0)[0] * pull)
+
+    steps = np.eye(len(parameters)) * 1e-6
+    slopes = [(value(parameters + step) - value(parameters - step)) / 2e-6 for step in steps]
+    np.testing.assert_allclose(gradient, slopes, atol=1e-4)
+
+
+def test_saved_model_scores_like_the_textbook_whatever_the_batching(spark, tmp_path):
+    parameters = random_parameters()
+    TransformerModel(spark, CONFIG, TOKENS, parameters.astype(np.float32)).save(str(tmp_path))
+    model, texts = load_model(spark, str(tmp_path)), literal_table(spark, zip(TEXTS), "text STRING")
+    encoded = model.vocabulary.encode_subwords(texts.dropna()).collect()
+    expected = [(row.text, *textbook_logits(parameters, row.input_ids)) for row in encoded]
+    for rows in (texts.coalesce(1), texts.repartition(7)):
+        assert_same_rows(model.score(rows).drop("margin"), [*expected, (None,) * 3], tolerance=1e-4)
+
+
+def test_incomplete_folders_are_refused(spark, pretrained, tmp_path):
+    with pytest.raises(InputError, match="classifier.weight"):
+        load_model(spark, pretrained)
+    (tmp_path / "config.json").write_text(json.dumps(CONFIG))
+    with pytest.raises(ModelNotFoundError, match="vocab.txt"):
+        load_model(spark, str(tmp_path))
+
+
+def test_fine_tuning_learns_and_resumes(spark, pretrained, tmp_path):
+    chance, rows = np.random.default_rng(1), []
+    for row_id in range(2000):
+        clue = chance.choice([["lunch", "noon"], ["win", "prize"]][row_id % 2])
+        words = [clue, *chance.choice(["a", "at", "now", "!"], chance.integers(5))]
+        rows.append((row_id, " ".join(chance.permutation(words)), row_id % 2, "sms"))
+    corpus = write_rows(tmp_path / "corpus.parquet", "corpus", rows)
+    recipe = TransformerRecipe(pretrained, learning_rate=0.02, rate_scaling=1)
+
+    straight = train(spark, corpus, str(tmp_path / "straight"), recipe)
+    assert straight.test.f1 > 0.95
+    EpochTrainer(spark, corpus, str(tmp_path / "stopped"), recipe).run_epochs(until=1)
+    resumed = train(spark, corpus, str(tmp_path / "stopped"), recipe)
+    np.testing.assert_allclose(resumed.history, straight.history, atol=1e-4)

@@ -11,13 +11,17 @@ WHITE_SPACE = (
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 # The ASCII control characters other than tab, LF and CR.
-CONTROL_PATTERN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]"
+CONTROL_PATTERN = r"\p{Cntrl}(?<![\t\n\r])"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    white_space = F.lit(WHITE_SPACE)
+    rest = F.ltrim(text, white_space)
+    # rtrim walks the whole text, so it is skipped where the last byte is a visible character.
+    visible_end = F.substring(rest.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(visible_end, rest).otherwise(F.rtrim(rest, white_space))
 
 
 def clean(text: Column | str) -> Column:

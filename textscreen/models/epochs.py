@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.randomness import random_key
 from textscreen.models.base import Model
-from textscreen.models.passes import Examples, combine_shards
+from textscreen.models.passes import Examples, combine_shards, encode_examples
+from textscreen.operators.id_lists import IdLists
 from textscreen.operators.metrics import quality
 from textscreen.settings import EPOCHS, PATIENCE, SEED
 
@@ -29,14 +31,14 @@ class Learner(NamedTuple):
 
     Attributes:
         parameters: All its parameters as one vector.
-        ids: The ``text`` column as the ids that ``descend`` reads.
+        encode: Turns texts into the ids that ``descend`` reads. It runs inside tasks.
         descend: Improves parameters in place on a shard's examples, with the learning rate
             multiplied by the last argument. It runs inside tasks.
         to_model: Turns parameters back into a model.
     """
 
     parameters: np.ndarray
-    ids: Column
+    encode: Callable[[pa.Array], IdLists]
     descend: Callable[[np.ndarray, Examples, float], None]
     to_model: Callable[[np.ndarray], Model]
 
@@ -97,8 +99,7 @@ def best_epoch(history: list[Quality]) -> int:
 def shard(examples: DataFrame, rows: int, learner: Learner, rows_per_shard: int) -> DataFrame:
     """Encode the ``rows`` training examples, one partition per shard."""
     shards = max(MIN_SHARDS, math.ceil(rows / rows_per_shard))
-    dealt = examples.repartition(shards, "row_id")
-    return dealt.select("row_id", learner.ids.alias("ids"), "label")
+    return encode_examples(examples.repartition(shards, "row_id"), learner.encode)
 
 
 def run_epoch(shards: DataFrame, learner: Learner, epoch: int, schedule: Schedule) -> Learner:

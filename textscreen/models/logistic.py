@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textscreen.errors import TextScreenError
 from textscreen.functions.verdicts import log_loss
-from textscreen.models.passes import Examples, cached, combine_shards
+from textscreen.models.passes import Examples, cached, combine_shards, encode_examples
 from textscreen.models.word_model import WordModel
 from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent, sigmoid, word_lookup
 from textscreen.settings import WEIGHT_DECAY
@@ -105,9 +105,9 @@ def _fit_dense(examples: DataFrame, features: pa.Table, ridge: float) -> np.ndar
     start = np.zeros(len(features))
     start[0] = math.log(prior / (1 - prior))
     curvature = prior * (1 - prior) * counts / rows + penalty
-    ids = PRESENCE.id_column(examples.sparkSession, features["token"].to_pylist())
+    encode = PRESENCE.encoder(examples.sparkSession, features["token"].to_pylist())
 
-    with cached(examples.select(ids.alias("ids"), "label")) as encoded:
+    with cached(encode_examples(examples.select("text", "label"), encode)) as encoded:
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             size = len(weights) + 1

@@ -3,6 +3,7 @@
 Candidates that differ in their training rows or their smoothing share a single counting pass.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,11 @@ class WordCounts:
         """The number of examples in a subset."""
         return sum(self._totals[subset].rows)
 
+    def prior_margin(self, subset: object) -> float:
+        """The smoothed log odds of scam in a subset, which exist even if it lacks a label."""
+        legit, scam = self._totals[subset].rows
+        return math.log((scam + LAPLACE) / (legit + LAPLACE))
+
     def models(self, candidates: Mapping[object, tuple[object, float]]) -> WordModelSet:
         """A model per named (subset, smoothing), except where the subset lacks either label."""
         weights = {

@@ -34,10 +34,10 @@ class SubwordVectors:
 
     def pooler(self) -> Callable[[pa.Array], np.ndarray]:
         """A function for tasks that gives each text the mean vector of its input ids."""
-        vocabulary, dimensions = self._vocabulary, self._dimensions
+        encode, dimensions = self._vocabulary.sequencer(), self._dimensions
 
         def pool(texts: pa.Array) -> np.ndarray:
-            sequences = vocabulary.sequences(texts)
+            sequences = encode(texts)
             sums = np.column_stack([sequences.sums(values) for values in dimensions.value])
             return sums / sequences.lengths[:, None]
 

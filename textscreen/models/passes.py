@@ -13,6 +13,16 @@ from textscreen.operators.id_lists import IdLists
 Examples = Iterable[tuple[IdLists, np.ndarray]]
 
 
+def encode_examples(examples: DataFrame, encode: Callable[[pa.Array], IdLists]) -> DataFrame:
+    """Replace ``text`` by the ``ids`` that ``encode`` gives it, so that passes can reuse them."""
+
+    @F.arrow_udf("ARRAY<INT>")
+    def token_positions(texts: pa.Array) -> pa.Array:
+        return encode(texts).to_arrow(pa.int32())
+
+    return examples.withColumn("ids", token_positions("text")).drop("text")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a fit. Their lineage stays, so lost blocks are recomputed."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textscreen.errors import InputError, ModelNotFoundError
 from textscreen.models.attention import Encoder, Tensors, as_tensors, softmax, tensor_shapes
 from textscreen.models.base import ModelFolder, with_logits
-from textscreen.models.epochs import Learner
+from textscreen.models.epochs import MIN_SHARDS, Learner
 from textscreen.models.passes import Examples
 from textscreen.operators.encoding import MAX_RESIDENT_BYTES, Vocabulary
 from textscreen.operators.id_lists import IdLists
@@ -77,7 +77,6 @@ class TransformerModel:
         self.spark, self.config, self.tokens, self.parameters = spark, config, tokens, parameters
         max_ids = min(MAX_IDS, config["max_position_embeddings"])
         self.vocabulary = Vocabulary(spark, tokens, max_tokens=max_ids - 2)
-        self._shared = spark.sparkContext.broadcast(parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, head_seed: int | None = None) -> "TransformerModel":
@@ -120,11 +119,12 @@ class TransformerModel:
         ModelFolder(self.spark, path).publish(self.KIND, encoding, {}, files=subfolder)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        config, vocabulary, shared = self.config, self.vocabulary, self._shared
+        config, encode = self.config, self.vocabulary.sequencer()
+        shared = self.spark.sparkContext.broadcast(self.parameters)
 
         @F.arrow_udf("legit DOUBLE, scam DOUBLE")
         def transformer_logits(texts: pa.Array) -> pa.Array:
-            encoder, sequences = Encoder(config, shared.value), vocabulary.sequences(texts)
+            encoder, sequences = Encoder(config, shared.value), encode(texts)
             logits = np.zeros((len(texts), 2))
             for batch in _similar_lengths(sequences, SCORE_BATCH_SIZE):
                 logits[batch] = encoder.logits(*sequences.take(batch).padded())[0]
@@ -145,10 +145,16 @@ def _new_head(shapes: dict[str, tuple[int, ...]], seed: int) -> Tensors:
 
 @dataclass(frozen=True)
 class TransformerRecipe:
-    """Fine-tunes every layer of a pretrained model with AdamW (Loshchilov and Hutter, 2019)."""
+    """Fine-tunes every layer of a pretrained model with AdamW (Loshchilov and Hutter, 2019).
+
+    Averaging k shards divides each batch's effect by k. Shards therefore step ``rate_scaling``
+    times further (Goyal et al., 2017), so that a batch moves the shared model by
+    ``learning_rate``. Corpora that need more shards have batches to spare, and scale no further.
+    """
 
     pretrained_path: str
     learning_rate: float = 2e-5
+    rate_scaling: float = MIN_SHARDS
     batch_size: int = TRAIN_BATCH_SIZE
     weight_decay: float = WEIGHT_DECAY
     momentum: tuple[float, float] = (0.9, 0.999)
@@ -161,19 +167,16 @@ class TransformerRecipe:
         return self.resume(TransformerModel.load(spark, self.pretrained_path, self.seed))
 
     def resume(self, checkpoint: TransformerModel) -> Learner:
-        config, vocabulary = checkpoint.config, checkpoint.vocabulary
-
-        @F.arrow_udf("ARRAY<INT>")
-        def input_ids(texts: pa.Array) -> pa.Array:
-            return vocabulary.sequences(texts).to_arrow(pa.int32())
+        config = checkpoint.config
 
         def descend(parameters: np.ndarray, examples: Examples, pace: float) -> None:
-            self._descend(config, parameters, examples, pace * self.learning_rate)
+            rate = pace * self.learning_rate * self.rate_scaling
+            self._descend(config, parameters, examples, rate)
 
         def to_model(parameters: np.ndarray) -> TransformerModel:
             return TransformerModel(checkpoint.spark, config, checkpoint.tokens, parameters)
 
-        return Learner(checkpoint.parameters, input_ids("text"), descend, to_model)
+        return Learner(checkpoint.parameters, checkpoint.vocabulary.sequencer(), descend, to_model)
 
     def _batches(self, examples: Examples) -> Iterator[tuple[IdLists, np.ndarray]]:
         for texts, labels in examples:

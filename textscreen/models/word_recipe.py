@@ -41,7 +41,7 @@ class WordRecipe:
     def _learner(self, spark: SparkSession, tokens: list[str], margins: np.ndarray) -> Learner:
         return Learner(
             parameters=margins,
-            ids=WordEncoding().id_column(spark, tokens),
+            encode=WordEncoding().encoder(spark, tokens),
             descend=self._descend,
             to_model=lambda learned: WordModel.from_margins(spark, tokens, learned),
         )

@@ -31,7 +31,9 @@ def cleaned(rows: DataFrame) -> DataFrame:
 
 def candidates(source_rows: DataFrame) -> DataFrame:
     """The labelled rows, cleaned, whose text is still long enough for the corpus."""
-    return cleaned(labelled(source_rows)).where(long_enough("text"))
+    # Spark would push a filter below the cleaning and so clean twice; a generator stays put.
+    if_long_enough = F.explode(F.when(long_enough("text"), F.array("text")))
+    return cleaned(labelled(source_rows)).withColumn("text", if_long_enough)
 
 
 def by_text(rows: DataFrame, *other_keys: str) -> GroupedData:

@@ -1,22 +1,23 @@
 """Encoding texts as ids of a vocabulary, and deriving a vocabulary from training texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from textscreen.errors import InputError
 from textscreen.functions.text import words
 from textscreen.operators.frames import collect_if_small, literal_table, union_all
-from textscreen.operators.id_lists import IdLists, piece_ids, word_ids
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.tokenizing import PieceTokenizer, WordTokenizer
 from textscreen.settings import MAX_TOKENS
 from textscreen.sources.workspace import materialize
 
 # The conventions of uncased WordPiece vocabularies.
 SPECIAL_TOKENS = PAD, UNK, CLS, SEP = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 CONTINUATION = "##"
-MAX_CHUNK_LENGTH = 100
 VOCABULARY_SIZE = 30522
 
 # Every task needs the whole of a tokenizer or network, so larger ones are refused.
@@ -32,10 +33,10 @@ def collect_resident(rows: DataFrame, what: str) -> pa.Table:
 
 
 class Vocabulary:
-    """An uncased WordPiece vocabulary, broadcast once and usable inside tasks.
+    """An uncased WordPiece vocabulary and the ways of encoding a ``text`` column with it.
 
-    Inside tasks a token goes by its *position* in ``tokens``; result columns hold its
-    ``token_id``, which may have gaps.
+    Inside tasks a token goes by its position in ``tokens``. Result columns hold its entry of
+    ``token_ids``, which may have gaps.
     """
 
     def __init__(
@@ -45,23 +46,13 @@ class Vocabulary:
         token_ids: np.ndarray | None = None,
         max_tokens: int = MAX_TOKENS,
     ):
-        position_of = {token: position for position, token in enumerate(tokens)}
-        missing = [token for token in SPECIAL_TOKENS if token not in position_of]
+        missing = [token for token in SPECIAL_TOKENS if token not in tokens]
         if missing:
             raise InputError(f"The vocabulary lacks {', '.join(missing)}.")
-        token_ids = np.arange(len(tokens)) if token_ids is None else token_ids
-        tokenizer = Tokenizer(
-            models.WordPiece(position_of, unk_token=UNK, max_input_chars_per_word=MAX_CHUNK_LENGTH)
-        )
-        tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
-        tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-
+        self._spark, self._tokens = spark, tokens
+        self._token_ids = np.arange(len(tokens)) if token_ids is None else token_ids
         self.max_tokens = max_tokens
-        self.pad_id = int(token_ids[position_of[PAD]])
-        self._unk, self._cls, self._sep = position_of[UNK], position_of[CLS], position_of[SEP]
-        self._shared = spark.sparkContext.broadcast(
-            {"tokenizer": tokenizer, "position_of": position_of, "token_ids": token_ids}
-        )
+        self.pad_id = int(self._token_ids[tokens.index(PAD)])
 
     @classmethod
     def from_table(cls, table: DataFrame, max_tokens: int = MAX_TOKENS) -> "Vocabulary":
@@ -70,57 +61,52 @@ class Vocabulary:
         tokens, token_ids = local["token"].to_pylist(), local["token_id"].to_numpy()
         return cls(table.sparkSession, tokens, token_ids, max_tokens)
 
-    def sequences(self, texts: pa.Array) -> IdLists:
-        """Inside a task: the positions of [CLS], the pieces that a model reads, and [SEP]."""
-        return self._framed(self._pieces(texts))
+    def sequencer(self) -> Callable[[pa.Array], IdLists]:
+        """A function for tasks: per text, the positions of [CLS], its first pieces and [SEP]."""
+        tokenize, frame = PieceTokenizer(self._spark, self._tokens, UNK), self._framer()
+        return lambda texts: frame(tokenize(texts))
 
     def encode_subwords(self, rows: DataFrame) -> DataFrame:
         """Add the ``input_ids`` of each text's pieces, and whether they were ``truncated``."""
+        tokenize, frame = PieceTokenizer(self._spark, self._tokens, UNK), self._framer()
+        token_ids, max_tokens = self._token_ids, self.max_tokens
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, truncated BOOLEAN")
         def encode_subwords(texts: pa.Array) -> pa.Array:
-            pieces = self._pieces(texts)
-            fields = [self._input_ids(pieces), pieces.lengths > self.max_tokens]
+            pieces = tokenize(texts)
+            fields = [frame(pieces).relabel(token_ids).to_arrow(), pieces.lengths > max_tokens]
             return pa.StructArray.from_arrays(fields, ["input_ids", "truncated"])
 
         return _with_fields(rows, encode_subwords("text"))
 
     def encode_words(self, rows: DataFrame) -> DataFrame:
         """Add ``input_ids`` with one id per whole word, and the number of ``unknown_words``."""
+        token_ids, unknown = self._token_ids, self._tokens.index(UNK)
+        tokenize, frame = WordTokenizer(self._spark, self._tokens, unknown), self._framer()
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, unknown_words INT")
-        def encode_words(lowered: pa.Array) -> pa.Array:
-            position_of = self._shared.value["position_of"]
-            found = word_ids(lowered, position_of, self.max_tokens, self._unk)
-            fields = [self._input_ids(found), self._unknown(found).astype(np.int32)]
+        def encode_words(texts: pa.Array) -> pa.Array:
+            found = frame(tokenize(texts))
+            fields = [found.relabel(token_ids).to_arrow(), found.count(unknown).astype(np.int32)]
             return pa.StructArray.from_arrays(fields, ["input_ids", "unknown_words"])
 
-        return _with_fields(rows, encode_words(F.lower("text")))
+        return _with_fields(rows, encode_words("text"))
 
     def count_pieces(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``pieces`` and ``unknown_pieces`` in each whole, uncut text."""
+        tokenize, unknown = PieceTokenizer(self._spark, self._tokens, UNK), self._tokens.index(UNK)
 
         @F.arrow_udf("pieces BIGINT, unknown_pieces BIGINT")
         def count_pieces(texts: pa.Array) -> pa.Array:
-            pieces = self._pieces(texts)
-            fields = [pieces.lengths, self._unknown(pieces)]
+            pieces = tokenize(texts)
+            fields = [pieces.lengths, pieces.count(unknown)]
             return pa.StructArray.from_arrays(fields, ["pieces", "unknown_pieces"])
 
         return _with_fields(rows, count_pieces("text"))
 
-    def _pieces(self, texts: pa.Array) -> IdLists:
-        return piece_ids(texts, self._shared.value["tokenizer"])
-
-    def _framed(self, tokens: IdLists) -> IdLists:
-        return tokens.head(self.max_tokens).prepend(self._cls).append(self._sep)
-
-    def _input_ids(self, tokens: IdLists) -> pa.Array:
-        framed = self._framed(tokens)
-        token_ids = self._shared.value["token_ids"][framed.ids]
-        return IdLists(token_ids, framed.offsets).to_arrow(pa.int64())
-
-    def _unknown(self, tokens: IdLists) -> np.ndarray:
-        return tokens.where(tokens.ids == self._unk).lengths
+    def _framer(self) -> Callable[[IdLists], IdLists]:
+        first, last, max_tokens = self._tokens.index(CLS), self._tokens.index(SEP), self.max_tokens
+        return lambda tokens: tokens.head(max_tokens).prepend(first).append(last)
 
 
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -1,23 +1,10 @@
-"""Token ids of one Arrow batch of texts, for the steps that run inside tasks.
+"""The token ids of one Arrow batch of texts, as flat NumPy arrays for the steps inside tasks."""
 
-Spark SQL has no subword tokenizer, and its maps are searched linearly, so vocabulary lookups
-happen here. They work on whole batches, and look up each distinct string of a batch only once.
-"""
-
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer
-
-NO_ID = -1
-NON_ASCII_SEPARATOR = r"[^\x00-\x7f\p{L}\p{N}]"
-BLANK_ASCII_SEPARATORS = bytes(
-    byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
-)
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
@@ -31,11 +18,16 @@ class IdLists:
     ids: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of_lengths(cls, ids: np.ndarray, lengths: np.ndarray) -> "IdLists":
+        return cls(ids, _offsets(lengths))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> "IdLists":
-        return cls(lists.flatten().to_numpy(), _offsets(lists.value_lengths().to_numpy()))
+        ids = lists.flatten().to_numpy().astype(np.int64)
+        return cls.of_lengths(ids, lists.value_lengths().to_numpy())
 
-    def to_arrow(self, id_type: pa.DataType) -> pa.Array:
+    def to_arrow(self, id_type: pa.DataType = pa.int64()) -> pa.Array:
         return pa.ListArray.from_arrays(self.offsets, pa.array(self.ids, id_type))
 
     def __len__(self) -> int:
@@ -54,13 +46,24 @@ class IdLists:
         """Per text, the sum of its ids' values."""
         return np.bincount(self.owners, value_of_id[self.ids], len(self))
 
+    def count(self, token: int) -> np.ndarray:
+        """Per text, how often it holds one id."""
+        return self.where(self.ids == token).lengths
+
+    def relabel(self, new_ids: np.ndarray) -> "IdLists":
+        """The same texts with every id replaced by its entry of ``new_ids``."""
+        return IdLists(new_ids[self.ids], self.offsets)
+
     def where(self, keep: np.ndarray) -> "IdLists":
         """The same texts with only the marked ids."""
-        return IdLists(self.ids[keep], _offsets(keep)[self.offsets])
+        places = np.flatnonzero(keep)
+        return IdLists(self.ids[places], places.searchsorted(self.offsets))
 
     def head(self, count: int) -> "IdLists":
         """The first ``count`` ids of each text."""
-        return self.where(np.arange(len(self.ids)) - self.offsets[self.owners] < count)
+        kept = np.minimum(self.lengths, count)
+        runs = np.column_stack([kept, self.lengths - kept]).ravel()
+        return IdLists(self.ids[np.tile([True, False], len(self)).repeat(runs)], _offsets(kept))
 
     def distinct(self) -> "IdLists":
         """Each text's ids without repeats."""
@@ -94,40 +97,3 @@ class IdLists:
         matrix = np.zeros(mask.shape, self.ids.dtype)
         matrix[mask] = self.ids
         return matrix, mask
-
-
-def _distinct_strings(lists: pa.Array) -> tuple[list[str], IdLists]:
-    """The different strings in lists of strings, and the lists as places among them."""
-    encoded = lists.flatten().dictionary_encode()
-    places = IdLists(encoded.indices.to_numpy(), _offsets(lists.value_lengths().to_numpy()))
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), places
-
-
-def word_ids(
-    lowered: pa.Array, id_of: Mapping[str, int], max_words: int, unknown: int = NO_ID
-) -> IdLists:
-    """The ids of the words that :func:`textscreen.functions.text.words` finds in each text.
-
-    The texts are already lower-cased. A word without an id counts toward ``max_words`` and is
-    then left out, unless ``unknown`` gives an id for it.
-    """
-    texts = pc.replace_substring_regex(lowered.fill_null(""), NON_ASCII_SEPARATOR, " ")
-    _, offsets, content = texts.buffers()
-    blanked = pa.py_buffer(content.to_pybytes().translate(BLANK_ASCII_SEPARATORS))
-    texts = pc.ascii_trim(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, blanked]), " ")
-    words, places = _distinct_strings(pc.ascii_split_whitespace(texts, max_splits=max_words))
-    ids = np.array([id_of.get(word, unknown) if word else NO_ID for word in words], np.int64)
-    found = IdLists(ids[places.ids], places.offsets).head(max_words)
-    return found.where(found.ids != NO_ID)
-
-
-def piece_ids(texts: pa.Array, tokenizer: Tokenizer) -> IdLists:
-    """The ids of all subword pieces of each text.
-
-    No piece spans a space, so each distinct space-separated chunk is tokenized only once.
-    """
-    chunks, places = _distinct_strings(pc.split_pattern(texts.fill_null(""), " "))
-    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-    pieces = IdLists(np.array(encoding.ids, np.int64), _offsets(lengths)).take(places.ids)
-    return IdLists(pieces.ids, pieces.offsets[places.offsets])

@@ -4,7 +4,7 @@ A table within the broadcast limit is applied in the tasks that read the texts,
 A larger one is joined to the texts' words. Both ways give the same results.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.errors import InputError
 from textscreen.functions.text import words
 from textscreen.functions.verdicts import scam_probability
 from textscreen.operators.frames import broadcast_limit, collect_if_small
-from textscreen.operators.id_lists import IdLists, word_ids
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.tokenizing import NO_ID, WordTokenizer
 from textscreen.settings import MAX_TOKENS
 from textscreen.sources.workspace import materialize
 
@@ -38,20 +40,18 @@ class WordEncoding:
         tokens = F.concat(F.array(F.lit(BIAS)), words("text", self.max_words))
         return tokens if self.count_repeats else F.array_distinct(tokens)
 
-    def ids(self, lowered: pa.Array, id_of: Mapping[str, int]) -> IdLists:
-        """Inside a task: the ids of the known tokens of lower-cased texts."""
-        ids = word_ids(lowered, id_of, self.max_words).prepend(id_of[BIAS])
-        return ids if self.count_repeats else ids.distinct()
+    def encoder(self, spark: SparkSession, tokens: list[str]) -> Callable[[pa.Array], IdLists]:
+        """A function for tasks: per text, the positions in ``tokens`` of its known tokens."""
+        if BIAS not in tokens:
+            raise InputError(f"The word weights have no {BIAS} row.")
+        tokenize, bias = WordTokenizer(spark, tokens), tokens.index(BIAS)
 
-    def id_column(self, spark: SparkSession, tokens: list[str]) -> Column:
-        """The known tokens of the ``text`` column, as their positions in ``tokens``."""
-        id_of = spark.sparkContext.broadcast({token: place for place, token in enumerate(tokens)})
+        def encode(texts: pa.Array) -> IdLists:
+            read = tokenize(texts).head(self.max_words)
+            known = read.where(read.ids != NO_ID).prepend(bias)
+            return known if self.count_repeats else known.distinct()
 
-        @F.arrow_udf("ARRAY<INT>")
-        def token_positions(lowered: pa.Array) -> pa.Array:
-            return self.ids(lowered, id_of.value).to_arrow(pa.int32())
-
-        return token_positions(F.lower("text"))
+        return encode
 
     def count(self, rows: DataFrame) -> DataFrame:
         """Each ``token`` of the rows' texts with its ``count``."""
@@ -73,43 +73,40 @@ class BroadcastLookup:
     """Weights that every task holds in memory."""
 
     def __init__(self, spark: SparkSession, weights: pa.Table, encoding: WordEncoding):
-        self._encoding = encoding
         self._names = weights.column_names[1:]
-        tokens = weights["token"].to_numpy()
-        matrix = np.array([weights[name].fill_null(0).to_numpy() for name in self._names])
-        id_of = {token: place for place, token in enumerate(tokens)}
-        self._shared = spark.sparkContext.broadcast((tokens, id_of, matrix))
+        tokens = weights["token"].combine_chunks().cast(pa.string())
+        matrix = np.array([weights[name].fill_null(0).to_numpy() for name in self._names], float)
+        self._encode = encoding.encoder(spark, weights["token"].to_numpy().tolist())
+        self._shared = spark.sparkContext.broadcast((tokens, matrix))
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Add ``sums``: a struct of each weight column summed over the text's tokens."""
 
         @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in self._names))
-        def sum_weights(lowered: pa.Array) -> pa.Array:
-            _, id_of, matrix = self._shared.value
-            ids = self._encoding.ids(lowered, id_of)
-            sums = [ids.sums(weights) for weights in matrix]
-            return pa.StructArray.from_arrays(sums, self._names, mask=lowered.is_null())
+        def sum_weights(texts: pa.Array) -> pa.Array:
+            _, matrix = self._shared.value
+            sums = map(self._encode(texts).sums, matrix)
+            return pa.StructArray.from_arrays(sums, self._names, mask=texts.is_null())
 
         # The mark stops Spark from copying the call into later filters and so scoring twice.
-        return rows.withColumn("sums", sum_weights.asNondeterministic()(F.lower("text")))
+        return rows.withColumn("sums", sum_weights.asNondeterministic()("text"))
 
     def loss_gradient(self, examples: DataFrame) -> DataFrame:
         """Per ``token``, the summed log loss's ``gradient`` in its one weight, the margin's."""
 
         def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokens, id_of, (weights,) = self._shared.value
+            tokens, (weights,) = self._shared.value
             gradient = np.zeros_like(weights)
             for batch in batches:
-                ids = self._encoding.ids(batch["text"], id_of)
-                errors = sigmoid(ids.sums(weights)) - batch["label"].to_numpy()
-                np.add.at(gradient, ids.ids, errors[ids.owners])
+                texts = self._encode(batch["text"])
+                errors = sigmoid(texts.sums(weights)) - batch["label"].to_numpy()
+                np.add.at(gradient, texts.ids, errors[texts.owners])
             moved = np.flatnonzero(gradient)
-            yield pa.record_batch(
-                {"token": pa.array(tokens[moved], pa.string()), "part": gradient[moved]}
-            )
+            yield pa.record_batch({"token": tokens.take(moved), "part": gradient[moved]})
 
-        lowered = examples.select(F.lower("text").alias("text"), "label")
-        parts = lowered.mapInArrow(task_gradient, "token STRING, part DOUBLE")
+        parts = examples.select("text", "label").mapInArrow(
+            task_gradient, "token STRING, part DOUBLE"
+        )
         return parts.groupBy("token").agg(F.sum("part").alias("gradient"))
 
 
@@ -133,7 +130,7 @@ class JoinLookup:
         common = F.broadcast(materialize(common.join(self._weights, "token", "left")))
         occurrences = keyed.select("row_key", F.explode(self._encoding.tokens()).alias("token"))
         rare = occurrences.join(common, "token", "left_anti").join(self._weights, "token")
-        sums = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._names))
+        sums = F.struct(*(F.sum(name).alias(name) for name in self._names))
         per_row = (
             occurrences.join(common, "token")
             .unionByName(rare)

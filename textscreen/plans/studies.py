@@ -33,7 +33,9 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
     dealt = spread(with_folds(examples.select("row_id", "text", "label"), folds, seed))
     counts = WordCounts(dealt, {fold: F.col("fold") != fold for fold in range(folds)})
     scored = counts.model_per_subset().score_by(dealt, "fold")
-    scored = materialize(scored.drop("text"))
+    # Where the other folds lack a label there is no model, only their class balance to go by.
+    prior = F.lit([counts.prior_margin(fold) for fold in range(folds)])[F.col("fold")]
+    scored = materialize(scored.withColumn("margin", F.coalesce("margin", prior)).drop("text"))
     per_fold = quality(scored, ["fold"]).select("fold", "accuracy", "f1")
     log.info("Cross-validation:\n%s", format_table(sorted(per_fold.collect())))
     return scored.select("row_id", "label", "fold", *probability_columns(F.col("margin")))

@@ -1,5 +1,6 @@
 """The shared session and the data folders that the tests run on."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -16,9 +17,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Not UTC and not a whole hour from it, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = start_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

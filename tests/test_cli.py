@@ -14,7 +14,10 @@ def source_options(data_dir):
 def test_each_job_reads_what_the_one_before_stored(spark, sample_dir, tmp_path, capsys):
     corpus, model = tmp_path / "corpus", f"--model={tmp_path / 'model'}"
     inbox = f"--input={table_path(sample_dir, 'inbox')}"
-    texts = ["Reply with your card number and passcode to claim the payout", "did you feed the dog?"]
+    texts = [
+        "Reply with your card number and passcode to claim the payout",
+        "did you feed the dog?",
+    ]
     commands = [
         ["prepare", *source_options(sample_dir), "--cap=500", f"--output={corpus}"],
         ["train", f"--corpus={corpus}", model, "--epochs=2"],

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.odd_tables import TEXTS
+from tests.odd_tables import TEXTS, TOKENS
 from textscreen.functions import labels, text, verdicts
 from textscreen.operators.frames import literal_table
-from textscreen.operators.tokenizing import WordTokenizer
+from textscreen.operators.tokenizing import PieceTokenizer, WordTokenizer
 
 # Dotted capital I and capital sigma are the two letters whose lower case is not one-to-one.
 AWKWARD = (
@@ -60,6 +60,14 @@ def test_words_are_the_same_in_sql_in_tasks_and_by_hand(spark, texts):
         assert found == [list(map(known.index, words)) for words in expected]
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*AWKWARD, *TOKENS[4:9], "PAY", "#"])).map("".join)))
+def test_chunked_subwords_equal_the_plain_rules(spark, odd_dir, texts):
+    subwords, tokenize = by_hand.Subwords(odd_dir), PieceTokenizer(spark, TOKENS, "[UNK]")
+    found = tokenize(pa.array(texts, pa.string())).to_arrow().to_pylist()
+    assert found == [list(map(TOKENS.index, subwords.pieces(text))) for text in texts]
+
+
 def test_labels_match_exactly(spark):
     values = ["ham", "spam", "Spam", "ham ", "1", "", None]
     mapped = apply(spark, values, "STRING", labels.label_id(F.col("value"), ("ham", "spam")))

@@ -91,7 +91,7 @@ def test_intervals_agree_with_resampling_the_rows(spark, data_dir):
     intervals, chance = {row[:3]: row[3:] for row in result}, np.random.default_rng(0)
     for key, rows in valid.sort_values("row_id").groupby(["run_id", "epoch"]):
         picks = np.vstack([range(len(rows)), chance.integers(0, len(rows), (4000, len(rows)))])
-        scam, flagged = (rows["label"].to_numpy() == 1)[picks], (rows["margin"].to_numpy() > 0)[picks]
+        scam, flagged = rows["label"].to_numpy()[picks] == 1, rows["margin"].to_numpy()[picks] > 0
         resampled = {
             "accuracy": (scam == flagged).mean(1),
             "f1": 2 * (scam & flagged).sum(1) / np.maximum(scam.sum(1) + flagged.sum(1), 1),
@@ -128,8 +128,8 @@ def test_evaluation_is_stored_and_logged(spark, sample_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "textscreen"):
         result = evaluate(spark, *locations, str(tmp_path))
     assert f" {result.f1:.4f} " in caplog.text
-    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), result.report)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "confusion_matrix")), result.confusion_matrix)
+    for name in ("report", "confusion_matrix"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), getattr(result, name))
 
 
 def test_evaluation_stops_without_a_model(spark, sample_dir, tmp_path):

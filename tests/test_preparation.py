@@ -74,7 +74,7 @@ def test_csv_is_in_shuffled_order_and_replaces_an_earlier_one(spark, odd_dir, tm
     in_order = kept.orderBy("shuffle_position").select("text", "label", "category").collect()
     assert csv_rows(output) == [list(map(str, row)) for row in in_order]
     assert as_tuples(read_corpus(spark, output).drop("row_id")) == as_tuples(in_order)
-    assert re.search(r"sms +3 +3", caplog.text)
+    assert re.search(r"sms +0 +3\s+sms +1 +3", caplog.text)
     assert re.search(rf"total +{len(in_order)}", caplog.text)
 
 
@@ -102,6 +102,15 @@ def test_broken_sources_are_reported_and_skipped(spark, tmp_path):
     assert csv_rows(tmp_path / "corpus") == [["win big", "1", "sms"]]
 
 
+def test_a_source_damaged_behind_a_sound_first_file_is_skipped(spark, odd_dir, tmp_path):
+    write_rows(tmp_path / "sms" / "1.parquet", "raw_sms", [(1, "a sound message", "ham")])
+    (tmp_path / "sms" / "2.parquet").write_text("deliberately not a Parquet file")
+    sources = [SMS.at(str(tmp_path / "sms")), all_sources(odd_dir)[-1]]
+    result = prepare(spark, sources, str(tmp_path / "corpus"), cap=None, file_format="parquet")
+    assert "2.parquet" in result.failures["sms"]
+    assert {row.source for row in result.corpus.collect()} == {"curated"}
+
+
 def test_preparation_fails_when_no_source_is_left(spark, tmp_path):
     with pytest.raises(InputError, match="No source could be loaded"):
         prepare(spark, [SMS.at(str(tmp_path / "absent"))], str(tmp_path / "corpus"))
@@ -128,7 +137,8 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_size_estimates_are_close(spark, data_dir):
-    exact = {row[0]: row[1:] for row in as_tuples(run_sql(preparation_sql.EXACT_CORPUS_SIZE, data_dir))}
+    counted = run_sql(preparation_sql.EXACT_CORPUS_SIZE, data_dir)
+    exact = {row[0]: row[1:] for row in as_tuples(counted)}
     estimates = as_tuples(preparation.approx_corpus_size(spark, data_dir))
     assert [row[0] for row in estimates] == ["all", "email", "sms", "url"]
     for source, candidate_rows, estimate in estimates:
@@ -159,13 +169,23 @@ def test_csv_files_load_as_python_reads_them(spark, data_dir):
     assert as_tuples(corpus.load_corpus_files(spark, data_dir)) == as_tuples(expected)
 
 
+def test_fields_are_counted_in_records_longer_than_the_parsers_buffer(spark, tmp_path):
+    text = 'long, "quoted"\n' * 100_000
+    with (tmp_path / "long.csv").open("w", newline="") as file:
+        lines = [("text", "label", "category"), (text, 1), (text, 0, "sms", ""), (text, 0, "url")]
+        csv.writer(file, lineterminator="\n").writerows(lines)
+    accepted = import_csv_files(spark, str(tmp_path / "long.csv"), str(tmp_path / "out"))
+    loaded = as_tuples(accepted.select("label", "category", accepted["text"] == text))
+    assert loaded == [(0, "url", True), (1, None, True)]
+
+
 def test_bad_records_are_stored_with_their_file_and_reason(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for place, content in enumerate(CSV_FILES):
         (tmp_path / "in" / f"{place}.csv").write_bytes((content or "").encode())
     import_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     rejected = spark.read.parquet(str(tmp_path / "out" / "status=rejected")).collect()
-    expected = {f"{place}.csv": parse_by_hand(content)[1] for place, content in enumerate(CSV_FILES)}
+    expected = {f"{place}.csv": parse_by_hand(text)[1] for place, text in enumerate(CSV_FILES)}
     assert Counter(Path(row.file).name for row in rejected) == Counter(expected)
     reasons = {"too many fields", "no text", "no label", "label is not 0 or 1"}
     assert {row.problem for row in rejected} == reasons

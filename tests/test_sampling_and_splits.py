@@ -161,7 +161,7 @@ def test_numbering_copes_with_clustered_and_extreme_ids(spark):
 
 
 def test_content_ids_tell_copies_apart(spark):
-    rows = spark.range(25_003).selectExpr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'a' ELSE 'b' END AS t")
+    rows = literal_table(spark, zip([None, "a", *["b"] * 25_001]), "text STRING")
     identified = with_content_id(rows, "row_id")
-    counts = identified.groupBy("t").agg(F.count("*"), F.count_distinct("row_id"))
+    counts = identified.groupBy("text").agg(F.count("*"), F.count_distinct("row_id"))
     assert set(as_tuples(counts)) == {(None, 1, 1), ("a", 1, 1), ("b", 25_001, 25_001)}

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,12 +12,14 @@ from tests import by_hand
 from tests.helpers import as_tuples, assert_same_rows, distinct_messages, records
 from tests.odd_tables import TEXTS, WORD_WEIGHTS
 from textscreen.errors import InputError, ModelNotFoundError
+from textscreen.models.padded_scoring import score_padded
 from textscreen.models.word_model import WordModel
 from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
 from textscreen.operators.traffic import bulk_texts
 from textscreen.operators.word_lookup import BroadcastLookup, JoinLookup, WordEncoding, word_lookup
 from textscreen.plans.predict import predict, upsert_verdicts
 from textscreen.queries import encoding, screening
+from textscreen.queries.inputs import saved_model, vocabulary
 from textscreen.sources.tables import SCHEMAS, table_path
 
 
@@ -25,7 +28,8 @@ def test_network_scores(spark, data_dir):
     units = sorted(records(data_dir, "head_layers"), key=lambda unit: unit["unit"])
 
     def layer(number, inputs):
-        return [inputs @ unit["weights"] + unit["bias"] for unit in units if unit["layer"] == number]
+        own = [unit for unit in units if unit["layer"] == number]
+        return [inputs @ unit["weights"] + unit["bias"] for unit in own]
 
     expected = []
     for message in distinct_messages(data_dir):
@@ -35,6 +39,30 @@ def test_network_scores(spark, data_dir):
     assert_same_rows(screening.score_with_network(spark, data_dir), expected)
 
 
+def test_any_network_gets_padded_batches_of_token_ids(spark, odd_dir):
+    subwords = by_hand.Subwords(odd_dir)
+    pad_id = subwords.pad_id
+
+    def network(ids, mask):
+        if len(ids) > 4 or (ids[~mask] != pad_id).any():
+            raise ValueError("not a padded batch of four at most")
+        return np.column_stack([mask.sum(1), (ids * mask).sum(1)])
+
+    texts = literal_table(spark, zip(TEXTS[1:]), "text STRING").coalesce(2)
+    scored = score_padded(texts, vocabulary(spark, odd_dir), lambda: network, batch_size=4)
+    encoded = {text: subwords.input_ids(text) for text in TEXTS[1:]}
+    expected = [(text, float(len(ids)), float(sum(ids))) for text, ids in encoded.items()]
+    assert as_tuples(scored.drop("margin")) == as_tuples(expected)
+
+
+def test_invalid_utf8_is_scored_rather_than_failing_the_job(spark, odd_dir):
+    # Deliberately corrupted text, made up for the test.
+    broken = [b"win\xff prize", b"\xce\xa3 win \xe2\x82 prize\xc3"]
+    texts = literal_table(spark, zip(broken), "text BINARY").select(F.col("text").cast("string"))
+    scored = saved_model(spark, odd_dir).score(texts).select("margin")
+    assert as_tuples(scored) == [(by_hand.saved_model_margin(odd_dir)("win prize"),)] * 2
+
+
 def assert_percentiles(result, groups, rank_error):
     rows = as_tuples(result)
     assert Counter(row[0] for row in rows) == dict.fromkeys(groups, 5)
@@ -58,7 +86,8 @@ def test_probability_percentiles(spark, data_dir):
     for message in distinct_messages(data_dir):
         probability = by_hand.sigmoid(margin_of(message["text"]))
         probabilities[message["received_at"].date()].append(probability)
-    assert_percentiles(screening.approx_probability_quantiles(spark, data_dir), probabilities, 0.005)
+    result = screening.approx_probability_quantiles(spark, data_dir)
+    assert_percentiles(result, probabilities, 0.005)
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])
@@ -85,17 +114,12 @@ def test_a_text_exactly_at_the_bulk_share_is_found_among_many(spark):
 
 @pytest.mark.parametrize("encoding", [WordEncoding(), WordEncoding(3, count_repeats=False)])
 def test_joining_and_broadcasting_agree(spark, setting, encoding):
-    weights = literal_table(spark, WORD_WEIGHTS, SCHEMAS["saved_model"]).drop("legit_weight")
-    rows = [(text, place % 2) for place, text in enumerate(TEXTS * 2)]
-    texts = literal_table(spark, rows, "text STRING, label INT")
-    broadcast, joined = word_lookup(weights, encoding), JoinLookup(weights, encoding, common_words=3)
+    weights = literal_table(spark, WORD_WEIGHTS, SCHEMAS["saved_model"])
+    texts = literal_table(spark, zip(TEXTS * 2), "text STRING")
+    broadcast = word_lookup(weights, encoding)
+    joined = JoinLookup(weights, encoding, common_words=3)
     assert isinstance(broadcast, BroadcastLookup)
     assert_same_rows(joined.with_sums(texts), broadcast.with_sums(texts))
-    gradients = [
-        weights.join(lookup.loss_gradient(texts.dropna()), "token", "left").fillna(0.0)
-        for lookup in (joined, broadcast)
-    ]
-    assert_same_rows(*gradients)
     setting(BROADCAST_LIMIT_SETTING, "100")
     assert isinstance(word_lookup(weights, encoding), JoinLookup)
 
@@ -103,7 +127,7 @@ def test_joining_and_broadcasting_agree(spark, setting, encoding):
 def test_upserts_replace_insert_keep_and_repeat(spark, tmp_path):
     def upsert(version, bias, ids):
         model = WordModel(literal_table(spark, [("[BIAS]", 0.0, bias)], SCHEMAS["saved_model"]))
-        messages = literal_table(spark, [(id_, "") for id_ in ids], "message_id BIGINT, text STRING")
+        messages = literal_table(spark, product(ids, [""]), "message_id BIGINT, text STRING")
         table = upsert_verdicts(model, version, messages, str(tmp_path))
         return as_tuples(table.select("message_id", "label", "previous_label"))
 

@@ -158,7 +158,8 @@ class RidgeProblem:
         texts = [{"[BIAS]", *by_hand.words(row["text"])} for row in rows]
         counts = Counter(token for tokens in texts for token in tokens)
         self.counts = {token: count for token, count in counts.items() if count >= 3}
-        self.features = np.array([[token in text for token in self.counts] for text in texts], float)
+        presence = [[token in text for token in self.counts] for text in texts]
+        self.features = np.array(presence, float)
         self.labels = np.array([row["label"] for row in rows])
         self.penalty = np.array([0.01 * (token != "[BIAS]") for token in self.counts])
 
@@ -217,8 +218,8 @@ def test_naive_bayes_agrees_with_mllib(spark, odd_dir):
 
 def test_all_stages_agree_with_the_saved_model(spark, sample_dir):
     rows = screening.sources_to_verdicts(spark, sample_dir).collect()
-    margin_of = by_hand.saved_model_margin(sample_dir)
-    flagged = {row["message_id"]: margin_of(row["text"]) > 0 for row in distinct_messages(sample_dir)}
+    margin_of, messages = by_hand.saved_model_margin(sample_dir), distinct_messages(sample_dir)
+    flagged = {row["message_id"]: margin_of(row["text"]) > 0 for row in messages}
     assert sorted(row.message_id for row in rows) == sorted(flagged)
     assert np.mean([(row.label == "scam") == flagged[row.message_id] for row in rows]) >= 0.93
     assert rows[0].corpus_rows >= 5000 and rows[0].test_f1 >= 0.85

@@ -12,7 +12,7 @@ from textscreen.errors import InputError, ModelNotFoundError
 from textscreen.models import attention
 from textscreen.models.attention import Encoder, as_tensors, tensor_shapes
 from textscreen.models.loading import load_model
-from textscreen.models.transformer import TransformerModel, TransformerRecipe, write_tensors
+from textscreen.models.transformer import AdamW, TransformerModel, TransformerRecipe, write_tensors
 from textscreen.operators.encoding import SPECIAL_TOKENS
 from textscreen.operators.frames import literal_table
 from textscreen.plans.train import EpochTrainer, train
@@ -117,7 +117,7 @@ def test_fine_tuning_learns_and_resumes(spark, pretrained, tmp_path):
         words = [clue, *chance.choice(["a", "at", "now", "!"], chance.integers(5))]
         rows.append((row_id, " ".join(chance.permutation(words)), row_id % 2, "sms"))
     corpus = write_rows(tmp_path / "corpus.parquet", "corpus", rows)
-    recipe = TransformerRecipe(pretrained, learning_rate=0.02, rate_scaling=1)
+    recipe = TransformerRecipe(pretrained, AdamW(learning_rate=0.02, rate_scaling=1))
 
     straight = train(spark, corpus, str(tmp_path / "straight"), recipe)
     assert straight.test.f1 > 0.95

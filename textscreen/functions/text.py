@@ -24,6 +24,11 @@ def strip(text: Column | str) -> Column:
     return F.when(visible_end, rest).otherwise(F.rtrim(rest, white_space))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether a text is nothing but white space; null for null."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def clean(text: Column | str) -> Column:
     """Strip outer white space, then delete control characters.
 

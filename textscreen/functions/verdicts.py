@@ -60,7 +60,8 @@ def log_loss(margin: Column, label: Column) -> Column:
 
 def rounded(probability: Column) -> Column:
     """A probability as it is shown: four places, ties to even."""
-    return F.bround(probability, PLACES)
+    # bround would build a BigDecimal for every row.
+    return F.rint(probability * 10**PLACES) / 10**PLACES
 
 
 def verdict_columns(margin: Column, names: Sequence[str] = LABEL_NAMES) -> list[Column]:

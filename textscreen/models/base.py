@@ -1,18 +1,27 @@
 """What every model offers, and the folder format that they share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textscreen.settings import LABEL_NAMES
 from textscreen.sources.commits import CommitLog
 
 
 class Model(Protocol):
-    """Turns texts into two logits. Everything downstream works with any model."""
+    """Turns texts into two logits. Everything downstream works with any model.
+
+    Attributes:
+        label_names: What it calls (legit, scam).
+        scores_streams: Whether :meth:`score` also accepts a streaming DataFrame.
+    """
 
     label_names: Sequence[str]
+    scores_streams: bool
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``legit_logit``, ``scam_logit`` and their ``margin``; all null for a null text."""
@@ -26,6 +35,22 @@ def with_logits(rows: DataFrame, legit: Column, scam: Column) -> DataFrame:
     return rows.withColumns({"legit_logit": legit, "scam_logit": scam, "margin": scam - legit})
 
 
+def score_in_tasks(
+    rows: DataFrame, start_task: Callable[[], Callable[[pa.Array], np.ndarray]]
+) -> DataFrame:
+    """Score rows with a function, made once per task, from texts to a row of two logits each."""
+
+    @F.arrow_udf("legit DOUBLE, scam DOUBLE")
+    def logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        logits_of = start_task()
+        for texts in batches:
+            yield pa.StructArray.from_arrays(logits_of(texts).T, LABEL_NAMES, mask=texts.is_null())
+
+    # The mark stops Spark from copying the call into later filters and so scoring twice.
+    scored = rows.withColumn("outputs", logits.asNondeterministic()("text"))
+    return with_logits(scored, F.col("outputs.legit"), F.col("outputs.scam")).drop("outputs")
+
+
 class ModelFolder:
     """A model's tables with its text encoding and label names, published as one commit.
 

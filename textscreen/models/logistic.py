@@ -1,9 +1,8 @@
-"""Full-batch fits of word models on the log loss: ridge logistic regression and fine-tuning."""
+"""Ridge logistic regression on the presence of words, fitted to convergence."""
 
 import logging
 import math
 from collections import deque
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.errors import TextScreenError
-from textscreen.functions.verdicts import log_loss
-from textscreen.models.passes import Examples, cached, combine_shards, encode_examples
+from textscreen.models.gradients import Objective, table_loss, vector_loss
 from textscreen.models.word_model import WordModel
-from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent, sigmoid, word_lookup
+from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent
 from textscreen.settings import WEIGHT_DECAY
 from textscreen.sources.workspace import materialize
 
@@ -27,24 +25,7 @@ MAX_DENSE_FEATURES = 1 << 18
 TOLERANCE = 1e-4
 MAX_PASSES = 500
 CURVATURE_PAIRS = 12
-
-
-def gradient_step(
-    model: WordModel, examples: DataFrame, rows: int, rate: float, decay: float = WEIGHT_DECAY
-) -> WordModel:
-    """The model after one step down the mean loss of its ``rows`` examples; biases do not decay."""
-    legit, scam = F.col("legit_weight"), F.col("scam_weight")
-    margins = model.weights.select("token", (scam - legit).alias("weight"))
-    gradients = word_lookup(margins, model.encoding).loss_gradient(examples)
-    gradient = F.zeroifnull("gradient") / max(rows, 1)
-    shrinkage = F.when(F.col("token") == BIAS, 0.0).otherwise(decay)
-    stepped = model.weights.join(gradients, "token", "left").withColumns(
-        {
-            "legit_weight": legit - rate * (shrinkage * legit - gradient),
-            "scam_weight": scam - rate * (shrinkage * scam + gradient),
-        }
-    )
-    return WordModel(stepped, model.encoding, model.label_names)
+MAX_LOSS_CURVATURE = 0.25
 
 
 def fit_logistic(
@@ -68,15 +49,18 @@ def fit_logistic(
         .agg(F.count("*").alias("count"), F.sum("label").alias("scams"))
         .where((F.col("count") >= min_rows) | (F.col("token") == BIAS))
     )
-    dense = most_frequent(features, max_dense_features).toArrow()
-    rows, scams = (dense[name][0].as_py() if len(dense) else 0 for name in ("count", "scams"))
-    if not 0 < scams < rows:
+    spark, is_bias = examples.sparkSession, F.col("token") == BIAS
+    of_bias = [F.max(F.when(is_bias, F.col(name))) for name in ("count", "scams")]
+    feature_count, rows, scams = features.agg(F.count("*"), *of_bias).collect()[0]
+    if not scams or scams == rows:
         return None
-    fitted = pa.table({"token": dense["token"], "weight": _fit_dense(examples, dense, ridge)})
-    weights = features.join(examples.sparkSession.createDataFrame(fitted), "token", "left").select(
+    words = most_frequent(features.where(~is_bias), max_dense_features).toArrow()["token"]
+    dense = [BIAS, *words.to_numpy()]
+    fitted = {"token": dense, "weight": _fit_dense(examples, dense, rows, scams / rows, ridge)}
+    weights = features.join(spark.createDataFrame(pa.table(fitted)), "token", "left").select(
         "token", F.col("count").alias("row_count"), F.zeroifnull("weight").alias("weight")
     )
-    if features.count() > len(dense):
+    if feature_count > len(dense):
         return _descend_on_table(examples, weights, rows, ridge)
     return weights
 
@@ -87,34 +71,19 @@ def logistic_model(weights: DataFrame) -> WordModel:
     return WordModel(weights.withColumns({"legit_weight": -half, "scam_weight": half}), PRESENCE)
 
 
-def _gradient_and_loss(weights: np.ndarray, examples: Examples) -> np.ndarray:
-    totals = np.zeros(len(weights) + 1)
-    for texts, labels in examples:
-        margins = texts.sums(weights)
-        np.add.at(totals, texts.ids, (sigmoid(margins) - labels)[texts.owners])
-        totals[-1] += np.sum(np.logaddexp(0, margins) - labels * margins)
-    return totals
-
-
-def _fit_dense(examples: DataFrame, features: pa.Table, ridge: float) -> np.ndarray:
-    """Fit the given features, of which [BIAS] is the first, with one pass per evaluation."""
-    counts, scams = features["count"].to_numpy(), features["scams"].to_numpy()
-    rows, prior = counts[0], scams[0] / counts[0]
-    penalty = np.full(len(features), ridge)
-    penalty[0] = 0
-    start = np.zeros(len(features))
-    start[0] = math.log(prior / (1 - prior))
-    curvature = prior * (1 - prior) * counts / rows + penalty
-    encode = PRESENCE.encoder(examples.sparkSession, features["token"].to_pylist())
-
-    with cached(encode_examples(examples.select("text", "label"), encode)) as encoded:
+def _fit_dense(
+    examples: DataFrame, tokens: list[str], rows: int, prior: float, ridge: float
+) -> np.ndarray:
+    """Fit the given tokens, of which [BIAS] is the first, with one pass per evaluation."""
+    penalty, start = np.full(len(tokens), ridge), np.zeros(len(tokens))
+    penalty[0], start[0] = 0, math.log(prior / (1 - prior))
+    with vector_loss(examples, tokens, PRESENCE) as mean_loss:
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            size = len(weights) + 1
-            means = combine_shards(encoded, weights, _gradient_and_loss, F.sum, size) / rows
-            return means[-1] + penalty @ weights**2 / 2, means[:-1] + penalty * weights
+            loss, gradient = mean_loss(weights)
+            return loss + penalty @ weights**2 / 2, gradient + penalty * weights
 
-        return _minimise(objective, start, curvature, min(ridge, curvature[0]))
+        return _minimise(objective, start, min(ridge, prior * (1 - prior)))
 
 
 def _converged(squared_gradient: float, value: float, convexity: float) -> bool:
@@ -123,20 +92,15 @@ def _converged(squared_gradient: float, value: float, convexity: float) -> bool:
     return squared_gradient / (2 * convexity) <= TOLERANCE * value
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    curvature: np.ndarray,
-    convexity: float,
-) -> np.ndarray:
-    """L-BFGS (Nocedal, 1980), started from a diagonal estimate of the ``curvature``.
+def _minimise(objective: Objective, point: np.ndarray, convexity: float) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980) for a function whose curvature is at least ``convexity``.
 
     MLlib's solver rescales features by their variance, which for rare words under an unscaled
     penalty makes it need several times as many passes over the data.
     """
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=CURVATURE_PAIRS)
-    step = -gradient / curvature
+    step = -gradient / MAX_LOSS_CURVATURE
     for _ in range(MAX_PASSES):
         if _converged(gradient @ gradient, value, convexity):
             return point
@@ -146,49 +110,50 @@ def _minimise(
             continue
         history.append((step, next_gradient - gradient))
         point, value, gradient = point + step, next_value, next_gradient
-        step = _quasi_newton_step(gradient, history, curvature)
+        step = _quasi_newton_step(gradient, history)
     raise TextScreenError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 
 
-def _quasi_newton_step(gradient: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
+def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
     step, factors = -gradient, []
     for moved, turned in reversed(history):
         factors.append(moved @ step / (moved @ turned))
         step = step - factors[-1] * turned
     moved, turned = history[-1]
-    step = step / curvature * (moved @ turned) / (turned @ (turned / curvature))
+    step = step * (moved @ turned) / (turned @ turned)
     for (moved, turned), factor in zip(history, reversed(factors)):
         step = step + (factor - turned @ step / (moved @ turned)) * moved
     return step
 
 
-def _descend_on_table(examples: DataFrame, weights: DataFrame, rows: int, ridge: float) -> DataFrame:
+def _descend_on_table(
+    examples: DataFrame, weights: DataFrame, rows: int, ridge: float
+) -> DataFrame:
     """Accelerated gradient descent (Nesterov, 1983) with the weights kept as a table.
 
     Each token steps by the inverse of a bound on its curvature. For a rare word that bound is
     little more than the ridge, so its first step lands next to its optimum.
     """
-    penalty = F.when(F.col("token") == BIAS, 0.0).otherwise(ridge)
+    weight, is_bias = F.col("weight"), F.col("token") == BIAS
+    penalty = F.when(is_bias, 0.0).otherwise(ridge)
     bounds = (
         examples.select(PRESENCE.tokens().alias("tokens"))
         .select(F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg((F.sum("size") / (4 * rows) + penalty).alias("bound"))
+        .agg((MAX_LOSS_CURVATURE * F.sum("size") / rows + penalty).alias("bound"))
     )
-    weight, gradient = F.col("weight"), F.col("gradient")
+    gradient = F.zeroifnull("gradient") + penalty * weight
+    objective = F.when(is_bias, F.col("loss")).otherwise(ridge * weight**2 / 2)
+    landed = weight - gradient / F.col("bound")
     state = materialize(weights.join(bounds, "token").withColumn("last", weight))
     for step in range(MAX_PASSES):
-        lookup = word_lookup(state.select("token", weight), PRESENCE)
-        losses = lookup.with_sums(examples).agg(F.avg(log_loss(F.col("sums.weight"), F.col("label"))))
-        state = materialize(
-            state.join(lookup.loss_gradient(examples), "token", "left").withColumn(
-                "gradient", F.zeroifnull(gradient) / rows + penalty * weight
-            )
+        sloped = materialize(
+            state.join(table_loss(logistic_model(state), examples, rows), "token", "left")
         )
-        squared, cost = state.agg(F.sum(gradient**2), F.sum(penalty * weight**2 / 2)).collect()[0]
-        if _converged(squared, losses.collect()[0][0] + cost, ridge):
-            return state.select(weights.columns)
-        landed = weight - gradient / F.col("bound")
+        squared_gradient, value = sloped.agg(F.sum(gradient**2), F.sum(objective)).collect()[0]
+        if _converged(squared_gradient, value, ridge):
+            return sloped.select(weights.columns)
         momentum = step / (step + 3) * (landed - F.col("last"))
-        state = state.withColumns({"weight": landed + momentum, "last": landed}).drop("gradient")
+        moved = sloped.withColumns({"weight": landed + momentum, "last": landed})
+        state = moved.drop("gradient", "loss")
     raise TextScreenError(f"The logistic fit did not converge in {MAX_PASSES} passes.")

@@ -10,13 +10,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.models.base import ModelFolder, with_logits
+from textscreen.models.base import ModelFolder, score_in_tasks
 from textscreen.operators.encoding import Vocabulary, collect_resident
 from textscreen.operators.frames import literal_table
 from textscreen.settings import LABEL_NAMES, LEGIT, MAX_TOKENS, SCAM
 from textscreen.sources.tables import SCHEMAS
+from textscreen.sources.workspace import materialize
 
 HEAD_RIDGE = 1e-3
+HEAD_ITERATIONS = 12
 
 
 class SubwordVectors:
@@ -49,6 +51,7 @@ class NetworkModel:
 
     KIND = "network"
     label_names = LABEL_NAMES
+    scores_streams = True
 
     def __init__(self, vectors: SubwordVectors, head: DataFrame):
         self.vectors = vectors
@@ -73,20 +76,20 @@ class NetworkModel:
     def score(self, rows: DataFrame) -> DataFrame:
         pool, layers = self.vectors.pooler(), self._layers
 
-        @F.arrow_udf("legit DOUBLE, scam DOUBLE")
-        def network_logits(texts: pa.Array) -> pa.Array:
+        def logits_of(texts: pa.Array) -> np.ndarray:
             values = pool(texts)
             for depth, (weights, biases) in enumerate(layers.value):
                 inputs = np.maximum(values, 0) if depth else values
                 # Unlike a BLAS product, einsum gives a row the same bits wherever it stands.
                 values = np.einsum("ti,ui->tu", inputs, weights) + biases
-            return pa.StructArray.from_arrays(values.T, LABEL_NAMES, mask=texts.is_null())
+            return values
 
-        scored = rows.withColumn("outputs", network_logits.asNondeterministic()("text"))
-        return with_logits(scored, F.col("outputs.legit"), F.col("outputs.scam")).drop("outputs")
+        return score_in_tasks(rows, lambda: logits_of)
 
 
-def train_head(examples: DataFrame, class_sizes: list[int], vectors: SubwordVectors) -> NetworkModel:
+def train_head(
+    examples: DataFrame, class_sizes: list[int], vectors: SubwordVectors
+) -> NetworkModel:
     """Fit a logistic head on frozen vectors, given the (legit, scam) counts of the examples.
 
     Without both labels there is nothing to separate, and the head gives the smoothed prior.
@@ -98,11 +101,13 @@ def train_head(examples: DataFrame, class_sizes: list[int], vectors: SubwordVect
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, pool(texts).ravel())
 
     if all(class_sizes):
-        features = examples.select(array_to_vector(mean_vector("text")).alias("features"), "label")
-        fit = LogisticRegression(regParam=HEAD_RIDGE, tol=1e-3).fit(features)
+        means = materialize(examples.select(mean_vector("text").alias("features"), "label"))
+        features = means.withColumn("features", array_to_vector("features"))
+        fit = LogisticRegression(regParam=HEAD_RIDGE, maxIter=HEAD_ITERATIONS).fit(features)
         weights, bias = fit.coefficients.toArray().tolist(), fit.intercept
     else:
         weights = [0.0] * width
         bias = math.log((class_sizes[SCAM] + 1) / (class_sizes[LEGIT] + 1))
     units = [(1, LEGIT, [0.0] * width, 0.0), (1, SCAM, weights, bias)]
-    return NetworkModel(vectors, literal_table(examples.sparkSession, units, SCHEMAS["head_layers"]))
+    head = literal_table(examples.sparkSession, units, SCHEMAS["head_layers"])
+    return NetworkModel(vectors, head)

@@ -8,27 +8,20 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textscreen.errors import InputError, ModelNotFoundError
 from textscreen.models.attention import Encoder, Tensors, as_tensors, softmax, tensor_shapes
-from textscreen.models.base import ModelFolder, with_logits
+from textscreen.models.base import ModelFolder
 from textscreen.models.epochs import MIN_SHARDS, Learner
+from textscreen.models.padded_scoring import Network, score_padded
 from textscreen.models.passes import Examples
 from textscreen.operators.encoding import MAX_RESIDENT_BYTES, Vocabulary
 from textscreen.operators.id_lists import IdLists
-from textscreen.settings import (
-    LABEL_NAMES,
-    MAX_IDS,
-    SCORE_BATCH_SIZE,
-    SEED,
-    TRAIN_BATCH_SIZE,
-    WEIGHT_DECAY,
-)
+from textscreen.settings import LABEL_NAMES, MAX_IDS, SEED, TRAIN_BATCH_SIZE, WEIGHT_DECAY
 from textscreen.sources.files import Location, child, unique_name
 
 MODEL_FILES = CONFIG, TOKENS, WEIGHTS = ("config.json", "vocab.txt", "model.safetensors")
@@ -44,7 +37,8 @@ def read_tensors(content: bytes) -> Tensors:
     tensors = {}
     for name, entry in json.loads(content[8:data_start]).items():
         if entry.get("dtype") in TENSOR_TYPES:
-            values = np.frombuffer(data[slice(*entry["data_offsets"])], TENSOR_TYPES[entry["dtype"]])
+            start, end = entry["data_offsets"]
+            values = np.frombuffer(data[start:end], TENSOR_TYPES[entry["dtype"]])
             tensors[name] = values.reshape(entry["shape"])
     return tensors
 
@@ -61,25 +55,24 @@ def write_tensors(tensors: Tensors) -> bytes:
     return b"".join([len(header).to_bytes(8, "little"), header, *data])
 
 
-def _similar_lengths(texts: IdLists, batch_size: int) -> list[np.ndarray]:
-    """The texts in batches of similar length, which wastes the least work on padding."""
-    by_length = np.argsort(texts.lengths, kind="stable")
-    return [by_length[start : start + batch_size] for start in range(0, len(texts), batch_size)]
-
-
 class TransformerModel:
     """A transformer's configuration, vocabulary and parameters."""
 
     KIND = "transformer"
     label_names = LABEL_NAMES
+    scores_streams = True
 
-    def __init__(self, spark: SparkSession, config: dict, tokens: list[str], parameters: np.ndarray):
+    def __init__(
+        self, spark: SparkSession, config: dict, tokens: list[str], parameters: np.ndarray
+    ):
         self.spark, self.config, self.tokens, self.parameters = spark, config, tokens, parameters
         max_ids = min(MAX_IDS, config["max_position_embeddings"])
         self.vocabulary = Vocabulary(spark, tokens, max_tokens=max_ids - 2)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, head_seed: int | None = None) -> "TransformerModel":
+    def load(
+        cls, spark: SparkSession, path: str, head_seed: int | None = None
+    ) -> "TransformerModel":
         """Load a model folder; with ``head_seed``, a missing head is drawn at random."""
         folder = child(path, ModelFolder(spark, path).description.get("files", ""))
         files = {name: Location(spark, child(folder, name)) for name in MODEL_FILES}
@@ -119,19 +112,13 @@ class TransformerModel:
         ModelFolder(self.spark, path).publish(self.KIND, encoding, {}, files=subfolder)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        config, encode = self.config, self.vocabulary.sequencer()
-        shared = self.spark.sparkContext.broadcast(self.parameters)
+        config, parameters = self.config, self.spark.sparkContext.broadcast(self.parameters)
 
-        @F.arrow_udf("legit DOUBLE, scam DOUBLE")
-        def transformer_logits(texts: pa.Array) -> pa.Array:
-            encoder, sequences = Encoder(config, shared.value), encode(texts)
-            logits = np.zeros((len(texts), 2))
-            for batch in _similar_lengths(sequences, SCORE_BATCH_SIZE):
-                logits[batch] = encoder.logits(*sequences.take(batch).padded())[0]
-            return pa.StructArray.from_arrays(logits.T, LABEL_NAMES, mask=texts.is_null())
+        def load_network() -> Network:
+            encoder = Encoder(config, parameters.value)
+            return lambda ids, mask: encoder.logits(ids, mask)[0]
 
-        scored = rows.withColumn("outputs", transformer_logits.asNondeterministic()("text"))
-        return with_logits(scored, F.col("outputs.legit"), F.col("outputs.scam")).drop("outputs")
+        return score_padded(rows, self.vocabulary, load_network)
 
 
 def _new_head(shapes: dict[str, tuple[int, ...]], seed: int) -> Tensors:
@@ -144,53 +131,29 @@ def _new_head(shapes: dict[str, tuple[int, ...]], seed: int) -> Tensors:
 
 
 @dataclass(frozen=True)
-class TransformerRecipe:
-    """Fine-tunes every layer of a pretrained model with AdamW (Loshchilov and Hutter, 2019).
+class AdamW:
+    """Descent on one shard with decoupled weight decay (Loshchilov and Hutter, 2019).
 
     Averaging k shards divides each batch's effect by k. Shards therefore step ``rate_scaling``
     times further (Goyal et al., 2017), so that a batch moves the shared model by
     ``learning_rate``. Corpora that need more shards have batches to spare, and scale no further.
     """
 
-    pretrained_path: str
     learning_rate: float = 2e-5
     rate_scaling: float = MIN_SHARDS
     batch_size: int = TRAIN_BATCH_SIZE
     weight_decay: float = WEIGHT_DECAY
     momentum: tuple[float, float] = (0.9, 0.999)
     max_gradient_norm: float = 1.0
-    rows_per_shard: int = 50_000
-    seed: int = SEED
-
-    def start(self, examples: DataFrame) -> Learner:
-        spark = examples.sparkSession
-        return self.resume(TransformerModel.load(spark, self.pretrained_path, self.seed))
-
-    def resume(self, checkpoint: TransformerModel) -> Learner:
-        config = checkpoint.config
-
-        def descend(parameters: np.ndarray, examples: Examples, pace: float) -> None:
-            rate = pace * self.learning_rate * self.rate_scaling
-            self._descend(config, parameters, examples, rate)
-
-        def to_model(parameters: np.ndarray) -> TransformerModel:
-            return TransformerModel(checkpoint.spark, config, checkpoint.tokens, parameters)
-
-        return Learner(checkpoint.parameters, checkpoint.vocabulary.sequencer(), descend, to_model)
-
-    def _batches(self, examples: Examples) -> Iterator[tuple[IdLists, np.ndarray]]:
-        for texts, labels in examples:
-            # The texts come in random order, so ordering batches by a member shuffles them.
-            batches = _similar_lengths(texts, self.batch_size)
-            for batch in sorted(batches, key=lambda members: members[0]):
-                yield texts.take(batch), labels[batch]
 
-    def _descend(self, config: dict, parameters: np.ndarray, examples: Examples, rate: float) -> None:
+    def descend(
+        self, config: dict, parameters: np.ndarray, examples: Examples, pace: float
+    ) -> None:
         gradient, mean, square, decay = np.zeros((4, len(parameters)), parameters.dtype)
         for tensor in as_tensors(decay, config).values():
             tensor.fill(self.weight_decay if tensor.ndim > 1 else 0)
         encoder = Encoder(config, parameters, gradient)
-        first, second = self.momentum
+        rate, (first, second) = pace * self.learning_rate * self.rate_scaling, self.momentum
         for step, (texts, labels) in enumerate(self._batches(examples), start=1):
             logits, back = encoder.logits(*texts.padded())
             errors = softmax(logits)
@@ -202,3 +165,33 @@ class TransformerRecipe:
             square += (1 - second) * (gradient * gradient - square)
             correction = math.sqrt(1 - second**step) / (1 - first**step)
             parameters -= rate * (correction * mean / (np.sqrt(square) + 1e-8) + decay * parameters)
+
+    def _batches(self, examples: Examples) -> Iterator[tuple[IdLists, np.ndarray]]:
+        for texts, labels in examples:
+            # The texts come in random order, so ordering batches by a member shuffles them.
+            batches = texts.similar_lengths(self.batch_size)
+            for batch in sorted(batches, key=lambda members: members[0]):
+                yield texts.take(batch), labels[batch]
+
+
+@dataclass(frozen=True)
+class TransformerRecipe:
+    """Fine-tunes every layer of a pretrained model; ``seed`` draws a head if it has none."""
+
+    pretrained_path: str
+    optimiser: AdamW = AdamW()
+    rows_per_shard: int = 50_000
+    seed: int = SEED
+
+    def start(self, examples: DataFrame) -> Learner:
+        spark = examples.sparkSession
+        return self.resume(TransformerModel.load(spark, self.pretrained_path, self.seed))
+
+    def resume(self, checkpoint: TransformerModel) -> Learner:
+        config = checkpoint.config
+        return Learner(
+            parameters=checkpoint.parameters,
+            encode=checkpoint.vocabulary.sequencer(),
+            descend=partial(self.optimiser.descend, config),
+            to_model=partial(TransformerModel, checkpoint.spark, config, checkpoint.tokens),
+        )

@@ -35,16 +35,17 @@ class WordModel:
         self.label_names = tuple(label_names)
 
     @classmethod
-    def from_margins(
+    def from_arrays(
         cls,
         spark: SparkSession,
         tokens: list[str],
-        margins: np.ndarray,
+        weights: Sequence[np.ndarray],
         encoding: WordEncoding = WordEncoding(),
+        label_names: Sequence[str] = LABEL_NAMES,
     ) -> "WordModel":
-        """A model from one weight per token, which is split evenly between the two logits."""
-        table = pa.table([tokens, -margins / 2, margins / 2], ["token", *WEIGHT_COLUMNS])
-        model = cls(spark.createDataFrame(table), encoding)
+        """A model from the (legit, scam) weights of a vocabulary of bounded size."""
+        table = pa.table([tokens, *weights], ["token", *WEIGHT_COLUMNS])
+        model = cls(spark.createDataFrame(table).coalesce(1), encoding, label_names)
         model._lookup = BroadcastLookup(spark, table, encoding)
         return model
 
@@ -54,13 +55,17 @@ class WordModel:
         return cls(folder.table("weights"), encoding, folder.description["label_names"])
 
     def save(self, path: str) -> None:
-        folder = ModelFolder(self.weights.sparkSession, path)
-        folder.publish(self.KIND, asdict(self.encoding), {"weights": self.weights}, self.label_names)
+        folder, tables = ModelFolder(self.weights.sparkSession, path), {"weights": self.weights}
+        folder.publish(self.KIND, asdict(self.encoding), tables, self.label_names)
 
     @cached_property
     def _lookup(self) -> WordLookup:
         return word_lookup(self.weights, self.encoding)
 
+    @property
+    def scores_streams(self) -> bool:
+        return isinstance(self._lookup, BroadcastLookup)
+
     def score(self, rows: DataFrame) -> DataFrame:
         logits = [F.col("sums")[name] for name in WEIGHT_COLUMNS]
         return with_logits(self._lookup.with_sums(rows), *logits).drop("sums")

@@ -1,4 +1,4 @@
-"""The default classifier: word weights learned by mini-batch AdaGrad (Duchi et al., 2011)."""
+"""The default classifier: a weight per frequent word, learned by mini-batch descent."""
 
 from dataclasses import dataclass
 
@@ -7,12 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.models.epochs import Learner
-from textscreen.models.passes import Examples
+from textscreen.models.passes import Examples, sigmoid
 from textscreen.models.word_model import WordModel
-from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent, sigmoid
+from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent
 from textscreen.settings import WEIGHT_DECAY
 
 
+@dataclass(frozen=True)
+class AdaGrad:
+    """Descent on one shard, with smaller steps for words seen more often (Duchi et al., 2011)."""
+
+    learning_rate: float = 0.5
+    batch_size: int = 64
+    weight_decay: float = WEIGHT_DECAY
+
+    def descend(self, weights: np.ndarray, examples: Examples, pace: float) -> None:
+        gradient, squares = np.zeros_like(weights), np.ones_like(weights)
+        for texts, labels in examples:
+            for start in range(0, len(texts), self.batch_size):
+                batch = texts.slice(start, start + self.batch_size)
+                ids = batch.ids
+                errors = sigmoid(batch.sums(weights)) - labels[start : start + self.batch_size]
+                # Indexed assignment touches a repeated id once; only add.at accumulates.
+                gradient[ids] = self.weight_decay * weights[ids]
+                np.add.at(gradient, ids, errors[batch.owners])
+                slopes = gradient[ids]
+                squares[ids] += slopes * slopes
+                weights[ids] -= pace * self.learning_rate * slopes / np.sqrt(squares[ids])
+
+
 @dataclass(frozen=True)
 class WordRecipe:
     """Learns a weight for each of the most frequent words of the training rows.
@@ -20,9 +43,7 @@ class WordRecipe:
     Like a pretrained model, it has a vocabulary of fixed size, whatever the size of the corpus.
     """
 
-    learning_rate: float = 0.5
-    batch_size: int = 64
-    weight_decay: float = WEIGHT_DECAY
+    optimiser: AdaGrad = AdaGrad()
     vocabulary_size: int = 1 << 18
     min_occurrences: int = 2
     rows_per_shard: int = 500_000
@@ -39,23 +60,8 @@ class WordRecipe:
         return self._learner(checkpoint.weights.sparkSession, weights["token"].to_pylist(), margins)
 
     def _learner(self, spark: SparkSession, tokens: list[str], margins: np.ndarray) -> Learner:
-        return Learner(
-            parameters=margins,
-            encode=WordEncoding().encoder(spark, tokens),
-            descend=self._descend,
-            to_model=lambda learned: WordModel.from_margins(spark, tokens, learned),
-        )
-
-    def _descend(self, weights: np.ndarray, examples: Examples, pace: float) -> None:
-        gradient, squares = np.zeros_like(weights), np.ones_like(weights)
-        for texts, labels in examples:
-            for start in range(0, len(texts), self.batch_size):
-                batch = texts.slice(start, start + self.batch_size)
-                ids = batch.ids
-                errors = sigmoid(batch.sums(weights)) - labels[start : start + self.batch_size]
-                # Indexed assignment touches a repeated id once; only add.at accumulates.
-                gradient[ids] = self.weight_decay * weights[ids]
-                np.add.at(gradient, ids, errors[batch.owners])
-                slopes = gradient[ids]
-                squares[ids] += slopes * slopes
-                weights[ids] -= pace * self.learning_rate * slopes / np.sqrt(squares[ids])
+        def to_model(learned: np.ndarray) -> WordModel:
+            return WordModel.from_arrays(spark, tokens, (-learned / 2, learned / 2))
+
+        encode = WordEncoding().encoder(spark, tokens)
+        return Learner(margins, encode, self.optimiser.descend, to_model)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import clean, long_enough
+from textscreen.operators.frames import spread
 from textscreen.settings import LABELS
 
 
@@ -33,16 +34,7 @@ def candidates(source_rows: DataFrame) -> DataFrame:
     """The labelled rows, cleaned, whose text is still long enough for the corpus."""
     # Spark would push a filter below the cleaning and so clean twice; a generator stays put.
     if_long_enough = F.explode(F.when(long_enough("text"), F.array("text")))
-    return cleaned(labelled(source_rows)).withColumn("text", if_long_enough)
-
-
-def by_text(rows: DataFrame, *other_keys: str) -> GroupedData:
-    """Group rows by their exact text.
-
-    The leading hash changes no group. It lets Spark sort on eight bytes where URLs and e-mail
-    headers would need long comparisons of their common beginnings.
-    """
-    return rows.groupBy(F.xxhash64("text").alias("text_hash"), "text", *other_keys)
+    return cleaned(spread(labelled(source_rows))).withColumn("text", if_long_enough)
 
 
 def first_of(precedence: Sequence[Column], columns: Sequence[str]) -> Column:
@@ -66,7 +58,7 @@ def keep_first(
     """
     keys = ["text", *within]
     others = [column for column in rows.columns if column not in keys]
-    grouped = by_text(rows, *within).agg(
+    grouped = rows.groupBy(keys).agg(
         first_of(precedence, others).alias("kept"), F.count("*").alias("copies")
     )
     columns = [column if column in keys else f"kept.{column}" for column in rows.columns]

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.functions.text import clean, digest, long_enough
-from textscreen.operators.corpus import by_text, cleaned, first_of, source_precedence
-from textscreen.operators.frames import literal_table, with_empty_groups
+from textscreen.functions.text import digest, long_enough
+from textscreen.operators.corpus import cleaned, first_of, source_precedence
+from textscreen.operators.frames import literal_table, spread, with_empty_groups
 from textscreen.settings import CLASS_CAP, LABELS, LEGIT, SCAM
 
 # 2^15 registers give a standard error of 0.6%.
@@ -41,7 +41,7 @@ def with_drawn_counts(
 def cleaning_report(rows: DataFrame) -> DataFrame:
     """Each source row's cleaned text, the code points it lost, and whether enough are left."""
     return (
-        cleaned(rows.withColumn("raw_length", F.length("text")))
+        cleaned(spread(rows).withColumn("raw_length", F.length("text")))
         .withColumn("removed", F.col("raw_length") - F.length("text"))
         .select("source", "source_id", "text", "removed", long_enough("text").alias("long_enough"))
     )
@@ -86,7 +86,7 @@ def preparation_funnel(source_rows: DataFrame, names: Sequence[str]) -> DataFram
     """
     dropped = F.when(F.col("label").isNull(), "unlabelled").when(~long_enough("text"), "too_short")
     per_text = (
-        cleaned(source_rows)
+        cleaned(spread(source_rows))
         .withColumn("dropped", dropped)
         .groupBy("dropped", F.when(F.col("dropped").isNull(), digest("text")))
         .agg(F.array(*(F.count_if(F.col("source") == name) for name in names)).alias("counts"))
@@ -119,7 +119,7 @@ def label_conflicts(candidate_rows: DataFrame, names: Sequence[str]) -> DataFram
     holders = [F.when(F.bool_or(F.col("source") == name), name) for name in names]
     kept = first_of(source_precedence(), ["source", "label"])
     return (
-        by_text(candidate_rows)
+        candidate_rows.groupBy("text")
         .agg(
             *_label_counts("copies"),
             F.array_compact(F.array(*holders)).alias("sources"),
@@ -127,7 +127,6 @@ def label_conflicts(candidate_rows: DataFrame, names: Sequence[str]) -> DataFram
             kept["label"].alias("kept_label"),
         )
         .where((F.col("scam_copies") > 0) & (F.col("legit_copies") > 0))
-        .drop("text_hash")
     )
 
 

@@ -10,7 +10,6 @@ from textscreen.functions.verdicts import confidence, prediction, scam_probabili
 from textscreen.operators.metrics import CLASS_METRICS
 from textscreen.operators.ordering import running_totals
 from textscreen.settings import LEGIT, SCAM
-from textscreen.sources.workspace import materialize
 
 BAND_PERCENT = 5
 
@@ -65,7 +64,7 @@ def ranking_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     Tied scores are merged into one step, and the steps are walked from the highest score down
     with distributed running totals, so one huge group is shared among many tasks.
     """
-    steps = materialize(_count_labels(scored, *groups, (-F.col("margin")).alias("descent")))
+    steps = _count_labels(scored, *groups, (-F.col("margin")).alias("descent"))
     walked = running_totals(steps, groups, "descent", ["scam", "legit"])
     scam, legit = F.col("scam"), F.col("legit")
     scam_so_far, legit_so_far = F.col("running_scam"), F.col("running_legit")

@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.randomness import key_bucket
-from textscreen.operators.frames import bucket_count
+from textscreen.operators.frames import task_count
+
+BUCKETS_PER_TASK = 16
+# Few enough that every scan task can combine its counts before they are shuffled.
+MAX_BUCKETS = 1 << 14
 
 
 class RandomOrder:
@@ -30,7 +34,7 @@ class RandomOrder:
 
     def __init__(self, rows: DataFrame, stratum: Column, key: Column):
         self._stratum, self._key = stratum, key
-        bucket = key_bucket(key, bucket_count(rows.sparkSession))
+        bucket = key_bucket(key, min(BUCKETS_PER_TASK * task_count(rows.sparkSession), MAX_BUCKETS))
         self._keys = rows.select(stratum.alias("stratum"), bucket.alias("bucket"), key.alias("key"))
         self._buckets: dict[object, list[int]] = defaultdict(list)
         self._rows_before: dict[object, list[int]] = defaultdict(lambda: [0])

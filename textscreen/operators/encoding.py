@@ -11,6 +11,7 @@ from textscreen.errors import InputError
 from textscreen.functions.text import words
 from textscreen.operators.frames import collect_if_small, literal_table, union_all
 from textscreen.operators.id_lists import IdLists
+from textscreen.operators.ordering import top_counts
 from textscreen.operators.tokenizing import PieceTokenizer, WordTokenizer
 from textscreen.settings import MAX_TOKENS
 from textscreen.sources.workspace import materialize
@@ -50,9 +51,9 @@ class Vocabulary:
         if missing:
             raise InputError(f"The vocabulary lacks {', '.join(missing)}.")
         self._spark, self._tokens = spark, tokens
-        self._token_ids = np.arange(len(tokens)) if token_ids is None else token_ids
+        self.token_ids = np.arange(len(tokens)) if token_ids is None else token_ids
         self.max_tokens = max_tokens
-        self.pad_id = int(self._token_ids[tokens.index(PAD)])
+        self.pad_id = int(self.token_ids[tokens.index(PAD)])
 
     @classmethod
     def from_table(cls, table: DataFrame, max_tokens: int = MAX_TOKENS) -> "Vocabulary":
@@ -69,7 +70,7 @@ class Vocabulary:
     def encode_subwords(self, rows: DataFrame) -> DataFrame:
         """Add the ``input_ids`` of each text's pieces, and whether they were ``truncated``."""
         tokenize, frame = PieceTokenizer(self._spark, self._tokens, UNK), self._framer()
-        token_ids, max_tokens = self._token_ids, self.max_tokens
+        token_ids, max_tokens = self.token_ids, self.max_tokens
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, truncated BOOLEAN")
         def encode_subwords(texts: pa.Array) -> pa.Array:
@@ -81,7 +82,7 @@ class Vocabulary:
 
     def encode_words(self, rows: DataFrame) -> DataFrame:
         """Add ``input_ids`` with one id per whole word, and the number of ``unknown_words``."""
-        token_ids, unknown = self._token_ids, self._tokens.index(UNK)
+        token_ids, unknown = self.token_ids, self._tokens.index(UNK)
         tokenize, frame = WordTokenizer(self._spark, self._tokens, unknown), self._framer()
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, unknown_words INT")
@@ -120,11 +121,8 @@ def build_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     the most frequent longer words until it has ``size`` tokens.
     """
     token = F.col("token")
-    counts = materialize(
-        texts.select(F.explode(words("text")).alias("token"))
-        .groupBy(token)
-        .agg(F.count("*").alias("occurrences"))
-    )
+    occurrences = texts.select(F.explode(words("text")).alias("token"))
+    counts = materialize(occurrences.groupBy(token).count())
     first_free = len(SPECIAL_TOKENS)
     specials = literal_table(
         texts.sparkSession,
@@ -139,9 +137,8 @@ def build_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
         .withColumns({"section": F.col("section") + first_free, "occurrences": F.lit(None)})
     )
     frequent = (
-        counts.where(F.length(token) > 1)
-        .orderBy(F.desc("occurrences"), token)
-        .limit(size)
+        top_counts(counts.where(F.length(token) > 1), size)
+        .withColumnRenamed("count", "occurrences")
         .withColumn("section", F.lit(first_free + 2))
     )
     # At most `size` words and two rows per Unicode letter reach this single-task numbering.

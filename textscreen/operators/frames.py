@@ -11,8 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.textscreen.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
-SMALL_INPUT_BYTES_PER_CORE = 16 << 20
-MAX_BUCKETS = 1 << 18
+SMALL_INPUT_BYTES = 192 << 20
 COPIES_PER_BLOCK = 10_000
 
 
@@ -54,24 +53,24 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before expensive per-row work.
+def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Share a small input among all cores, by the id in its first column, before costly work.
 
-    A few compressed files make only a few scan tasks. Large inputs already have enough, and
-    are returned as they are.
+    A few compressed files make only a few scan tasks. Larger inputs have enough and are returned
+    as they are. ``size`` is the input's bytes, by default as Spark estimates them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimate < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    if size is None:
+        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > SMALL_INPUT_BYTES or (not rows.isStreaming and len(rows.inputFiles()) >= cores):
+        return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Into how many ranges to cut a table so that each is a fraction of one task's share.
-
-    Tables with a row per bucket are bounded by ``MAX_BUCKETS``, whatever the data's size.
-    """
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks the session shares a large table."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(16 * max(partitions, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def with_content_id(rows: DataFrame, name: str) -> DataFrame:

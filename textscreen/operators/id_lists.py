@@ -91,9 +91,14 @@ class IdLists:
         shifts = (self.offsets[texts] - offsets[:-1]).repeat(lengths)
         return IdLists(self.ids[np.arange(offsets[-1]) + shifts], offsets)
 
-    def padded(self) -> tuple[np.ndarray, np.ndarray]:
+    def similar_lengths(self, batch_size: int) -> list[np.ndarray]:
+        """The texts in batches of similar length, which wastes the least work on padding."""
+        by_length = np.argsort(self.lengths, kind="stable")
+        return [by_length[start : start + batch_size] for start in range(0, len(self), batch_size)]
+
+    def padded(self, pad_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """A matrix with a row per text, and the mask of its real ids."""
         mask = np.arange(self.lengths.max()) < self.lengths[:, None]
-        matrix = np.zeros(mask.shape, self.ids.dtype)
+        matrix = np.full(mask.shape, pad_id, self.ids.dtype)
         matrix[mask] = self.ids
         return matrix, mask

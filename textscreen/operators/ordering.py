@@ -1,35 +1,52 @@
-"""Row numbers and running totals over whole tables, without a task that sees every row.
+"""Row numbers, running totals and top counts, without a task that sees every row.
 
 Rows are cut into buckets that follow the wanted order. Each bucket is ranked by itself, and the
-totals of the buckets before it, a table of bounded size, are added as an offset.
+totals of the buckets before it, a table with one row per bucket, are added as an offset.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.randomness import key_bucket, random_key
-from textscreen.operators.frames import bucket_count
+from textscreen.operators.frames import task_count
 from textscreen.settings import SEED
+from textscreen.sources.workspace import materialize
+
+# Many buckets even out the tasks' shares; the maximum bounds the offsets that are broadcast.
+BUCKETS_PER_TASK = 256
+MAX_BUCKETS = 1 << 19
+ALL_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
     """Add ``shuffle_position``, a repeatable random numbering from 0 without gaps.
 
-    ``identity`` names the columns that together tell rows apart.
+    ``identity`` names the columns that together tell rows apart. Random keys fill equal ranges
+    evenly, so the buckets are known in advance and the rows are moved only once.
     """
     key = random_key(seed, "shuffle", *identity)
-    keyed = rows.withColumns(
-        {"shuffle_key": key, "bucket": key_bucket(key, bucket_count(rows.sparkSession))}
+    buckets = min(BUCKETS_PER_TASK * task_count(rows.sparkSession), MAX_BUCKETS)
+    bucketed = rows.withColumn("bucket", key_bucket(key, buckets))
+    offsets = _offsets(bucketed.groupBy("bucket").count(), ["count"])
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(key, *identity)) - 1
+    return (
+        bucketed.withColumn("place", place)
+        .join(F.broadcast(offsets), "bucket", "left")
+        .select(*rows.columns, (F.col("count_before") + F.col("place")).alias("shuffle_position"))
     )
-    return _number(keyed, ["shuffle_key", *identity], "shuffle_position").drop("shuffle_key")
 
 
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Add a numbering from 0 without gaps, in the order of a unique numeric column."""
-    return _number(_with_range_bucket(rows, order), [order], name)
+    """Add a numbering from 0 without gaps, in the order of a unique column."""
+    bucketed = _sort_into_buckets(rows, [order])
+    sizes = bucketed.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.min("serial").alias("first")
+    )
+    number = F.col("count_before") + F.col("serial") - F.col("first")
+    joined = bucketed.join(F.broadcast(_offsets(sizes, ["count"])), "bucket")
+    return joined.select(*rows.columns, number.alias(name))
 
 
 def running_totals(
@@ -37,49 +54,47 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<value>``: each value summed within its group up to and including the row.
 
-    ``order`` is numeric and unique within a group. The input is read three times.
+    ``order`` is unique within a group, and the group columns are not null.
     """
-    bucketed = _with_range_bucket(rows, order)
-    keys = [*groups, "bucket"]
-    earlier = (
-        Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    bucketed, keys = _sort_into_buckets(rows, [*groups, order]), [*groups, "bucket"]
+    totals = bucketed.groupBy(keys).agg(*(F.sum(value).alias(value) for value in values))
     within = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = (
-        bucketed.groupBy(keys)
-        .agg(*(F.sum(value).alias(value) for value in values))
-        .select(*keys, *(F.sum(value).over(earlier).alias(f"running_{value}") for value in values))
-    )
-    return bucketed.join(offsets, keys).withColumns(
-        {
-            f"running_{value}": F.zeroifnull(f"running_{value}") + F.sum(value).over(within)
-            for value in values
-        }
-    ).drop("bucket")
-
-
-def _number(bucketed: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy("bucket")
-        .count()
-        .select("bucket", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
-    )
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-    return (
-        bucketed.withColumn(name, place)
-        .join(F.broadcast(offsets), "bucket", "left")
-        .withColumn(name, F.col("offset") + F.col(name) - 1)
-        .drop("bucket", "offset")
+    running = [
+        (F.col(f"{value}_before") + F.sum(value).over(within)).alias(f"running_{value}")
+        for value in values
+    ]
+    return bucketed.join(_offsets(totals, values, groups), keys).select(*rows.columns, *running)
+
+
+def top_counts(counts: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the highest ``count``, ties going by ``token``.
+
+    A plain top-k sends ``limit`` rows from every partition to one task. Looking up the lowest
+    count that can make the list first, among the few distinct counts, spares it nearly all.
+    """
+    higher = F.sum("tokens").over(Window.orderBy(F.desc("count")).rowsBetween(*ALL_EARLIER))
+    lowest = (
+        counts.groupBy("count")
+        .agg(F.count("*").alias("tokens"))
+        .withColumn("higher", F.zeroifnull(higher))
+        .where(F.col("higher") < limit)
+        .agg(F.min("count"))
     )
+    contenders = counts.where(F.col("count") >= lowest.scalar())
+    return contenders.orderBy(F.desc("count"), "token").limit(limit)
+
+
+def _sort_into_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows, noting each one's partition as ``bucket`` and a ``serial`` that counts up in it.
+
+    Spark picks new range bounds whenever it sorts, so the result is stored before it is reused.
+    """
+    places = {"bucket": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places))
 
 
-def _with_range_bucket(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``bucket``, cut at approximate quantiles; their error affects only the balance."""
-    buckets = bucket_count(rows.sparkSession)
-    # One parsed expression is far quicker to build than thousands of literal columns.
-    shares = F.expr(f"array({', '.join(f'{step / buckets}D' for step in range(buckets))})")
-    quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 2 * buckets)
-    bounds = rows.agg(quantiles).collect()[0][0] or []
-    splits = sorted({float("-inf"), 0.0, *bounds, float("inf")})
-    return Bucketizer(splits=splits, inputCol=column, outputCol="bucket").transform(rows)
+def _offsets(totals: DataFrame, values: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Replace each bucket's values by ``<value>_before``, their sum over earlier buckets."""
+    earlier = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(*ALL_EARLIER)
+    before = {f"{value}_before": F.zeroifnull(F.sum(value).over(earlier)) for value in values}
+    return totals.withColumns(before).drop(*values)

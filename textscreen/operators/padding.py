@@ -28,9 +28,9 @@ def _batch_id(batch_size: int) -> Column:
 def pad_to_longest(encoded: DataFrame, pad_id: int) -> DataFrame:
     """Fill all ``input_ids`` up to the table's longest, and add their ``attention_mask``."""
     stored, ids = materialize(encoded), F.col("input_ids")
-    width = stored.agg(F.max(F.size(ids))).collect()[0][0] or 0
+    width = F.lit(stored.agg(F.max(F.size(ids))).collect()[0][0] or 0)
     return stored.withColumns(
-        {"input_ids": _padded(ids, F.lit(width), pad_id), "attention_mask": _mask(ids, F.lit(width))}
+        {"input_ids": _padded(ids, width, pad_id), "attention_mask": _mask(ids, width)}
     )
 
 

@@ -20,7 +20,7 @@ from textscreen.operators.id_lists import IdLists
 
 NO_ID = -1
 STARTS_CHUNK = bytes(chr(byte) in string.punctuation + " \t\n\r" for byte in range(256))
-MAX_REMEMBERED_CHARACTERS = 2 << 20
+MAX_REMEMBERED_BYTES = 2 << 20
 
 WORD = re.compile(r"[^\W_]+")
 ASCII_WORD_OR_MARK = re.compile(r"[a-z0-9]+|\S")
@@ -32,8 +32,8 @@ class BatchTokenizer(ABC):
     """Gives each text of a batch the positions of its tokens in a list; null texts have none."""
 
     def __init__(self):
-        self._remembered: dict[str, bytes] = {}
-        self._room = MAX_REMEMBERED_CHARACTERS
+        self._remembered: dict[bytes, bytes] = {}
+        self._room = MAX_REMEMBERED_BYTES
 
     @abstractmethod
     def _tokenize(self, chunk: str) -> list[int]:
@@ -48,10 +48,10 @@ class BatchTokenizer(ABC):
         per_chunk = distinct.take(encoded.indices.to_numpy().astype(np.int64))
         return IdLists(per_chunk.ids, per_chunk.offsets[first_chunks])
 
-    def _packed(self, chunk: str) -> bytes:
+    def _packed(self, chunk: bytes) -> bytes:
         packed = self._remembered.get(chunk)
         if packed is None:
-            packed = array("q", self._tokenize(chunk)).tobytes()
+            packed = array("q", self._tokenize(chunk.decode(errors="replace"))).tobytes()
             if len(chunk) <= self._room:
                 self._room -= len(chunk)
                 self._remembered[chunk] = packed
@@ -69,7 +69,8 @@ class WordTokenizer(BatchTokenizer):
     def __call__(self, texts: pa.Array) -> IdLists:
         # This is the one letter whose lower case depends on what lies beyond its chunk.
         if pc.any(pc.match_substring_regex(texts, CAPITAL_SIGMA)).as_py():
-            texts = pa.array([text and text.lower() for text in texts.to_pylist()], texts.type)
+            encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            texts = pa.array([text.decode(errors="replace").lower() for text in encoded])
         return super().__call__(texts)
 
     def _tokenize(self, chunk: str) -> list[int]:
@@ -111,5 +112,6 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_start = np.frombuffer((bytearray(content) + b" ").translate(STARTS_CHUNK), bool)
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
-    chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    buffers = [None, pa.py_buffer(starts), content]
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
     return chunks, starts.searchsorted(text_starts)

@@ -75,9 +75,12 @@ def with_training_variants(messages: DataFrame) -> DataFrame:
     """Each message as received, and again with ``prepared`` set if preparation would alter it."""
     text = F.col("text")
     cut = F.when(F.col("channel") == "email", truncate(text, MAX_EMAIL_LENGTH)).otherwise(text)
-    variants = F.posexplode(F.array_distinct(F.array(text, clean(cut)))).alias("prepared", "text")
-    return messages.select("message_id", "channel", variants).withColumn(
-        "prepared", F.col("prepared") == 1
+    variants = F.when(F.col("altered") == text, F.array(text)).otherwise(F.array(text, "altered"))
+    return (
+        messages.withColumn("altered", cut)
+        .withColumn("altered", clean("altered"))
+        .select("message_id", "channel", F.posexplode(variants).alias("prepared", "text"))
+        .withColumn("prepared", F.col("prepared") == 1)
     )
 
 
@@ -120,15 +123,15 @@ def approximate_percentiles(
 def bulk_texts(messages: DataFrame, one_in: int = BULK_ONE_IN) -> DataFrame:
     """The texts that make up at least one in ``one_in`` messages, with estimated ``messages``.
 
-    A frequent-items sketch over digests overcounts by less than half of that share and never
+    A frequent-items sketch over hashes overcounts by less than half of that share and never
     undercounts, so no such text is missed. A second scan then fetches just those texts.
     """
-    digests = once_per_message(messages, F.base64(digest("text")).alias("digest"))
-    sketch = F.call_function("approx_top_k", F.col("digest"), F.lit(2 * one_in), F.lit(10 * one_in))
+    hashes = once_per_message(messages, F.xxhash64("text").alias("hash"))
+    sketch = F.call_function("approx_top_k", F.col("hash"), F.lit(2 * one_in), F.lit(10 * one_in))
     frequent = (
-        digests.agg(F.count("*").alias("total"), sketch.alias("top"))
-        .select("total", F.inline("top").alias("digest", "messages"))
+        hashes.agg(F.count("*").alias("total"), sketch.alias("top"))
+        .select("total", F.inline("top").alias("hash", "messages"))
         .where(F.col("messages") * one_in >= F.col("total"))
     )
-    matches = messages.join(F.broadcast(frequent), F.base64(digest("text")) == F.col("digest"))
+    matches = messages.join(F.broadcast(frequent), F.xxhash64("text") == F.col("hash"))
     return matches.select("text", "messages").distinct()

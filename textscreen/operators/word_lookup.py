@@ -4,7 +4,7 @@ A table within the broadcast limit is applied in the tasks that read the texts,
 A larger one is joined to the texts' words. Both ways give the same results.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from textscreen.errors import InputError
 from textscreen.functions.text import words
-from textscreen.functions.verdicts import scam_probability
 from textscreen.operators.frames import broadcast_limit, collect_if_small
 from textscreen.operators.id_lists import IdLists
+from textscreen.operators.ordering import top_counts
 from textscreen.operators.tokenizing import NO_ID, WordTokenizer
 from textscreen.settings import MAX_TOKENS
 from textscreen.sources.workspace import materialize
@@ -59,14 +59,8 @@ class WordEncoding:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """[BIAS] and the most frequent words of ordinary length, ``limit`` tokens at most."""
-    ordinary = counts.where(F.octet_length("token") <= MAX_COMMON_WORD_BYTES)
-    return ordinary.orderBy(F.col("token") != BIAS, F.desc("count"), "token").limit(limit)
-
-
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The scam probabilities of margins, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+    """The ``limit`` tokens of ordinary length with the highest ``count``."""
+    return top_counts(counts.where(F.octet_length("token") <= MAX_COMMON_WORD_BYTES), limit)
 
 
 class BroadcastLookup:
@@ -74,46 +68,28 @@ class BroadcastLookup:
 
     def __init__(self, spark: SparkSession, weights: pa.Table, encoding: WordEncoding):
         self._names = weights.column_names[1:]
-        tokens = weights["token"].combine_chunks().cast(pa.string())
         matrix = np.array([weights[name].fill_null(0).to_numpy() for name in self._names], float)
         self._encode = encoding.encoder(spark, weights["token"].to_numpy().tolist())
-        self._shared = spark.sparkContext.broadcast((tokens, matrix))
+        self._matrix = spark.sparkContext.broadcast(matrix)
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Add ``sums``: a struct of each weight column summed over the text's tokens."""
 
         @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in self._names))
         def sum_weights(texts: pa.Array) -> pa.Array:
-            _, matrix = self._shared.value
-            sums = map(self._encode(texts).sums, matrix)
+            sums = map(self._encode(texts).sums, self._matrix.value)
             return pa.StructArray.from_arrays(sums, self._names, mask=texts.is_null())
 
         # The mark stops Spark from copying the call into later filters and so scoring twice.
         return rows.withColumn("sums", sum_weights.asNondeterministic()("text"))
 
-    def loss_gradient(self, examples: DataFrame) -> DataFrame:
-        """Per ``token``, the summed log loss's ``gradient`` in its one weight, the margin's."""
-
-        def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokens, (weights,) = self._shared.value
-            gradient = np.zeros_like(weights)
-            for batch in batches:
-                texts = self._encode(batch["text"])
-                errors = sigmoid(texts.sums(weights)) - batch["label"].to_numpy()
-                np.add.at(gradient, texts.ids, errors[texts.owners])
-            moved = np.flatnonzero(gradient)
-            yield pa.record_batch({"token": tokens.take(moved), "part": gradient[moved]})
-
-        parts = examples.select("text", "label").mapInArrow(
-            task_gradient, "token STRING, part DOUBLE"
-        )
-        return parts.groupBy("token").agg(F.sum("part").alias("gradient"))
-
 
 class JoinLookup:
     """Weights too large to broadcast, joined to one row per token occurrence."""
 
-    def __init__(self, weights: DataFrame, encoding: WordEncoding, common_words: int = COMMON_WORDS):
+    def __init__(
+        self, weights: DataFrame, encoding: WordEncoding, common_words: int = COMMON_WORDS
+    ):
         self._weights = weights
         self._encoding = encoding
         self._common_words = common_words
@@ -139,17 +115,6 @@ class JoinLookup:
         )
         return keyed.join(per_row, "row_key", "left").drop("row_key")
 
-    def loss_gradient(self, examples: DataFrame) -> DataFrame:
-        """Per ``token``, the summed log loss's ``gradient`` in its one weight, the margin's."""
-        (name,) = self._names
-        return (
-            self.with_sums(examples.select("text", "label"))
-            .withColumn("error", scam_probability(F.col("sums")[name]) - F.col("label"))
-            .select("error", F.explode(self._encoding.tokens()).alias("token"))
-            .groupBy("token")
-            .agg(F.sum("error").alias("gradient"))
-        )
-
 
 WordLookup = BroadcastLookup | JoinLookup
 

@@ -11,7 +11,7 @@ from textscreen.operators.corpus import usable
 from textscreen.operators.frames import literal_table
 from textscreen.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from textscreen.operators.splits import StratifiedSplit
-from textscreen.plans.reporting import format_table
+from textscreen.plans.reporting import log_table
 from textscreen.settings import SEED
 from textscreen.sources.corpus import read_corpus
 from textscreen.sources.files import child
@@ -45,5 +45,5 @@ def evaluate(
     tables = {"report": classification_report(counts), "confusion_matrix": confusion_matrix(counts)}
     for name, table in tables.items():
         write_table(table, child(output_path, name))
-        log.info("Stored %s:\n%s", child(output_path, name), format_table(table.collect()))
+        log_table(log, f"Stored {child(output_path, name)}", table)
     return Evaluation(**tables, f1=f1)

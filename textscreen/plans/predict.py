@@ -56,7 +56,8 @@ def verdict_report(
     """A readable result for each message that has a text."""
     preview = verdicts.preview(F.col("text")).alias("preview")
     scored = once_per_message(model.score(with_text(messages)), preview, "margin")
-    return scored.select("message_id", "preview", *verdicts.report_columns(F.col("margin"), captions))
+    report = verdicts.report_columns(F.col("margin"), captions)
+    return scored.select("message_id", "preview", *report)
 
 
 def screen_texts(spark: SparkSession, model_path: str, texts: Sequence[str]) -> DataFrame:

@@ -17,12 +17,12 @@ from textscreen.operators.corpus_reports import corpus_counts, source_label_coun
 from textscreen.operators.frames import literal_table
 from textscreen.operators.ordering import shuffle_rows
 from textscreen.operators.sampling import cap_classes
-from textscreen.plans.reporting import format_table
+from textscreen.plans.reporting import log_table
 from textscreen.settings import CLASS_CAP, SEED
 from textscreen.sources.csv_files import CORPUS_COLUMNS, read_corpus_records, write_csv
-from textscreen.sources.labelled import Source, exempt_names, load_sources
+from textscreen.sources.labelled import Source, exempt_names, is_input_failure, load_sources
 from textscreen.sources.stored_table import StoredTable
-from textscreen.sources.tables import write_table
+from textscreen.sources.tables import SPARK_ERRORS, write_table
 from textscreen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -86,18 +86,27 @@ def prepare(
     if file_format not in CORPUS_FORMATS:
         raise ValueError(f"The corpus format must be one of {CORPUS_FORMATS}.")
     names = [source.name for source in sources]
-    source_rows, failures = load_sources(spark, sources)
-    drawn = labelled(source_rows)
-    if cap is not None:
-        drawn = materialize(cap_classes(drawn, cap, exempt_names(sources), seed).drop("class_rows"))
-    drawn_counts = source_label_counts(drawn, names).drop("unlabelled_rows")
-    log.info("Rows drawn:\n%s", format_table(drawn_counts.collect()))
-
-    kept = deduplicate(candidates(drawn)).select(*ORIGIN, *CORPUS_COLUMNS)
-    corpus = _store(shuffle_rows(kept, ORIGIN, seed), output_path, file_format)
-    counts = corpus_counts(corpus).orderBy("scope", "category", "label")
-    log.info("Corpus stored at %s:\n%s", output_path, format_table(counts.collect()))
-    return Preparation(names, failures, drawn, corpus)
+
+    def build(read_through: bool) -> Preparation:
+        source_rows, failures = load_sources(spark, sources, read_through)
+        drawn = labelled(source_rows)
+        if cap is not None:
+            capped = cap_classes(drawn, cap, exempt_names(sources), seed)
+            drawn = materialize(capped.drop("class_rows"))
+        kept = deduplicate(candidates(drawn)).select(*ORIGIN, *CORPUS_COLUMNS)
+        corpus = _store(shuffle_rows(kept, ORIGIN, seed), output_path, file_format)
+        return Preparation(names, failures, drawn, corpus)
+
+    try:
+        result = build(read_through=False)
+    except SPARK_ERRORS as error:
+        if not is_input_failure(error):
+            raise
+        # Damage inside a file is rare, so the extra scan that finds its source is paid only now.
+        result = build(read_through=True)
+    log_table(log, "Rows drawn", result.drawn.groupBy("source", "label").count(), sort=True)
+    log_table(log, f"Corpus stored at {output_path}", corpus_counts(result.corpus), sort=True)
+    return result
 
 
 def _store(corpus: DataFrame, path: str, file_format: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """Small result tables as text, for the log."""
 
-from collections.abc import Sequence
+import logging
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
 
 from textscreen.functions.verdicts import PLACES
 
 
-def format_table(rows: Sequence[Row]) -> str:
-    """Rows as right-aligned columns under their names, with fractions to four places."""
-    if not rows:
-        return "(no rows)"
-    lines = [list(rows[0].asDict()), *([_format(value) for value in row] for row in rows)]
+def log_table(log: logging.Logger, title: str, summary: DataFrame, sort: bool = False) -> None:
+    """Log a summary of a few rows as aligned columns, with fractions to four places."""
+    rows = [[_format(value) for value in row] for row in summary.collect()]
+    lines = [summary.columns, *(sorted(rows) if sort else rows)]
     widths = [max(map(len, column)) for column in zip(*lines)]
-    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
+    log.info("%s:\n%s", title, "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines))
 
 
 def _format(value: object) -> str:

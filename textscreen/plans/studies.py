@@ -17,7 +17,7 @@ from textscreen.operators.frames import literal_table, spread, with_empty_groups
 from textscreen.operators.metrics import confusion_counts, quality
 from textscreen.operators.sampling import with_cap_tier
 from textscreen.operators.splits import FOLDS, StratifiedSplit, with_folds
-from textscreen.plans.reporting import format_table
+from textscreen.plans.reporting import log_table
 from textscreen.settings import CATEGORIES, CLASS_CAP, SEED
 from textscreen.sources.files import child
 from textscreen.sources.workspace import materialize
@@ -37,7 +37,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
     prior = F.lit([counts.prior_margin(fold) for fold in range(folds)])[F.col("fold")]
     scored = materialize(scored.withColumn("margin", F.coalesce("margin", prior)).drop("text"))
     per_fold = quality(scored, ["fold"]).select("fold", "accuracy", "f1")
-    log.info("Cross-validation:\n%s", format_table(sorted(per_fold.collect())))
+    log_table(log, "Cross-validation", per_fold, sort=True)
     return scored.select("row_id", "label", "fold", *probability_columns(F.col("margin")))
 
 
@@ -59,7 +59,9 @@ def train_per_category(
     )
 
 
-def missing_category_effect(examples: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def missing_category_effect(
+    examples: DataFrame, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """For each category, how a model trained only on the others does on its rows."""
     category = F.col("category")
     rows = spread(examples.where(category.isin(*categories)))

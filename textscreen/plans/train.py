@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from textscreen.functions.verdicts import probability_columns
 from textscreen.models.base import Model
 from textscreen.models.epochs import Quality, Recipe, Schedule, best_epoch, run_epoch, shard
+from textscreen.models.fine_tuning import FineTuning
 from textscreen.models.loading import load_model
-from textscreen.models.logistic import gradient_step
 from textscreen.models.passes import cached
 from textscreen.models.word_model import WordModel
 from textscreen.models.word_recipe import WordRecipe
 from textscreen.operators.corpus import usable
 from textscreen.operators.frames import spread
 from textscreen.operators.splits import StratifiedSplit
-from textscreen.settings import EPOCHS, SPLITS, WEIGHT_DECAY
+from textscreen.settings import SPLITS
 from textscreen.sources.commits import CommitLog
 from textscreen.sources.corpus import read_corpus
 from textscreen.sources.files import Location, child
 
 log = logging.getLogger(__name__)
 
-FINE_TUNING_RATE = 0.5
-
 
 @dataclass(frozen=True)
 class Training:
@@ -138,21 +136,12 @@ def split_predictions(model: Model, split: StratifiedSplit) -> DataFrame:
 
 
 def fine_tune(
-    model: WordModel,
-    examples: DataFrame,
-    model_path: str,
-    epochs: int = EPOCHS,
-    rate: float = FINE_TUNING_RATE,
-    decay: float = WEIGHT_DECAY,
+    model: WordModel, examples: DataFrame, model_path: str, tuning: FineTuning = FineTuning()
 ) -> WordModel:
-    """Continue training a word model with one full-batch step per epoch, and save the result.
-
-    Each epoch starts from the stored checkpoint of the one before, which keeps plans short.
-    """
-    spark, rows = examples.sparkSession, examples.count()
-    for epoch in range(1, epochs + 1):
-        path = checkpoint_path(model_path, epoch)
-        gradient_step(model, examples, rows, rate, decay).save(path)
-        model = load_model(spark, path)
-    model.save(model_path)
-    return load_model(spark, model_path)
+    """Continue training a word model, keep a checkpoint per epoch, and save the final model."""
+    tuned = model
+    for epoch, tuned in enumerate(tuning.run(model, examples), start=1):
+        tuned.save(checkpoint_path(model_path, epoch))
+        log.info("Stored the checkpoint of epoch %d", epoch)
+    tuned.save(model_path)
+    return tuned

@@ -88,7 +88,8 @@ def early_stopping(history: str) -> str:
             SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS step FROM {history}
         ),
         walk AS (
-            SELECT run_id, step, epoch AS stop_epoch, epoch AS best_epoch, f1 AS best_f1, 0 AS misses
+            SELECT run_id, step, epoch AS stop_epoch, epoch AS best_epoch, f1 AS best_f1,
+                   0 AS misses
             FROM steps WHERE step = 1
             UNION ALL
             SELECT run_id, steps.step, epoch, if(f1 > best_f1, epoch, best_epoch),

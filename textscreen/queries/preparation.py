@@ -9,8 +9,9 @@ from textscreen.functions.labels import label_name
 from textscreen.operators import corpus_reports
 from textscreen.operators.corpus import candidates, deduplicate, labelled
 from textscreen.operators.sampling import cap_classes
-from textscreen.plans.prepare import merge_sources, prepare, start_corpus_table
+from textscreen.plans.prepare import ORIGIN, merge_sources, prepare, start_corpus_table
 from textscreen.sources.corpus import intake_table
+from textscreen.sources.csv_files import CORPUS_COLUMNS
 from textscreen.sources.labelled import (
     Source,
     all_sources,
@@ -81,10 +82,9 @@ def merge_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_corpus_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated corpus that results from reading the raw sources as streams."""
-    *arriving, curated = all_sources(data_dir)
     output = new_folder(spark, "corpus-intake")
-    start_corpus_intake(spark, arriving, output, curated).awaitTermination()
-    return intake_table(spark, output).read().drop("source_rank")
+    start_corpus_intake(spark, all_sources(data_dir), output).awaitTermination()
+    return intake_table(spark, output).read().select(*ORIGIN, *CORPUS_COLUMNS)
 
 
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

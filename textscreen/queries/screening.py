@@ -10,6 +10,7 @@ from textscreen.functions.verdicts import scam_probability, verdict
 from textscreen.models.network import NetworkModel, SubwordVectors
 from textscreen.models.word_model import WordModel
 from textscreen.operators import traffic
+from textscreen.operators.corpus import with_text
 from textscreen.operators.frames import spread
 from textscreen.plans import predict
 from textscreen.plans.end_to_end import run_all
@@ -83,7 +84,8 @@ def cleaning_effect_on_verdicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts sent in bulk, with their estimated volume and the verdict on each."""
-    scored = saved_model(spark, data_dir).score(traffic.bulk_texts(deliveries(spark, data_dir)))
+    bulk = traffic.bulk_texts(with_text(read_table(spark, data_dir, "inbox")))
+    scored = saved_model(spark, data_dir).score(bulk)
     return scored.select("text", "messages", verdict(F.col("margin")).alias("label"))
 
 

@@ -1,9 +1,17 @@
-"""A Spark session for the command line, tests and notebooks."""
+"""Starting a Spark session, and adjusting one for the length of a step."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every expression doubles the time it takes to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,5 +23,22 @@ def start_session(
     builder = SparkSession.builder.appName("textscreen")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,6 +9,7 @@ from textscreen.operators.corpus import deduplicate
 from textscreen.operators.frames import with_content_id
 from textscreen.sources.stored_table import StoredTable
 from textscreen.sources.tables import open_table
+from textscreen.sources.workspace import materialize
 
 
 def intake_table(spark: SparkSession, path: str) -> StoredTable:
@@ -38,7 +39,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
         return rows.select(F.col("row_id").cast("long"), *content)
     if {"source", "source_id"} <= set(rows.columns):
         return rows.select(F.xxhash64("source", "source_id").alias("row_id"), *content)
-    return with_content_id(rows.select(content), "row_id")
+    return materialize(with_content_id(rows.select(content), "row_id"))
 
 
 def _open(spark: SparkSession, path: str) -> DataFrame:

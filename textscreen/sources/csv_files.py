@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.functions.labels import parse_label
+from textscreen.session import session_defaults
 from textscreen.settings import LABELS
 
 CORPUS_COLUMNS = ("text", "label", "category")
@@ -25,6 +26,7 @@ READ_OPTIONS = {
 
 # Spark keeps a record's raw form in the last column if it has too few or too many fields.
 RECORD_SCHEMA = "text STRING, label STRING, category STRING, raw_record STRING"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -55,7 +57,11 @@ def read_corpus_records(spark: SparkSession, folder: str, partitions: str = "")
     """
     schema = f"{RECORD_SCHEMA}, {partitions}" if partitions else RECORD_SCHEMA
     reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="raw_record")
-    records = reader.csv(folder, schema).withColumns(
+    # Spark would otherwise start a task per subfolder just to list it.
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    with session_defaults(spark, {LISTING_TASKS_SETTING: listing_tasks}):
+        parsed = reader.csv(folder, schema)
+    records = parsed.withColumns(
         {
             "file": F.col("_metadata.file_path"),
             "raw_label": F.col("label"),

@@ -48,6 +48,10 @@ class Location:
             facts += [size, status.getModificationTime()]
         return facts
 
+    def remove_at_exit(self) -> None:
+        """Only for scratch folders that this run has just made."""
+        self._system.deleteOnExit(self._path)
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:

@@ -1,6 +1,6 @@
 """Labelled sources of different shapes, brought into one layout.
 
-Every source becomes rows of ``source, source_id, source_rank, text, label, category``. The rank
+Every source becomes rows of ``source_id, source, source_rank, text, label, category``. The rank
 is the source's place in the list, and decides which copy of a repeated text is kept.
 """
 
@@ -17,7 +17,15 @@ from textscreen.functions.labels import label_id, parse_label
 from textscreen.functions.text import truncate
 from textscreen.operators.frames import union_all, with_content_id
 from textscreen.settings import LABELS, MAX_EMAIL_LENGTH
-from textscreen.sources.tables import SCHEMAS, open_table, table_path
+from textscreen.sources.tables import (
+    SCHEMAS,
+    SPARK_ERRORS,
+    error_summary,
+    open_table,
+    require_columns,
+    table_path,
+)
+from textscreen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,21 +66,25 @@ class Source:
     def schema(self) -> str:
         return SCHEMAS[self.table]
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The files at ``path``. Override this to take rows from a catalog or a database."""
+        return open_table(spark, self.path)
+
     def open(self, spark: SparkSession) -> DataFrame:
-        """The source's own rows, in any supported format, after checking its columns."""
+        """The id and the needed columns of the source's own rows, once they are checked."""
         needed = [self.text_column, self.label_column, *filter(None, [self.category_column])]
-        rows = open_table(spark, self.path, needed)
+        rows = require_columns(self.read(spark), needed, self.path or self.name)
         if self.id_column in rows.columns:
             return rows.select(self.id_column, *needed)
-        return with_content_id(rows.select(needed), self.id_column)
+        return materialize(with_content_id(rows.select(needed), self.id_column))
 
     def unify(self, rows: DataFrame, rank: int) -> DataFrame:
         """Bring the source's own rows into the common layout; unknown labels become null."""
         text = F.col(self.text_column).cast("string")
         category = F.col(self.category_column) if self.category_column else F.lit(self.name)
         return rows.select(
-            F.lit(self.name).alias("source"),
             F.col(self.id_column).cast("long").alias("source_id"),
+            F.lit(self.name).alias("source"),
             F.lit(rank).alias("source_rank"),
             (truncate(text, self.max_length) if self.max_length else text).alias("text"),
             self._label(rows).alias("label"),
@@ -127,20 +139,33 @@ def read_sources(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 
 
 def load_sources(
-    spark: SparkSession, sources: Sequence[Source]
+    spark: SparkSession, sources: Sequence[Source], read_through: bool = False
 ) -> tuple[DataFrame, dict[str, str]]:
     """The rows of the sources that can be read, and by name why the others cannot.
 
+    Only locations and columns are checked, unless ``read_through`` asks for a full scan that
+    also finds damage inside the files.
+
     Raises:
         InputError: If no source is left.
     """
     loaded, failures = [], {}
     for rank, source in enumerate(sources):
         try:
-            loaded.append(source.unify(source.open(spark), rank))
-        except InputError as error:
-            log.warning("Skipping source %s: %s", source.name, error)
-            failures[source.name] = str(error)
+            rows = source.unify(source.open(spark), rank)
+            if read_through:
+                rows.write.format("noop").mode("append").save()
+            loaded.append(rows)
+        except (InputError, *SPARK_ERRORS) as error:
+            if not is_input_failure(error):
+                raise
+            failures[source.name] = error_summary(error)
+            log.warning("Skipping source %s: %s", source.name, failures[source.name])
     if not loaded:
         raise InputError(" ".join(["No source could be loaded.", *failures.values()]))
     return union_all(loaded), failures
+
+
+def is_input_failure(error: Exception) -> bool:
+    """Whether the files are to blame for an error, as opposed to the cluster."""
+    return isinstance(error, InputError) or "FAILED_READ_FILE" in str(error)

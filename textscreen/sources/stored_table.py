@@ -41,11 +41,6 @@ class StoredTable:
             raise InputError(f"No table is stored at {self.path}.")
         return self._read(self._log.current["parts"], self._log.current["schema"])
 
-    def declare(self, like: DataFrame) -> None:
-        """Unless the table exists, make it an empty one for rows like these."""
-        if not self.exists():
-            self._commit([], self._merge(like).schema.jsonValue(), self.last_batch)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may derive from :meth:`read`."""
         rows = self._merge(rows)

@@ -31,6 +31,7 @@ SCHEMAS = {
     "head_layers": "layer INT, unit INT, weights ARRAY<DOUBLE>, bias DOUBLE",
 }
 
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
 
@@ -58,7 +59,7 @@ def file_format(spark: SparkSession, path: str) -> str:
     return FORMAT_BY_SUFFIX.get(suffix, "parquet")
 
 
-def open_table(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+def open_table(spark: SparkSession, path: str, columns: Iterable[str] = ()) -> DataFrame:
     """Open Parquet, ORC, JSON or CSV files and check that they have the given columns.
 
     A declared schema alone would read a missing column as nulls and hide the problem.
@@ -66,11 +67,16 @@ def open_table(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFr
     try:
         kind = file_format(spark, path)
         rows = spark.read.load(path, kind, **(csv_files.READ_OPTIONS if kind == "csv" else {}))
-    except (PySparkException, Py4JJavaError) as error:
+    except SPARK_ERRORS as error:
         raise InputError(f"Cannot read {path}: {error_summary(error)}") from error
+    return require_columns(rows, columns, path)
+
+
+def require_columns(rows: DataFrame, columns: Iterable[str], origin: str) -> DataFrame:
+    """The same rows, if they have all the given columns."""
     missing = [column for column in columns if column not in rows.columns]
     if missing:
-        raise InputError(f"{path} has no column {', '.join(missing)}.")
+        raise InputError(f"{origin} has no column {', '.join(missing)}.")
     return rows
 
 

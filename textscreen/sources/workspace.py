@@ -6,7 +6,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from textscreen.errors import ConfigurationError
-from textscreen.sources.files import child, unique_name
+from textscreen.session import is_local
+from textscreen.sources.files import Location, child, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,11 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset. It then gets a temporary folder that
     lasts as long as this process.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ConfigurationError(
             f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
         )
@@ -39,8 +39,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for plans that read them several times."""
+    """Compute ``rows`` once into the shared folder, for plans that read them several times.
+
+    The new subfolder is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
+    Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textscreen.operators.corpus import candidates, deduplicate
+from textscreen.operators.corpus import candidates
 from textscreen.operators.frames import union_all
 from textscreen.sources.corpus import intake_table
 from textscreen.sources.labelled import Source
@@ -13,22 +13,16 @@ from textscreen.streaming.runner import Pace, maintain, read_arrivals
 
 
 def start_corpus_intake(
-    spark: SparkSession,
-    arriving: Sequence[Source],
-    output_path: str,
-    curated: Source | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, sources: Sequence[Source], output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Upsert arriving rows into the :func:`intake_table`, which starts from the curated ones.
+    """Upsert the rows that arrive from each source into the :func:`intake_table`.
 
+    A source that never grows, such as the curated examples, is simply part of the first batch.
     Which copy of a text wins is decided by source, label and id and never by arrival, so the
-    stream needs no state: a later row simply replaces a stored one that it outranks.
+    stream needs no state: a later row replaces a stored one that it outranks.
     """
-    table = intake_table(spark, output_path)
-    if curated and not table.exists():
-        table.add(candidates(curated.unify(curated.open(spark), rank=len(arriving))))
     stream = union_all(
         source.unify(read_arrivals(spark, source.path, source.schema, pace), rank)
-        for rank, source in enumerate(arriving)
+        for rank, source in enumerate(sources)
     )
-    return maintain(table, stream, candidates, pace)
+    return maintain(intake_table(spark, output_path), stream, candidates, pace)

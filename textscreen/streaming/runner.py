@@ -1,14 +1,15 @@
 """Reading arriving files, dropping redeliveries, and applying each batch exactly once."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from textscreen.errors import InputError
+from textscreen.session import is_local, session_defaults
 from textscreen.sources.files import Location, child
 from textscreen.sources.stored_table import StoredTable
 
@@ -47,7 +48,10 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, pace: Pace) -> Da
     else:
         cores = spark.sparkContext.defaultParallelism
         reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    if Location(spark, path).is_file():
+    location = Location(spark, path)
+    if not location.exists():
+        raise InputError(f"There is no folder {path} to watch.")
+    if location.is_file():
         # A file stream must be given a folder or a pattern.
         folder, name = posixpath.split(path)
         path = child(folder, f"{{{name}}}")
@@ -86,21 +90,12 @@ def maintain(
             batch.write.format("noop").mode("append").save()
 
     spark = stream.sparkSession
-    table.declare(changes(spark.createDataFrame([], stream.schema)))
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a state store of its own, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
-    with _session_defaults(spark, STATE_SETTINGS):
+    # A stream keeps a copy of the settings that it was started with.
+    with session_defaults(spark, settings):
         return writer.start(checkpointLocation=child(table.path, "_stream"))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the user has not chosen; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

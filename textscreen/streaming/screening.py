@@ -4,28 +4,25 @@ Every job loads its model once, before the stream starts. Each has a function th
 table, for the job itself and for whoever reads the results.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textscreen.functions.text import strip
+from textscreen.functions.text import is_blank, strip
 from textscreen.functions.times import utc_hour
 from textscreen.functions.verdicts import rounded, scam_probability, verdict_columns
+from textscreen.models.base import Model
 from textscreen.models.loading import load_model
+from textscreen.operators.frames import spread
 from textscreen.operators.traffic import verdict_counts
+from textscreen.sources.files import Location
 from textscreen.sources.stored_table import StoredTable
 from textscreen.sources.tables import SCHEMAS
 from textscreen.streaming.runner import Pace, first_deliveries, maintain, read_arrivals
 
-
-def _new_messages(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFrame:
-    arrivals = read_arrivals(spark, path, SCHEMAS["inbox"], pace)
-    messages = arrivals.select("message_id", "text", *columns).dropna(subset=["text"])
-    return first_deliveries(messages, ["message_id"])
-
-
-def _stripped(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("text", strip("text")).where(F.col("text") != "")
+Step = Callable[[DataFrame], DataFrame]
 
 
 def prediction_table(spark: SparkSession, path: str) -> StoredTable:
@@ -39,12 +36,14 @@ def start_predictions(
     """Add a verdict to the :func:`prediction_table` for each new message that is not blank."""
     model = load_model(spark, model_path)
 
-    def verdicts(batch: DataFrame) -> DataFrame:
-        record = verdict_columns(F.col("margin"), model.label_names)
-        return model.score(_stripped(batch)).select("message_id", *record)
+    def screen(messages: DataFrame) -> DataFrame:
+        return model.score(messages.where(~is_blank("text"))).select("message_id", "margin")
+
+    def verdicts(scored: DataFrame) -> DataFrame:
+        return scored.select("message_id", *verdict_columns(F.col("margin"), model.label_names))
 
-    messages = _new_messages(spark, input_path, pace)
-    return maintain(prediction_table(spark, output_path), messages, verdicts, pace)
+    arrivals = _read_inbox(spark, input_path, pace)
+    return _start(arrivals, model, screen, verdicts, prediction_table(spark, output_path), pace)
 
 
 def hourly_table(spark: SparkSession, path: str) -> StoredTable:
@@ -63,15 +62,16 @@ def start_hourly_verdicts(
     """Keep the :func:`hourly_table` current. No hour is ever closed, so late messages count."""
     model = load_model(spark, model_path)
 
-    def counts(batch: DataFrame) -> DataFrame:
-        return (
-            model.score(batch.dropna(subset=["sent_at"]))
-            .groupBy(utc_hour("sent_at").alias("hour_start"), "channel")
-            .agg(*verdict_counts())
-        )
+    def screen(messages: DataFrame) -> DataFrame:
+        scored = model.score(messages.dropna(subset=["text", "sent_at"]))
+        return scored.select("message_id", "sent_at", "channel", "margin")
+
+    def counts(scored: DataFrame) -> DataFrame:
+        hour = utc_hour("sent_at").alias("hour_start")
+        return scored.groupBy(hour, "channel").agg(*verdict_counts())
 
-    messages = _new_messages(spark, input_path, pace, "sent_at", "channel")
-    return maintain(hourly_table(spark, output_path), messages, counts, pace)
+    arrivals = _read_inbox(spark, input_path, pace)
+    return _start(arrivals, model, screen, counts, hourly_table(spark, output_path), pace)
 
 
 def scam_register(spark: SparkSession, path: str) -> StoredTable:
@@ -94,15 +94,37 @@ def start_scam_register(
     """Keep the :func:`scam_register` current, so that a mass mailing is looked at only once."""
     model = load_model(spark, model_path)
 
-    def entries(batch: DataFrame) -> DataFrame:
-        flagged = model.score(_stripped(batch)).where(F.col("margin") > 0)
+    def screen(messages: DataFrame) -> DataFrame:
+        flagged = model.score(messages.where(~is_blank("text"))).where(F.col("margin") > 0)
+        return flagged.select("message_id", "text", "received_at", "margin")
+
+    def entries(flagged: DataFrame) -> DataFrame:
         return flagged.select(
-            "text",
+            strip("text").alias("text"),
             rounded(scam_probability(F.col("margin"))).alias("scam_probability"),
             F.lit(1).alias("messages"),
             F.col("received_at").alias("first_received_at"),
             F.col("received_at").alias("last_received_at"),
         )
 
-    messages = _new_messages(spark, input_path, pace, "received_at")
-    return maintain(scam_register(spark, output_path), messages, entries, pace)
+    arrivals = _read_inbox(spark, input_path, pace)
+    return _start(arrivals, model, screen, entries, scam_register(spark, output_path), pace)
+
+
+def _read_inbox(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    arrivals = read_arrivals(spark, path, SCHEMAS["inbox"], pace)
+    return arrivals if pace.interval else spread(arrivals, Location(spark, path).size())
+
+
+def _start(
+    arrivals: DataFrame, model: Model, screen: Step, changes: Step, table: StoredTable, pace: Pace
+) -> StreamingQuery:
+    """Screen each message once, and add the resulting changes to the table.
+
+    Screening first leaves far less to shuffle when redeliveries are dropped. A model that needs
+    joins cannot do that, and screens each batch of new messages instead.
+    """
+    if model.scores_streams:
+        return maintain(table, first_deliveries(screen(arrivals), ["message_id"]), changes, pace)
+    new_messages = first_deliveries(arrivals, ["message_id"])
+    return maintain(table, new_messages, lambda batch: changes(screen(batch)), pace)

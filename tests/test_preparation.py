@@ -13,7 +13,7 @@ import pytest
 from tests import by_hand
 from tests.helpers import as_tuples, assert_matches_sql, records, run_sql
 from tests.odd_tables import CSV_FILES, write_rows
-from textscreen.errors import InputError
+from textscreen.errors import ConfigurationError, InputError
 from textscreen.plans.prepare import import_csv_files, merge_sources, prepare, start_corpus_table
 from textscreen.queries import corpus, preparation, preparation_sql
 from textscreen.sources.corpus import read_corpus
@@ -78,6 +78,14 @@ def test_csv_is_in_shuffled_order_and_replaces_an_earlier_one(spark, odd_dir, tm
     assert re.search(rf"total +{len(in_order)}", caplog.text)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_folder_of_other_files_is_not_overwritten(spark, odd_dir, tmp_path, file_format):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ConfigurationError, match="not overwriting"):
+        prepare(spark, all_sources(odd_dir)[-1:], str(tmp_path), None, file_format)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_broken_sources_are_reported_and_skipped(spark, tmp_path):
     (tmp_path / "sms.parquet").write_text("deliberately not a Parquet file")
     spark.range(3).selectExpr("id AS email_id", "'no label' AS text").write.parquet(

@@ -18,6 +18,7 @@ from textscreen.models.loading import load_model
 from textscreen.models.logistic import fit_logistic, logistic_model
 from textscreen.models.naive_bayes import fit_naive_bayes
 from textscreen.plans import end_to_end, studies
+from textscreen.plans.evaluate import evaluate
 from textscreen.plans.train import EpochTrainer, checkpoint_path, train
 from textscreen.queries import corpus, screening, training
 from textscreen.queries.inputs import examples
@@ -150,6 +151,15 @@ def test_progress_on_another_corpus_is_not_resumed(spark, tmp_path):
     assert "afterwards" in known_words("afterwards", 20)
 
 
+def test_evaluation_warns_if_test_rows_may_have_been_trained_on(spark, odd_dir, tmp_path, caplog):
+    locations = table_path(odd_dir, "corpus"), str(tmp_path / "model")
+    tested = train(spark, *locations, schedule=Schedule(epochs=1)).test
+    assert evaluate(spark, *locations, str(tmp_path / "report")).f1 == tested.f1
+    assert "may have been seen" not in caplog.text
+    evaluate(spark, *locations, str(tmp_path / "report"), seed=7)
+    assert "may have been seen" in caplog.text
+
+
 class RidgeProblem:
     """The logistic objective over dense features, minimised by Newton's method."""
 

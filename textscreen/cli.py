@@ -16,7 +16,7 @@ from textscreen.plans.evaluate import evaluate
 from textscreen.plans.predict import predict, screen_texts
 from textscreen.plans.prepare import CORPUS_FORMATS, prepare
 from textscreen.plans.train import train
-from textscreen.session import start_session
+from textscreen.session import local_settings, session_defaults, start_session
 from textscreen.settings import CLASS_CAP, EPOCHS, PATIENCE, SEED
 from textscreen.sources.labelled import CURATED, EMAIL, SMS, URL, Source
 from textscreen.streaming import screening
@@ -125,8 +125,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("textscreen").setLevel(logging.INFO)
+    spark = start_session(args.master)
     try:
-        args.run(start_session(args.master), args)
+        with session_defaults(spark, local_settings(spark)):
+            args.run(spark, args)
     except TextScreenError as error:
         print(f"textscreen: {error}", file=sys.stderr)
         return 1

@@ -14,4 +14,4 @@ class ModelNotFoundError(TextScreenError, FileNotFoundError):
 
 
 class ConfigurationError(TextScreenError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting is missing, or an output location cannot be used."""

@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.textscreen.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
+DEFAULT_BROADCAST_LIMIT = 128 << 20
+# What a string costs in a Python dictionary, beyond its characters.
+STRING_OVERHEAD_BYTES = 100
 SMALL_INPUT_BYTES = 192 << 20
 COPIES_PER_BLOCK = 10_000
 
@@ -35,7 +37,7 @@ def with_empty_groups(counts: DataFrame, key: str, values: Sequence) -> DataFram
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes of a lookup table may be sent to every executor."""
+    """How many bytes a lookup table may take up in the memory of every task."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -47,7 +49,7 @@ def collect_if_small(rows: DataFrame, max_bytes: int) -> pa.Table | None:
 
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+        return STRING_OVERHEAD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):
         return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
     return F.lit(8)

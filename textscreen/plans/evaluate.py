@@ -12,6 +12,7 @@ from textscreen.operators.frames import literal_table
 from textscreen.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from textscreen.operators.splits import StratifiedSplit
 from textscreen.plans.reporting import log_table
+from textscreen.plans.train import trained_on_another_split
 from textscreen.settings import SEED
 from textscreen.sources.corpus import read_corpus
 from textscreen.sources.files import child
@@ -38,6 +39,8 @@ def evaluate(
         ModelNotFoundError: Before any work is done, if there is no model.
     """
     model = load_model(spark, model_path)
+    if trained_on_another_split(spark, corpus_path, model_path, seed):
+        log.warning("The corpus or seed has changed since training; test rows may have been seen.")
     test_rows = StratifiedSplit(usable(read_corpus(spark, corpus_path)), seed).part("test")
     measured = confusion_counts(model.score(test_rows)).select(*CELLS, *metric_columns("f1"))
     *cells, f1 = measured.collect()[0]

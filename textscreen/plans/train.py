@@ -23,6 +23,8 @@ from textscreen.sources.files import Location, child
 
 log = logging.getLogger(__name__)
 
+CHECKPOINTS_FOLDER = "_checkpoints"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -40,7 +42,19 @@ class Training:
 
 def checkpoint_path(model_path: str, epoch: int) -> str:
     """Where the model after an epoch is kept; it can be loaded like any other model."""
-    return child(model_path, "_checkpoints", f"epoch-{epoch}")
+    return child(model_path, CHECKPOINTS_FOLDER, f"epoch-{epoch}")
+
+
+def _split_identity(spark: SparkSession, corpus_path: str, seed: int) -> dict:
+    return {"corpus": Location(spark, corpus_path).signature(), "seed": seed}
+
+
+def trained_on_another_split(
+    spark: SparkSession, corpus_path: str, model_path: str, seed: int
+) -> bool:
+    """Whether the model's training is on record, with other corpus files or another seed."""
+    job = CommitLog(spark, child(model_path, CHECKPOINTS_FOLDER)).current.get("job")
+    return bool(job) and job["split"] != _split_identity(spark, corpus_path, seed)
 
 
 class EpochTrainer:
@@ -64,10 +78,10 @@ class EpochTrainer:
         self.split = StratifiedSplit(usable(read_corpus(spark, corpus_path)), schedule.seed)
         log.info("Rows: %s", ", ".join(f"{name} {self.split.size(name)}" for name in SPLITS))
 
-        corpus = [corpus_path, Location(spark, corpus_path).signature()]
-        self._job = {"corpus": corpus, "recipe": repr(recipe), "schedule": repr(schedule)}
-        self._progress = CommitLog(spark, child(model_path, "_checkpoints"))
-        resumable = self._progress.holds("job", self._job)
+        identity = _split_identity(spark, corpus_path, schedule.seed)
+        self._job = {"split": identity, "recipe": repr(recipe), "schedule": repr(schedule)}
+        self._progress = CommitLog(spark, child(model_path, CHECKPOINTS_FOLDER))
+        resumable = self._progress.current.get("job") == self._job
         recorded = self._progress.current["history"] if resumable else []
         self.history = [Quality(**entry) for entry in recorded]
 

@@ -31,6 +31,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
+def local_settings(spark: SparkSession) -> dict[str, int]:
+    """On one machine, a shuffle partition per core in place of Spark's 200; else nothing."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Within the block, apply those of the settings that the user has not chosen."""

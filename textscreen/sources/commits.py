@@ -48,7 +48,3 @@ class CommitLog:
         """Read subfolders made by :meth:`write`; ``schema`` is in Spark's JSON form."""
         paths = [child(self._folder, name) for name in names]
         return self._spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
-
-    def holds(self, name: str, value: object) -> bool:
-        """Whether the current record has this value under ``name``."""
-        return self.current.get(name) == json.loads(json.dumps(value))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from textscreen.functions.labels import parse_label
 from textscreen.session import session_defaults
 from textscreen.settings import LABELS
+from textscreen.sources.files import Location
 
 CORPUS_COLUMNS = ("text", "label", "category")
 
@@ -31,6 +32,7 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store rows as a folder of CSV files in place of an earlier export."""
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
 
 

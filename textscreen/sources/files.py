@@ -2,10 +2,14 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from textscreen.errors import ConfigurationError
+
 READ_CHUNK_BYTES = 16 << 20
+SPARK_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc,*=*}"
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,7 +31,8 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        """Whether the path, which may be a glob pattern, names anything."""
+        return bool(self._system.globStatus(self._path))
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
@@ -37,15 +42,22 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
-        matches = self._system.globStatus(self._make_path(self._path, pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def signature(self) -> list[int]:
-        """Sizes and modification times, which change when the data is replaced or extended."""
+    def require_replaceable(self) -> None:
+        """Refuse an output location that holds anything but the files of an earlier result."""
+        if not self.exists():
+            return
+        if self.is_file() or len(self._matches("*")) > len(self._matches(SPARK_OUTPUT_NAMES)):
+            raise ConfigurationError(f"{self._path.toString()} holds other files; not overwriting.")
+
+    def signature(self) -> list:
+        """Paths, sizes and modification times, which change when data is replaced or extended."""
         facts = []
         for status in self._system.globStatus(self._path) or ():
             size = self._system.getContentSummary(status.getPath()).getLength()
-            facts += [size, status.getModificationTime()]
+            facts += [status.getPath().toString(), size, status.getModificationTime()]
         return facts
 
     def remove_at_exit(self) -> None:
@@ -71,3 +83,6 @@ class Location:
             stream.close()
         if not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._make_path(self._path, pattern)) or ()

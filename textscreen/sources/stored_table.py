@@ -42,7 +42,10 @@ class StoredTable:
         return self._read(self._log.current["parts"], self._log.current["schema"])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may derive from :meth:`read`."""
+        """Make ``rows`` the whole table. They may derive from :meth:`read`.
+
+        ``table.replace(table.read())`` thus folds all parts into one plain Parquet folder.
+        """
         rows = self._merge(rows)
         self._commit([self._write(rows, changes=1)], rows.schema.jsonValue(), self.last_batch)
 

@@ -47,6 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store rows as Parquet in place of an earlier result, and return the stored copy."""
+    Location(rows.sparkSession, path).require_replaceable()
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -65,6 +66,8 @@ def open_table(spark: SparkSession, path: str, columns: Iterable[str] = ()) -> D
     A declared schema alone would read a missing column as nulls and hide the problem.
     """
     try:
+        if not Location(spark, path).exists():
+            raise InputError(f"{path} does not exist.")
         kind = file_format(spark, path)
         rows = spark.read.load(path, kind, **(csv_files.READ_OPTIONS if kind == "csv" else {}))
     except SPARK_ERRORS as error:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textscreen.errors import InputError
-from textscreen.session import is_local, session_defaults
+from textscreen.session import local_settings, session_defaults
 from textscreen.sources.files import Location, child
 from textscreen.sources.stored_table import StoredTable
 
@@ -90,12 +90,8 @@ def maintain(
             batch.write.format("noop").mode("append").save()
 
     spark = stream.sparkSession
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition opens a state store of its own, and Spark's default is 200 of them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
     # A stream keeps a copy of the settings that it was started with.
-    with session_defaults(spark, settings):
+    with session_defaults(spark, STATE_SETTINGS | local_settings(spark)):
         return writer.start(checkpointLocation=child(table.path, "_stream"))

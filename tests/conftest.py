@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Not UTC and not a whole hour from it, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -2,6 +2,7 @@
 
 import functools
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from textscreen.sources.files import Location
+
 BROADCAST_LIMIT_SETTING = "spark.textscreen.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 # What a string costs in a Python dictionary, beyond its characters.
 STRING_OVERHEAD_BYTES = 100
-SMALL_INPUT_BYTES = 192 << 20
+SMALL_INPUT_BYTES = 1 << 30
 COPIES_PER_BLOCK = 10_000
 
 
@@ -55,18 +58,18 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Share a small input among all cores, by the id in its first column, before costly work.
 
-    A few compressed files make only a few scan tasks. Larger inputs have enough and are returned
-    as they are. ``size`` is the input's bytes, by default as Spark estimates them.
+    A Parquet row group is read by one task, so a few of them leave most cores idle. Inputs with
+    enough are returned as they are. For a stream, ``scan`` is a batch read of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None:
-        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > SMALL_INPUT_BYTES or (not rows.isStreaming and len(rows.inputFiles()) >= cores):
+    spark, scan = rows.sparkSession, scan or rows
+    cores = spark.sparkContext.defaultParallelism
+    if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    readers = sum(Location(spark, unquote(uri)).row_groups() for uri in scan.inputFiles()[:cores])
+    return rows.repartition(cores, rows.columns[0]) if 2 * readers <= cores else rows
 
 
 def task_count(spark: SparkSession) -> int:

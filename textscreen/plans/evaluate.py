@@ -1,6 +1,7 @@
 """Judging a saved model on the test rows that its training held out."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from textscreen.operators.metrics import classification_report, confusion_counts
 from textscreen.operators.splits import StratifiedSplit
 from textscreen.plans.reporting import log_table
 from textscreen.plans.train import trained_on_another_split
+from textscreen.session import concurrently
 from textscreen.settings import SEED
 from textscreen.sources.corpus import read_corpus
 from textscreen.sources.files import child
@@ -45,8 +47,15 @@ def evaluate(
     measured = confusion_counts(model.score(test_rows)).select(*CELLS, *metric_columns("f1"))
     *cells, f1 = measured.collect()[0]
     counts = literal_table(spark, [cells], ", ".join(f"{cell} BIGINT" for cell in CELLS))
-    tables = {"report": classification_report(counts), "confusion_matrix": confusion_matrix(counts)}
-    for name, table in tables.items():
-        write_table(table, child(output_path, name))
-        log_table(log, f"Stored {child(output_path, name)}", table)
-    return Evaluation(**tables, f1=f1)
+
+    def publish(name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = write_table(derive(counts), child(output_path, name))
+        log_table(log, f"Stored {child(output_path, name)}", stored)
+        return stored
+
+    report, matrix = concurrently(
+        spark,
+        lambda: publish("report", classification_report),
+        lambda: publish("confusion_matrix", confusion_matrix),
+    )
+    return Evaluation(report, matrix, f1)

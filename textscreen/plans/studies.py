@@ -5,6 +5,7 @@ Each study counts words once for all its models and scores the texts once for al
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from textscreen.operators.metrics import confusion_counts, quality
 from textscreen.operators.sampling import with_cap_tier
 from textscreen.operators.splits import FOLDS, StratifiedSplit, with_folds
 from textscreen.plans.reporting import log_table
+from textscreen.session import concurrently
 from textscreen.settings import CATEGORIES, CLASS_CAP, SEED
 from textscreen.sources.files import child
 from textscreen.sources.workspace import materialize
@@ -52,8 +54,8 @@ def train_per_category(
     rows = spread(StratifiedSplit(examples, seed).rows.where(category.isin(*categories)))
     subsets = {name: category == name for name in categories}
     models = WordCounts(rows.where(F.col("split") == "train"), subsets).model_per_subset()
-    for name in models.names:
-        models[name].save(child(models_path, name))
+    saves = [partial(models[name].save, child(models_path, name)) for name in models.names]
+    concurrently(examples.sparkSession, *saves)
     return models.score_by(rows, "category").select(
         "row_id", "category", "label", "split", *probability_columns(F.col("margin"))
     )

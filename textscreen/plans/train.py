@@ -16,6 +16,7 @@ from textscreen.models.word_recipe import WordRecipe
 from textscreen.operators.corpus import usable
 from textscreen.operators.frames import spread
 from textscreen.operators.splits import StratifiedSplit
+from textscreen.session import concurrently
 from textscreen.settings import SPLITS
 from textscreen.sources.commits import CommitLog
 from textscreen.sources.corpus import read_corpus
@@ -119,8 +120,12 @@ class EpochTrainer:
         return Training(self.split, self.history, model, test)
 
     def _record(self, epoch: int, model: Model, validation: DataFrame) -> None:
-        model.save(checkpoint_path(self._model_path, epoch))
-        self.history.append(Quality.measure(model, validation))
+        _, measured = concurrently(
+            self._spark,
+            lambda: model.save(checkpoint_path(self._model_path, epoch)),
+            lambda: Quality.measure(model, validation),
+        )
+        self.history.append(measured)
         history = [entry._asdict() for entry in self.history]
         self._progress.commit({"job": self._job, "history": history})
         log.info("Epoch %d. Validation: %s", epoch, self.history[-1])
@@ -158,4 +163,4 @@ def fine_tune(
         tuned.save(checkpoint_path(model_path, epoch))
         log.info("Stored the checkpoint of epoch %d", epoch)
     tuned.save(model_path)
-    return tuned
+    return load_model(examples.sparkSession, model_path)

@@ -11,8 +11,9 @@ from textscreen.operators.corpus import usable
 from textscreen.operators.frames import literal_table, spread
 from textscreen.operators.splits import StratifiedSplit
 from textscreen.plans import selection, studies
-from textscreen.plans.train import EpochTrainer, fine_tune, split_predictions, train
+from textscreen.plans.train import EpochTrainer, Training, fine_tune, split_predictions, train
 from textscreen.queries.inputs import examples, saved_model
+from textscreen.session import concurrently
 from textscreen.sources.labelled import all_sources, exempt_names, raw_sources, read_sources
 from textscreen.sources.tables import SCHEMAS, read_table, table_path
 from textscreen.sources.workspace import new_folder
@@ -27,11 +28,16 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a straight training beside those of one restarted from its second epoch."""
-    corpus, restarted = table_path(data_dir, "corpus"), new_folder(spark, "resumed-model")
-    straight = train(spark, corpus, new_folder(spark, "straight-model"))
-    EpochTrainer(spark, corpus, restarted).run_epochs(until=2)
-    resumed = train(spark, corpus, restarted)
+    corpus = table_path(data_dir, "corpus")
 
+    def train_with_a_stop() -> Training:
+        model_path = new_folder(spark, "resumed-model")
+        EpochTrainer(spark, corpus, model_path).run_epochs(until=2)
+        return train(spark, corpus, model_path)
+
+    straight, resumed = concurrently(
+        spark, lambda: train(spark, corpus, new_folder(spark, "model")), train_with_a_stop
+    )
     rows = spread(resumed.split.rows)
     models = {"straight_probability": straight.model, "resumed_probability": resumed.model}
     for name, model in models.items():

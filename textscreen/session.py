@@ -1,8 +1,10 @@
-"""Starting a Spark session, and adjusting one for the length of a step."""
+"""Starting a Spark session, adjusting it for one step, and running jobs side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -48,3 +50,10 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) ->
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent Spark jobs, run together since none would fill the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in running]

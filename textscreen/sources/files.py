@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from textscreen.errors import ConfigurationError
@@ -26,7 +27,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,6 +42,17 @@ class Location:
     def size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file; any other file counts as one."""
+        if not self._path.getName().endswith(".parquet"):
+            return 1
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            return len(reader.readFooter(self._system.getConf(), self._path).getBlocks())
+        except Py4JJavaError:
+            # The scan itself reports a damaged file, and says more about it.
+            return 1
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
         matches = self._matches(pattern)

@@ -17,7 +17,6 @@ from textscreen.models.base import Model
 from textscreen.models.loading import load_model
 from textscreen.operators.frames import spread
 from textscreen.operators.traffic import verdict_counts
-from textscreen.sources.files import Location
 from textscreen.sources.stored_table import StoredTable
 from textscreen.sources.tables import SCHEMAS
 from textscreen.streaming.runner import Pace, first_deliveries, maintain, read_arrivals
@@ -113,7 +112,9 @@ def start_scam_register(
 
 def _read_inbox(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     arrivals = read_arrivals(spark, path, SCHEMAS["inbox"], pace)
-    return arrivals if pace.interval else spread(arrivals, Location(spark, path).size())
+    if pace.interval:
+        return arrivals
+    return spread(arrivals, spark.read.schema(arrivals.schema).parquet(path))
 
 
 def _start(

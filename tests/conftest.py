@@ -9,6 +9,8 @@ import pytest
 from tests import odd_tables
 from textscreen.session import start_session
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
-        session = start_session("local[*]", settings)
+        session = start_session(f"local[*,{ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -119,6 +119,14 @@ def test_a_source_damaged_behind_a_sound_first_file_is_skipped(spark, odd_dir, t
     assert {row.source for row in result.corpus.collect()} == {"curated"}
 
 
+def test_sources_with_columns_of_the_wrong_kind_are_skipped(spark, odd_dir, tmp_path):
+    (tmp_path / "sms.json").write_text('{"sms_id": 1, "sms": "listed label", "label": ["spam"]}')
+    (tmp_path / "emails.csv").write_text("email_id,text,label\nfirst,no number for an id,1\n")
+    broken = [SMS.at(str(tmp_path / "sms.json")), EMAIL.at(str(tmp_path / "emails.csv"))]
+    result = prepare(spark, [*broken, all_sources(odd_dir)[-1]], str(tmp_path / "corpus"))
+    assert set(result.failures) == {"sms", "email"}
+
+
 def test_preparation_fails_when_no_source_is_left(spark, tmp_path):
     with pytest.raises(InputError, match="No source could be loaded"):
         prepare(spark, [SMS.at(str(tmp_path / "absent"))], str(tmp_path / "corpus"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 
@@ -17,6 +18,7 @@ from textscreen.models.epochs import Quality, Schedule, best_epoch
 from textscreen.models.loading import load_model
 from textscreen.models.logistic import fit_logistic, logistic_model
 from textscreen.models.naive_bayes import fit_naive_bayes
+from textscreen.models.word_recipe import AdaGrad, WordRecipe
 from textscreen.plans import end_to_end, studies
 from textscreen.plans.evaluate import evaluate
 from textscreen.plans.train import EpochTrainer, checkpoint_path, train
@@ -140,6 +142,20 @@ def test_restart_skips_finished_epochs_and_ignores_a_torn_one(spark, sample_dir,
     assert_same_rows(resumed.model.weights, straight.model.weights)
 
 
+def test_tasks_that_die_mid_epoch_change_nothing(spark, sample_dir, tmp_path):
+    class Unreliable(AdaGrad):
+        def descend(self, weights, examples, pace):
+            super().descend(weights, examples, pace)
+            task = TaskContext.get()
+            if task.attemptNumber() == 0 and task.partitionId() < 3:
+                raise RuntimeError("lost for the test")
+
+    corpus_path, schedule = table_path(sample_dir, "corpus"), Schedule(epochs=2)
+    steady = train(spark, corpus_path, str(tmp_path / "steady"), WordRecipe(), schedule)
+    shaken = train(spark, corpus_path, str(tmp_path / "shaken"), WordRecipe(Unreliable()), schedule)
+    assert_same_rows(shaken.model.weights, steady.model.weights)
+
+
 def test_progress_on_another_corpus_is_not_resumed(spark, tmp_path):
     def known_words(text, size):
         rows = [(row_id, text, row_id % 2, "sms") for row_id in range(size)]

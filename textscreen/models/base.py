@@ -38,13 +38,18 @@ def with_logits(rows: DataFrame, legit: Column, scam: Column) -> DataFrame:
 def score_in_tasks(
     rows: DataFrame, start_task: Callable[[], Callable[[pa.Array], np.ndarray]]
 ) -> DataFrame:
-    """Score rows with a function, made once per task, from texts to a row of two logits each."""
+    """Score rows with a function, made once per task, from texts to a row of two logits each.
+
+    The copies of a mass mailing within a batch reach that function only once.
+    """
 
     @F.arrow_udf("legit DOUBLE, scam DOUBLE")
     def logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         logits_of = start_task()
         for texts in batches:
-            yield pa.StructArray.from_arrays(logits_of(texts).T, LABEL_NAMES, mask=texts.is_null())
+            distinct = texts.fill_null("").dictionary_encode()
+            values = logits_of(distinct.dictionary)[distinct.indices.to_numpy()]
+            yield pa.StructArray.from_arrays(values.T, LABEL_NAMES, mask=texts.is_null())
 
     # The mark stops Spark from copying the call into later filters and so scoring twice.
     scored = rows.withColumn("outputs", logits.asNondeterministic()("text"))

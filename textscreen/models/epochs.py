@@ -14,7 +14,6 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textscreen.functions.randomness import random_key
 from textscreen.models.base import Model
@@ -117,5 +116,5 @@ def run_epoch(shards: DataFrame, learner: Learner, epoch: int, schedule: Schedul
 
     shuffled = shards.sortWithinPartitions(random_key(schedule.seed, f"epoch {epoch}", "row_id"))
     start = learner.parameters
-    mean_change = combine_shards(shuffled.drop("row_id"), start, change, F.avg, len(start))
+    mean_change = combine_shards(shuffled.drop("row_id"), start, change, len(start), average=True)
     return learner._replace(parameters=start + mean_change)

@@ -30,7 +30,7 @@ def vector_loss(
     with cached(encode_examples(examples.select("text", "label"), encode)) as encoded:
 
         def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            totals = combine_shards(encoded, weights, _shard_totals, F.sum, len(weights) + 2)
+            totals = combine_shards(encoded, weights, _shard_totals, len(weights) + 2)
             means = totals / max(totals[-1], 1)
             return means[-2], means[:-2]
 

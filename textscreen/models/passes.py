@@ -1,16 +1,24 @@
 """One pass of an iterative fit: parameters go out to every shard, and a vector comes back."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.operators.id_lists import IdLists
 
 Examples = Iterable[tuple[IdLists, np.ndarray]]
+Batches = Iterator[pa.RecordBatch]
+
+BLOCK_SCHEMA = "start BIGINT, values BINARY"
+MIN_BLOCK_SIZE = 512
+MAX_BLOCKS = 8192
+BLOCKS_PER_BATCH = 256
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -41,28 +49,51 @@ def combine_shards(
     encoded: DataFrame,
     parameters: np.ndarray,
     compute: Callable[[np.ndarray, Examples], np.ndarray],
-    combine: Callable[[str], Column],
     size: int,
+    average: bool = False,
 ) -> np.ndarray:
-    """Run ``compute`` on each partition of ``ids`` and ``label``, and combine the vectors.
+    """Run ``compute`` on each partition of ``ids`` and ``label``, and add up the vectors.
 
-    The non-zero entries are combined by an ordinary aggregation on their index, so only one
-    vector of length ``size`` is ever fetched, however many shards there are.
+    Vectors are shuffled in blocks and folded as they stream in, so no task holds more than one
+    and only a single vector of length ``size`` is fetched, however many shards there are. With
+    ``average``, each entry is divided by the number of shards in which it was not zero.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(parameters)
+    shared, dtype = encoded.sparkSession.sparkContext.broadcast(parameters), parameters.dtype
+    block_size = max(MIN_BLOCK_SIZE, size // MAX_BLOCKS)
 
-    def shard_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shard_blocks(batches: Batches) -> Batches:
         examples = ((IdLists.from_arrow(b["ids"]), b["label"].to_numpy()) for b in batches)
-        vector = compute(shared.value, examples)
-        index = np.flatnonzero(vector).astype(np.int32)
-        yield pa.record_batch({"index": index, "value": vector[index]})
-
-    value_type = "FLOAT" if parameters.dtype == np.float32 else "DOUBLE"
-    entries = encoded.mapInArrow(shard_entries, f"index INT, value {value_type}")
+        vector = compute(shared.value, examples).astype(dtype, copy=False)
+        starts = range(0, size, block_size)
+        yield from _pack({start: vector[start : start + block_size] for start in starts})
+
+    def fold_blocks(batches: Batches) -> Batches:
+        sums, shards = defaultdict(int), defaultdict(int)
+        for start, values in _unpack(batches, dtype):
+            sums[start] += values.astype(np.float64)
+            shards[start] += values != 0
+        if average:
+            sums = {start: sums[start] / np.maximum(shards[start], 1) for start in sums}
+        yield from _pack({start: values.astype(dtype) for start, values in sums.items()})
+
+    blocks = encoded.mapInArrow(shard_blocks, BLOCK_SCHEMA).repartition("start")
     try:
-        totals = entries.groupBy("index").agg(combine("value").cast(value_type)).toArrow()
+        folded = blocks.mapInArrow(fold_blocks, BLOCK_SCHEMA).toArrow()
     finally:
         shared.destroy()
-    combined = np.zeros(size, parameters.dtype)
-    combined[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
+    combined = np.zeros(size, dtype)
+    for start, values in _unpack(folded.to_batches(), dtype):
+        combined[start : start + len(values)] = values
     return combined
+
+
+def _pack(blocks: dict[int, np.ndarray]) -> Batches:
+    for starts in batched(blocks, BLOCKS_PER_BATCH):
+        values = [blocks[start].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "values": values})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for start, values in zip(batch["start"].to_pylist(), batch["values"].to_pylist()):
+            yield start, np.frombuffer(values, dtype)

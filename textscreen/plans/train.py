@@ -82,9 +82,9 @@ class EpochTrainer:
         identity = _split_identity(spark, corpus_path, schedule.seed)
         self._job = {"split": identity, "recipe": repr(recipe), "schedule": repr(schedule)}
         self._progress = CommitLog(spark, child(model_path, CHECKPOINTS_FOLDER))
-        resumable = self._progress.current.get("job") == self._job
-        recorded = self._progress.current["history"] if resumable else []
-        self.history = [Quality(**entry) for entry in recorded]
+        if self._progress.current.get("job") != self._job:
+            self._progress.commit({"job": self._job, "history": []})
+        self.history = [Quality(**entry) for entry in self._progress.current["history"]]
 
     def run_epochs(self, until: int | None = None) -> None:
         """Train until the schedule ends, or pause after epoch ``until``."""
@@ -102,7 +102,7 @@ class EpochTrainer:
         else:
             learner = self._recipe.start(spread(examples))
         encoded = shard(examples, self.split.size("train"), learner, self._recipe.rows_per_shard)
-        held_out = spread(self.split.part("val").select("text", "label"))
+        held_out = spread(self.split.part("val")).select("text", "label")
         with cached(encoded) as shards, cached(held_out) as validation:
             while not done():
                 epoch = len(self.history) + 1

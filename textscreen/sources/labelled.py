@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -29,6 +30,8 @@ from textscreen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+CONTENT_ERROR_CONDITIONS = ("FAILED_READ_FILE", "CAST_INVALID_INPUT")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -168,4 +171,5 @@ def load_sources(
 
 def is_input_failure(error: Exception) -> bool:
     """Whether the files are to blame for an error, as opposed to the cluster."""
-    return isinstance(error, InputError) or "FAILED_READ_FILE" in str(error)
+    about_content = any(condition in str(error) for condition in CONTENT_ERROR_CONDITIONS)
+    return about_content or isinstance(error, InputError | AnalysisException)

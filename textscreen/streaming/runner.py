@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textscreen.errors import InputError
+from textscreen.errors import ConfigurationError, InputError
 from textscreen.session import local_settings, session_defaults
 from textscreen.sources.files import Location, child
 from textscreen.sources.stored_table import StoredTable
 
 BATCH_BYTES_PER_CORE = 256 << 20
+# By default Spark ignores an arriving file whose timestamp is a week behind the newest.
+MAX_FILE_AGE = "10000d"
 
 # The ids seen so far outgrow the heap, so they live in RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
@@ -42,7 +44,7 @@ class Pace:
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """The Parquet files arriving in a folder, or a single such file, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if pace.files_per_batch:
         reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:
@@ -85,9 +87,11 @@ def maintain(
     def add_batch(batch: DataFrame, number: int) -> None:
         if number > table.last_batch:
             table.add(changes(batch), number)
-        else:
+        elif number == table.last_batch:
             # The batch must still run, so that its keys reach the stream's state.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise ConfigurationError(f"{table.path} has lost the progress of its stream.")
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 PRESENCE = WordEncoding(count_repeats=False)
 MIN_ROWS_PER_FEATURE = 3
 MAX_DENSE_FEATURES = 1 << 18
-# A fit ends when its gradient puts the objective within this share of the minimum.
+# Each stage of a fit ends when its gradient puts the objective within this share of the minimum.
 TOLERANCE = 1e-4
 MAX_PASSES = 500
 CURVATURE_PAIRS = 12
@@ -37,8 +37,8 @@ def fit_logistic(
     """Minimise the mean log loss plus ``ridge / 2`` times the squared word weights.
 
     A feature is the presence of a word that at least ``min_rows`` texts hold. The most frequent
-    features, usually all, are fitted as one vector by L-BFGS. Any others are then brought in by
-    descending on the whole weight table, which never leaves the cluster.
+    features, usually all, are fitted as one vector by L-BFGS. Unless the others are provably
+    too rare to matter, descent then continues on the whole table, which stays on the cluster.
 
     Returns:
         ``token, row_count, weight`` for each feature and [BIAS]; nothing unless both labels occur.
@@ -51,18 +51,23 @@ def fit_logistic(
     )
     spark, is_bias = examples.sparkSession, F.col("token") == BIAS
     of_bias = [F.max(F.when(is_bias, F.col(name))) for name in ("count", "scams")]
-    feature_count, rows, scams = features.agg(F.count("*"), *of_bias).collect()[0]
+    squared_counts = F.sum(F.when(is_bias, 0).otherwise(F.col("count") ** 2))
+    rows, scams, all_squares = features.agg(*of_bias, squared_counts).collect()[0]
     if not scams or scams == rows:
         return None
-    words = most_frequent(features.where(~is_bias), max_dense_features).toArrow()["token"]
-    dense = [BIAS, *words.to_numpy()]
-    fitted = {"token": dense, "weight": _fit_dense(examples, dense, rows, scams / rows, ridge)}
-    weights = features.join(spark.createDataFrame(pa.table(fitted)), "token", "left").select(
+
+    frequent = most_frequent(features.where(~is_bias), max_dense_features).toArrow()
+    tokens = [BIAS, *frequent["token"].to_numpy()]
+    dense_weights, value = _fit_dense(examples, tokens, scams / rows, ridge)
+    fitted = spark.createDataFrame(pa.table({"token": tokens, "weight": dense_weights}))
+    weights = features.join(fitted, "token", "left").select(
         "token", F.col("count").alias("row_count"), F.zeroifnull("weight").alias("weight")
     )
-    if feature_count > len(dense):
-        return _descend_on_table(examples, weights, rows, ridge)
-    return weights
+    # A word's gradient is at most its share of the rows, which bounds what the others can gain.
+    other_squares = max(all_squares - np.square(frequent["count"].to_numpy(), dtype=float).sum(), 0)
+    if _converged(other_squares / rows**2, value, ridge):
+        return weights
+    return _descend_on_table(examples, weights, rows, ridge)
 
 
 def logistic_model(weights: DataFrame) -> WordModel:
@@ -72,9 +77,9 @@ def logistic_model(weights: DataFrame) -> WordModel:
 
 
 def _fit_dense(
-    examples: DataFrame, tokens: list[str], rows: int, prior: float, ridge: float
-) -> np.ndarray:
-    """Fit the given tokens, of which [BIAS] is the first, with one pass per evaluation."""
+    examples: DataFrame, tokens: list[str], prior: float, ridge: float
+) -> tuple[np.ndarray, float]:
+    """The best weights of the given tokens, of which [BIAS] is the first, and their objective."""
     penalty, start = np.full(len(tokens), ridge), np.zeros(len(tokens))
     penalty[0], start[0] = 0, math.log(prior / (1 - prior))
     with vector_loss(examples, tokens, PRESENCE) as mean_loss:
@@ -92,7 +97,9 @@ def _converged(squared_gradient: float, value: float, convexity: float) -> bool:
     return squared_gradient / (2 * convexity) <= TOLERANCE * value
 
 
-def _minimise(objective: Objective, point: np.ndarray, convexity: float) -> np.ndarray:
+def _minimise(
+    objective: Objective, point: np.ndarray, convexity: float
+) -> tuple[np.ndarray, float]:
     """L-BFGS (Nocedal, 1980) for a function whose curvature is at least ``convexity``.
 
     MLlib's solver rescales features by their variance, which for rare words under an unscaled
@@ -103,7 +110,7 @@ def _minimise(objective: Objective, point: np.ndarray, convexity: float) -> np.n
     step = -gradient / MAX_LOSS_CURVATURE
     for _ in range(MAX_PASSES):
         if _converged(gradient @ gradient, value, convexity):
-            return point
+            return point, value
         next_value, next_gradient = objective(point + step)
         if next_value >= value:
             step = step / 4
@@ -136,9 +143,10 @@ def _descend_on_table(
     """
     weight, is_bias = F.col("weight"), F.col("token") == BIAS
     penalty = F.when(is_bias, 0.0).otherwise(ridge)
+    # For a plain explode, Spark would add a filter that tokenizes every text twice more.
     bounds = (
         examples.select(PRESENCE.tokens().alias("tokens"))
-        .select(F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        .select(F.size("tokens").alias("size"), F.explode_outer("tokens").alias("token"))
         .groupBy("token")
         .agg((MAX_LOSS_CURVATURE * F.sum("size") / rows + penalty).alias("bound"))
     )

@@ -81,15 +81,8 @@ class WordModelSet:
     """
 
     def __init__(self, table: DataFrame, weights: Mapping[object, Sequence[Column]]):
-        self._columns = {
-            name: (f"legit_{index}", f"scam_{index}") for index, name in enumerate(weights)
-        }
-        aliased = [
-            weight.alias(column)
-            for name, pair in weights.items()
-            for weight, column in zip(pair, self._columns[name])
-        ]
-        self._table = table.select("token", *aliased)
+        self._table, self._weights = table, weights
+        self._columns = {name: f"model_{index}" for index, name in enumerate(weights)}
 
     @classmethod
     def from_table(cls, weights: DataFrame, by: str) -> "WordModelSet":
@@ -108,8 +101,8 @@ class WordModelSet:
         return list(self._columns)
 
     def __getitem__(self, name: object) -> WordModel:
-        weights = self._table.select("token", *self._columns[name]).dropna()
-        return WordModel(weights.toDF("token", *WEIGHT_COLUMNS))
+        weights = self._table.select("token", *self._weights[name])
+        return WordModel(weights.toDF("token", *WEIGHT_COLUMNS).dropna())
 
     def score_by(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``margin`` of the model that each row names in ``column``; null if none."""
@@ -121,10 +114,12 @@ class WordModelSet:
         return self._with_margin(repeated, column)
 
     def _with_sums(self, rows: DataFrame) -> DataFrame:
-        return word_lookup(self._table, WordEncoding()).with_sums(rows) if self._columns else rows
+        margins = [scam - legit for legit, scam in self._weights.values()]
+        table = self._table.select("token", *margins).toDF("token", *self._columns.values())
+        return word_lookup(table, WordEncoding()).with_sums(rows) if margins else rows
 
     def _with_margin(self, rows: DataFrame, column: str) -> DataFrame:
-        sums, margin = F.col("sums"), F.lit(None).cast("double")
-        for name, (legit, scam) in self._columns.items():
-            margin = F.when(F.col(column) == name, sums[scam] - sums[legit]).otherwise(margin)
+        margin = F.lit(None).cast("double")
+        for name, field in self._columns.items():
+            margin = F.when(F.col(column) == name, F.col("sums")[field]).otherwise(margin)
         return rows.withColumn("margin", margin).drop("sums")

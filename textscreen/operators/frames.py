@@ -69,7 +69,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
         return rows
     readers = sum(Location(spark, unquote(uri)).row_groups() for uri in scan.inputFiles()[:cores])
-    return rows.repartition(cores, rows.columns[0]) if 2 * readers <= cores else rows
+    return rows.repartition(cores, rows.columns[0]) if readers < cores else rows
 
 
 def task_count(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.verdicts import logit_margin, prediction
+from textscreen.operators.corpus import labelled
 from textscreen.settings import LABELS, PATIENCE
 
 EVALUATION = ("run_id", "epoch")
@@ -20,7 +21,7 @@ def with_margin(logged: DataFrame) -> DataFrame:
 
 def valid(logged: DataFrame) -> DataFrame:
     """The outputs with a known label and two finite logits, repeats included."""
-    return with_margin(logged).where(F.col("margin").isNotNull())
+    return with_margin(labelled(logged)).where(F.col("margin").isNotNull())
 
 
 def logged_once(outputs: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 """The command line, from sources to verdicts. The checked messages are made up for the test."""
 
-from tests.helpers import as_tuples
+import pytest
+
+from tests.helpers import as_tuples, run_sql
 from textscreen.cli import main
+from textscreen.queries.preparation_sql import DEDUPLICATED_SOURCES, MERGED_CORPUS
+from textscreen.sources.corpus import read_corpus
 from textscreen.sources.labelled import all_sources
 from textscreen.sources.tables import table_path
 from textscreen.streaming.screening import prediction_table
@@ -42,6 +46,33 @@ def test_all_stages_in_one_command(spark, odd_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "predictions")).isEmpty()
 
 
+def test_corpus_tables_are_kept_by_merge_and_intake(spark, odd_dir, tmp_path):
+    merged, streamed = str(tmp_path / "merged"), str(tmp_path / "streamed")
+    start = f"--start-from={table_path(odd_dir, 'corpus')}"
+    assert main(["merge", *source_options(odd_dir), f"--table={merged}", start]) == 0
+    assert main(["intake", *source_options(odd_dir), f"--table={streamed}"]) == 0
+    for path, statement in {merged: MERGED_CORPUS, streamed: DEDUPLICATED_SOURCES}.items():
+        expected = run_sql(statement, odd_dir).select(["text", "label", "category"])
+        assert as_tuples(read_corpus(spark, path).drop("row_id")) == as_tuples(expected)
+
+
+def test_imported_csv_records_are_a_corpus(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("text,label,category\ngood,1.0,sms\nbad,spam,sms\n")
+    assert main(["import-csv", f"--input={tmp_path}/in.csv", f"--output={tmp_path}/out"]) == 0
+    accepted = read_corpus(spark, f"{tmp_path}/out/status=accepted")
+    assert as_tuples(accepted.drop("row_id")) == [("good", 1, "sms")]
+
+
+def test_queries_are_listed_shown_and_stored(spark, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "95% intervals" in capsys.readouterr().out
+    assert main(["query", f"--data={odd_dir}", "split_sizes"]) == 0
+    assert "legit_rows" in capsys.readouterr().out
+    assert main(["query", f"--data={odd_dir}", f"--output={tmp_path}", "split_sizes"]) == 0
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_a_missing_model_is_explained(spark, tmp_path, capsys):
     assert main(["check", f"--model={tmp_path / 'none'}", "hello"]) == 1
     assert "train one first" in capsys.readouterr().err

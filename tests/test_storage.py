@@ -37,12 +37,21 @@ def test_a_failed_change_leaves_the_table_whole(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_rows_of_another_shape_are_refused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.add(spark.range(3))
+    with pytest.raises(ConfigurationError, match="another kind of table"):
+        table.add(spark.range(3).toDF("other"))
+
+
 def test_compaction_keeps_totals_and_shortens_the_list_of_parts(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")))
     for _ in range(COMPACTION_FAN_IN + 1):
         table.add(spark.range(3))
     assert as_tuples(table.read()) == [(3 * (COMPACTION_FAN_IN + 1),)]
-    assert len(table.read().inputFiles()) == 2
+    live, unused = table.read().inputFiles(), table.unused_folders()
+    assert (len(live), len(unused)) == (2, COMPACTION_FAN_IN)
+    assert not any(folder in file for folder in unused for file in live)
 
 
 def test_a_stale_writer_cannot_commit(spark, tmp_path):

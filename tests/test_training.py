@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -17,8 +18,9 @@ from textscreen.functions.text import words
 from textscreen.models.epochs import Quality, Schedule, best_epoch
 from textscreen.models.loading import load_model
 from textscreen.models.logistic import fit_logistic, logistic_model
-from textscreen.models.naive_bayes import fit_naive_bayes
+from textscreen.models.naive_bayes import fit_naive_bayes, fit_smoothing_candidates
 from textscreen.models.word_recipe import AdaGrad, WordRecipe
+from textscreen.operators.frames import literal_table
 from textscreen.plans import end_to_end, studies
 from textscreen.plans.evaluate import evaluate
 from textscreen.plans.train import EpochTrainer, checkpoint_path, train
@@ -231,6 +233,15 @@ def test_logistic_fit_needs_both_labels(spark, odd_dir, empty_dir):
     assert training.fit_logistic_model(spark, empty_dir).isEmpty()
 
 
+def test_naive_bayes_ties_are_legit_whatever_the_last_bit_says(spark):
+    # Equal word totals, and smoothed scam-to-legit odds of 2, 3 and 1/6 for a, b and c.
+    rows = [("a b b b b b b b b", 1), ("b b c c c c c", 0), ("e e", 0), ("", 1)]
+    models = fit_smoothing_candidates(literal_table(spark, rows, "text STRING, label INT"), [1.0])
+    tied = [" ".join(order * repeats) for order in permutations("abc") for repeats in (1, 7, 80)]
+    scored = models.score_each(literal_table(spark, zip(tied), "text STRING"), "alpha", [1.0])
+    assert {row.margin for row in scored.collect()} == {0.0}
+
+
 def test_naive_bayes_agrees_with_mllib(spark, odd_dir):
     rows = examples(spark, odd_dir).withColumn("words", words("text"))
     vectors = CountVectorizer(inputCol="words", outputCol="features").fit(rows).transform(rows)

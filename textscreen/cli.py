@@ -7,19 +7,30 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from textscreen.errors import TextScreenError
+from textscreen.errors import InputError, TextScreenError
 from textscreen.models.epochs import Recipe, Schedule
 from textscreen.models.transformer import TransformerRecipe
 from textscreen.models.word_recipe import WordRecipe
 from textscreen.plans.end_to_end import run_all
 from textscreen.plans.evaluate import evaluate
 from textscreen.plans.predict import predict, screen_texts
-from textscreen.plans.prepare import CORPUS_FORMATS, prepare
+from textscreen.plans.prepare import (
+    CORPUS_FORMATS,
+    import_csv_files,
+    merge_sources,
+    prepare,
+    start_corpus_table,
+)
 from textscreen.plans.train import train
+from textscreen.queries.catalogue import catalogue
 from textscreen.session import local_settings, session_defaults, start_session
 from textscreen.settings import CLASS_CAP, EPOCHS, PATIENCE, SEED
+from textscreen.sources.corpus import read_corpus
 from textscreen.sources.labelled import CURATED, EMAIL, SMS, URL, Source
+from textscreen.sources.stored_table import StoredTable
+from textscreen.sources.tables import write_table
 from textscreen.streaming import screening
+from textscreen.streaming.intake import start_corpus_intake
 from textscreen.streaming.runner import Pace
 
 SOURCES = (SMS, EMAIL, URL, CURATED)
@@ -31,7 +42,10 @@ STREAMS = {
 
 
 def _sources(args: argparse.Namespace) -> list[Source]:
-    return [source.at(path) for source in SOURCES if (path := getattr(args, source.name))]
+    given = [source.at(path) for source in SOURCES if (path := getattr(args, source.name))]
+    if not given:
+        raise InputError("Name at least one source.")
+    return given
 
 
 def _recipe(args: argparse.Namespace) -> Recipe:
@@ -47,6 +61,23 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare(spark, _sources(args), args.output, args.cap or None, args.format, args.seed)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the sources' new texts to a corpus table."""
+    if args.start_from and not StoredTable(spark, args.table).exists():
+        start_corpus_table(read_corpus(spark, args.start_from), args.table)
+    merge_sources(spark, _sources(args), args.table)
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a corpus table current from the labelled files that arrive in the sources' folders."""
+    start_corpus_intake(spark, _sources(args), args.table, Pace(args.every)).awaitTermination()
+
+
+def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sort the records of a folder of corpus CSV files into accepted and rejected."""
+    import_csv_files(spark, args.input, args.output)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a corpus, or carry on where training stopped."""
     train(spark, args.corpus, args.model, _recipe(args), _schedule(args))
@@ -81,6 +112,15 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     run_all(spark, _sources(args), args.input, args.output, cap, _recipe(args), _schedule(args))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a data folder."""
+    result = catalogue()[args.name](spark, args.data)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show(truncate=60)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("textscreen", description="Screen texts for scams with Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit provides one")
@@ -94,16 +134,21 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     preparing = add_job("prepare", _prepare, "output")
+    merging = add_job("merge", _merge, "table")
+    taking_in = add_job("intake", _intake, "table")
+    add_job("import-csv", _import_csv, "input", "output")
     training = add_job("train", _train, "corpus", "model")
     evaluating = add_job("evaluate", _evaluate, "corpus", "model", "output")
     add_job("predict", _predict, "input", "model", "output")
     checking = add_job("check", _check, "model")
     streaming = add_job("stream", _stream, "input", "model", "output")
     everything = add_job("run-all", _run_all, "input", "output")
+    querying = add_job("query", _query, "data")
 
-    for job in (preparing, everything):
+    for job in (preparing, merging, taking_in, everything):
         for source in SOURCES:
             job.add_argument(f"--{source.name}", metavar="PATH", help=f"the {source.name} source")
+    for job in (preparing, everything):
         job.add_argument(
             "--cap", type=int, default=CLASS_CAP, help="rows per source and class; 0 takes all"
         )
@@ -113,10 +158,16 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--patience", type=int, default=PATIENCE)
     for job in (preparing, training, evaluating, everything):
         job.add_argument("--seed", type=int, default=SEED)
+    for job in (streaming, taking_in):
+        job.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+    merging.add_argument("--start-from", metavar="PATH", help="the corpus that a new table copies")
     preparing.add_argument("--format", choices=CORPUS_FORMATS, default="csv")
     checking.add_argument("texts", nargs="+", metavar="TEXT")
     streaming.add_argument("--keep", choices=STREAMS, default="predictions", help="what to store")
-    streaming.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+    querying.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
+    names = querying.add_subparsers(required=True, dest="name", metavar="name")
+    for name, query in catalogue().items():
+        names.add_parser(name, help=query.__doc__.replace("%", "%%"))
     return parser
 
 

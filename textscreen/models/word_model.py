@@ -17,6 +17,8 @@ from textscreen.operators.word_lookup import BroadcastLookup, WordEncoding, Word
 from textscreen.settings import LABEL_NAMES
 
 WEIGHT_COLUMNS = ("legit_weight", "scam_weight")
+# Logarithms that cancel exactly on paper can leave this much when they are added up.
+TIE_TOLERANCE = 1e-12
 
 
 class WordModel:
@@ -122,4 +124,5 @@ class WordModelSet:
         margin = F.lit(None).cast("double")
         for name, field in self._columns.items():
             margin = F.when(F.col(column) == name, F.col("sums")[field]).otherwise(margin)
-        return rows.withColumn("margin", margin).drop("sums")
+        settled = F.when(F.abs("margin") < TIE_TOLERANCE, 0.0).otherwise(F.col("margin"))
+        return rows.withColumn("margin", margin).withColumn("margin", settled).drop("sums")

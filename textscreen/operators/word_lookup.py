@@ -99,7 +99,8 @@ class JoinLookup:
         """Add ``sums``: a struct of each weight column summed over the text's tokens.
 
         The most common words would each swamp one task of a shuffle join, so their weights are
-        broadcast. Only the remaining occurrences, of words that are all rare, are shuffled.
+        broadcast. Only the remaining occurrences, of words that are rare, are shuffled. A word
+        that is common but too long to broadcast is left to Spark's adaptive skew join.
         """
         keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
         common = most_frequent(self._encoding.count(keyed), self._common_words).select("token")

@@ -53,8 +53,12 @@ class Location:
             # The scan itself reports a damaged file, and says more about it.
             return 1
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last name in this folder that matches a glob pattern."""
+        """The alphabetically last of :meth:`names`, without fetching the others."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from textscreen.errors import InputError
+from textscreen.errors import ConfigurationError, InputError
 from textscreen.sources.commits import CommitLog
+from textscreen.sources.files import Location, child
 
 COMPACTION_FAN_IN = 8
+PART_PREFIX = "rows"
 
 
 class StoredTable:
@@ -24,7 +27,7 @@ class StoredTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.path = path
+        self._spark, self.path = spark, path
         self._merge = merge or (lambda rows: rows)
         self._log = CommitLog(spark, path)
 
@@ -52,11 +55,22 @@ class StoredTable:
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge ``rows`` into the table, noting the streaming batch that they come from."""
         rows = self._merge(rows)
+        if self.exists() and rows.columns != StructType.fromJson(self._log.current["schema"]).names:
+            raise ConfigurationError(f"{self.path} holds another kind of table.")
         schema = rows.schema.jsonValue()
         parts = [*self._log.current.get("parts", []), self._write(rows, changes=1)]
         parts = self._compact(parts, schema)
         self._commit(parts, schema, self.last_batch if batch is None else batch)
 
+    def unused_folders(self) -> list[str]:
+        """The parts that were superseded or never committed, for a retention job to delete.
+
+        The table leaves them in place, as it cannot know who is still reading or writing them.
+        """
+        live = {part["folder"] for part in self._log.current.get("parts", [])}
+        names = Location(self._spark, self.path).names(f"{PART_PREFIX}-*")
+        return [child(self.path, name) for name in names if name not in live]
+
     def _compact(self, parts: list[dict], schema: dict) -> list[dict]:
         """Fold runs of equally large parts, so that parts and rewrites grow logarithmically."""
         older, newest = parts[:-COMPACTION_FAN_IN], parts[-COMPACTION_FAN_IN:]
@@ -70,7 +84,7 @@ class StoredTable:
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, changes: int) -> dict:
-        return {"folder": self._log.write(rows, "part"), "changes": changes}
+        return {"folder": self._log.write(rows, PART_PREFIX), "changes": changes}
 
     def _commit(self, parts: list[dict], schema: dict, batch: int) -> None:
         self._log.commit({"parts": parts, "schema": schema, "batch": batch})

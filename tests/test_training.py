@@ -233,9 +233,10 @@ def test_logistic_fit_needs_both_labels(spark, odd_dir, empty_dir):
     assert training.fit_logistic_model(spark, empty_dir).isEmpty()
 
 
-def test_naive_bayes_ties_are_legit_whatever_the_last_bit_says(spark):
+@pytest.mark.parametrize("filler", range(3))
+def test_naive_bayes_ties_are_legit_whatever_the_last_bit_says(spark, filler):
     # Equal word totals, and smoothed scam-to-legit odds of 2, 3 and 1/6 for a, b and c.
-    rows = [("a b b b b b b b b", 1), ("b b c c c c c", 0), ("e e", 0), ("", 1)]
+    rows = [("a b b b b b b b b", 1), ("b b c c c c c e e", 0), *[("e", 0), ("e", 1)] * filler]
     models = fit_smoothing_candidates(literal_table(spark, rows, "text STRING, label INT"), [1.0])
     tied = [" ".join(order * repeats) for order in permutations("abc") for repeats in (1, 7, 80)]
     scored = models.score_each(literal_table(spark, zip(tied), "text STRING"), "alpha", [1.0])

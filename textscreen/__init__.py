@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Code that runs inside tasks travels with them, so executors need no copy of this package.
+# Everything such code names travels too, so it is kept apart from code that uses the session.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,6 @@
 """DuckDB building blocks for the SQL that checks the queries. Clarity matters here, not speed."""
 
+# The white space that is stripped, and the ASCII controls that are deleted.
 SPACE_CLASS = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 CONTROL_CLASS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]"
 

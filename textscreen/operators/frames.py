@@ -25,6 +25,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add each field of a struct as a column, in place of any column of that name."""
+    name = unused_name(rows, "record")
+    rows = rows.withColumn(name, record)
+    fields = {field: F.col(name)[field] for field in rows.schema[name].dataType.names}
+    return rows.withColumns(fields).drop(name)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows, embedded in the plan so that reading them starts no Python task."""
     struct = StructType.fromDDL(schema)
@@ -59,7 +75,7 @@ def _value_bytes(field: StructField) -> Column:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Share a small input among all cores, by the id in its first column, before costly work.
+    """Deal a small input out evenly among all cores before costly work.
 
     A Parquet row group is read by one task, so a few of them leave most cores idle. Inputs with
     enough are returned as they are. For a stream, ``scan`` is a batch read of the same files.
@@ -69,7 +85,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
         return rows
     readers = sum(Location(spark, unquote(uri)).row_groups() for uri in scan.inputFiles()[:cores])
-    return rows.repartition(cores, rows.columns[0]) if readers < cores else rows
+    return rows.repartition(cores) if readers < cores else rows
 
 
 def task_count(spark: SparkSession) -> int:

@@ -36,6 +36,10 @@ class Location:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._system.globStatus(self._path))
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 

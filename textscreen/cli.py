@@ -8,8 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from textscreen.errors import InputError, TextScreenError
-from textscreen.models.epochs import Recipe, Schedule
-from textscreen.models.transformer import TransformerRecipe
+from textscreen.models.epochs import Schedule
 from textscreen.models.word_recipe import WordRecipe
 from textscreen.plans.end_to_end import run_all
 from textscreen.plans.evaluate import evaluate
@@ -48,10 +47,6 @@ def _sources(args: argparse.Namespace) -> list[Source]:
     return given
 
 
-def _recipe(args: argparse.Namespace) -> Recipe:
-    return TransformerRecipe(args.pretrained, seed=args.seed) if args.pretrained else WordRecipe()
-
-
 def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.epochs, args.patience, args.seed)
 
@@ -80,7 +75,7 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a corpus, or carry on where training stopped."""
-    train(spark, args.corpus, args.model, _recipe(args), _schedule(args))
+    train(spark, args.corpus, args.model, WordRecipe(), _schedule(args))
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +104,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare, train, evaluate and predict, skipping what an earlier attempt finished."""
     cap = args.cap or None
-    run_all(spark, _sources(args), args.input, args.output, cap, _recipe(args), _schedule(args))
+    run_all(spark, _sources(args), args.input, args.output, cap, WordRecipe(), _schedule(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,7 +148,6 @@ def build_parser() -> argparse.ArgumentParser:
             "--cap", type=int, default=CLASS_CAP, help="rows per source and class; 0 takes all"
         )
     for job in (training, everything):
-        job.add_argument("--pretrained", metavar="PATH", help="a transformer folder to fine-tune")
         job.add_argument("--epochs", type=int, default=EPOCHS)
         job.add_argument("--patience", type=int, default=PATIENCE)
     for job in (preparing, training, evaluating, everything):

@@ -5,17 +5,15 @@ from pyspark.sql import SparkSession
 from textscreen.errors import InputError, ModelNotFoundError
 from textscreen.models.base import Model, ModelFolder
 from textscreen.models.network import NetworkModel
-from textscreen.models.transformer import CONFIG, TransformerModel
 from textscreen.models.word_model import WEIGHT_COLUMNS, WordModel
-from textscreen.sources.files import Location, child
 from textscreen.sources.tables import open_table
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a model saved by this package, a transformer folder or a bare table of word weights.
+    """Load a model saved by this package, or a bare table of word weights.
 
     Raises:
-        ModelNotFoundError: If ``path`` holds none of these in full.
+        ModelNotFoundError: If ``path`` holds neither in full.
     """
     folder = ModelFolder(spark, path)
     kind = folder.description.get("kind")
@@ -23,8 +21,6 @@ def load_model(spark: SparkSession, path: str) -> Model:
         return WordModel.from_folder(folder)
     if kind == NetworkModel.KIND:
         return NetworkModel.from_folder(folder)
-    if kind == TransformerModel.KIND or Location(spark, child(path, CONFIG)).exists():
-        return TransformerModel.load(spark, path)
     try:
         return WordModel(open_table(spark, path, ["token", *WEIGHT_COLUMNS]))
     except InputError as error:

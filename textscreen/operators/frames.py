@@ -1,7 +1,8 @@
 """General DataFrame helpers: unions, small literal tables, size checks and parallelism."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -55,6 +56,15 @@ def with_empty_groups(counts: DataFrame, key: str, values: Sequence) -> DataFram
     return expected.join(counts, key, "left").fillna(0)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows within the block. Their lineage stays, so lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes a lookup table may take up in the memory of every task."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

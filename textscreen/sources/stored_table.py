@@ -39,6 +39,11 @@ class StoredTable:
         """The latest streaming batch that the table includes, or -1."""
         return self._log.current.get("batch", -1)
 
+    @property
+    def stream_id(self) -> str | None:
+        """The stream that numbered those batches, if one is on record."""
+        return self._log.current.get("stream_id")
+
     def read(self) -> DataFrame:
         if not self.exists():
             raise InputError(f"No table is stored at {self.path}.")
@@ -50,17 +55,17 @@ class StoredTable:
         ``table.replace(table.read())`` thus folds all parts into one plain Parquet folder.
         """
         rows = self._merge(rows)
-        self._commit([self._write(rows, changes=1)], rows.schema.jsonValue(), self.last_batch)
+        self._commit([self._write(rows, changes=1)], rows.schema.jsonValue())
 
-    def add(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge ``rows`` into the table, noting the streaming batch that they come from."""
+    def add(self, rows: DataFrame, batch: int | None = None, stream_id: str | None = None) -> None:
+        """Merge ``rows`` into the table, noting the stream and batch that they come from."""
         rows = self._merge(rows)
         if self.exists() and rows.columns != StructType.fromJson(self._log.current["schema"]).names:
             raise ConfigurationError(f"{self.path} holds another kind of table.")
         schema = rows.schema.jsonValue()
         parts = [*self._log.current.get("parts", []), self._write(rows, changes=1)]
-        parts = self._compact(parts, schema)
-        self._commit(parts, schema, self.last_batch if batch is None else batch)
+        progress = {} if batch is None else {"batch": batch, "stream_id": stream_id}
+        self._commit(self._compact(parts, schema), schema, **progress)
 
     def unused_folders(self) -> list[str]:
         """The parts that were superseded or never committed, for a retention job to delete.
@@ -86,5 +91,5 @@ class StoredTable:
     def _write(self, rows: DataFrame, changes: int) -> dict:
         return {"folder": self._log.write(rows, PART_PREFIX), "changes": changes}
 
-    def _commit(self, parts: list[dict], schema: dict, batch: int) -> None:
-        self._log.commit({"parts": parts, "schema": schema, "batch": batch})
+    def _commit(self, parts: list[dict], schema: dict, **progress: object) -> None:
+        self._log.commit(self._log.current | {"parts": parts, "schema": schema} | progress)

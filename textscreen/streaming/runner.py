@@ -1,7 +1,9 @@
 """Reading arriving files, dropping redeliveries, and applying each batch exactly once."""
 
+import json
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textscreen.errors import ConfigurationError, InputError
+from textscreen.operators.frames import cached
 from textscreen.session import local_settings, session_defaults
 from textscreen.sources.files import Location, child
 from textscreen.sources.stored_table import StoredTable
@@ -76,26 +79,34 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def maintain(
-    table: StoredTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], pace: Pace
+    table: StoredTable,
+    stream: DataFrame,
+    changes: Callable[[DataFrame], DataFrame],
+    pace: Pace,
+    cache_batches: bool = False,
 ) -> StreamingQuery:
     """Start adding the ``changes`` of every batch of a stream to a table.
 
-    The table notes each batch's number in the commit that adds it, so a batch that Spark repeats
-    after a failure is not added twice. The stream's progress is kept in the table's own folder.
+    The table notes the stream's id and the batch's number in the commit that adds it, so a batch
+    that Spark repeats after a failure is not added twice. The stream's progress is kept in the
+    table's own folder; if that is lost, the new stream is refused. Set ``cache_batches`` if
+    ``changes`` reads a batch more than once.
     """
+    spark, progress = stream.sparkSession, child(table.path, "_stream")
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        if number > table.last_batch:
-            table.add(changes(batch), number)
-        elif number == table.last_batch:
+        stream_id = json.loads(Location(spark, child(progress, "metadata")).read_bytes())["id"]
+        if table.stream_id not in (None, stream_id) or number < table.last_batch:
+            raise ConfigurationError(f"{table.path} has lost the progress of its stream.")
+        if number == table.last_batch:
             # The batch must still run, so that its keys reach the stream's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise ConfigurationError(f"{table.path} has lost the progress of its stream.")
+            return
+        with cached(batch) if cache_batches else nullcontext():
+            table.add(changes(batch), number, stream_id)
 
-    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
     # A stream keeps a copy of the settings that it was started with.
     with session_defaults(spark, STATE_SETTINGS | local_settings(spark)):
-        return writer.start(checkpointLocation=child(table.path, "_stream"))
+        return writer.start(checkpointLocation=progress)

@@ -127,5 +127,5 @@ def _start(
     """
     if model.scores_streams:
         return maintain(table, first_deliveries(screen(arrivals), ["message_id"]), changes, pace)
-    new_messages = first_deliveries(arrivals, ["message_id"])
-    return maintain(table, new_messages, lambda batch: changes(screen(batch)), pace)
+    fresh = first_deliveries(arrivals, ["message_id"])
+    return maintain(table, fresh, lambda batch: changes(screen(batch)), pace, cache_batches=True)

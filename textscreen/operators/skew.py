@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from textscreen.operators.frames import task_count, unused_name
 
 ROWS_PER_SALT = 256
+# The parts of a key fall on tasks at random, so it takes many of them to load the tasks evenly.
+SALTS_PER_TASK = 32
+MIN_GROUP_SALTS = 256
 
 
 class SaltedRows:
@@ -38,7 +41,8 @@ def _salt_count(counts: DataFrame, key: str) -> Column:
     frequent = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(tasks)
     tiers = defaultdict(list)
     for key_hash, count in frequent.select(F.xxhash64(key), "count").collect():
-        tiers[1 << min(count // ROWS_PER_SALT, 4 * tasks).bit_length()].append(f"{key_hash}L")
+        needed = min(count // ROWS_PER_SALT, SALTS_PER_TASK * tasks)
+        tiers[1 << needed.bit_length()].append(f"{key_hash}L")
     salts = F.lit(1)
     for parts, hashes in tiers.items():
         listed = F.expr(f"xxhash64(`{key}`) IN ({', '.join(hashes)})")
@@ -55,8 +59,8 @@ def with_group_totals(
     also combine its own results, as sums, minima and maxima do. Keys are not null. The rows are
     read twice.
     """
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(identity), F.lit(task_count(rows.sparkSession))))
+    salt, salts = unused_name(rows, "salt"), max(task_count(rows.sparkSession), MIN_GROUP_SALTS)
+    salted = rows.withColumn(salt, F.pmod(F.hash(identity), F.lit(salts)))
     parts = salted.groupBy(key, salt).agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

@@ -31,16 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few thousand rows per table."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough rows to judge model quality and to make every class cap bite."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -67,6 +67,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result):
+    """Run a query, and list the bytes that each task received in each of its shuffles."""
+    result.collect()
+    pending, shuffles = [result._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return shuffles
+
+
+def assert_evenly_shuffled(result, slack=1.25):
+    """No task of any shuffle gets much more than its share of the largest."""
+    shuffles = shuffled_bytes(result)
+    assert max(map(max, shuffles)) < slack * max(map(sum, shuffles)) / 8
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

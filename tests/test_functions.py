@@ -12,7 +12,8 @@ from tests import by_hand
 from tests.odd_tables import TEXTS, TOKENS
 from textscreen.functions import labels, text, verdicts
 from textscreen.operators.frames import literal_table
-from textscreen.operators.tokenizing import PieceTokenizer, WordTokenizer
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.tokenizing import PieceTokenizer
 
 # Dotted capital I and capital sigma are the two letters whose lower case is not one-to-one.
 AWKWARD = (
@@ -53,9 +54,9 @@ def test_words_are_the_same_in_sql_in_tasks_and_by_hand(spark, texts):
     assert apply(spark, texts, "STRING", text.words("value")) == expected
 
     known = sorted({word for words in expected for word in words})
-    tokenize, batch = WordTokenizer(spark, known), pa.array(["left out", *texts]).slice(1)
-    one_by_one = [tokenize(batch.slice(place, 1)) for place in range(len(batch))]
-    for parts in (one_by_one, [tokenize(batch)]):
+    tokens, batch = pa.array(known), pa.array([["left", "out"], *expected]).slice(1)
+    one_by_one = [IdLists.look_up(batch.slice(place, 1), tokens) for place in range(len(batch))]
+    for parts in (one_by_one, [IdLists.look_up(batch, tokens)]):
         found = [ids for part in parts for ids in part.head(254).to_arrow().to_pylist()]
         assert found == [list(map(known.index, words)) for words in expected]
 

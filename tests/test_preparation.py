@@ -147,8 +147,9 @@ def test_sources_may_be_csv_or_json_without_ids(spark, tmp_path):
 
 def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
     start_corpus_table(read_table(spark, odd_dir, "corpus"), str(tmp_path))
-    merged = as_tuples(merge_sources(spark, all_sources(odd_dir), str(tmp_path)))
-    assert as_tuples(merge_sources(spark, all_sources(odd_dir), str(tmp_path))) == merged
+    merged = as_tuples(merge_sources(spark, all_sources(odd_dir), str(tmp_path)).corpus)
+    again = merge_sources(spark, [*all_sources(odd_dir), SMS.at("absent")], str(tmp_path))
+    assert as_tuples(again.corpus) == merged and list(again.failures) == ["sms"]
     assert read_corpus(spark, str(tmp_path)).select("row_id").distinct().count() == len(merged)
 
 

@@ -56,6 +56,7 @@ STATEMENTS = {
     runs.prediction_flips: runs_sql.PREDICTION_FLIPS,
     runs.stream_validation_metrics: runs_sql.RUNNING_METRICS,
     screening.predict_messages: screening_sql.PREDICTIONS,
+    screening.screen_plain_texts: screening_sql.URL_PREDICTIONS,
     screening.verdict_report: screening_sql.VERDICT_REPORT,
     screening.rescore_after_model_change: screening_sql.RESCORED_VERDICTS,
     screening.daily_verdict_counts: screening_sql.DAILY_VERDICT_COUNTS,

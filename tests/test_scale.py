@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan
+from tests.helpers import assert_evenly_shuffled, assert_same_rows, physical_plan, shuffled_bytes
 from textscreen.operators import corpus_reports, frames, runs, traffic
 from textscreen.operators.corpus import deduplicate, unseen_texts
 from textscreen.operators.curves import worst_mistakes
 from textscreen.operators.ordering import shuffle_rows
+from textscreen.operators.skew import SaltedRows, with_group_totals
+from textscreen.operators.word_lookup import JoinLookup, WordEncoding
+from textscreen.plans import prepare
 from textscreen.queries import corpus, evaluation, preparation, screening, training
 
 ROWS = 120_000
@@ -50,24 +54,40 @@ def test_preparation_cleans_once_and_stays_in_the_jvm(spark, sample_dir):
     assert "Python" not in plan
 
 
+def test_uncapped_preparation_deduplicates_once_and_filters_in_the_scan(
+    spark, odd_dir, monkeypatch
+):
+    plans = []
+
+    def noting(store):
+        return lambda rows, *rest: plans.append(physical_plan(rows)) or store(rows, *rest)
+
+    for name in ("materialize", "write_table"):
+        monkeypatch.setattr(prepare, name, noting(getattr(prepare, name)))
+    preparation.prepare_corpus_uncapped(spark, odd_dir)
+    plan = "\n".join(plans)
+    assert len(re.findall(r"Aggregate\(keys?=\[text#\d+\], functions=\[min", plan)) == 1
+    assert len(re.findall(r"PushedFilters: \[In\((?:label|status)", plan)) == 4
+
+
 def test_counting_labels_reads_no_text(spark, sample_dir):
     plan = physical_plan(preparation.source_class_counts(spark, sample_dir))
     assert set(re.findall(r"ReadSchema: struct<(\w+):\w+>", plan)) == {"label", "status"}
     assert "text" not in plan
 
 
-def shuffled_bytes(result):
-    """Run a query, and list the bytes that each task received in each of its shuffles."""
-    result.collect()
-    pending, shuffles = [result._jdf.queryExecution().executedPlan().executedPlan()], []
-    while pending:
-        node = pending.pop()
-        if node.nodeName() == "ShuffleQueryStage":
-            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
-        if node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        pending += [node.children().apply(place) for place in range(node.children().size())]
-    return shuffles
+def scored_by_join(rows):
+    """Every text also holds one word that is far longer than any in a dictionary."""
+    long_word = "\u4e2d" * 70
+    schema = "token STRING, weight DOUBLE"
+    weights = frames.literal_table(rows.sparkSession, [("[BIAS]", 0.0), (long_word, 1.0)], schema)
+    texts = rows.select("row_id", F.concat_ws(" ", "text", F.lit(long_word)).alias("text"))
+    return JoinLookup(weights, WordEncoding()).with_sums(texts)
+
+
+def joined_by_sender(rows):
+    senders = rows.sparkSession.range(10).toDF("sender_id").withColumn("known", F.lit(True))
+    return SaltedRows(rows, "sender_id", "row_id").join(senders, "left")
 
 
 HOT_KEY_STEPS = {
@@ -80,6 +100,9 @@ HOT_KEY_STEPS = {
     "senders": traffic.sender_scam_rates,
     "bulk texts": traffic.bulk_texts,
     "flips": lambda rows: runs.prediction_flips(runs.logged_once(rows)),
+    "salted join": joined_by_sender,
+    "group totals": lambda rows: with_group_totals(rows, "sender_id", "row_id", n=(F.sum, "label")),
+    "large model": scored_by_join,
 }
 
 
@@ -105,9 +128,28 @@ def skewed(spark):
 @pytest.mark.parametrize("step", HOT_KEY_STEPS.values(), ids=HOT_KEY_STEPS)
 def test_a_hot_key_overloads_no_task(skewed, setting, step):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    shuffles = shuffled_bytes(step(skewed))
-    fair_share = max(map(sum, shuffles)) / 8
-    assert max(map(max, shuffles)) < 1.25 * fair_share
+    assert_evenly_shuffled(step(skewed))
+
+
+def test_salting_changes_no_result(skewed):
+    rows = skewed.where("row_id < 21000").select("row_id", "sender_id")
+    lowest = rows.withColumn("lowest", F.min("row_id").over(Window.partitionBy("sender_id")))
+    assert_same_rows(
+        with_group_totals(rows, "sender_id", "row_id", lowest=(F.min, "row_id")),
+        lowest.select("sender_id", "row_id", "lowest"),
+    )
+    senders = lowest.drop("row_id").distinct().where("lowest % 2 = 0")
+    for how in ("inner", "left"):
+        salted = SaltedRows(rows, "sender_id", "row_id").join(senders, how)
+        assert_same_rows(salted, rows.join(senders, "sender_id", how))
+
+
+def test_a_small_input_with_a_flooding_id_is_spread_evenly(spark, skewed, tmp_path, monkeypatch):
+    monkeypatch.undo()
+    skewed.select("message_id", "text").coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    rows = frames.spread(spark.read.parquet(str(tmp_path / "inbox")))
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
 
 
 def test_worst_mistakes_are_cut_down_before_the_shuffle(skewed):

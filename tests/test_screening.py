@@ -115,9 +115,11 @@ def test_a_text_exactly_at_the_bulk_share_is_found_among_many(spark):
 @pytest.mark.parametrize("encoding", [WordEncoding(), WordEncoding(3, count_repeats=False)])
 def test_joining_and_broadcasting_agree(spark, setting, encoding):
     weights = literal_table(spark, WORD_WEIGHTS, SCHEMAS["saved_model"])
-    texts = literal_table(spark, zip(TEXTS * 2), "text STRING")
+    # Letters so recent that Java's and Python's tables may disagree about them.
+    recent = ["win\u0870", "\U00031350prize"]
+    texts = literal_table(spark, zip(TEXTS * 2 + recent), "text STRING")
     broadcast = word_lookup(weights, encoding)
-    joined = JoinLookup(weights, encoding, common_words=3)
+    joined = JoinLookup(weights, encoding)
     assert isinstance(broadcast, BroadcastLookup)
     assert_same_rows(joined.with_sums(texts), broadcast.with_sums(texts))
     setting(BROADCAST_LIMIT_SETTING, "100")
@@ -141,5 +143,21 @@ def test_prediction_needs_a_model_and_a_text_column(spark, odd_dir, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(ModelNotFoundError):
         predict(spark, table_path(odd_dir, "inbox"), str(tmp_path), output)
-    with pytest.raises(InputError, match="message_id, text"):
+    with pytest.raises(InputError, match="no column text"):
         predict(spark, table_path(odd_dir, "raw_sms"), table_path(odd_dir, "saved_model"), output)
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "column", "expected"),
+    [
+        ("urls.txt", "a.example/win\na.example/win\n", "text", [("a.example/win", "scam")] * 2),
+        ("urls.csv", "url\nb.example/lunch\n", "url", [("b.example/lunch", "legit")]),
+        ("ids.csv", "margin,sms,label\n007,win,ham\n", "sms", [("007", "win", "scam")]),
+        ("inbox.json", '{"message_id": "m-1", "text": "win"}\n' * 2, "text", [("m-1", "scam")]),
+    ],
+)
+def test_texts_need_no_numeric_id(spark, odd_dir, tmp_path, name, content, column, expected):
+    (tmp_path / name).write_text(content)
+    locations = str(tmp_path / name), table_path(odd_dir, "saved_model"), str(tmp_path / "out")
+    result = predict(spark, *locations, text_column=column)
+    assert as_tuples(result.select(result.columns[:-3])) == expected

@@ -1,6 +1,8 @@
 """Training jobs: held-out quality, optimality, restarts and degenerate corpora."""
 
 import logging
+import math
+import os
 from collections import Counter
 from itertools import permutations
 
@@ -11,23 +13,36 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 
 from tests import by_hand
-from tests.helpers import as_tuples, assert_same_rows, distinct_messages, f1_of, usable_records
+from tests.helpers import (
+    as_tuples,
+    assert_same_rows,
+    distinct_messages,
+    f1_of,
+    run_sql,
+    usable_records,
+)
 from tests.odd_tables import MODEL_TABLES, write_folder, write_rows
 from tests.test_metrics import HISTORIES
+from textscreen.errors import TextScreenError
 from textscreen.functions.text import words
+from textscreen.models import network
 from textscreen.models.epochs import Quality, Schedule, best_epoch
 from textscreen.models.loading import load_model
 from textscreen.models.logistic import fit_logistic, logistic_model
 from textscreen.models.naive_bayes import fit_naive_bayes, fit_smoothing_candidates
+from textscreen.models.word_model import WordModel
 from textscreen.models.word_recipe import AdaGrad, WordRecipe
 from textscreen.operators.frames import literal_table
 from textscreen.plans import end_to_end, studies
 from textscreen.plans.evaluate import evaluate
+from textscreen.plans.prepare import start_corpus_table
+from textscreen.plans.refresh import refresh_model
 from textscreen.plans.train import EpochTrainer, checkpoint_path, train
-from textscreen.queries import corpus, screening, training
+from textscreen.queries import corpus, evaluation, screening, training
 from textscreen.queries.inputs import examples
+from textscreen.queries.preparation_sql import MERGED_CORPUS
 from textscreen.sources.labelled import all_sources
-from textscreen.sources.tables import table_path
+from textscreen.sources.tables import SCHEMAS, table_path
 
 PER_EXAMPLE_QUERIES = [
     training.train_classifier,
@@ -113,6 +128,93 @@ def test_held_out_rows_never_reach_the_model(spark, tmp_path):
     result = train(spark, corpus_path, str(tmp_path / "model"), schedule=Schedule(epochs=1))
     trained_on = {f"own{row.row_id}" for row in result.split.part("train").collect()}
     assert {row.token for row in result.model.weights.collect()} == {"[BIAS]", *trained_on}
+    # Such a model can only memorise, which its figures must show.
+    assert result.quality["train"].accuracy == 1 > result.test.accuracy
+    assert result.quality["train"].loss < 0.75 * result.test.loss
+
+
+@pytest.mark.parametrize(
+    ("rows", "text"),
+    [
+        # Each of 300,000 words belongs to one label, and is in about three texts.
+        (
+            100_000,
+            "array_join(transform(sequence(1, 9), k -> "
+            "2 * pmod(hash(id, k), 150000) + id % 2), ' ')",
+        ),
+        (400, "repeat(IF(id % 2 = 0, '\u4e2d', '\u6587'), 70)"),
+    ],
+    ids=["many words", "long words"],
+)
+def test_every_word_is_learned(spark, tmp_path, rows, text):
+    made_up = spark.range(rows).selectExpr("id AS row_id", f"{text} AS text", "id % 2 AS label")
+    made_up.write.parquet(str(tmp_path / "corpus"))
+    locations = str(tmp_path / "corpus"), str(tmp_path / "model")
+    result = train(spark, *locations, WordRecipe(shards=12), Schedule(epochs=1))
+    seen = result.split.part("train").selectExpr("explode(split(text, ' '))").distinct().count()
+    assert result.model.weights.count() == seen + 1 and (seen == 2 or seen > 1 << 18)
+    assert result.test.accuracy > 0.95
+
+
+def test_holdout_metrics_and_loss_history_describe_the_trained_model(spark, odd_dir):
+    scored, expected = training.train_classifier(spark, odd_dir).collect(), {}
+    for split in ("train", "val", "test"):
+        rows = [row for row in scored if row.split == split]
+        loss = np.mean([-math.log(abs(1 - row.label - row.scam_probability)) for row in rows])
+        accuracy = np.mean([row.label == row.prediction for row in rows])
+        expected[split] = (split, len(rows), float(loss), float(accuracy), f1_of(rows))
+    assert_same_rows(evaluation.holdout_metrics(spark, odd_dir), expected.values(), 1e-6)
+
+    history = training.training_loss_history(spark, odd_dir).collect()
+    assert [row.epoch for row in history] == [1, 2, 3, 4]
+    assert all(row.reached == (row.epoch <= scored[0].best_epoch + 2) for row in history)
+    assert all(row.reached == (row.train_loss is not None) for row in history)
+    (_, train_rows, train_loss, *_), (_, val_rows, *figures) = expected["train"], expected["val"]
+    kept = (scored[0].best_epoch, train_rows, val_rows, train_loss, *figures, True, True)
+    assert_same_rows([row for row in history if row.kept], [kept], 1e-6)
+
+
+def test_a_history_without_rows_has_no_figures(spark, empty_dir):
+    assert as_tuples(training.training_loss_history(spark, empty_dir)) == [
+        (epoch, 0, 0, None, None, None, None, epoch < 4, epoch == 1) for epoch in (1, 2, 3, 4)
+    ]
+
+
+def test_refresh_scores_the_merged_corpus_with_both_models(spark, sample_dir):
+    rows = training.refresh_served_model(spark, sample_dir).toArrow().to_pylist()
+    merged = {
+        (row["source"], row["source_id"]): row
+        for row in run_sql(MERGED_CORPUS, sample_dir).to_pylist()
+        if row["text"] is not None and row["label"] in (0, 1)
+    }
+    margin_of = by_hand.saved_model_margin(sample_dir)
+    old = {key: by_hand.sigmoid(margin_of(row["text"])) for key, row in merged.items()}
+    assert_same_rows(
+        [(row["source"], row["source_id"], row["label"], row["old_probability"]) for row in rows],
+        [(*key, row["label"], old[key]) for key, row in merged.items()],
+    )
+
+    def f1(column, split):
+        return f1_of([r | {"prediction": r[column] > 0.5} for r in rows if r["split"] == split])
+
+    better = f1("new_probability", "val") > f1("old_probability", "val")
+    assert {row["replaced"] for row in rows} == {better}
+    assert f1("new_probability", "test") >= 0.88
+
+
+def test_only_a_strictly_better_model_takes_over(spark, odd_dir, tmp_path):
+    table, served = str(tmp_path / "corpus"), str(tmp_path / "served")
+    rows = [(n, ("lunch at noon", "win a prize")[n % 2], n % 2, "sms") for n in range(60)]
+    start_corpus_table(literal_table(spark, rows, SCHEMAS["corpus"]), table)
+    WordModel(literal_table(spark, [("[BIAS]", 1.0, 0.0)], SCHEMAS["saved_model"])).save(served)
+
+    def refresh():
+        sources = all_sources(odd_dir)[-1:]
+        return refresh_model(spark, sources, table, served, schedule=Schedule(epochs=1))
+
+    first = refresh()
+    assert first.replaced and not refresh().replaced
+    assert_same_rows(load_model(spark, served).weights, first.training.model.weights)
 
 
 @pytest.mark.parametrize(("scores", "stop", "best"), HISTORIES)
@@ -146,8 +248,8 @@ def test_restart_skips_finished_epochs_and_ignores_a_torn_one(spark, sample_dir,
 
 def test_tasks_that_die_mid_epoch_change_nothing(spark, sample_dir, tmp_path):
     class Unreliable(AdaGrad):
-        def descend(self, weights, examples, pace):
-            super().descend(weights, examples, pace)
+        def descend(self, weights, texts, labels, pace):
+            super().descend(weights, texts, labels, pace)
             task = TaskContext.get()
             if task.attemptNumber() == 0 and task.partitionId() < 3:
                 raise RuntimeError("lost for the test")
@@ -158,7 +260,7 @@ def test_tasks_that_die_mid_epoch_change_nothing(spark, sample_dir, tmp_path):
     assert_same_rows(shaken.model.weights, steady.model.weights)
 
 
-def test_progress_on_another_corpus_is_not_resumed(spark, tmp_path):
+def test_progress_on_another_corpus_is_not_resumed(spark, tmp_path, caplog):
     def known_words(text, size):
         rows = [(row_id, text, row_id % 2, "sms") for row_id in range(size)]
         corpus_path = write_rows(tmp_path / "corpus.parquet", "corpus", rows)
@@ -166,15 +268,35 @@ def test_progress_on_another_corpus_is_not_resumed(spark, tmp_path):
         return {row.token for row in result.model.weights.collect()}
 
     assert "before" in known_words("before", 20)
+    assert "starts again" not in caplog.text
     assert "afterwards" in known_words("afterwards", 20)
+    assert "The corpus changed; training starts again" in caplog.text
+
+
+def test_touching_or_moving_the_corpus_folder_keeps_progress(spark, tmp_path):
+    folder, model_path = tmp_path / "corpus", str(tmp_path / "model")
+    write_rows(folder / "part.parquet", "corpus", [(n, "text", n % 2, "sms") for n in range(20)])
+    EpochTrainer(spark, str(folder), model_path).run_epochs(until=1)
+    os.utime(folder, (0, 0))
+    moved = str(folder.rename(tmp_path / "moved"))
+    assert len(EpochTrainer(spark, moved, model_path).history) == 1
+    assert not EpochTrainer(spark, moved, model_path, WordRecipe(shards=16)).history
+
+
+def test_evaluation_keeps_to_the_test_rows_of_the_training(spark, odd_dir, tmp_path, caplog):
+    corpus_path, model_path = table_path(odd_dir, "corpus"), str(tmp_path / "model")
+    trained = train(spark, corpus_path, model_path, schedule=Schedule(epochs=1))
+    own = [tuple(row.values()) for row in usable_records(odd_dir)]
+    others = [(-row_id, "another text", row_id % 2, "sms") for row_id in range(1, 99)]
 
+    def evaluated(rows, seed):
+        path = write_rows(tmp_path / "corpus.parquet", "corpus", rows)
+        result = evaluate(spark, path, model_path, str(tmp_path / "report"), seed)
+        return result.f1, result.report.where("name = 'accuracy'").first().support
 
-def test_evaluation_warns_if_test_rows_may_have_been_trained_on(spark, odd_dir, tmp_path, caplog):
-    locations = table_path(odd_dir, "corpus"), str(tmp_path / "model")
-    tested = train(spark, *locations, schedule=Schedule(epochs=1)).test
-    assert evaluate(spark, *locations, str(tmp_path / "report")).f1 == tested.f1
+    assert evaluated(own + others, seed=7) == (trained.test.f1, trained.split.size("test"))
     assert "may have been seen" not in caplog.text
-    evaluate(spark, *locations, str(tmp_path / "report"), seed=7)
+    assert evaluated(others, seed=7)[1] == 10
     assert "may have been seen" in caplog.text
 
 
@@ -209,7 +331,7 @@ class RidgeProblem:
         rows = {row.token: row for row in result.collect()}
         assert {token: row.row_count for token, row in rows.items()} == self.counts
         weights = np.array([rows[token].weight for token in self.counts])
-        assert self.objective(weights) <= self.minimum() * 1.001
+        assert self.objective(weights) <= self.minimum() * 1.001 and weights.all()
         return weights
 
 
@@ -223,9 +345,10 @@ def test_logistic_fit_is_optimal_and_serves_its_margins(spark, request, tmp_path
     assert_same_rows(served, zip(problem.features @ weights))
 
 
-def test_features_beyond_the_dense_vector_are_fitted_too(spark, sample_dir):
-    result = fit_logistic(examples(spark, sample_dir), max_dense_features=400)
-    RidgeProblem(sample_dir).assert_solved_by(result)
+def test_a_head_that_has_not_converged_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(network, "MAX_HEAD_ITERATIONS", 3)
+    with pytest.raises(TextScreenError, match="did not converge"):
+        training.train_network_head(spark, sample_dir)
 
 
 def test_logistic_fit_needs_both_labels(spark, odd_dir, empty_dir):

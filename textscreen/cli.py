@@ -20,6 +20,7 @@ from textscreen.plans.prepare import (
     prepare,
     start_corpus_table,
 )
+from textscreen.plans.refresh import refresh_model
 from textscreen.plans.train import train
 from textscreen.queries.catalogue import catalogue
 from textscreen.session import local_settings, session_defaults, start_session
@@ -51,6 +52,12 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.epochs, args.patience, args.seed)
 
 
+def _corpus_table(spark: SparkSession, args: argparse.Namespace) -> str:
+    if args.start_from and not StoredTable(spark, args.table).exists():
+        start_corpus_table(read_corpus(spark, args.start_from), args.table)
+    return args.table
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a corpus from labelled sources."""
     prepare(spark, _sources(args), args.output, args.cap or None, args.format, args.seed)
@@ -58,9 +65,13 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the sources' new texts to a corpus table."""
-    if args.start_from and not StoredTable(spark, args.table).exists():
-        start_corpus_table(read_corpus(spark, args.start_from), args.table)
-    merge_sources(spark, _sources(args), args.table)
+    merge_sources(spark, _sources(args), _corpus_table(spark, args))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge, retrain, and replace the model in service if the new one validates better."""
+    table, recipe = _corpus_table(spark, args), WordRecipe(shards=args.shards)
+    refresh_model(spark, _sources(args), table, args.model, recipe, _schedule(args))
 
 
 def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +86,7 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a corpus, or carry on where training stopped."""
-    train(spark, args.corpus, args.model, WordRecipe(), _schedule(args))
+    train(spark, args.corpus, args.model, WordRecipe(shards=args.shards), _schedule(args))
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,8 +95,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a verdict for each message of a table."""
-    predict(spark, args.input, args.model, args.output)
+    """Store a verdict for each message of a table, or each line of a text file."""
+    predict(spark, args.input, args.model, args.output, args.text_column)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,8 +114,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare, train, evaluate and predict, skipping what an earlier attempt finished."""
-    cap = args.cap or None
-    run_all(spark, _sources(args), args.input, args.output, cap, WordRecipe(), _schedule(args))
+    cap, recipe = args.cap or None, WordRecipe(shards=args.shards)
+    run_all(spark, _sources(args), args.input, args.output, cap, recipe, _schedule(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,27 +145,31 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("import-csv", _import_csv, "input", "output")
     training = add_job("train", _train, "corpus", "model")
     evaluating = add_job("evaluate", _evaluate, "corpus", "model", "output")
-    add_job("predict", _predict, "input", "model", "output")
+    refreshing = add_job("refresh", _refresh, "table", "model")
+    predicting = add_job("predict", _predict, "input", "model", "output")
     checking = add_job("check", _check, "model")
     streaming = add_job("stream", _stream, "input", "model", "output")
     everything = add_job("run-all", _run_all, "input", "output")
     querying = add_job("query", _query, "data")
 
-    for job in (preparing, merging, taking_in, everything):
+    for job in (preparing, merging, taking_in, refreshing, everything):
         for source in SOURCES:
             job.add_argument(f"--{source.name}", metavar="PATH", help=f"the {source.name} source")
-    for job in (preparing, everything):
+    for job, cap in {preparing: CLASS_CAP, everything: 0}.items():
         job.add_argument(
-            "--cap", type=int, default=CLASS_CAP, help="rows per source and class; 0 takes all"
+            "--cap", type=int, default=cap, help="rows per source and class; 0 takes all"
         )
-    for job in (training, everything):
+    for job in (training, refreshing, everything):
+        job.add_argument("--shards", type=int, help="the tasks that descend side by side")
         job.add_argument("--epochs", type=int, default=EPOCHS)
         job.add_argument("--patience", type=int, default=PATIENCE)
-    for job in (preparing, training, evaluating, everything):
+    for job in (preparing, training, evaluating, refreshing, everything):
         job.add_argument("--seed", type=int, default=SEED)
     for job in (streaming, taking_in):
         job.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
-    merging.add_argument("--start-from", metavar="PATH", help="the corpus that a new table copies")
+    for job in (merging, refreshing):
+        job.add_argument("--start-from", metavar="PATH", help="the corpus that a new table copies")
+    predicting.add_argument("--text-column", default="text", metavar="NAME")
     preparing.add_argument("--format", choices=CORPUS_FORMATS, default="csv")
     checking.add_argument("texts", nargs="+", metavar="TEXT")
     streaming.add_argument("--keep", choices=STREAMS, default="predictions", help="what to store")

@@ -10,7 +10,8 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-# The ASCII control characters other than tab, LF and CR.
+# The ASCII control characters other than tab, LF and CR. Java checks this one class per character,
+# where a list of ranges would be tried range by range.
 CONTROL_PATTERN = r"\p{Cntrl}(?<![\t\n\r])"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 

@@ -1,6 +1,7 @@
 """What every model offers, and the folder format that they share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.session import concurrently
 from textscreen.settings import LABEL_NAMES
 from textscreen.sources.commits import CommitLog
 
@@ -52,7 +54,7 @@ def score_in_tasks(
             yield pa.StructArray.from_arrays(values.T, LABEL_NAMES, mask=texts.is_null())
 
     # The mark stops Spark from copying the call into later filters and so scoring twice.
-    scored = rows.withColumn("outputs", logits.asNondeterministic()("text"))
+    scored = rows.withColumn("outputs", logits.asNondeterministic()(F.make_valid_utf8("text")))
     return with_logits(scored, F.col("outputs.legit"), F.col("outputs.scam")).drop("outputs")
 
 
@@ -63,7 +65,7 @@ class ModelFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = CommitLog(spark, path)
+        self._spark, self._log = spark, CommitLog(spark, path)
 
     @property
     def description(self) -> dict:
@@ -76,14 +78,14 @@ class ModelFolder:
         encoding: dict,
         tables: dict[str, DataFrame],
         label_names: Sequence[str] = LABEL_NAMES,
-        **details: object,
     ) -> None:
+        writes = [partial(self._log.write, rows, name) for name, rows in tables.items()]
         stored = {
-            name: {"folder": self._log.write(rows, name), "schema": rows.schema.jsonValue()}
-            for name, rows in tables.items()
+            name: {"folder": folder, "schema": tables[name].schema.jsonValue()}
+            for name, folder in zip(tables, concurrently(self._spark, *writes))
         }
         description = {"kind": kind, "encoding": encoding, "label_names": label_names}
-        self._log.commit({**description, **details, "tables": stored})
+        self._log.commit({**description, "tables": stored})
 
     def table(self, name: str) -> DataFrame:
         entry = self.description["tables"][name]

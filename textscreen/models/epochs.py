@@ -1,57 +1,13 @@
-"""Data-parallel training by epochs, with a checkpoint after each and early stopping.
-
-In an epoch every shard of the training rows runs mini-batch descent from the same parameters,
-and the shards' changes are averaged (McDonald et al., 2010). That is one Spark job per epoch.
-Shards and their order follow from the seed and the row ids alone, so a retried task, a resumed
-job and a cluster of another size all arrive at the same model.
-"""
+"""The quality of a model after each epoch, and when to stop training."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from textscreen.functions.randomness import random_key
-from textscreen.models.base import Model
-from textscreen.models.passes import Examples, combine_shards, encode_examples
-from textscreen.operators.id_lists import IdLists
 from textscreen.operators.metrics import quality
-from textscreen.settings import EPOCHS, PATIENCE, SEED
-
-MIN_SHARDS = 8
-
-
-class Learner(NamedTuple):
-    """A model in trainable form.
-
-    Attributes:
-        parameters: All its parameters as one vector.
-        encode: Turns texts into the ids that ``descend`` reads. It runs inside tasks.
-        descend: Improves parameters in place on a shard's examples, with the learning rate
-            multiplied by the last argument. It runs inside tasks.
-        to_model: Turns parameters back into a model.
-    """
-
-    parameters: np.ndarray
-    encode: Callable[[pa.Array], IdLists]
-    descend: Callable[[np.ndarray, Examples, float], None]
-    to_model: Callable[[np.ndarray], Model]
-
-
-class Recipe(Protocol):
-    """A kind of model with its optimiser settings, all of which its ``repr`` shows."""
-
-    rows_per_shard: int
-
-    def start(self, examples: DataFrame) -> Learner:
-        """The learner before any epoch."""
-
-    def resume(self, checkpoint: Model) -> Learner:
-        """The learner that made this checkpoint."""
+from textscreen.settings import EPOCHS, PATIENCE, SEED, SPLITS
 
 
 class Quality(NamedTuple):
@@ -62,9 +18,11 @@ class Quality(NamedTuple):
     f1: float
 
     @classmethod
-    def measure(cls, model: Model, examples: DataFrame) -> "Quality":
-        row = quality(model.score(examples)).collect()[0]
-        return cls(math.nan if row.loss is None else row.loss, row.accuracy, row.f1)
+    def per_split(cls, scored: DataFrame) -> dict[str, "Quality"]:
+        """The quality of rows with a ``split``, a ``label`` and a ``margin``, for every split."""
+        rows = quality(scored, ["split"]).collect()
+        measured = {row.split: cls(row.loss, row.accuracy, row.f1) for row in rows}
+        return dict.fromkeys(SPLITS, cls(math.nan, 0.0, 0.0)) | measured
 
     def __str__(self) -> str:
         return f"loss {self.loss:.4f}, accuracy {self.accuracy:.4f}, F1 {self.f1:.4f}"
@@ -93,28 +51,3 @@ class Schedule:
 def best_epoch(history: list[Quality]) -> int:
     """The earliest epoch, counted from 1, with the highest validation F1; 0 before the first."""
     return max(range(1, len(history) + 1), key=lambda epoch: history[epoch - 1].f1, default=0)
-
-
-def shard(examples: DataFrame, rows: int, learner: Learner, rows_per_shard: int) -> DataFrame:
-    """Encode the ``rows`` training examples, one partition per shard."""
-    shards = max(MIN_SHARDS, math.ceil(rows / rows_per_shard))
-    return encode_examples(examples.repartition(shards, "row_id"), learner.encode)
-
-
-def run_epoch(shards: DataFrame, learner: Learner, epoch: int, schedule: Schedule) -> Learner:
-    """The learner after one more pass over the shards, each in a fresh random order.
-
-    A parameter moves by the mean change among the shards that changed it, so a rare word is
-    not diluted by the many shards that never saw it.
-    """
-    descend, pace = learner.descend, schedule.pace(epoch)
-
-    def change(parameters: np.ndarray, examples: Examples) -> np.ndarray:
-        improved = parameters.copy()
-        descend(improved, examples, pace)
-        return improved - parameters
-
-    shuffled = shards.sortWithinPartitions(random_key(schedule.seed, f"epoch {epoch}", "row_id"))
-    start = learner.parameters
-    mean_change = combine_shards(shuffled.drop("row_id"), start, change, len(start), average=True)
-    return learner._replace(parameters=start + mean_change)

@@ -3,20 +3,15 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.models.gradients import table_loss, vector_loss
-from textscreen.models.word_model import WEIGHT_COLUMNS, WordModel
-from textscreen.operators.frames import broadcast_limit, collect_if_small
+from textscreen.models.gradients import example_blocks, loss_gradient
+from textscreen.models.word_model import WordModel
 from textscreen.operators.word_lookup import BIAS
 from textscreen.settings import EPOCHS, WEIGHT_DECAY
 from textscreen.sources.workspace import materialize
 
-Values = np.ndarray | Column
-
 
 @dataclass(frozen=True)
 class FineTuning:
@@ -28,35 +23,16 @@ class FineTuning:
 
     def run(self, model: WordModel, examples: DataFrame) -> Iterator[WordModel]:
         """The model after each epoch."""
-        local = collect_if_small(model.weights, broadcast_limit(examples.sparkSession))
-        if local is None:
-            return self._on_table(model, examples)
-        return self._on_vector(model, local, examples)
-
-    def _step(self, legit: Values, scam: Values, gradient: Values, decays: Values) -> list[Values]:
-        kept = 1 - self.learning_rate * self.weight_decay * decays
-        move = self.learning_rate * gradient
-        return [kept * legit + move, kept * scam - move]
-
-    def _on_vector(
-        self, model: WordModel, table: pa.Table, examples: DataFrame
-    ) -> Iterator[WordModel]:
-        spark, tokens = examples.sparkSession, table["token"].to_pylist()
-        legit, scam = (table[name].to_numpy() for name in WEIGHT_COLUMNS)
-        decays = np.array([token != BIAS for token in tokens])
-        with vector_loss(examples, tokens, model.encoding) as mean_loss:
+        kept = 1 - self.learning_rate * self.weight_decay * (F.col("token") != BIAS).cast("int")
+        move = self.learning_rate * F.zeroifnull("gradient")
+        stepped = [
+            (kept * F.col("legit_weight") + move).alias("legit_weight"),
+            (kept * F.col("scam_weight") - move).alias("scam_weight"),
+        ]
+        rows = examples.count()
+        with example_blocks(examples, rows, model.encoding) as blocks:
             for _ in range(self.epochs):
-                _, gradient = mean_loss(scam - legit)
-                legit, scam = self._step(legit, scam, gradient, decays)
-                yield WordModel.from_arrays(
-                    spark, tokens, (legit, scam), model.encoding, model.label_names
-                )
-
-    def _on_table(self, model: WordModel, examples: DataFrame) -> Iterator[WordModel]:
-        rows, decays = examples.count(), (F.col("token") != BIAS).cast("int")
-        stepped = self._step(*map(F.col, WEIGHT_COLUMNS), F.zeroifnull("gradient"), decays)
-        for _ in range(self.epochs):
-            sloped = model.weights.join(table_loss(model, examples, rows), "token", "left")
-            weights = sloped.select("token", *stepped).toDF(*model.weights.columns)
-            model = WordModel(materialize(weights), model.encoding, model.label_names)
-            yield model
+                gradient = loss_gradient(blocks, model.margin_weights(), rows)
+                weights = model.weights.join(gradient, "token", "left").select("token", *stepped)
+                model = WordModel(materialize(weights), model.encoding, model.label_names)
+                yield model

@@ -1,64 +1,48 @@
-"""The log loss of a word model over all examples, and its gradient in the margin's weights.
+"""The margins, the log loss and its gradient of word weights that stay on the cluster.
 
-Weights come either as a vector, when there are few enough, or as a table of any size.
+Weights here are a table of ``token`` and ``weight``, which is what the token adds to the margin.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.functions.verdicts import log_loss, scam_probability
-from textscreen.models.passes import Examples, cached, combine_shards, encode_examples, sigmoid
-from textscreen.models.word_model import WordModel
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.token_blocks import TokenBlocks, block_count
 from textscreen.operators.word_lookup import WordEncoding
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The scam probabilities of margins, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
-@contextmanager
-def vector_loss(
-    examples: DataFrame, tokens: list[str], encoding: WordEncoding
-) -> Iterator[Objective]:
-    """A function from the tokens' weights to the mean loss and its gradient; 0 without rows.
-
-    The texts are encoded once. Each call is then one pass over their cached ids.
-    """
-    encode = encoding.encoder(examples.sparkSession, tokens)
-    with cached(encode_examples(examples.select("text", "label"), encode)) as encoded:
-
-        def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            totals = combine_shards(encoded, weights, _shard_totals, len(weights) + 2)
-            means = totals / max(totals[-1], 1)
-            return means[-2], means[:-2]
-
-        yield mean_loss
 
+def example_blocks(
+    examples: DataFrame, rows: int, encoding: WordEncoding
+) -> AbstractContextManager[TokenBlocks]:
+    """The ``rows`` examples, split into tokens once and kept for the length of a fit."""
+    split = examples.select("row_id", "label", encoding.tokens().alias("tokens"))
+    return TokenBlocks(split, "row_id", block_count(rows)).cached()
 
-def _shard_totals(weights: np.ndarray, examples: Examples) -> np.ndarray:
-    """A shard's summed gradient, followed by its summed loss and its number of rows."""
-    gradient, loss, rows = np.zeros_like(weights), 0.0, 0
-    for texts, labels in examples:
-        margins = texts.sums(weights)
-        np.add.at(gradient, texts.ids, (sigmoid(margins) - labels)[texts.owners])
-        loss += np.sum(np.logaddexp(0, margins) - labels * margins)
-        rows += len(texts)
-    return np.append(gradient, [loss, rows])
 
-
-def table_loss(model: WordModel, examples: DataFrame, rows: int) -> DataFrame:
+def loss_gradient(blocks: TokenBlocks, weights: DataFrame, rows: int) -> DataFrame:
     """Per ``token`` that the ``rows`` examples hold, the mean loss's ``gradient``.
 
-    ``loss`` is the part of the mean loss that comes with the token, so that of [BIAS] is the whole.
+    ``loss`` is the share of the blocks that hold the token, so that of [BIAS] is the mean loss.
     """
-    margin, label, share = F.col("margin"), F.col("label"), 1 / max(rows, 1)
+
+    def block_totals(examples: pa.Table, texts: IdLists, known: pa.Table) -> pa.Table:
+        margins, labels = texts.sums(known["weight"].to_numpy()), examples["label"].to_numpy()
+        gradient = np.bincount(texts.ids, (sigmoid(margins) - labels)[texts.owners])
+        loss = np.full(len(known), np.sum(np.logaddexp(0, margins) - labels * margins))
+        return pa.table({"token": known["token"], "gradient": gradient, "loss": loss})
+
+    weights = weights.select("token", "weight")
     return (
-        model.score(examples.select("text", label))
-        .withColumn("gradient", scam_probability(margin) - label)
-        .withColumn("loss", log_loss(margin, label))
-        .select("gradient", "loss", F.explode(model.encoding.tokens()).alias("token"))
+        blocks.apply(weights, block_totals, "token STRING, gradient DOUBLE, loss DOUBLE")
         .groupBy("token")
-        .agg(*((F.sum(name) * share).alias(name) for name in ("gradient", "loss")))
+        .agg(*((F.sum(name) / max(rows, 1)).alias(name) for name in ("gradient", "loss")))
     )

@@ -1,18 +1,22 @@
-"""Ridge logistic regression on the presence of words, fitted to convergence."""
+"""Ridge logistic regression on the presence of words, fitted to convergence.
+
+The weights and the optimiser's memory are columns of one table with a row per feature. Only their
+inner products are fetched, as in vector-free L-BFGS (Chen et al., 2014), so there may be any number
+of features. MLlib's solver would hold them all on one machine.
+"""
 
 import logging
 import math
-from collections import deque
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.errors import TextScreenError
-from textscreen.models.gradients import Objective, table_loss, vector_loss
+from textscreen.models.gradients import example_blocks, loss_gradient
 from textscreen.models.word_model import WordModel
-from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent
+from textscreen.operators.token_blocks import TokenBlocks
+from textscreen.operators.word_lookup import BIAS, WordEncoding
 from textscreen.settings import WEIGHT_DECAY
 from textscreen.sources.workspace import materialize
 
@@ -20,148 +24,91 @@ log = logging.getLogger(__name__)
 
 PRESENCE = WordEncoding(count_repeats=False)
 MIN_ROWS_PER_FEATURE = 3
-MAX_DENSE_FEATURES = 1 << 18
-# Each stage of a fit ends when its gradient puts the objective within this share of the minimum.
+# A fit ends when its gradient puts the objective within this share of the minimum.
 TOLERANCE = 1e-4
 MAX_PASSES = 500
-CURVATURE_PAIRS = 12
+CURVATURE_PAIRS = 8
 MAX_LOSS_CURVATURE = 0.25
 
 
 def fit_logistic(
-    examples: DataFrame,
-    ridge: float = WEIGHT_DECAY,
-    min_rows: int = MIN_ROWS_PER_FEATURE,
-    max_dense_features: int = MAX_DENSE_FEATURES,
+    examples: DataFrame, ridge: float = WEIGHT_DECAY, min_rows: int = MIN_ROWS_PER_FEATURE
 ) -> DataFrame | None:
     """Minimise the mean log loss plus ``ridge / 2`` times the squared word weights.
 
-    A feature is the presence of a word that at least ``min_rows`` texts hold. The most frequent
-    features, usually all, are fitted as one vector by L-BFGS. Unless the others are provably
-    too rare to matter, descent then continues on the whole table, which stays on the cluster.
+    A feature is the presence of a word that at least ``min_rows`` texts hold.
 
     Returns:
         ``token, row_count, weight`` for each feature and [BIAS]; nothing unless both labels occur.
     """
-    features = materialize(
-        examples.select(F.explode(PRESENCE.tokens()).alias("token"), "label")
-        .groupBy("token")
-        .agg(F.count("*").alias("count"), F.sum("label").alias("scams"))
-        .where((F.col("count") >= min_rows) | (F.col("token") == BIAS))
-    )
-    spark, is_bias = examples.sparkSession, F.col("token") == BIAS
-    of_bias = [F.max(F.when(is_bias, F.col(name))) for name in ("count", "scams")]
-    squared_counts = F.sum(F.when(is_bias, 0).otherwise(F.col("count") ** 2))
-    rows, scams, all_squares = features.agg(*of_bias, squared_counts).collect()[0]
-    if not scams or scams == rows:
+    rows, prior = examples.agg(F.count("*"), F.avg("label")).collect()[0]
+    if prior in (None, 0, 1):
         return None
-
-    frequent = most_frequent(features.where(~is_bias), max_dense_features).toArrow()
-    tokens = [BIAS, *frequent["token"].to_numpy()]
-    dense_weights, value = _fit_dense(examples, tokens, scams / rows, ridge)
-    fitted = spark.createDataFrame(pa.table({"token": tokens, "weight": dense_weights}))
-    weights = features.join(fitted, "token", "left").select(
-        "token", F.col("count").alias("row_count"), F.zeroifnull("weight").alias("weight")
-    )
-    # A word's gradient is at most its share of the rows, which bounds what the others can gain.
-    other_squares = max(all_squares - np.square(frequent["count"].to_numpy(), dtype=float).sum(), 0)
-    if _converged(other_squares / rows**2, value, ridge):
-        return weights
-    return _descend_on_table(examples, weights, rows, ridge)
+    is_bias = F.col("token") == BIAS
+    with example_blocks(examples, rows, PRESENCE) as blocks:
+        start = materialize(
+            blocks.rows.select(F.explode("tokens").alias("token"))
+            .groupBy("token")
+            .agg(F.count("*").alias("row_count"))
+            .where((F.col("row_count") >= min_rows) | is_bias)
+            .withColumn("weight", F.when(is_bias, math.log(prior / (1 - prior))).otherwise(0.0))
+        )
+        return _minimise(blocks, start, rows, ridge, min(ridge, prior * (1 - prior)))
 
 
 def logistic_model(weights: DataFrame) -> WordModel:
     """The result of :func:`fit_logistic` as a model that can be saved and served."""
-    half = F.col("weight") / 2
-    return WordModel(weights.withColumns({"legit_weight": -half, "scam_weight": half}), PRESENCE)
-
-
-def _fit_dense(
-    examples: DataFrame, tokens: list[str], prior: float, ridge: float
-) -> tuple[np.ndarray, float]:
-    """The best weights of the given tokens, of which [BIAS] is the first, and their objective."""
-    penalty, start = np.full(len(tokens), ridge), np.zeros(len(tokens))
-    penalty[0], start[0] = 0, math.log(prior / (1 - prior))
-    with vector_loss(examples, tokens, PRESENCE) as mean_loss:
-
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = mean_loss(weights)
-            return loss + penalty @ weights**2 / 2, gradient + penalty * weights
-
-        return _minimise(objective, start, min(ridge, prior * (1 - prior)))
-
-
-def _converged(squared_gradient: float, value: float, convexity: float) -> bool:
-    """With curvature at least c, a function is within |gradient|^2 / 2c of its minimum."""
-    log.info("Objective %.6f, gradient norm %.2e", value, math.sqrt(squared_gradient))
-    return squared_gradient / (2 * convexity) <= TOLERANCE * value
+    return WordModel.from_margin_weights(weights, PRESENCE)
 
 
 def _minimise(
-    objective: Objective, point: np.ndarray, convexity: float
-) -> tuple[np.ndarray, float]:
-    """L-BFGS (Nocedal, 1980) for a function whose curvature is at least ``convexity``.
+    blocks: TokenBlocks, start: DataFrame, rows: int, ridge: float, convexity: float
+) -> DataFrame:
+    """Descend until |gradient|^2 / (2 * convexity), a bound on what is left to gain, is small.
 
-    MLlib's solver rescales features by their variance, which for rare words under an unscaled
-    penalty makes it need several times as many passes over the data.
+    A feature's ``basis`` holds its part of each recent step and of the change of gradient that
+    followed, and last its gradient. Each new step is a combination of these.
     """
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=CURVATURE_PAIRS)
-    step = -gradient / MAX_LOSS_CURVATURE
+    weight, is_bias = F.col("weight"), F.col("token") == BIAS
+    gradient = F.col("gradient") + F.when(is_bias, 0.0).otherwise(ridge * weight)
+    cost = F.when(is_bias, F.col("loss")).otherwise(ridge * weight**2 / 2)
+    state, value, factors = start.withColumn("basis", F.array(F.lit(0.0))), math.inf, np.zeros(1)
     for _ in range(MAX_PASSES):
-        if _converged(gradient @ gradient, value, convexity):
-            return point, value
-        next_value, next_gradient = objective(point + step)
-        if next_value >= value:
-            step = step / 4
+        step = F.expr(" + ".join(f"basis[{at}] * {by:.17e}" for at, by in enumerate(factors)))
+        trial = state.select(*start.columns, "basis").withColumn("weight", weight + step)
+        *memory, last_gradient = (F.col("basis")[at] for at in range(len(factors)))
+        memory += [step, gradient - last_gradient] if factors.any() else []
+        basis = F.array(*memory[-2 * CURVATURE_PAIRS :], gradient).alias("basis")
+        sloped = trial.join(loss_gradient(blocks, trial, rows), "token")
+        trial = materialize(sloped.select(*start.columns, basis, cost.alias("cost")))
+        trial_value, products = _inner_products(trial)
+        if trial_value >= value:
+            factors = factors / 4
             continue
-        history.append((step, next_gradient - gradient))
-        point, value, gradient = point + step, next_value, next_gradient
-        step = _quasi_newton_step(gradient, history)
+        state, value = trial, trial_value
+        log.info("Objective %.6f, gradient norm %.2e", value, math.sqrt(products[-1, -1]))
+        if products[-1, -1] / (2 * convexity) <= TOLERANCE * value:
+            return state.select(start.columns)
+        factors = _quasi_newton_factors(products)
     raise TextScreenError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 
 
-def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
-    step, factors = -gradient, []
-    for moved, turned in reversed(history):
-        factors.append(moved @ step / (moved @ turned))
-        step = step - factors[-1] * turned
-    moved, turned = history[-1]
-    step = step * (moved @ turned) / (turned @ turned)
-    for (moved, turned), factor in zip(history, reversed(factors)):
-        step = step + (factor - turned @ step / (moved @ turned)) * moved
-    return step
-
-
-def _descend_on_table(
-    examples: DataFrame, weights: DataFrame, rows: int, ridge: float
-) -> DataFrame:
-    """Accelerated gradient descent (Nesterov, 1983) with the weights kept as a table.
-
-    Each token steps by the inverse of a bound on its curvature. For a rare word that bound is
-    little more than the ridge, so its first step lands next to its optimum.
-    """
-    weight, is_bias = F.col("weight"), F.col("token") == BIAS
-    penalty = F.when(is_bias, 0.0).otherwise(ridge)
-    # For a plain explode, Spark would add a filter that tokenizes every text twice more.
-    bounds = (
-        examples.select(PRESENCE.tokens().alias("tokens"))
-        .select(F.size("tokens").alias("size"), F.explode_outer("tokens").alias("token"))
-        .groupBy("token")
-        .agg((MAX_LOSS_CURVATURE * F.sum("size") / rows + penalty).alias("bound"))
-    )
-    gradient = F.zeroifnull("gradient") + penalty * weight
-    objective = F.when(is_bias, F.col("loss")).otherwise(ridge * weight**2 / 2)
-    landed = weight - gradient / F.col("bound")
-    state = materialize(weights.join(bounds, "token").withColumn("last", weight))
-    for step in range(MAX_PASSES):
-        sloped = materialize(
-            state.join(table_loss(logistic_model(state), examples, rows), "token", "left")
-        )
-        squared_gradient, value = sloped.agg(F.sum(gradient**2), F.sum(objective)).collect()[0]
-        if _converged(squared_gradient, value, ridge):
-            return sloped.select(weights.columns)
-        momentum = step / (step + 3) * (landed - F.col("last"))
-        moved = sloped.withColumns({"weight": landed + momentum, "last": landed})
-        state = moved.drop("gradient", "loss")
-    raise TextScreenError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
+def _inner_products(state: DataFrame) -> tuple[float, np.ndarray]:
+    """The objective, and the inner product of any two columns of the basis."""
+    pairs = F.transform("basis", lambda one: F.transform("basis", lambda other: one * other))
+    terms = F.array_append(F.flatten(pairs), F.col("cost"))
+    sums = state.select(F.posexplode(terms)).groupBy("pos").agg(F.sum("col")).collect()
+    *products, value = (total for _, total in sorted(sums))
+    return value, np.reshape(products, (math.isqrt(len(products)), -1))
+
+
+def _quasi_newton_factors(products: np.ndarray) -> np.ndarray:
+    """The L-BFGS step (Nocedal, 1980) as a combination of the basis."""
+    factors, pairs, shares = -np.eye(len(products))[-1], range(0, len(products) - 1, 2), {}
+    for moved in reversed(pairs):
+        shares[moved] = products[moved] @ factors / products[moved, moved + 1]
+        factors[moved + 1] -= shares[moved]
+    factors *= products[-3, -2] / products[-2, -2] if pairs else 1 / MAX_LOSS_CURVATURE
+    for moved in pairs:
+        factors[moved] += shares[moved] - products[moved + 1] @ factors / products[moved, moved + 1]
+    return factors

@@ -16,6 +16,8 @@ from textscreen.sources.workspace import materialize
 
 LAPLACE = 1.0
 EVERYTHING = "all rows"
+# Logarithms that cancel exactly on paper can leave this much when they are added up.
+TIE_TOLERANCE = 1e-12
 
 
 class WordCounts:
@@ -76,7 +78,7 @@ class WordCounts:
             for name, (subset, smoothing) in candidates.items()
             if all(self._totals[subset].rows)
         }
-        return WordModelSet(self._table, weights)
+        return WordModelSet(self._table, weights, TIE_TOLERANCE)
 
     def model_per_subset(self, smoothing: float = LAPLACE) -> WordModelSet:
         """A model for each subset that has both labels, under the subset's name."""

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.errors import TextScreenError
 from textscreen.models.base import ModelFolder, score_in_tasks
 from textscreen.operators.encoding import Vocabulary, collect_resident
 from textscreen.operators.frames import literal_table
@@ -18,7 +19,7 @@ from textscreen.sources.tables import SCHEMAS
 from textscreen.sources.workspace import materialize
 
 HEAD_RIDGE = 1e-3
-HEAD_ITERATIONS = 12
+MAX_HEAD_ITERATIONS = 1000
 
 
 class SubwordVectors:
@@ -92,7 +93,8 @@ def train_head(
 ) -> NetworkModel:
     """Fit a logistic head on frozen vectors, given the (legit, scam) counts of the examples.
 
-    Without both labels there is nothing to separate, and the head gives the smoothed prior.
+    The fit runs until it converges. Without both labels there is nothing to separate, and the head
+    gives the smoothed prior.
     """
     pool, width = vectors.pooler(), vectors.width
 
@@ -103,7 +105,9 @@ def train_head(
     if all(class_sizes):
         means = materialize(examples.select(mean_vector("text").alias("features"), "label"))
         features = means.withColumn("features", array_to_vector("features"))
-        fit = LogisticRegression(regParam=HEAD_RIDGE, maxIter=HEAD_ITERATIONS).fit(features)
+        fit = LogisticRegression(regParam=HEAD_RIDGE, maxIter=MAX_HEAD_ITERATIONS).fit(features)
+        if fit.summary.totalIterations >= MAX_HEAD_ITERATIONS:
+            raise TextScreenError(f"The head did not converge in {MAX_HEAD_ITERATIONS} iterations.")
         weights, bias = fit.coefficients.toArray().tolist(), fit.intercept
     else:
         weights = [0.0] * width

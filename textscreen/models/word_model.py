@@ -7,9 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.models.base import ModelFolder, with_logits
@@ -17,8 +15,6 @@ from textscreen.operators.word_lookup import BroadcastLookup, WordEncoding, Word
 from textscreen.settings import LABEL_NAMES
 
 WEIGHT_COLUMNS = ("legit_weight", "scam_weight")
-# Logarithms that cancel exactly on paper can leave this much when they are added up.
-TIE_TOLERANCE = 1e-12
 
 
 class WordModel:
@@ -37,28 +33,26 @@ class WordModel:
         self.label_names = tuple(label_names)
 
     @classmethod
-    def from_arrays(
-        cls,
-        spark: SparkSession,
-        tokens: list[str],
-        weights: Sequence[np.ndarray],
-        encoding: WordEncoding = WordEncoding(),
-        label_names: Sequence[str] = LABEL_NAMES,
+    def from_margin_weights(
+        cls, weights: DataFrame, encoding: WordEncoding = WordEncoding()
     ) -> "WordModel":
-        """A model from the (legit, scam) weights of a vocabulary of bounded size."""
-        table = pa.table([tokens, *weights], ["token", *WEIGHT_COLUMNS])
-        model = cls(spark.createDataFrame(table).coalesce(1), encoding, label_names)
-        model._lookup = BroadcastLookup(spark, table, encoding)
-        return model
+        """A model from each ``token``'s ``weight`` in the margin, which both logits share."""
+        half = F.col("weight") / 2
+        return cls(weights.withColumns({"legit_weight": -half, "scam_weight": half}), encoding)
 
     @classmethod
     def from_folder(cls, folder: ModelFolder) -> "WordModel":
         encoding = WordEncoding(**folder.description["encoding"])
         return cls(folder.table("weights"), encoding, folder.description["label_names"])
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, **attached: DataFrame) -> None:
+        """Store the model, and in the same commit any tables that belong with it."""
         folder, tables = ModelFolder(self.weights.sparkSession, path), {"weights": self.weights}
-        folder.publish(self.KIND, asdict(self.encoding), tables, self.label_names)
+        folder.publish(self.KIND, asdict(self.encoding), tables | attached, self.label_names)
+
+    def margin_weights(self) -> DataFrame:
+        """Each ``token`` with the ``weight`` that it adds to the margin."""
+        return self.weights.selectExpr("token", "scam_weight - legit_weight AS weight")
 
     @cached_property
     def _lookup(self) -> WordLookup:
@@ -80,10 +74,16 @@ class WordModelSet:
         table: A row per ``token`` of any of the models.
         weights: By model name, its (legit, scam) weights over that table; null if it lacks the
             token.
+        tie_tolerance: Margins nearer to 0 than this are taken to be 0.
     """
 
-    def __init__(self, table: DataFrame, weights: Mapping[object, Sequence[Column]]):
-        self._table, self._weights = table, weights
+    def __init__(
+        self,
+        table: DataFrame,
+        weights: Mapping[object, Sequence[Column]],
+        tie_tolerance: float = 0.0,
+    ):
+        self._table, self._weights, self._tie_tolerance = table, weights, tie_tolerance
         self._columns = {name: f"model_{index}" for index, name in enumerate(weights)}
 
     @classmethod
@@ -124,5 +124,5 @@ class WordModelSet:
         margin = F.lit(None).cast("double")
         for name, field in self._columns.items():
             margin = F.when(F.col(column) == name, F.col("sums")[field]).otherwise(margin)
-        settled = F.when(F.abs("margin") < TIE_TOLERANCE, 0.0).otherwise(F.col("margin"))
+        settled = F.when(F.abs("margin") < self._tie_tolerance, 0.0).otherwise(F.col("margin"))
         return rows.withColumn("margin", margin).withColumn("margin", settled).drop("sums")

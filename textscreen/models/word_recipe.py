@@ -1,17 +1,28 @@
-"""The default classifier: a weight per frequent word, learned by mini-batch descent."""
+"""The default classifier: a weight for every training word, learned by data-parallel descent.
 
-from dataclasses import dataclass
+In an epoch every shard of the training rows runs mini-batch descent from the same weights, and
+the results are averaged (McDonald et al., 2010). The weights stay a table throughout: a shard gets
+and returns only those of its own words. Shards and their order follow from the seed and the row
+ids alone, so a retried task, a resumed job and a cluster of another size arrive at the same model.
+"""
+
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.models.epochs import Learner
-from textscreen.models.passes import Examples, sigmoid
-from textscreen.models.word_model import WordModel
-from textscreen.operators.word_lookup import BIAS, WordEncoding, most_frequent
+from textscreen.models.epochs import Schedule
+from textscreen.models.gradients import sigmoid
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.token_blocks import TokenBlocks, block_count
+from textscreen.operators.word_lookup import WordEncoding
 from textscreen.settings import WEIGHT_DECAY
 
+WEIGHT_SCHEMA = "token STRING, weight DOUBLE"
+
 
 @dataclass(frozen=True)
 class AdaGrad:
@@ -21,47 +32,67 @@ class AdaGrad:
     batch_size: int = 64
     weight_decay: float = WEIGHT_DECAY
 
-    def descend(self, weights: np.ndarray, examples: Examples, pace: float) -> None:
+    def descend(self, weights: np.ndarray, texts: IdLists, labels: np.ndarray, pace: float) -> None:
         gradient, squares = np.zeros_like(weights), np.ones_like(weights)
-        for texts, labels in examples:
-            for start in range(0, len(texts), self.batch_size):
-                batch = texts.slice(start, start + self.batch_size)
-                ids = batch.ids
-                errors = sigmoid(batch.sums(weights)) - labels[start : start + self.batch_size]
-                # Indexed assignment touches a repeated id once; only add.at accumulates.
-                gradient[ids] = self.weight_decay * weights[ids]
-                np.add.at(gradient, ids, errors[batch.owners])
-                slopes = gradient[ids]
-                squares[ids] += slopes * slopes
-                weights[ids] -= pace * self.learning_rate * slopes / np.sqrt(squares[ids])
+        for start in range(0, len(texts), self.batch_size):
+            batch = texts.slice(start, start + self.batch_size)
+            ids = batch.ids
+            errors = sigmoid(batch.sums(weights)) - labels[start : start + self.batch_size]
+            # Indexed assignment touches a repeated id once; only add.at accumulates.
+            gradient[ids] = self.weight_decay * weights[ids]
+            np.add.at(gradient, ids, errors[batch.owners])
+            slopes = gradient[ids]
+            squares[ids] += slopes * slopes
+            weights[ids] -= pace * self.learning_rate * slopes / np.sqrt(squares[ids])
 
 
 @dataclass(frozen=True)
 class WordRecipe:
-    """Learns a weight for each of the most frequent words of the training rows.
+    """The optimiser, and among how many ``shards`` of one task each the rows are dealt.
 
-    Like a pretrained model, it has a vocabulary of fixed size, whatever the size of the corpus.
+    By default there are just enough shards to fit in memory; give more to use a larger cluster.
     """
 
     optimiser: AdaGrad = AdaGrad()
-    vocabulary_size: int = 1 << 18
-    min_occurrences: int = 2
-    rows_per_shard: int = 500_000
-
-    def start(self, examples: DataFrame) -> Learner:
-        recurring = (F.col("count") >= self.min_occurrences) & (F.col("token") != BIAS)
-        words = most_frequent(WordEncoding().count(examples).where(recurring), self.vocabulary_size)
-        tokens = [BIAS, *words.toArrow()["token"].to_numpy()]
-        return self._learner(examples.sparkSession, tokens, np.zeros(len(tokens)))
-
-    def resume(self, checkpoint: WordModel) -> Learner:
-        weights = checkpoint.weights.toArrow()
-        margins = weights["scam_weight"].to_numpy() - weights["legit_weight"].to_numpy()
-        return self._learner(checkpoint.weights.sparkSession, weights["token"].to_pylist(), margins)
-
-    def _learner(self, spark: SparkSession, tokens: list[str], margins: np.ndarray) -> Learner:
-        def to_model(learned: np.ndarray) -> WordModel:
-            return WordModel.from_arrays(spark, tokens, (-learned / 2, learned / 2))
-
-        encode = WordEncoding().encoder(spark, tokens)
-        return Learner(margins, encode, self.optimiser.descend, to_model)
+    shards: int | None = None
+
+    def for_rows(self, rows: int) -> "WordRecipe":
+        """The recipe with its number of shards settled, as a training run records it."""
+        return replace(self, shards=self.shards or block_count(rows))
+
+    def deal(self, rows: DataFrame) -> TokenBlocks:
+        """The shards of examples that have a ``split``."""
+        split = rows.select("row_id", "split", "label", WordEncoding().tokens().alias("tokens"))
+        return TokenBlocks(split, "row_id", self.shards)
+
+    def run_epoch(
+        self, shards: TokenBlocks, weights: DataFrame, epoch: int, schedule: Schedule
+    ) -> DataFrame:
+        """The weights after one more pass over the 'train' rows, in a fresh random order.
+
+        A word's weight is the mean among the shards that hold it, so a rare word is not diluted
+        by the many that never saw it.
+        """
+        optimiser, pace, seed = self.optimiser, schedule.pace(epoch), schedule.seed % 2**64
+
+        def descend(rows: pa.Table, texts: IdLists, known: pa.Table) -> pa.Table:
+            order = np.flatnonzero(pc.equal(rows["split"], "train"))
+            order = order[np.argsort(rows["row_id"].to_numpy()[order])]
+            np.random.default_rng([seed, epoch]).shuffle(order)
+            learned, texts = known["weight"].to_numpy().copy(), texts.take(order)
+            optimiser.descend(learned, texts, rows["label"].to_numpy()[order], pace)
+            seen = np.bincount(texts.ids, minlength=len(known)) > 0
+            return pa.table({"token": known["token"], "weight": learned}).filter(seen)
+
+        learned = shards.apply(weights, descend, WEIGHT_SCHEMA)
+        return learned.groupBy("token").agg(F.avg("weight").alias("weight"))
+
+
+def shard_margins(shards: TokenBlocks, weights: DataFrame) -> DataFrame:
+    """The ``split``, ``label`` and ``margin`` of every row of the shards."""
+
+    def score(rows: pa.Table, texts: IdLists, known: pa.Table) -> pa.Table:
+        margins = texts.sums(known["weight"].to_numpy())
+        return pa.table({"split": rows["split"], "label": rows["label"], "margin": margins})
+
+    return shards.apply(weights, score, "split STRING, label INT, margin DOUBLE")

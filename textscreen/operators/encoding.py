@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textscreen.errors import InputError
 from textscreen.functions.text import words
-from textscreen.operators.frames import collect_if_small, literal_table, union_all
+from textscreen.operators.frames import collect_if_small, literal_table, union_all, with_fields
 from textscreen.operators.id_lists import IdLists
 from textscreen.operators.ordering import top_counts
-from textscreen.operators.tokenizing import PieceTokenizer, WordTokenizer
+from textscreen.operators.tokenizing import PieceTokenizer
 from textscreen.settings import MAX_TOKENS
 from textscreen.sources.workspace import materialize
 
@@ -78,20 +78,20 @@ class Vocabulary:
             fields = [frame(pieces).relabel(token_ids).to_arrow(), pieces.lengths > max_tokens]
             return pa.StructArray.from_arrays(fields, ["input_ids", "truncated"])
 
-        return _with_fields(rows, encode_subwords("text"))
+        return with_fields(rows, encode_subwords(F.make_valid_utf8("text")))
 
     def encode_words(self, rows: DataFrame) -> DataFrame:
         """Add ``input_ids`` with one id per whole word, and the number of ``unknown_words``."""
         token_ids, unknown = self.token_ids, self._tokens.index(UNK)
-        tokenize, frame = WordTokenizer(self._spark, self._tokens, unknown), self._framer()
+        tokens, frame = self._spark.sparkContext.broadcast(pa.array(self._tokens)), self._framer()
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, unknown_words INT")
-        def encode_words(texts: pa.Array) -> pa.Array:
-            found = frame(tokenize(texts))
+        def encode_words(word_lists: pa.Array) -> pa.Array:
+            found = frame(IdLists.look_up(word_lists, tokens.value, unknown))
             fields = [found.relabel(token_ids).to_arrow(), found.count(unknown).astype(np.int32)]
             return pa.StructArray.from_arrays(fields, ["input_ids", "unknown_words"])
 
-        return _with_fields(rows, encode_words("text"))
+        return with_fields(rows, encode_words(words("text", self.max_tokens)))
 
     def count_pieces(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``pieces`` and ``unknown_pieces`` in each whole, uncut text."""
@@ -103,17 +103,13 @@ class Vocabulary:
             fields = [pieces.lengths, pieces.count(unknown)]
             return pa.StructArray.from_arrays(fields, ["pieces", "unknown_pieces"])
 
-        return _with_fields(rows, count_pieces("text"))
+        return with_fields(rows, count_pieces(F.make_valid_utf8("text")))
 
     def _framer(self) -> Callable[[IdLists], IdLists]:
         first, last, max_tokens = self._tokens.index(CLS), self._tokens.index(SEP), self.max_tokens
         return lambda tokens: tokens.head(max_tokens).prepend(first).append(last)
 
 
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    return rows.withColumn("encoded", struct).select(*rows.columns, "encoded.*")
-
-
 def build_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """A vocabulary of ``token_id, token, occurrences`` that can spell every training word.
 

@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
@@ -23,12 +24,14 @@ class IdLists:
         return cls(ids, _offsets(lengths))
 
     @classmethod
-    def from_arrow(cls, lists: pa.Array) -> "IdLists":
-        ids = lists.flatten().to_numpy().astype(np.int64)
-        return cls.of_lengths(ids, lists.value_lengths().to_numpy())
+    def look_up(cls, lists: pa.Array, tokens: pa.Array, unknown: int = -1) -> "IdLists":
+        """Lists of strings as positions in ``tokens``; a null list is empty."""
+        ids = pc.index_in(pc.list_flatten(lists), tokens).fill_null(unknown)
+        lengths = pc.list_value_length(lists).fill_null(0)
+        return cls.of_lengths(ids.to_numpy().astype(np.int64), lengths.to_numpy())
 
-    def to_arrow(self, id_type: pa.DataType = pa.int64()) -> pa.Array:
-        return pa.ListArray.from_arrays(self.offsets, pa.array(self.ids, id_type))
+    def to_arrow(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self.offsets, pa.array(self.ids, pa.int64()))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -65,11 +68,6 @@ class IdLists:
         runs = np.column_stack([kept, self.lengths - kept]).ravel()
         return IdLists(self.ids[np.tile([True, False], len(self)).repeat(runs)], _offsets(kept))
 
-    def distinct(self) -> "IdLists":
-        """Each text's ids without repeats."""
-        pairs = np.sort(self.owners << 32 | self.ids)
-        return IdLists(pairs & 0xFFFFFFFF, self.offsets).where(np.diff(pairs, prepend=-1) != 0)
-
     def prepend(self, token: int) -> "IdLists":
         return self._insert(self.offsets[:-1], token)
 

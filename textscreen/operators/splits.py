@@ -49,7 +49,12 @@ class StratifiedSplit:
         order = RandomOrder(examples, F.col("label"), random_key(seed, "split", "row_id"))
         self.quotas = split_quotas([order.sizes.get(label, 0) for label in LABELS])
         part = order.parts(dict(zip(LABELS, zip(*self.quotas.values()))))
-        self.rows = examples.withColumn("split", F.lit(list(SPLITS))[part])
+        self._split = F.lit(list(SPLITS))[part]
+        self.rows = self.apply(examples)
+
+    def apply(self, examples: DataFrame) -> DataFrame:
+        """Add ``split`` to any view of the same examples that has their ``row_id`` and label."""
+        return examples.withColumn("split", self._split)
 
     def part(self, split: str) -> DataFrame:
         """The rows of 'train', 'val' or 'test'."""

@@ -1,107 +1,45 @@
-"""From an Arrow batch of texts to token ids, inside a task.
+"""From an Arrow batch of texts to subword ids, inside a task.
 
-Spark SQL has no subword tokenizer, and its maps are searched linearly, so vocabulary lookups
-happen here. A batch is cut into chunks that no token can span. Only chunks that the task has not
-met before, a few percent of them, are tokenized; the rest is array indexing.
+Spark SQL has no subword tokenizer. A batch is cut into chunks that no token can span, and only its
+distinct chunks, a few percent of all, go to the tokenizer, in one call.
 """
 
-import re
 import string
-from abc import ABC, abstractmethod
-from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from textscreen.operators.id_lists import IdLists
 
-NO_ID = -1
 STARTS_CHUNK = bytes(chr(byte) in string.punctuation + " \t\n\r" for byte in range(256))
-MAX_REMEMBERED_BYTES = 2 << 20
-
-WORD = re.compile(r"[^\W_]+")
-ASCII_WORD_OR_MARK = re.compile(r"[a-z0-9]+|\S")
-CAPITAL_SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}"
 MAX_SPELLED_LENGTH = 100
 
 
-class BatchTokenizer(ABC):
-    """Gives each text of a batch the positions of its tokens in a list; null texts have none."""
-
-    def __init__(self):
-        self._remembered: dict[bytes, bytes] = {}
-        self._room = MAX_REMEMBERED_BYTES
-
-    @abstractmethod
-    def _tokenize(self, chunk: str) -> list[int]:
-        """The positions of one chunk's tokens."""
-
-    def __call__(self, texts: pa.Array) -> IdLists:
-        chunks, first_chunks = _cut(texts)
-        encoded = chunks.dictionary_encode()
-        packed = list(map(self._packed, encoded.dictionary.to_numpy(zero_copy_only=False)))
-        ids = np.frombuffer(b"".join(packed), np.int64)
-        distinct = IdLists.of_lengths(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
-        per_chunk = distinct.take(encoded.indices.to_numpy().astype(np.int64))
-        return IdLists(per_chunk.ids, per_chunk.offsets[first_chunks])
-
-    def _packed(self, chunk: bytes) -> bytes:
-        packed = self._remembered.get(chunk)
-        if packed is None:
-            packed = array("q", self._tokenize(chunk.decode(errors="replace"))).tobytes()
-            if len(chunk) <= self._room:
-                self._room -= len(chunk)
-                self._remembered[chunk] = packed
-        return packed
-
-
-class WordTokenizer(BatchTokenizer):
-    """Finds the words of :func:`textscreen.functions.text.words`; others become ``unknown``."""
-
-    def __init__(self, spark: SparkSession, tokens: list[str], unknown: int = NO_ID):
-        super().__init__()
-        self._position_of = spark.sparkContext.broadcast(_positions(tokens))
-        self._unknown = unknown
-
-    def __call__(self, texts: pa.Array) -> IdLists:
-        # This is the one letter whose lower case depends on what lies beyond its chunk.
-        if pc.any(pc.match_substring_regex(texts, CAPITAL_SIGMA)).as_py():
-            encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            texts = pa.array([text.decode(errors="replace").lower() for text in encoded])
-        return super().__call__(texts)
-
-    def _tokenize(self, chunk: str) -> list[int]:
-        position_of = self._position_of.value
-        return [position_of.get(word, self._unknown) for word in WORD.findall(chunk.lower())]
-
-
-class PieceTokenizer(BatchTokenizer):
+class PieceTokenizer:
     """Uncased WordPiece: a word that is too long or cannot be spelled is ``unknown_token``."""
 
     def __init__(self, spark: SparkSession, tokens: list[str], unknown_token: str):
-        super().__init__()
+        positions = {token: position for position, token in enumerate(tokens)}
         speller = models.WordPiece(
-            _positions(tokens), unk_token=unknown_token, max_input_chars_per_word=MAX_SPELLED_LENGTH
+            positions, unk_token=unknown_token, max_input_chars_per_word=MAX_SPELLED_LENGTH
         )
         tokenizer = Tokenizer(speller)
         tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
         tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
-    def _tokenize(self, chunk: str) -> list[int]:
-        tokenizer = self._tokenizer.value
-        if chunk.isascii() and chunk.isprintable():
-            # Unicode normalisation takes most of the time, and would only change the case here.
-            words = ASCII_WORD_OR_MARK.findall(chunk.lower())
-            return [piece.id for word in words for piece in tokenizer.model.tokenize(word)]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
-
-
-def _positions(tokens: list[str]) -> dict[str, int]:
-    return {token: position for position, token in enumerate(tokens)}
+    def __call__(self, texts: pa.Array) -> IdLists:
+        """For each well-formed text, the positions of its pieces; null texts have none."""
+        chunks, first_chunks = _cut(texts)
+        encoded = chunks.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        pieces = self._tokenizer.value.encode(distinct, is_pretokenized=True)
+        lengths = np.bincount(np.array(pieces.word_ids, np.int64), minlength=len(distinct))
+        spelled = IdLists.of_lengths(np.array(pieces.ids, np.int64), lengths)
+        per_chunk = spelled.take(encoded.indices.to_numpy().astype(np.int64))
+        return IdLists(per_chunk.ids, per_chunk.offsets[first_chunks])
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -113,5 +51,5 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
     buffers = [None, pa.py_buffer(starts), content]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    chunks = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
     return chunks, starts.searchsorted(text_starts)

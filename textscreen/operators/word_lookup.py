@@ -1,10 +1,10 @@
 """Applying a table of per-word weights to texts, whatever the size of that table.
 
 A table within the broadcast limit is applied in the tasks that read the texts, with no shuffle.
-A larger one is joined to the texts' words. Both ways give the same results.
+A larger one is joined to blocks of texts. Either way Spark splits the words and the same array code
+adds up their weights, so the results are equal to the last bit.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,20 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.errors import InputError
-from textscreen.functions.text import words
-from textscreen.operators.frames import broadcast_limit, collect_if_small
+from textscreen.functions.text import digest, words
+from textscreen.operators.frames import broadcast_limit, collect_if_small, unused_name
 from textscreen.operators.id_lists import IdLists
-from textscreen.operators.ordering import top_counts
-from textscreen.operators.tokenizing import NO_ID, WordTokenizer
+from textscreen.operators.skew import SaltedRows
+from textscreen.operators.token_blocks import TokenBlocks, block_count
 from textscreen.settings import MAX_TOKENS
-from textscreen.sources.workspace import materialize
 
 BIAS = "[BIAS]"
 
-# These two bound the size of a list of frequent words, and so of what is broadcast about them.
-COMMON_WORDS = 50_000
-MAX_COMMON_WORD_BYTES = 200
-
 
 @dataclass(frozen=True)
 class WordEncoding:
@@ -40,81 +35,60 @@ class WordEncoding:
         tokens = F.concat(F.array(F.lit(BIAS)), words("text", self.max_words))
         return tokens if self.count_repeats else F.array_distinct(tokens)
 
-    def encoder(self, spark: SparkSession, tokens: list[str]) -> Callable[[pa.Array], IdLists]:
-        """A function for tasks: per text, the positions in ``tokens`` of its known tokens."""
-        if BIAS not in tokens:
-            raise InputError(f"The word weights have no {BIAS} row.")
-        tokenize, bias = WordTokenizer(spark, tokens), tokens.index(BIAS)
-
-        def encode(texts: pa.Array) -> IdLists:
-            read = tokenize(texts).head(self.max_words)
-            known = read.where(read.ids != NO_ID).prepend(bias)
-            return known if self.count_repeats else known.distinct()
-
-        return encode
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        """Each ``token`` of the rows' texts with its ``count``."""
-        return rows.select(F.explode(self.tokens()).alias("token")).groupBy("token").count()
+def _sum_weights(texts: IdLists, weights: pa.Table, names: list[str]) -> list[np.ndarray]:
+    # An unknown token has position -1, where the appended 0 is.
+    return [texts.sums(np.append(weights[name].fill_null(0), 0.0)) for name in names]
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` tokens of ordinary length with the highest ``count``."""
-    return top_counts(counts.where(F.octet_length("token") <= MAX_COMMON_WORD_BYTES), limit)
+def _doubles(names: list[str]) -> str:
+    return f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in names)}>"
 
 
 class BroadcastLookup:
     """Weights that every task holds in memory."""
 
     def __init__(self, spark: SparkSession, weights: pa.Table, encoding: WordEncoding):
-        self._names = weights.column_names[1:]
-        matrix = np.array([weights[name].fill_null(0).to_numpy() for name in self._names], float)
-        self._encode = encoding.encoder(spark, weights["token"].to_numpy().tolist())
-        self._matrix = spark.sparkContext.broadcast(matrix)
+        self._names, self._encoding = weights.column_names[1:], encoding
+        self._weights = spark.sparkContext.broadcast(weights.combine_chunks())
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Add ``sums``: a struct of each weight column summed over the text's tokens."""
+        shared, names = self._weights, self._names
 
-        @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in self._names))
-        def sum_weights(texts: pa.Array) -> pa.Array:
-            sums = map(self._encode(texts).sums, self._matrix.value)
-            return pa.StructArray.from_arrays(sums, self._names, mask=texts.is_null())
+        @F.arrow_udf(_doubles(names))
+        def sum_weights(tokens: pa.Array) -> pa.Array:
+            sums = _sum_weights(IdLists.look_up(tokens, shared.value["token"]), shared.value, names)
+            return pa.StructArray.from_arrays(sums, names, mask=tokens.is_null())
 
         # The mark stops Spark from copying the call into later filters and so scoring twice.
-        return rows.withColumn("sums", sum_weights.asNondeterministic()("text"))
+        return rows.withColumn("sums", sum_weights.asNondeterministic()(self._encoding.tokens()))
 
 
 class JoinLookup:
-    """Weights too large to broadcast, joined to one row per token occurrence."""
+    """Weights too large to broadcast, joined to the distinct tokens of each block of texts."""
 
-    def __init__(
-        self, weights: DataFrame, encoding: WordEncoding, common_words: int = COMMON_WORDS
-    ):
-        self._weights = weights
-        self._encoding = encoding
-        self._common_words = common_words
-        self._names = weights.columns[1:]
+    def __init__(self, weights: DataFrame, encoding: WordEncoding):
+        self._weights, self._encoding = weights, encoding
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Add ``sums``: a struct of each weight column summed over the text's tokens.
 
-        The most common words would each swamp one task of a shuffle join, so their weights are
-        broadcast. Only the remaining occurrences, of words that are rare, are shuffled. A word
-        that is common but too long to broadcast is left to Spark's adaptive skew join.
+        Each distinct text is scored once, and its copies find the result by the text's digest. The
+        rows are read several times, but nothing is stored.
         """
-        keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
-        common = most_frequent(self._encoding.count(keyed), self._common_words).select("token")
-        common = F.broadcast(materialize(common.join(self._weights, "token", "left")))
-        occurrences = keyed.select("row_key", F.explode(self._encoding.tokens()).alias("token"))
-        rare = occurrences.join(common, "token", "left_anti").join(self._weights, "token")
-        sums = F.struct(*(F.sum(name).alias(name) for name in self._names))
-        per_row = (
-            occurrences.join(common, "token")
-            .unionByName(rare)
-            .groupBy("row_key")
-            .agg(sums.alias("sums"))
-        )
-        return keyed.join(per_row, "row_key", "left").drop("row_key")
+        key, names = unused_name(rows, "digest"), self._weights.columns[1:]
+
+        def sum_weights(block: pa.Table, texts: IdLists, weights: pa.Table) -> pa.Table:
+            sums = pa.StructArray.from_arrays(_sum_weights(texts, weights, names), names)
+            return pa.table({key: block[key], "sums": sums})
+
+        texts = rows.select("text").dropna().distinct()
+        split = texts.select(digest("text").alias(key), self._encoding.tokens().alias("tokens"))
+        blocks = TokenBlocks(split, key, block_count(rows.count()))
+        sums = blocks.apply(self._weights, sum_weights, f"{key} BINARY, sums {_doubles(names)}")
+        copies = SaltedRows(rows.withColumn(key, digest("text")), key, F.spark_partition_id())
+        return copies.join(sums, "left").drop(key)
 
 
 WordLookup = BroadcastLookup | JoinLookup
@@ -124,6 +98,8 @@ def word_lookup(weights: DataFrame, encoding: WordEncoding) -> WordLookup:
     """Measure a table of ``token`` and weight columns, and choose how to apply it."""
     spark = weights.sparkSession
     local = collect_if_small(weights, broadcast_limit(spark))
-    if local is None:
+    if local is None and not weights.where(F.col("token") == BIAS).isEmpty():
         return JoinLookup(weights, encoding)
-    return BroadcastLookup(spark, local, encoding)
+    if local is not None and local["token"].index(BIAS).as_py() >= 0:
+        return BroadcastLookup(spark, local, encoding)
+    raise InputError(f"The word weights have no {BIAS} row.")

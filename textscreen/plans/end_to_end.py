@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.models.epochs import Recipe, Schedule
+from textscreen.models.epochs import Schedule
 from textscreen.models.loading import load_model
 from textscreen.models.word_recipe import WordRecipe
 from textscreen.operators.frames import spread
@@ -15,7 +15,7 @@ from textscreen.plans.predict import read_messages, scam_probabilities
 from textscreen.plans.prepare import prepare
 from textscreen.plans.train import train
 from textscreen.sources.commits import CommitLog
-from textscreen.sources.files import Location, child
+from textscreen.sources.files import child, data_signature
 from textscreen.sources.labelled import Source
 from textscreen.sources.tables import write_table
 
@@ -38,6 +38,8 @@ class Stages:
         if entry and entry["inputs"] == repr(inputs):
             log.info("Skipping the finished stage '%s'", name)
         else:
+            if entry:
+                log.warning("The inputs of stage '%s' changed; it and all later ones rerun.", name)
             if self._log.current != self._finished:
                 # The outputs of this and later stages are about to change.
                 self._log.commit(self._finished)
@@ -53,7 +55,7 @@ def run_all(
     inbox_path: str,
     work_path: str,
     cap: int | None = None,
-    recipe: Recipe = WordRecipe(),
+    recipe: WordRecipe = WordRecipe(),
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """From labelled sources to a verdict on each message that has a text.
@@ -81,12 +83,12 @@ def run_all(
         messages = spread(read_messages(spark, inbox_path))
         write_table(scam_probabilities(load_model(spark, model_path), messages), predictions_path)
 
-    deliveries = [(source, Location(spark, source.path).signature()) for source in sources]
+    deliveries = [(source, data_signature(spark, source.path)) for source in sources]
     stages = Stages(spark, work_path)
     corpus_rows = stages.run("prepare", (deliveries, cap, schedule.seed), build_corpus)
     stages.run("train", (recipe, schedule), train_model)
     test_f1 = stages.run("evaluate", (), test_model)
-    stages.run("predict", (inbox_path, Location(spark, inbox_path).signature()), screen_inbox)
+    stages.run("predict", (inbox_path, data_signature(spark, inbox_path)), screen_inbox)
     return spark.read.parquet(predictions_path).withColumns(
         {"corpus_rows": F.lit(corpus_rows).cast("long"), "test_f1": F.lit(test_f1)}
     )

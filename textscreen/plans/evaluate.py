@@ -13,7 +13,7 @@ from textscreen.operators.frames import literal_table
 from textscreen.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from textscreen.operators.splits import StratifiedSplit
 from textscreen.plans.reporting import log_table
-from textscreen.plans.train import trained_on_another_split
+from textscreen.plans.train import stored_test_rows
 from textscreen.session import concurrently
 from textscreen.settings import SEED
 from textscreen.sources.corpus import read_corpus
@@ -35,15 +35,22 @@ class Evaluation:
 def evaluate(
     spark: SparkSession, corpus_path: str, model_path: str, output_path: str, seed: int = SEED
 ) -> Evaluation:
-    """Rebuild the test split, score it, and store and log the report and confusion matrix.
+    """Score the test split, and store and log the report and confusion matrix.
+
+    A model trained here lists its test rows, so no later change to the corpus can slip a training
+    row among them. For any other model, or an unrelated corpus, the split is rebuilt from ``seed``.
 
     Raises:
         ModelNotFoundError: Before any work is done, if there is no model.
     """
     model = load_model(spark, model_path)
-    if trained_on_another_split(spark, corpus_path, model_path, seed):
-        log.warning("The corpus or seed has changed since training; test rows may have been seen.")
-    test_rows = StratifiedSplit(usable(read_corpus(spark, corpus_path)), seed).part("test")
+    examples = usable(read_corpus(spark, corpus_path))
+    test_rows = stored_test_rows(examples, model_path)
+    if test_rows is not None and test_rows.isEmpty():
+        log.warning("The corpus has none of the model's test rows; others may have been seen.")
+        test_rows = None
+    if test_rows is None:
+        test_rows = StratifiedSplit(examples, seed).part("test")
     measured = confusion_counts(model.score(test_rows)).select(*CELLS, *metric_columns("f1"))
     *cells, f1 = measured.collect()[0]
     counts = literal_table(spark, [cells], ", ".join(f"{cell} BIGINT" for cell in CELLS))

@@ -19,23 +19,46 @@ log = logging.getLogger(__name__)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The ``message_id BIGINT`` and ``text STRING`` of a table of messages."""
+    """The ``message_id``, of any type, and the ``text STRING`` of a table of messages."""
     rows = open_table(spark, path, ["message_id", "text"])
-    return rows.select(F.col("message_id").cast("long"), F.col("text").cast("string"))
+    return rows.select("message_id", F.col("text").cast("string"))
 
 
-def predict(spark: SparkSession, input_path: str, model_path: str, output_path: str) -> DataFrame:
-    """Store a verdict, confidence and both probabilities per message, and return that table.
+def predict(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    text_column: str = "text",
+    copied: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store a verdict, confidence and both probabilities for each text, and return that table.
 
-    Texts are scored as received, without the cleaning that training texts get.
+    Texts are scored as received, without the cleaning that training texts get. The input needs
+    no column but ``text_column``. Every row gives a row with the ``copied`` columns unchanged, by
+    default all but those that the prediction replaces. If the input has a ``message_id``, the
+    default is instead one row per message, with that id alone.
 
     Raises:
         ModelNotFoundError: Before any work is done, if there is no model.
     """
     model = load_model(spark, model_path)
-    scored = once_per_message(model.score(spread(read_messages(spark, input_path))), "margin")
+    rows = open_table(spark, input_path, [text_column, *(copied or ())])
+    per_message = copied is None and "message_id" in rows.columns
+    copied = ["message_id"] if per_message else rows.columns if copied is None else copied
+    # Packed away, the caller's columns cannot clash with those that scoring adds.
+    own = F.struct(*(rows[f"`{name}`"] for name in copied)).alias("own")
+    texts = rows.select(own, rows[f"`{text_column}`"].cast("string").alias("text"))
+    scored = model.score(spread(texts))
     record = verdicts.verdict_columns(F.col("margin"), model.label_names)
-    predictions = write_table(scored.select("message_id", *record), output_path)
+    if per_message:
+        messages = once_per_message(scored.select("own.*", "margin"), "margin")
+        result = messages.select("message_id", *record)
+    else:
+        replaced = scored.select(record).columns
+        kept = [F.col("own")[name].alias(name) for name in copied if name.lower() not in replaced]
+        result = scored.select(*kept, *record)
+    predictions = write_table(result, output_path)
     log.info("Predictions stored at %s", output_path)
     return predictions
 

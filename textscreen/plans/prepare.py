@@ -6,13 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textscreen.operators.corpus import (
-    candidates,
-    cleaned,
-    deduplicate,
-    labelled,
-    unseen_texts,
-)
+from textscreen.operators.corpus import candidates, cleaned, deduplicate, unseen_texts
 from textscreen.operators.corpus_reports import corpus_counts, source_label_counts
 from textscreen.operators.frames import literal_table
 from textscreen.operators.ordering import shuffle_rows
@@ -64,6 +58,14 @@ class Preparation:
         return status.join(counts.drop("unlabelled_rows"), "source")
 
 
+@dataclass(frozen=True)
+class Merge:
+    """The corpus after :func:`merge_sources`, and by source name why any was skipped."""
+
+    corpus: DataFrame
+    failures: dict[str, str]
+
+
 def prepare(
     spark: SparkSession,
     sources: Sequence[Source],
@@ -88,12 +90,12 @@ def prepare(
     names = [source.name for source in sources]
 
     def build(read_through: bool) -> Preparation:
-        source_rows, failures = load_sources(spark, sources, read_through)
-        drawn = labelled(source_rows)
+        drawn, failures = load_sources(spark, sources, read_through)
         if cap is not None:
             capped = cap_classes(drawn, cap, exempt_names(sources), seed)
             drawn = materialize(capped.drop("class_rows"))
-        kept = deduplicate(candidates(drawn)).select(*ORIGIN, *CORPUS_COLUMNS)
+        # Shuffling reads the rows twice, the first time only their ids.
+        kept = materialize(deduplicate(candidates(drawn)).select(*ORIGIN, *CORPUS_COLUMNS))
         corpus = _store(shuffle_rows(kept, ORIGIN, seed), output_path, file_format)
         return Preparation(names, failures, drawn, corpus)
 
@@ -123,17 +125,17 @@ def start_corpus_table(corpus: DataFrame, table_path: str) -> None:
     StoredTable(corpus.sparkSession, table_path).replace(rows)
 
 
-def merge_sources(spark: SparkSession, sources: Sequence[Source], table_path: str) -> DataFrame:
-    """Add the sources' cleaned texts that the corpus table lacks, and return the table.
+def merge_sources(spark: SparkSession, sources: Sequence[Source], table_path: str) -> Merge:
+    """Add the cleaned texts that the corpus table lacks, from the sources that can be loaded.
 
     Existing rows are not rewritten, and the new ones appear all at once or not at all. Merging
     the same sources again adds nothing.
     """
     table = StoredTable(spark, table_path)
-    source_rows, _ = load_sources(spark, sources)
+    source_rows, failures = load_sources(spark, sources)
     additions = unseen_texts(deduplicate(candidates(source_rows)), table.read())
     table.add(additions.select(*ORIGIN, *CORPUS_COLUMNS))
-    return table.read()
+    return Merge(table.read(), failures)
 
 
 def import_csv_files(

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from textscreen.functions.verdicts import PLACES
 
+MAX_LINES = 1000
+
 
 def log_table(log: logging.Logger, title: str, summary: DataFrame, sort: bool = False) -> None:
     """Log a summary of a few rows as aligned columns, with fractions to four places."""
-    rows = [[_format(value) for value in row] for row in summary.collect()]
+    rows = [[_format(value) for value in row] for row in summary.take(MAX_LINES)]
+    title += f" (the first {MAX_LINES} lines)" if len(rows) == MAX_LINES else ""
     lines = [summary.columns, *(sorted(rows) if sort else rows)]
     widths = [max(map(len, column)) for column in zip(*lines)]
     log.info("%s:\n%s", title, "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines))

@@ -1,69 +1,107 @@
-"""Training jobs: a classifier from scratch or from a pretrained model, and further fine-tuning."""
+"""Training jobs: a classifier from scratch, and further fine-tuning of an existing one."""
 
 import logging
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textscreen.functions.verdicts import probability_columns
-from textscreen.models.base import Model
-from textscreen.models.epochs import Quality, Recipe, Schedule, best_epoch, run_epoch, shard
+from textscreen.models.base import Model, ModelFolder
+from textscreen.models.epochs import Quality, Schedule, best_epoch
 from textscreen.models.fine_tuning import FineTuning
 from textscreen.models.loading import load_model
-from textscreen.models.passes import cached
 from textscreen.models.word_model import WordModel
-from textscreen.models.word_recipe import WordRecipe
+from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
 from textscreen.operators.corpus import usable
-from textscreen.operators.frames import spread
+from textscreen.operators.frames import literal_table, spread
 from textscreen.operators.splits import StratifiedSplit
+from textscreen.operators.word_lookup import BIAS
 from textscreen.session import concurrently
 from textscreen.settings import SPLITS
 from textscreen.sources.commits import CommitLog
 from textscreen.sources.corpus import read_corpus
-from textscreen.sources.files import Location, child
+from textscreen.sources.files import child, data_signature
 
 log = logging.getLogger(__name__)
 
 CHECKPOINTS_FOLDER = "_checkpoints"
+TEST_ROWS_TABLE = "test_rows"
+HISTORY_SCHEMA = (
+    "epoch INT, train_rows BIGINT, val_rows BIGINT, train_loss DOUBLE, val_loss DOUBLE, "
+    "val_accuracy DOUBLE, val_f1 DOUBLE, reached BOOLEAN, kept BOOLEAN"
+)
 
 
 @dataclass(frozen=True)
 class Training:
-    """What :func:`train` did: the split, each epoch's validation, and the model it kept."""
+    """What :func:`train` did.
+
+    Attributes:
+        history: Each epoch's quality on the validation rows.
+        train_history: The same on the training rows. A widening gap shows overfitting.
+        model: The model of the best epoch, and ``test`` its quality on the test rows.
+    """
 
     split: StratifiedSplit
     history: list[Quality]
-    model: Model
+    train_history: list[Quality]
+    model: WordModel
     test: Quality
 
     @property
     def best_epoch(self) -> int:
         return best_epoch(self.history)
 
+    @property
+    def quality(self) -> dict[str, Quality]:
+        """The kept model's quality on each split."""
+        kept = self.best_epoch - 1
+        return dict(zip(SPLITS, (self.train_history[kept], self.history[kept], self.test)))
+
+    def save(self, path: str) -> None:
+        """Store the kept model at a further location, with the list of its test rows."""
+        _save_with_test_rows(self.model, self.split, path)
+
+    def history_report(self, epochs: int) -> DataFrame:
+        """A row for each of the first ``epochs``; figures are null if not run or without rows."""
+        rows, sizes = [], (self.split.size("train"), self.split.size("val"))
+        for epoch, fit, val in zip_longest(range(1, epochs + 1), self.train_history, self.history):
+            train_loss = fit.loss if fit and sizes[0] else None
+            figures = val if val and sizes[1] else (None, None, None)
+            rows.append((epoch, *sizes, train_loss, *figures, bool(val), epoch == self.best_epoch))
+        return literal_table(self.split.rows.sparkSession, rows[:epochs], HISTORY_SCHEMA)
+
 
 def checkpoint_path(model_path: str, epoch: int) -> str:
     """Where the model after an epoch is kept; it can be loaded like any other model."""
     return child(model_path, CHECKPOINTS_FOLDER, f"epoch-{epoch}")
 
 
-def _split_identity(spark: SparkSession, corpus_path: str, seed: int) -> dict:
-    return {"corpus": Location(spark, corpus_path).signature(), "seed": seed}
+def stored_test_rows(examples: DataFrame, model_path: str) -> DataFrame | None:
+    """The examples that were in a model's test split, if it was saved with a list of them."""
+    folder = ModelFolder(examples.sparkSession, model_path)
+    if TEST_ROWS_TABLE not in folder.description.get("tables", {}):
+        return None
+    return _with_row_key(examples).join(folder.table(TEST_ROWS_TABLE), "row_key", "semi")
+
 
+def _save_with_test_rows(model: WordModel, split: StratifiedSplit, path: str) -> None:
+    model.save(path, **{TEST_ROWS_TABLE: _with_row_key(split.part("test")).select("row_key")})
 
-def trained_on_another_split(
-    spark: SparkSession, corpus_path: str, model_path: str, seed: int
-) -> bool:
-    """Whether the model's training is on record, with other corpus files or another seed."""
-    job = CommitLog(spark, child(model_path, CHECKPOINTS_FOLDER)).current.get("job")
-    return bool(job) and job["split"] != _split_identity(spark, corpus_path, seed)
+
+def _with_row_key(examples: DataFrame) -> DataFrame:
+    """An id alone might stand for another text once the corpus has been edited."""
+    return examples.withColumn("row_key", F.xxhash64("row_id", "text"))
 
 
 class EpochTrainer:
     """Trains one model epoch by epoch, picking up where an earlier attempt stopped.
 
     An epoch counts as finished once its checkpoint is stored and its validation is recorded, so
-    a half-written checkpoint is simply made again. Progress made on another corpus or with other
-    settings is ignored.
+    a half-written checkpoint is simply made again. Progress made on other data files or with other
+    settings is set aside with a warning.
     """
 
     def __init__(
@@ -71,20 +109,30 @@ class EpochTrainer:
         spark: SparkSession,
         corpus_path: str,
         model_path: str,
-        recipe: Recipe = WordRecipe(),
+        recipe: WordRecipe = WordRecipe(),
         schedule: Schedule = Schedule(),
     ):
-        self._spark, self._model_path = spark, model_path
-        self._recipe, self._schedule = recipe, schedule
-        self.split = StratifiedSplit(usable(read_corpus(spark, corpus_path)), schedule.seed)
+        self._spark, self._model_path, self._schedule = spark, model_path, schedule
+        self.split, signature = concurrently(
+            spark,
+            lambda: StratifiedSplit(usable(read_corpus(spark, corpus_path)), schedule.seed),
+            lambda: data_signature(spark, corpus_path),
+        )
         log.info("Rows: %s", ", ".join(f"{name} {self.split.size(name)}" for name in SPLITS))
+        self._recipe = recipe.for_rows(self.split.size("train"))
 
-        identity = _split_identity(spark, corpus_path, schedule.seed)
-        self._job = {"split": identity, "recipe": repr(recipe), "schedule": repr(schedule)}
+        job = {"corpus": signature, "recipe": repr(self._recipe), "schedule": repr(schedule)}
         self._progress = CommitLog(spark, child(model_path, CHECKPOINTS_FOLDER))
-        if self._progress.current.get("job") != self._job:
-            self._progress.commit({"job": self._job, "history": []})
-        self.history = [Quality(**entry) for entry in self._progress.current["history"]]
+        earlier = self._progress.current.get("job", {})
+        if changed := [name for name in job if earlier.get(name) != job[name]]:
+            if earlier:
+                log.warning("The %s changed; training starts again.", " and the ".join(changed))
+            self._progress.commit({"job": job, "history": []})
+
+    @property
+    def history(self) -> list[Quality]:
+        """The quality of each finished epoch on the validation rows."""
+        return self._recorded("val")
 
     def run_epochs(self, until: int | None = None) -> None:
         """Train until the schedule ends, or pause after epoch ``until``."""
@@ -95,42 +143,46 @@ class EpochTrainer:
 
         if done():
             return
-        examples = self.split.part("train").select("row_id", "text", "label")
         if self.history:
             log.info("Resuming after epoch %d", len(self.history))
-            learner = self._recipe.resume(self._checkpoint(len(self.history)))
+            weights = self._checkpoint(len(self.history)).margin_weights()
         else:
-            learner = self._recipe.start(spread(examples))
-        encoded = shard(examples, self.split.size("train"), learner, self._recipe.rows_per_shard)
-        held_out = spread(self.split.part("val")).select("text", "label")
-        with cached(encoded) as shards, cached(held_out) as validation:
+            weights = literal_table(self._spark, [(BIAS, 0.0)], WEIGHT_SCHEMA)
+        examples = spread(self.split.rows.where(F.col("split") != "test"))
+        with self._recipe.deal(examples).cached() as shards:
             while not done():
                 epoch = len(self.history) + 1
-                learner = run_epoch(shards, learner, epoch, self._schedule)
-                self._record(epoch, learner.to_model(learner.parameters), validation)
+                if self.split.size("train"):
+                    weights = self._recipe.run_epoch(shards, weights, epoch, self._schedule)
+                path = checkpoint_path(self._model_path, epoch)
+                WordModel.from_margin_weights(weights).save(path)
+                weights = self._checkpoint(epoch).margin_weights()
+                self._record(epoch, Quality.per_split(shard_margins(shards, weights)))
 
     def finish(self) -> Training:
         """Run the remaining epochs, save the best one as the model and test it."""
         self.run_epochs()
         best = best_epoch(self.history)
-        self._checkpoint(best).save(self._model_path)
-        model = load_model(self._spark, self._model_path)
-        test = Quality.measure(model, spread(self.split.part("test")))
-        log.info("Saved epoch %d at %s. Test: %s", best, self._model_path, test)
-        return Training(self.split, self.history, model, test)
-
-    def _record(self, epoch: int, model: Model, validation: DataFrame) -> None:
+        model = self._checkpoint(best)
         _, measured = concurrently(
             self._spark,
-            lambda: model.save(checkpoint_path(self._model_path, epoch)),
-            lambda: Quality.measure(model, validation),
+            lambda: _save_with_test_rows(model, self.split, self._model_path),
+            lambda: Quality.per_split(model.score(spread(self.split.part("test")))),
         )
-        self.history.append(measured)
-        history = [entry._asdict() for entry in self.history]
-        self._progress.commit({"job": self._job, "history": history})
-        log.info("Epoch %d. Validation: %s", epoch, self.history[-1])
+        log.info("Saved epoch %d at %s. Test: %s", best, self._model_path, measured["test"])
+        return Training(self.split, self.history, self._recorded("train"), model, measured["test"])
+
+    def _record(self, epoch: int, measured: dict[str, Quality]) -> None:
+        entry = {split: measured[split]._asdict() for split in ("train", "val")}
+        record = self._progress.current
+        self._progress.commit(record | {"history": [*record["history"], entry]})
+        loss, validation = measured["train"].loss, measured["val"]
+        log.info("Epoch %d. Training loss %.4f. Validation: %s", epoch, loss, validation)
+
+    def _recorded(self, split: str) -> list[Quality]:
+        return [Quality(**entry[split]) for entry in self._progress.current["history"]]
 
-    def _checkpoint(self, epoch: int) -> Model:
+    def _checkpoint(self, epoch: int) -> WordModel:
         return load_model(self._spark, checkpoint_path(self._model_path, epoch))
 
 
@@ -138,7 +190,7 @@ def train(
     spark: SparkSession,
     corpus_path: str,
     model_path: str,
-    recipe: Recipe = WordRecipe(),
+    recipe: WordRecipe = WordRecipe(),
     schedule: Schedule = Schedule(),
 ) -> Training:
     """Split a corpus, train with early stopping, save the best epoch and report its test quality.

@@ -1,4 +1,4 @@
-"""How good the saved model is, and where it goes wrong."""
+"""How good a model is, and where it goes wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from textscreen.functions.verdicts import prediction, verdict
 from textscreen.models.loading import load_model
 from textscreen.operators import curves
 from textscreen.operators.corpus import usable
-from textscreen.operators.frames import spread, with_empty_groups
-from textscreen.operators.metrics import CLASS_METRICS, confusion_counts, quality
-from textscreen.operators.splits import StratifiedSplit
+from textscreen.operators.frames import literal_table, spread, with_empty_groups
+from textscreen.operators.metrics import CLASS_METRICS, confusion_counts
 from textscreen.plans.evaluate import evaluate
+from textscreen.plans.train import train
 from textscreen.queries.inputs import examples, saved_model
 from textscreen.sources.labelled import raw_sources, read_sources
 from textscreen.sources.tables import read_table, table_path
@@ -28,10 +28,11 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss, accuracy and F1 per split, to compare the held-out rows with the training rows."""
-    rows = spread(StratifiedSplit(examples(spark, data_dir)).rows)
-    measured = quality(saved_model(spark, data_dir).score(rows), ["split"])
-    return measured.select("split", F.col("valid_rows").alias("examples"), "loss", "accuracy", "f1")
+    """Train a model and give its loss, accuracy and F1 per split, to show any overfitting."""
+    training = train(spark, table_path(data_dir, "corpus"), new_folder(spark, "model"))
+    rows = [(name, training.split.size(name), *found) for name, found in training.quality.items()]
+    schema = "split STRING, examples BIGINT, loss DOUBLE, accuracy DOUBLE, f1 DOUBLE"
+    return literal_table(spark, rows, schema).where(F.col("examples") > 0)
 
 
 def evaluate_on_sources(spark: SparkSession, data_dir: str) -> DataFrame:

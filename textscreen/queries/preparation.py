@@ -77,7 +77,7 @@ def merge_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the corpus after the sources' new texts have been merged into it."""
     table = new_folder(spark, "merged-corpus")
     start_corpus_table(read_table(spark, data_dir, "corpus"), table)
-    return merge_sources(spark, all_sources(data_dir), table)
+    return merge_sources(spark, all_sources(data_dir), table).corpus
 
 
 def stream_corpus_intake(spark: SparkSession, data_dir: str) -> DataFrame:

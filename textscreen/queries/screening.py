@@ -32,6 +32,13 @@ def predict_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.predict(spark, *_inbox_and_model(data_dir), new_folder(spark, "predictions"))
 
 
+def screen_plain_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each raw URL, with no id or label, beside the saved model's verdict on it."""
+    urls, model = table_path(data_dir, "raw_urls"), table_path(data_dir, "saved_model")
+    output = new_folder(spark, "predictions")
+    return predict.predict(spark, urls, model, output, text_column="url", copied=["url"])
+
+
 def verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable result per message: preview, caption, confidence and both probabilities."""
     return predict.verdict_report(saved_model(spark, data_dir), deliveries(spark, data_dir))

@@ -21,6 +21,10 @@ PREDICTIONS = f"SELECT message_id, {PREDICTION_RECORD} FROM {scored(MESSAGES)}"
 
 PREDICTIONS_WITHOUT_BLANKS = f"SELECT message_id, {PREDICTION_RECORD} FROM {NOT_BLANK}"
 
+URL_PREDICTIONS = f"""
+SELECT text AS url, {PREDICTION_RECORD} FROM {scored("(SELECT url AS text FROM raw_urls)")}
+"""
+
 VERDICT_REPORT = f"""
 SELECT message_id, substr(text, 1, 100) || if(length(text) > 100, '...', '') AS preview,
        if(label = 'scam', 'SCAM DETECTED', 'LEGIT') AS verdict,

@@ -11,9 +11,12 @@ from textscreen.operators.corpus import usable
 from textscreen.operators.frames import literal_table, spread
 from textscreen.operators.splits import StratifiedSplit
 from textscreen.plans import selection, studies
+from textscreen.plans.prepare import start_corpus_table
+from textscreen.plans.refresh import refresh_model
 from textscreen.plans.train import EpochTrainer, Training, fine_tune, split_predictions, train
 from textscreen.queries.inputs import examples, saved_model
 from textscreen.session import concurrently
+from textscreen.settings import EPOCHS
 from textscreen.sources.labelled import all_sources, exempt_names, raw_sources, read_sources
 from textscreen.sources.tables import SCHEMAS, read_table, table_path
 from textscreen.sources.workspace import new_folder
@@ -26,6 +29,20 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn("best_epoch", F.lit(training.best_epoch))
 
 
+def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training loss beside validation loss, accuracy and F1 for every epoch of a training run."""
+    training = train(spark, table_path(data_dir, "corpus"), new_folder(spark, "model"))
+    return training.history_report(EPOCHS)
+
+
+def refresh_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge, retrain and serve the better model; return both models' score of every example."""
+    table, served = new_folder(spark, "merged-corpus"), new_folder(spark, "served-model")
+    start_corpus_table(read_table(spark, data_dir, "corpus"), table)
+    saved_model(spark, data_dir).save(served)
+    return refresh_model(spark, all_sources(data_dir), table, served).row_report()
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a straight training beside those of one restarted from its second epoch."""
     corpus = table_path(data_dir, "corpus")

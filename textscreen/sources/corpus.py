@@ -1,6 +1,6 @@
 """Reading a stored corpus, however it was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,6 +17,11 @@ def intake_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, deduplicate)
 
 
+def origin_id() -> Column:
+    """The ``row_id`` of a row that is known by its ``source`` and ``source_id``."""
+    return F.xxhash64("source", "source_id")
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """A corpus as ``row_id BIGINT, text STRING, label INT, category STRING``.
 
@@ -38,7 +43,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     if "row_id" in rows.columns:
         return rows.select(F.col("row_id").cast("long"), *content)
     if {"source", "source_id"} <= set(rows.columns):
-        return rows.select(F.xxhash64("source", "source_id").alias("row_id"), *content)
+        return rows.select(origin_id().alias("row_id"), *content)
     return materialize(with_content_id(rows.select(content), "row_id"))
 
 

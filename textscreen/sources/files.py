@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
 
@@ -23,6 +24,21 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def data_signature(spark: SparkSession, path: str) -> list[int]:
+    """The number of data files at a location, and a digest of their names, sizes and times.
+
+    It changes when data is replaced or added. The times of folders, which object stores do not
+    keep, play no part, and neither does the name of the location itself.
+    """
+    location = Location(spark, path)
+    if not location.exists():
+        return []
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    name = F.replace("path", F.lit(location.qualified()))
+    facts = F.xxhash64(name, "length", "modificationTime")
+    return list(files.agg(F.count("*"), F.bit_xor(facts)).collect()[0])
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop settings."""
 
@@ -43,9 +59,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
-
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file; any other file counts as one."""
         if not self._path.getName().endswith(".parquet"):
@@ -73,14 +86,6 @@ class Location:
         if self.is_file() or len(self._matches("*")) > len(self._matches(SPARK_OUTPUT_NAMES)):
             raise ConfigurationError(f"{self._path.toString()} holds other files; not overwriting.")
 
-    def signature(self) -> list:
-        """Paths, sizes and modification times, which change when data is replaced or extended."""
-        facts = []
-        for status in self._system.globStatus(self._path) or ():
-            size = self._system.getContentSummary(status.getPath()).getLength()
-            facts += [status.getPath().toString(), size, status.getModificationTime()]
-        return facts
-
     def remove_at_exit(self) -> None:
         """Only for scratch folders that this run has just made."""
         self._system.deleteOnExit(self._path)

@@ -71,7 +71,7 @@ class Source:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files at ``path``. Override this to take rows from a catalog or a database."""
-        return open_table(spark, self.path)
+        return open_table(spark, self.path, schema=self.schema)
 
     def open(self, spark: SparkSession) -> DataFrame:
         """The id and the needed columns of the source's own rows, once they are checked."""
@@ -90,17 +90,21 @@ class Source:
             F.lit(self.name).alias("source"),
             F.lit(rank).alias("source_rank"),
             (truncate(text, self.max_length) if self.max_length else text).alias("text"),
-            self._label(rows).alias("label"),
+            label_id(*self._raw_label(rows)).alias("label"),
             category.alias("category"),
         )
 
-    def _label(self, rows: DataFrame) -> Column:
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The source's own rows that have a known label, by a filter that reaches the files."""
+        value, known = self._raw_label(rows)
+        return rows.where(value.isin(*known))
+
+    def _raw_label(self, rows: DataFrame) -> tuple[Column, Sequence]:
+        """The label as the source gives it, and its values for (legit, scam)."""
         value = F.col(self.label_column)
         if not isinstance(rows.schema[self.label_column].dataType, StringType):
-            return label_id(value.try_cast("int"), LABELS)
-        if self.label_names:
-            return label_id(value, self.label_names)
-        return label_id(parse_label(value), LABELS)
+            return value.try_cast("int"), LABELS
+        return (value, self.label_names) if self.label_names else (parse_label(value), LABELS)
 
 
 SMS = Source("sms", "raw_sms", "sms_id", text_column="sms", label_names=("ham", "spam"))
@@ -144,7 +148,7 @@ def read_sources(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 def load_sources(
     spark: SparkSession, sources: Sequence[Source], read_through: bool = False
 ) -> tuple[DataFrame, dict[str, str]]:
-    """The rows of the sources that can be read, and by name why the others cannot.
+    """The labelled rows of the sources that can be read, and by name why the others cannot.
 
     Only locations and columns are checked, unless ``read_through`` asks for a full scan that
     also finds damage inside the files.
@@ -155,7 +159,7 @@ def load_sources(
     loaded, failures = [], {}
     for rank, source in enumerate(sources):
         try:
-            rows = source.unify(source.open(spark), rank)
+            rows = source.unify(source.labelled(source.open(spark)), rank)
             if read_through:
                 rows.write.format("noop").mode("append").save()
             loaded.append(rows)

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textscreen.errors import InputError
 from textscreen.sources import csv_files
@@ -32,7 +34,8 @@ SCHEMAS = {
 }
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
-FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
+FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc", ".txt": "text"}
+JSON_LINES_CHECKED = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,21 +63,54 @@ def file_format(spark: SparkSession, path: str) -> str:
     return FORMAT_BY_SUFFIX.get(suffix, "parquet")
 
 
-def open_table(spark: SparkSession, path: str, columns: Iterable[str] = ()) -> DataFrame:
-    """Open Parquet, ORC, JSON or CSV files and check that they have the given columns.
+def open_table(
+    spark: SparkSession, path: str, columns: Iterable[str] = (), schema: str | None = None
+) -> DataFrame:
+    """Open Parquet, ORC, JSON, CSV or text files and check that they have the given columns.
 
-    A declared schema alone would read a missing column as nulls and hide the problem.
+    No format is scanned to infer types. CSV fields are strings under their header's names, each
+    line of a text file is a ``text``, and JSON is read by the declared ``schema``.
     """
     try:
         if not Location(spark, path).exists():
             raise InputError(f"{path} does not exist.")
-        kind = file_format(spark, path)
-        rows = spark.read.load(path, kind, **(csv_files.READ_OPTIONS if kind == "csv" else {}))
+        match file_format(spark, path):
+            case "csv":
+                rows = spark.read.options(**csv_files.READ_OPTIONS).csv(path)
+            case "json":
+                rows = spark.read.json(path, _json_schema(spark, path, schema))
+            case "text":
+                rows = spark.read.text(path).withColumnRenamed("value", "text")
+            case kind:
+                rows = spark.read.load(path, kind)
     except SPARK_ERRORS as error:
         raise InputError(f"Cannot read {path}: {error_summary(error)}") from error
     return require_columns(rows, columns, path)
 
 
+def _json_schema(spark: SparkSession, path: str, declared: str | None) -> StructType:
+    """The declared fields, or else all, that the first lines have.
+
+    A declared schema alone would read a missing column, or a value of another type, as null and
+    hide the problem. Fields are therefore read as strings, which callers cast as they do for CSV.
+    Only numbers in place of a declared string stay numbers, as a label 1 is not the label '1'.
+    """
+    lines = spark.read.text(path).limit(JSON_LINES_CHECKED)
+    records = lines.select(F.try_parse_json("value").alias("record"))
+    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
+    kinds = dict(fields.groupBy("key").agg(F.schema_of_variant_agg("value")).collect())
+    if declared is None:
+        return StructType([StructField(name, StringType()) for name in sorted(kinds)])
+    schema = StructType()
+    for field in (field for field in StructType.fromDDL(declared) if field.name in kinds):
+        if kinds[field.name].startswith(("ARRAY", "OBJECT")):
+            raise InputError(f"In {path}, {field.name} does not hold single values.")
+        is_number = kinds[field.name].startswith(("BIGINT", "DECIMAL", "DOUBLE"))
+        stays_number = is_number and field.dataType == StringType()
+        schema.add(field.name, "double" if stays_number else "string")
+    return schema
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], origin: str) -> DataFrame:
     """The same rows, if they have all the given columns."""
     missing = [column for column in columns if column not in rows.columns]

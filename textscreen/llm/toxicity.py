@@ -30,6 +30,7 @@ NEIGHBOURS = 15
 # A standing vote for "clean", so that a few distant neighbours cannot carry the decision.
 ABSTENTION_WEIGHT = 0.5
 COPY_SHINGLE_WORDS = 5
+MAX_FLUKE_CHANCE = 1e-3
 SCORE_TYPE = (
     "toxicity DOUBLE, toxic_words ARRAY<STRING>, "
     "neighbours ARRAY<STRUCT<example_id: BIGINT, toxic: INT, similarity: DOUBLE>>"
@@ -69,8 +70,7 @@ class ToxicityModel:
     example_ids: np.ndarray
     labels: np.ndarray
     k: int
-    intercept: float = 0.0
-    slope: float = 0.0
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def neighbours(self, vectors: SparseRows, own_ids: np.ndarray | None = None) -> SparseRows:
         """Each vector's nearest examples and their cosines, without the example that it is."""
@@ -95,13 +95,14 @@ class ToxicityModel:
 
     def judge(self, texts: pa.StringArray) -> pa.StructArray:
         """The score of each text with its evidence."""
-        vectors = self.space.vectors(self.space.occurrences(texts))
+        occurrences = self.space.occurrences(texts)
+        vectors, n_words = self.space.vectors(occurrences), occurrences.value_lengths().to_numpy()
         offsets, examples, cosines = nearest = self.neighbours(vectors)
         evidence = struct_array(
             example_id=self.example_ids[examples], toxic=self.labels[examples], similarity=cosines
         )
         return struct_array(
-            toxicity=_logistic(self.intercept + self.slope * self.votes(nearest)),
+            toxicity=_logistic(_curve_inputs(self.votes(nearest), n_words) @ self.curve),
             toxic_words=list_array(vectors.offsets, self.space.words.take(vectors.terms)),
             neighbours=list_array(offsets, evidence),
         )
@@ -188,7 +189,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _leaning_words(examples: DataFrame) -> WordSpace:
     """The words that lean toxic, weighted by their smoothed log odds ratio.
 
-    By the Chernoff bound, a neutral word gets in with a chance below one in the number of examples.
+    By the Chernoff bound, a neutral word gets in with a chance below one in the number of examples,
+    and below ``MAX_FLUKE_CHANCE``.
     """
     total, rate = examples.agg(F.count("*"), F.avg("toxic")).first()
     if rate in (None, 0, 1):
@@ -202,7 +204,7 @@ def _leaning_words(examples: DataFrame) -> WordSpace:
     share = toxic / F.col("examples")
     surprise = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
     leaning = F.log((toxic + rate) / (clean + 1 - rate)) - math.log(rate / (1 - rate))
-    chosen = counts.where((share > rate) & (surprise > math.log(total)))
+    chosen = counts.where((share > rate) & (surprise > -math.log(min(1 / total, MAX_FLUKE_CHANCE))))
     table = _fetch(materialize(chosen.select("word", leaning.alias("leaning")))).sort_by("word")
     return WordSpace(table["word"].combine_chunks().cast(pa.string()), table["leaning"].to_numpy())
 
@@ -226,22 +228,26 @@ def _calibrated(model: ToxicityModel, encoded: DataFrame) -> ToxicityModel:
         vectors = model.space.vectors(occurrences)
         return pa.array(model.votes(model.neighbours(vectors, ids.to_numpy())))
 
-    votes = encoded.select(vote_of_others("doc_id", "terms").alias("vote"), "toxic").toArrow()
-    votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    intercept, slope = platt_scaling(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
-    return replace(model, intercept=intercept, slope=slope)
+    table = encoded.select(vote_of_others("doc_id", "terms"), F.size("terms"), "toxic").toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    votes, n_words, labels = (column.to_numpy() for column in table.columns)
+    return replace(model, curve=platt_scaling(_curve_inputs(votes, n_words), labels))
 
 
-def platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of a logistic curve through softened labels (Platt, 1999)."""
+def _curve_inputs(votes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """A cosine cannot tell one stray word from a tirade, so the curve may trust the latter more."""
+    return np.column_stack([np.ones(len(votes)), votes, votes * (1 - 1 / np.maximum(n_words, 1))])
+
+
+def platt_scaling(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """The coefficients of a logistic curve through softened labels (Platt, 1999)."""
     toxic = labels.sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-    features = np.column_stack([np.ones(len(votes)), votes])
 
     def loss(curve: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, features @ curve) - targets * (features @ curve))
 
-    curve, step = np.zeros(2), np.ones(2)
+    curve, step = np.zeros(features.shape[1]), np.ones(1)
     while np.abs(step).max() > 1e-6:
         fitted = _logistic(features @ curve)
         curvature = features.T * (fitted * (1 - fitted)) @ features
@@ -249,7 +255,7 @@ def platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         while loss(curve + step) >= loss(curve) and np.abs(step).max() > 1e-6:
             step /= 2
         curve += step
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

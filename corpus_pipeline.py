@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.7 or more. Null and empty texts score as texts without insults."""
+    """Drop documents that score 0.7 or more. Null and empty texts score like clean ones."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs, model)
     return scored.where(F.col("toxicity") < MAX_TOXICITY).select(*DOCUMENT_COLUMNS)

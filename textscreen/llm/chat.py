@@ -102,7 +102,8 @@ def format_conversations(
     )
     # As one struct the key matches its nulls, and the texts need no second shuffle for the join.
     by_part = rows.withColumn("key", F.struct("conv_id", "part")).groupBy("key")
-    parts = by_part.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    spoken = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    parts = by_part.agg(spoken.alias("turns"))
     in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"))
     borders = by_part.agg(F.max(F.struct("turn", "role"))["role"].alias("exit")).select(
         "key",

@@ -74,11 +74,9 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages])
         rows, columns = np.nonzero(pooled)
         entries = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
-        return struct_array(
-            lang_pred=names.take(pooled.argmax(axis=1)),
-            lang_score=pooled.max(axis=1),
-            lang_scores=pa.MapArray.from_arrays(entries, names.take(columns), pooled[rows, columns]),
-        )
+        scores = pa.MapArray.from_arrays(entries, names.take(columns), pooled[rows, columns])
+        likeliest = names.take(pooled.argmax(axis=1))
+        return struct_array(lang_pred=likeliest, lang_score=pooled.max(axis=1), lang_scores=scores)
 
     def spans(self, texts: pa.StringArray) -> pa.ListArray:
         """The runs of characters in each text whose first bytes get the same label."""
@@ -178,8 +176,8 @@ def _batches(
     by_language, sizes = np.argsort(labels, kind="stable"), np.bincount(labels)
     places, count = np.arange(WINDOW_BYTES)[:, None], training.batch_windows
     for _ in range(training.steps):
-        languages = random.integers(len(sizes), size=(2, count))
-        first, second = by_language[offsets_of(sizes)[languages] + random.integers(sizes[languages])]
+        drawn = random.integers(len(sizes), size=(2, count))
+        first, second = by_language[offsets_of(sizes)[drawn] + random.integers(sizes[drawn])]
         beyond, kind = places >= random.integers(8, WINDOW_BYTES, count), np.arange(count) % 4
         chosen = np.where(beyond & (kind == 0), second, first)
         yield np.where(beyond & (kind == 1), PADDING, windows[places, chosen]), labels[chosen]

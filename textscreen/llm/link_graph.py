@@ -5,6 +5,8 @@ Trust flows from trusted hosts along their links, as a personalised PageRank (Gy
 and Raj, 2006). Both are iterated together, by joins and sums in Spark SQL alone.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,22 +27,21 @@ def host_reputation(
     ``edges`` has ``source`` and ``target``; ``seeds`` has ``host``, ``trust`` and ``distrust``. A
     host's score is its own seed weight plus ``damping`` times what flows in, where each host shares
     its score equally among its edges. Scores are thus in units of one seed, however large the
-    graph. The iteration ends when all that could still be added is below ``tolerance`` of the total.
+    graph. The iteration ends when what could still be added is below ``tolerance`` of the total.
 
     Repeated edges count once, and loops and edges with a null end not at all. Of a host's seed
-    rows the highest weights count; null or negative weights are 0.
+    rows the highest weights count; weights that are not positive and finite are 0.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ConfigurationError("Damping must be below 1, and the tolerance above 0.")
     arcs = SaltedRows(materialize(_arcs(edges)), "node", "receiver")
     own = materialize(_seed_scores(seeds))
+    # Beside its score, a node carries what the last step added, which bounds all later steps.
+    shares = [(damping * F.col(name) / F.col("degree")).alias(name) for name in ("score", "gain")]
     scores, settled = own, False
     while not settled:
         for _ in range(STEPS_PER_CHECKPOINT):
-            inflow = arcs.join(scores.select("node", "score", "gain")).select(
-                F.col("receiver").alias("node"),
-                *((damping * F.col(name) / F.col("degree")).alias(name) for name in ("score", "gain")),
-            )
+            inflow = arcs.join(scores).select(F.col("receiver").alias("node"), *shares)
             scores = (
                 inflow.unionByName(own.withColumn("gain", F.lit(0.0)))
                 .groupBy("node")
@@ -64,13 +65,11 @@ def _node(kind: str, host: str) -> Column:
 def _arcs(edges: DataFrame) -> DataFrame:
     """Each edge forwards for trust and backwards for distrust, with the sender's ``degree``."""
     links = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
-    both = F.array(
-        F.struct(_node("trust", "source").alias("node"), _node("trust", "target").alias("receiver")),
-        F.struct(
-            _node("distrust", "target").alias("node"), _node("distrust", "source").alias("receiver")
-        ),
-    )
-    arcs = materialize(links).select(F.inline(both))
+    both = [
+        F.struct(_node(kind, start).alias("node"), _node(kind, end).alias("receiver"))
+        for kind, start, end in (("trust", "source", "target"), ("distrust", "target", "source"))
+    ]
+    arcs = materialize(links).select(F.inline(F.array(*both)))
     return with_group_totals(arcs, "node", "receiver", degree=(F.sum, F.lit(1)))
 
 
@@ -83,7 +82,7 @@ def _seed_scores(seeds: DataFrame) -> DataFrame:
     return (
         seeds.where(F.col("host").isNotNull())
         .select(F.inline(F.array(*weights)))
-        .where(F.col("score") > 0)
+        .where((F.col("score") > 0) & (F.col("score") < math.inf))
         .groupBy("node")
         .agg(F.max("score").alias("score"), F.max("score").alias("gain"))
     )

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textscreen.functions.text import digest
 from textscreen.llm.batches import map_texts, valid_text
 from textscreen.llm.ragged import owners_of, run_starts, struct_array
 from textscreen.llm.superminhash import signatures
 from textscreen.llm.union_find import LINK_SCHEMA, connected_components, spanning_stars
 from textscreen.llm.words import shingle_sets
-from textscreen.functions.text import digest
 from textscreen.operators.frames import unused_name, with_fields
 from textscreen.operators.skew import SaltedRows, with_group_totals
 from textscreen.sources.workspace import materialize
@@ -71,14 +71,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A component is named after its smallest id, and that document is kept. Words are runs between
     ASCII white space with A to Z lower-cased. Null texts and texts without words are linked with
-    nothing. Rows that share an id are one document, with the links of all of them. Rows without
-    an id take no part: they are kept and have no component.
+    nothing. An id stands for one text, and repeated rows each get its result. Rows without an id
+    take no part: they are kept and have no component.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text().alias("text"))
-    least_weight = F.lit(similarity.block_bytes // similarity.block_texts)
-    measured = rows.withColumns(
-        {"digest": digest("text"), "weight": F.greatest(F.octet_length("text"), least_weight)}
-    )
+    measured = rows.withColumns({"digest": digest("text"), "weight": _weight(similarity)})
     sketch = map_texts(similarity.sketch, "n_shingles BIGINT, signature BINARY", max_bytes=4 << 20)
     sketches = materialize(with_fields(measured, sketch).drop("text"))
     originals = materialize(
@@ -224,6 +221,12 @@ def _in_units(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(weighed.withColumn("blocks", _block_count(F.col("total"), similarity)))
 
 
+def _weight(similarity: Similarity) -> Column:
+    """How much of a block a text fills: at most half, or the longest would leave blocks empty."""
+    least, most = similarity.block_bytes // similarity.block_texts, similarity.block_bytes // 2
+    return F.least(F.greatest(F.octet_length("text"), F.lit(least)), F.lit(most))
+
+
 def _block_count(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.block_bytes)
 

@@ -98,7 +98,7 @@ class PieceModel:
             offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
             flat = part.flatten().fill_null(-1).to_numpy()
             flat = np.where((flat >= 0) & (flat < self._size), flat, self._library.unk_id())
-            texts += [self._library.decode(flat[low:high].tolist()) for low, high in pairwise(offsets)]
+            texts += [self._library.decode(own.tolist()) for own in np.split(flat, offsets[1:-1])]
         return pa.array(texts, pa.string())
 
     def _cut(self, characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +129,8 @@ class PieceModel:
         texts = fragments.to_numpy(zero_copy_only=False).tolist()
         expected = self._fragment_library.encode(texts, num_threads=1) if texts else []
         if not ids.equals(pa.array(expected, ids.type)):
-            wrong = next(text for text, *both in zip(texts, ids.to_pylist(), expected) if both[0] != both[1])
+            compared = zip(texts, ids.to_pylist(), expected)
+            wrong = next(text for text, ours, theirs in compared if ours != theirs)
             raise ConfigurationError(
                 f"The library encodes {wrong[:80]!r} otherwise: not a plain merge-type model."
             )

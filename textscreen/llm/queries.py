@@ -69,7 +69,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
-    quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_SCALE))
+    quantised = F.transform("embedding", lambda x: F.floor(x * VECTOR_SCALE))
     vector = F.when(F.forall("embedding", is_finite), sparse_vector(quantised))
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)

@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -58,7 +58,7 @@ def top_k(
     query_blocks = max(1, math.ceil(queries.count() / query_block))
     candidate_blocks = max(1, math.ceil(candidates.count() / candidate_block))
 
-    def in_tiles(side: DataFrame, own: tuple[int, int], other: tuple[int, int]):
+    def in_tiles(side: DataFrame, own: tuple[int, int], other: tuple[int, int]) -> GroupedData:
         """Each side's blocks are given by their count and their stride among the tiles."""
         home = F.pmod(F.hash("vec_id"), F.lit(own[0])) * own[1]
         tiles = F.sequence(home, home + (other[0] - 1) * other[1], F.lit(other[1]))
@@ -96,7 +96,7 @@ def _usable(rows: DataFrame, weight_type: str) -> DataFrame:
 class _Postings:
     """The inverted index of a block: for each term, the rows that hold it and their weights."""
 
-    def __init__(self, vectors: pa.ListArray, dtype: np.dtype):
+    def __init__(self, vectors: pa.ListArray, dtype: type):
         terms, weights = (field.to_numpy() for field in vectors.flatten().flatten())
         order = np.argsort(terms, kind="stable")
         terms, rows = terms[order], pc.list_parent_indices(vectors).to_numpy()[order]
@@ -112,7 +112,13 @@ class _Postings:
         entries = slice(self._offsets[number], self._offsets[number + 1])
         return self._rows[entries], self._weights[entries]
 
-    def scatter(self, number: int, scores: np.ndarray, rows: np.ndarray, factors: np.ndarray):
+    def longest(self) -> float:
+        """The greatest Euclidean length of a row, and at least 1."""
+        return math.sqrt(np.bincount(self._rows, np.square(self._weights)).max(initial=1))
+
+    def scatter(
+        self, number: int, scores: np.ndarray, rows: np.ndarray, factors: np.ndarray
+    ) -> None:
         """Add a posting list to some rows of the scores, scaled by each row's factor."""
         columns, weights = self.of(number)
         if len(columns) < DENSE_SHARE * self._n_rows:
@@ -156,11 +162,8 @@ def _accumulator_type(queries: pa.ListArray, candidates: pa.ListArray) -> type:
     """The narrowest type that holds every partial sum exactly."""
     if pa.types.is_floating(queries.type.value_type["weight"].type):
         return np.float64
-    bound = 1.0
-    for vectors in (queries, candidates):
-        sizes = np.abs(vectors.flatten().field("weight").to_numpy().astype(float))
-        bound *= np.bincount(pc.list_parent_indices(vectors), sizes).max(initial=1)
-    if bound >= 2.0**62:
+    bound = 1.000001 * _Postings(queries, float).longest() * _Postings(candidates, float).longest()
+    if bound >= 2**63:
         raise OverflowError("The scores may not fit in 64 bits; give the weights as doubles.")
     return np.int32 if bound < 2**31 else np.int64
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
+from textscreen.llm.ragged import struct_array
 from textscreen.operators.frames import task_count, with_fields
 from textscreen.operators.ordering import running_totals
-from textscreen.llm.ragged import struct_array
 from textscreen.session import concurrently
 from textscreen.sources.files import child
 
@@ -26,6 +26,8 @@ ROWS_FOLDER = "rows"
 MAX_BITS = 16
 SORT_KEY = np.dtype([("curve_index", np.int64), ("tie", np.int64)])
 
+Box = Mapping[str, tuple]
+
 
 def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
     """The places on the Hilbert curve of points given axis by axis (Skilling, 2004)."""
@@ -104,7 +106,7 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> No
     manifest.write.parquet(child(path, MANIFEST_FOLDER))
 
 
-def runs_within(spark: SparkSession, path: str, box: Mapping[str, tuple]) -> list[int]:
+def runs_within(spark: SparkSession, path: str, box: Box) -> list[int]:
     """The runs whose files may hold rows between the bounds that ``box`` gives per dimension."""
     manifest = spark.read.parquet(child(path, MANIFEST_FOLDER))
     for name, (low, high) in box.items():
@@ -112,7 +114,7 @@ def runs_within(spark: SparkSession, path: str, box: Mapping[str, tuple]) -> lis
     return sorted(manifest.select("run").toArrow()["run"].to_pylist())
 
 
-def read_shards(spark: SparkSession, path: str, box: Mapping[str, tuple] | None = None) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, box: Box | None = None) -> DataFrame:
     """The stored rows, or those within a box of inclusive bounds; other files are not opened."""
     rows = spark.read.parquet(child(path, ROWS_FOLDER))
     if box:

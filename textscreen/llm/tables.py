@@ -1,19 +1,22 @@
 """The declared schemas of the corpus tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from textscreen.sources.tables import table_path
+from textscreen.sources.tables import open_table, table_path
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table of a data folder with its declared columns and types."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows = open_table(spark, table_path(data_dir, name), schema.names)
+    return rows.select([rows[field.name].cast(field.dataType) for field in schema])

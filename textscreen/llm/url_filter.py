@@ -57,7 +57,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def rule_seeds(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each host's ``trust`` and ``distrust``: the shares of its pages that rules allow and block."""
+    """A host's ``trust`` and ``distrust`` as the shares of its pages that rules allow and block."""
     return (
         apply_rules(pages.select("url"), rules)
         .groupBy("host")
@@ -117,7 +117,8 @@ def filter_urls(
     ``edges`` and ``seeds``.
     """
     ruled = apply_rules(pages, rules).drop("trust", "distrust")
-    scored = SaltedRows(ruled, "host", F.struct("*")).join(host_reputation(edges, seeds), "left")
+    by_host = SaltedRows(ruled, "host", F.hash("url", F.spark_partition_id()))
+    scored = by_host.join(host_reputation(edges, seeds), "left")
     # Sums come out in any order, which rounding keeps from tipping a verdict.
     scored = scored.withColumns(
         {name: F.round(F.zeroifnull(name), 9) for name in ("trust", "distrust")}

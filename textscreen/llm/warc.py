@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from textscreen.functions.text import digest
 from textscreen.llm.batches import valid_text
 from textscreen.llm.warc_format import (
     READ_BYTES,
@@ -72,9 +73,8 @@ def write_archives(
     a response and the others revisit it. Every row gets a record, repeated rows too; rows without
     an id are responses. Null html is an empty payload and a null URL is ``about:blank``.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), valid_text("url").alias("url"), valid_text("html").alias("html")
-    ).withColumn("content", F.unhex(F.sha2("html", 256)))
+    texts = [valid_text(name).alias(name) for name in ("url", "html")]
+    rows = pages.select(F.col("page_id").cast("long"), *texts).withColumn("content", digest("html"))
     repeated = materialize(
         rows.groupBy("content")
         .agg(F.count("*").alias("count"), F.max("page_id").alias("original"))

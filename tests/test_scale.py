@@ -164,3 +164,12 @@ def test_worst_mistakes_are_cut_down_before_the_shuffle(skewed):
 def test_training_leaves_nothing_cached(spark, odd_dir, query):
     query(spark, odd_dir)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize(("count", "is_broadcast"), [(100, True), (101, False)])
+def test_ids_are_broadcast_only_within_the_limit(spark, setting, count, is_broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting(frames.BROADCAST_LIMIT_SETTING, str(100 * frames.BROADCAST_ID_BYTES))
+    chosen = spark.range(1000).join(frames.broadcast_if_few(spark.range(count)), "id", "semi")
+    assert ("BroadcastExchange" in physical_plan(chosen)) == is_broadcast
+    assert chosen.count() == count

@@ -27,6 +27,7 @@ from textscreen.sources.workspace import materialize
 
 MAX_EXAMPLES = 50_000
 NEIGHBOURS = 15
+STEM_LENGTH = 4
 # A standing vote for "clean", so that a few distant neighbours cannot carry the decision.
 ABSTENTION_WEIGHT = 0.5
 COPY_SHINGLE_WORDS = 5
@@ -39,7 +40,11 @@ SCORE_TYPE = (
 
 @dataclass(frozen=True)
 class WordSpace:
-    """The words that have a weight, and the unit TF-IDF vectors of texts over them."""
+    """The words that have a weight, and the unit TF-IDF vectors of texts over them.
+
+    A word without a weight counts as its stem, such as ``idio*``, if that has one. Forms that the
+    examples hold rarely or never are thus recognised too.
+    """
 
     words: pa.StringArray
     weights: np.ndarray
@@ -47,7 +52,10 @@ class WordSpace:
     def occurrences(self, texts: pa.StringArray) -> pa.ListArray:
         """For each text, the number of every weighted word in it, repeats included."""
         offsets, words = split_words(fold(texts))
-        terms = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        words = words.dictionary_encode()
+        forms = (words.dictionary, _stems(words.dictionary))
+        terms = pc.coalesce(*(pc.index_in(form, self.words) for form in forms))
+        terms = terms.fill_null(-1).take(words.indices).to_numpy()
         known = np.flatnonzero(terms >= 0)
         return list_array(np.searchsorted(known, offsets), terms[known])
 
@@ -171,19 +179,25 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     )
 
 
+def _stems(words: pa.StringArray) -> pa.StringArray:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LENGTH), "*", "")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of a slice each word occurs, and in how many toxic ones."""
+    """In how many examples of a slice each word and stem occurs, and in how many toxic ones."""
     for batch in batches:
         for part in (batch[bounds] for bounds in slice_bounds(batch["text"], 4 << 20)):
             offsets, words = split_words(fold(part["text"].cast(pa.string())))
-            encoded = words.dictionary_encode()
-            pairs = np.sort(owners_of(offsets) << 32 | encoded.indices.to_numpy())
-            rows, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            in_toxic = terms[part["toxic"].to_numpy()[rows] == 1]
-            toxic = np.bincount(in_toxic, minlength=len(encoded.dictionary))
-            yield pa.record_batch(
-                {"word": encoded.dictionary, "examples": np.bincount(terms), "toxic": toxic}
-            )
+            words = words.dictionary_encode()
+            stems = _stems(words.dictionary).dictionary_encode().take(words.indices)
+            for forms in (words, stems):
+                pairs = np.sort(owners_of(offsets) << 32 | forms.indices.to_numpy())
+                rows, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+                in_toxic = terms[part["toxic"].to_numpy()[rows] == 1]
+                toxic = np.bincount(in_toxic, minlength=len(forms.dictionary))
+                yield pa.record_batch(
+                    {"word": forms.dictionary, "examples": np.bincount(terms), "toxic": toxic}
+                )
 
 
 def _leaning_words(examples: DataFrame) -> WordSpace:

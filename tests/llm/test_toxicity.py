@@ -73,6 +73,17 @@ def test_only_the_insults_get_a_weight(model):
     assert set(model.space.words.to_pylist()) == {*INSULTS, "grob*", "snar*", "bl\xf6r*"}
 
 
+def test_many_examples_do_not_make_common_words_count(spark):
+    # Four in five clean texts hold "the", and every toxic one but a few: a sure, slight lean.
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id",
+        "int(id % 10 = 0) AS toxic",
+        "concat_ws(' ', id, IF(id div 10 % IF(toxic = 1, 9, 5) > 0, 'the', NULL),"
+        " IF(toxic = 1, 'grobnik', NULL)) AS text",
+    )
+    assert fit_toxicity(docs, docs).space.words.to_pylist() == ["grob*", "grobnik"]
+
+
 def test_evidence_is_the_nearest_examples_by_cosine(spark, texts, model):
     weights = dict(zip(model.space.words.to_pylist(), model.space.weights))
 

@@ -3,7 +3,7 @@
 What makes a text toxic is often a few words among hundreds, so over all words its nearest
 examples would share its topic and not its label. Each word's inverse document frequency, counted
 over the whole corpus, is therefore scaled by how strongly the word leans toxic among the examples.
-A word that leans no more than chance explains gets weight 0.
+A word that leans only slightly, or no more than chance explains, gets weight 0.
 """
 
 import math
@@ -32,6 +32,8 @@ STEM_LENGTH = 4
 ABSTENTION_WEIGHT = 0.5
 COPY_SHINGLE_WORDS = 5
 MAX_FLUKE_CHANCE = 1e-3
+# Among enough examples even "the" leans toxic beyond doubt, if toxic texts are a little longer.
+MIN_ODDS_RATIO = 3
 SCORE_TYPE = (
     "toxicity DOUBLE, toxic_words ARRAY<STRING>, "
     "neighbours ARRAY<STRUCT<example_id: BIGINT, toxic: INT, similarity: DOUBLE>>"
@@ -201,7 +203,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _leaning_words(examples: DataFrame) -> WordSpace:
-    """The words that lean toxic, weighted by their smoothed log odds ratio.
+    """The words that lean toxic by ``MIN_ODDS_RATIO``, weighted by their smoothed log odds ratio.
 
     By the Chernoff bound, a neutral word gets in with a chance below one in the number of examples,
     and below ``MAX_FLUKE_CHANCE``.
@@ -218,7 +220,8 @@ def _leaning_words(examples: DataFrame) -> WordSpace:
     share = toxic / F.col("examples")
     surprise = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
     leaning = F.log((toxic + rate) / (clean + 1 - rate)) - math.log(rate / (1 - rate))
-    chosen = counts.where((share > rate) & (surprise > -math.log(min(1 / total, MAX_FLUKE_CHANCE))))
+    is_no_fluke = surprise > -math.log(min(1 / total, MAX_FLUKE_CHANCE))
+    chosen = counts.where(is_no_fluke & (leaning >= math.log(MIN_ODDS_RATIO)))
     table = _fetch(materialize(chosen.select("word", leaning.alias("leaning")))).sort_by("word")
     return WordSpace(table["word"].combine_chunks().cast(pa.string()), table["leaning"].to_numpy())
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import as_tuples, assert_evenly_shuffled, physical_plan
+from tests.helpers import as_tuples, assert_evenly_shuffled, physical_plan, shuffled_bytes
 from tests.llm.helpers import by_id, with_clashing_columns
 from textscreen.errors import ConfigurationError
 from textscreen.llm.chat import (
@@ -123,6 +123,17 @@ def test_an_endless_conversation_is_shared_among_tasks_without_python(spark, set
     assert as_tuples(parts.agg(F.sum(F.size("violations")))) == [(0,)]
 
 
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    noise = "array_join(transform(sequence(1, 30), n -> md5(string(id * 30 + n))), '')"
+    turns = spark.range(4000).selectExpr(
+        "id div 4 AS conv_id", "id % 4 AS turn", "'user' AS role", f"{noise} AS text"
+    )
+    whole = whole_conversations(format_conversations(turns)).select(F.length("text"), "valid")
+    distinct_shuffles = set(map(tuple, shuffled_bytes(whole)))
+    assert sum(map(sum, distinct_shuffles)) < 1.3 * 4000 * 30 * 32
+
+
 @pytest.mark.parametrize(
     "fields", [{"escape": ""}, {"escape": "<"}, {"turn_start": "## "}, {"role_end": ""}]
 )

@@ -85,10 +85,10 @@ def format_conversations(
 ) -> DataFrame:
     """One row for each part of a conversation, which spans ``turns_per_part`` turn numbers.
 
-    Ordinary conversations are one part; an endless one is shared among many tasks. Returns
-    ``conv_id``, ``part``, the formatted ``text``, its ``segments`` (``text`` and ``loss``) and the
-    ``violations`` (``turn``, ``state`` and ``found``). After a violation the machine carries on
-    from the role that it found, so invalid conversations are formatted too.
+    Ordinary conversations are one part, marked ``whole``; an endless one is shared among many
+    tasks. Returns ``conv_id``, ``part``, the formatted ``text``, its ``segments`` (``text`` and
+    ``loss``) and the ``violations`` (``turn``, ``state`` and ``found``). After a violation the
+    machine carries on from the role that it found, so invalid conversations are formatted too.
 
     Every row is a turn, repeated rows included. Equal turn numbers go by role, then text, and
     null numbers come last. A null role or text is empty. Null ids form one conversation.
@@ -111,21 +111,31 @@ def format_conversations(
         F.lead("exit").over(in_order).isNull().alias("is_last"),
     )
     emitted = parts.join(borders, "key").select(
-        "key.*", _segments(template).alias("segments"), _violations(template).alias("violations")
+        "key.*",
+        ((F.col("entry") == START) & F.col("is_last")).alias("whole"),
+        _segments(template).alias("segments"),
+        _violations(template).alias("violations"),
     )
     return emitted.withColumn("text", F.array_join("segments.text", ""))
 
 
 def whole_conversations(parts: DataFrame) -> DataFrame:
-    """Put parts together for a consumer that needs each conversation in one row; add ``valid``."""
+    """Put parts together for a consumer that needs each conversation in one row; add ``valid``.
+
+    Only conversations of several parts are shuffled. Each must fit in a row, which parts need not.
+    """
     ordered = F.struct(F.col("part").isNull(), "part", "segments", "violations")
-    gathered = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(ordered)).alias("parts"))
-    whole = gathered.select(
-        "conv_id",
-        F.flatten("parts.segments").alias("segments"),
-        F.flatten("parts.violations").alias("violations"),
+    joined = (
+        parts.where(~F.col("whole"))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(ordered)).alias("parts"))
+        .select(
+            "conv_id",
+            F.flatten("parts.segments").alias("segments"),
+            F.flatten("parts.violations").alias("violations"),
+        )
     )
-    return whole.withColumns(
+    return joined.unionByName(parts.where("whole").select(joined.columns)).withColumns(
         {"text": F.array_join("segments.text", ""), "valid": F.size("violations") == 0}
     )
 

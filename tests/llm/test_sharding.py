@@ -43,7 +43,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     rows = spark.range(6400).selectExpr("id AS doc_id", "id % 80 AS x", "exp(id div 80) AS y")
-    write_shards(assign_shards(rows, ["x", "y"], 4, rows_per_file=100), str(tmp_path), ["x", "y"])
+    write_shards(assign_shards(rows, ["x", "y"], 4, file_size=100), str(tmp_path), ["x", "y"])
     assert len(runs_within(spark, str(tmp_path), {})) == 64
     assert len(list(tmp_path.glob("rows/*/*/*.parquet"))) == 64
     for name, (low, high) in {"x": (21, 28), "y": (1.0, 1000.0)}.items():
@@ -59,6 +59,17 @@ def test_one_crowded_cell_is_cut_like_any_other(spark):
     assert sorted(shard_sizes(sharded.collect())) == [3750] * 7 + [3751]
 
 
+def test_long_rows_side_by_side_on_the_curve_get_more_files(spark):
+    length = "CASE WHEN id < 400 THEN 1000 WHEN id % 2 = 0 THEN 10 END AS length"
+    rows = spark.range(4000).selectExpr("id AS doc_id", length)
+    sharded = assign_shards(rows, ["length"], 4, size="length", file_size=20_000).collect()
+    sizes = defaultdict(int)
+    for row in sharded:
+        sizes[row.run] += row.length or 1
+    assert shard_sizes(sharded) == [1000] * 4
+    assert max(sizes.values()) <= 21_000 and len(sizes) <= 25
+
+
 def test_nulls_and_repeated_rows(spark):
     rows = [
         (None, None, None, None, None),

@@ -19,6 +19,7 @@ from textscreen.sources.workspace import new_folder
 TOXICITY_THRESHOLD = 0.7
 SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+CHARS_PER_FILE = 256_000_000
 VECTOR_SCALE = 64
 QUERY_STRIDE = 20
 NEAREST_VECTORS = 20
@@ -53,7 +54,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents in 16 equally long shards, and list what the files then hold."""
     docs, path = read_table(spark, data_dir, "documents"), new_folder(spark, "shards")
-    sharded = sharding.assign_shards(docs, SHARD_DIMENSIONS, SHARDS)
+    sharded = sharding.assign_shards(
+        docs, SHARD_DIMENSIONS, SHARDS, size="n_chars", file_size=CHARS_PER_FILE
+    )
     sharding.write_shards(sharded, path, SHARD_DIMENSIONS)
     return sharding.read_shards(spark, path).select(
         "doc_id",

@@ -1,8 +1,8 @@
 """Shards in Hilbert-curve order, so that a filter on any of several columns skips most files.
 
 Each dimension is quantised by its exact ranks, and the cells are numbered along the curve. That
-order is cut into runs of equal length; a run is a file and consecutive runs are a shard. The cuts
-are found from the id and the dimensions alone, so whole rows are moved only once.
+order is cut into shards of equally many rows, and further into runs of equal size, one per file.
+The cuts are found from a few narrow columns, so whole rows are moved only once.
 """
 
 import functools
@@ -53,36 +53,40 @@ def assign_shards(
     shards: int,
     id_column: str = "doc_id",
     bits: int = 8,
-    rows_per_file: int = 100_000,
+    size: Column | str | None = None,
+    file_size: int = 100_000,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard``, the ``slot`` from 0 in the shard, and the file's ``run``.
 
-    The shards' row counts are at most one apart. Dimensions may be of any ordered atomic type,
-    and null counts as the lowest value. Rows of one cell go by a hash of their id, so a crowded
-    cell is cut like any other stretch. Only rows equal in both cell and id, as repeated rows
-    are, always stay together, and may make a shard larger by their number.
+    The shards' row counts are at most one apart. A run exceeds ``file_size`` by one row at most,
+    where a row counts as its ``size``, or as 1 if that is less, null or not given.
+
+    Dimensions may be of any ordered atomic type, and null counts as the lowest value. Rows of one
+    cell go by a hash of their id, so a crowded cell is cut like any other stretch. Only rows equal
+    in both cell and id, as repeated rows are, always stay together, and may make a shard and a run
+    larger by their number.
     """
     if shards < 1 or not dimensions or not 1 <= bits <= min(MAX_BITS, 63 // len(dimensions)):
         raise ConfigurationError("Give a shard, a dimension, and bits that fit a 63-bit index.")
-    total = rows.count()
-    wanted_files = max(total / rows_per_file, task_count(rows.sparkSession))
-    runs_per_shard = math.ceil(wanted_files / shards)
-    n_runs = shards * runs_per_shard
+    size = F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long")
+    total, total_size = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    run_size = max(1, min(file_size, math.ceil(total_size / task_count(rows.sparkSession))))
     keyed = rows.withColumn("curve_index", _curve_index(rows, dimensions, bits, total))
     tie = F.xxhash64(id_column)
-    keys = keyed.select(F.struct("curve_index", tie.alias("tie")).alias("key"))
-    cuts, starts = _cut_runs(keys, total, n_runs)
+    keys = keyed.select(F.struct("curve_index", tie.alias("tie")).alias("key"), size.alias("size"))
+    cuts, starts = _cut_runs(keys, total, shards, run_size)
+    first_runs = np.searchsorted(starts, np.arange(shards) * total // shards, "right") - 1
 
     @F.arrow_udf("run INT, shard INT, slot BIGINT")
     def find_run(curve_index: pa.Array, ties: pa.Array) -> pa.Array:
         run = np.searchsorted(cuts, _sort_keys(curve_index, ties), "right").astype(np.int32) - 1
-        shard = run // runs_per_shard
-        return struct_array(run=run, shard=shard, slot=starts[run] - starts[shard * runs_per_shard])
+        shard = np.searchsorted(first_runs, run, "right").astype(np.int32) - 1
+        return struct_array(run=run, shard=shard, slot=starts[run] - starts[first_runs[shard]])
 
     in_run = Window.partitionBy("shard", "run").orderBy("curve_index", tie)
     return (
         with_fields(keyed, find_run("curve_index", tie))
-        .repartitionById(n_runs, "run")
+        .repartitionById(max(len(cuts), 1), "run")
         .withColumn("slot", F.col("slot") + F.row_number().over(in_run) - 1)
     )
 
@@ -157,22 +161,28 @@ def _quantise(rows: DataFrame, name: str, cells: int, total: int) -> tuple[np.nd
     return scale["lowest"].to_numpy(), scale["cell"].to_numpy()
 
 
-def _cut_runs(keys: DataFrame, total: int, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
+def _cut_runs(
+    keys: DataFrame, total: int, shards: int, run_size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The first key of each run, and how many rows have a lower key."""
-    targets = np.array([run * total // n_runs for run in range(n_runs if total else 0)], np.int64)
-    end, start = F.col("running_count"), F.col("running_count") - F.col("count")
 
-    def targets_below(position: Column) -> Column:
-        return F.call_function("div", position * n_runs + total - 1, F.lit(max(total, 1)))
+    def spans_a_cut(measure: str, length: int, parts: int) -> Column:
+        """Whether a key's stretch of a measure holds a cut, with ``parts`` cuts per ``length``."""
+        end = F.col(f"running_{measure}")
+        before, after = (
+            F.call_function("div", place * parts + length - 1, F.lit(length))
+            for place in (end - F.col(measure), end)
+        )
+        return before < after
 
+    measured = keys.groupBy("key").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
     found = (
-        running_totals(keys.groupBy("key").count(), [], "key", ["count"])
-        .where(targets_below(start) < targets_below(end))
-        .select("key.*", start.alias("start"))
+        running_totals(measured, [], "key", ["count", "size"])
+        .where(spans_a_cut("count", max(total, 1), shards) | spans_a_cut("size", run_size, 1))
+        .select("key.*", (F.col("running_count") - F.col("count")).alias("start"))
         .toArrow()
         .sort_by("start")
     )
-    found = found.take(np.searchsorted(found["start"].to_numpy(), targets, "right") - 1)
     return _sort_keys(found["curve_index"], found["tie"]), found["start"].to_numpy()
 
 

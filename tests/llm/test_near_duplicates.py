@@ -18,7 +18,7 @@ from textscreen.llm.near_duplicates import Similarity, drop_near_duplicates, nea
 from textscreen.llm.ragged import offsets_of
 from textscreen.llm.union_find import LINK_SCHEMA, connected_components, spanning_stars
 from textscreen.llm.words import shingle_sets
-from textscreen.operators.frames import literal_table
+from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -126,14 +126,39 @@ def test_groups_equal_brute_force_when_nothing_fits_one_tile(spark):
     assert as_tuples(result) == brute_force(dict(enumerate(texts)), 2)
 
 
-def test_a_huge_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    seats, verified, base = [], near_duplicates._verified, prose(6, 150)
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts each sweep has sent to its tiles."""
+    counts, verified = [], near_duplicates._verified
 
     def counted(tiles, similarity):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return verified(tiles, similarity)
 
     monkeypatch.setattr(near_duplicates, "_verified", counted)
+    return counts
+
+
+def test_texts_that_only_share_a_passage_take_linear_work(spark, seats):
+    passage = prose(7, 75)
+    texts = [f"{passage} {prose(seed, 25)}" for seed in range(100, 2100)]
+    texts += [f"{text} again" for text in texts[:20]]
+    result = near_duplicate_groups(documents(spark, texts), Similarity(2, block_texts=32))
+    dropped = result.where("NOT kept").select("doc_id", "component_id")
+    assert as_tuples(dropped) == as_tuples((2000 + n, n) for n in range(20))
+    assert sum(seats) < 3 * len(texts)
+
+
+def test_near_copies_with_one_and_the_same_bucket_take_linear_work(spark, seats):
+    base = prose(8, 2000)
+    docs = documents(spark, [f"{base} copy{n}" for n in range(600)])
+    result = near_duplicate_groups(docs, Similarity(bands=3, band_slots=2, block_texts=16))
+    assert result.where("kept").count() == 1 and sum(seats) < 3 * 600
+
+
+def test_a_huge_group_of_near_copies_takes_linear_work(spark, seats, setting):
+    setting(BROADCAST_LIMIT_SETTING, "1000")
+    base = prose(6, 150)
     rows = [(n, f"{base} copy{n}") for n in range(3000)]
     rows += [(0, f"{base} copy0"), (None, base), (None, base), (5000, None), (5001, None)]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS))

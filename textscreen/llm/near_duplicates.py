@@ -1,34 +1,36 @@
 """Near-duplicate groups by SuperMinHash banding, exact verification and union-find.
 
-Equal texts are reduced to one. Texts whose signatures agree in a whole band share a bucket. The
-pairs of a bucket are never listed: texts meet in tiles of bounded size, where their full shingle
-sets are compared at once and only a spanning forest of the links comes out. There are two sweeps.
+Texts with equal sets are reduced to one. Texts whose signatures agree in a whole band share a
+bucket. The pairs of a bucket are never listed: texts meet in tiles of bounded size, where their
+full shingle sets are compared at once and only a spanning forest of the links comes out. There are
+two sweeps.
 
-1. Each text takes a seat in a tile of its two largest buckets. That is linear work, and as the
-   tiles overlap it connects even a huge group of near copies.
+1. Each text takes two seats, in small tiles of its largest buckets. That is linear work, and as
+   the tiles overlap it connects even a huge group of near copies.
 2. Buckets that still hold several groups are finished exhaustively, block against block. Blocks
-   of one large group need not meet each other. No candidate is thus ever dropped.
+   of one large group need not meet each other, and a text too much of which occurs in no other
+   group need not meet any. No candidate that could be a link is thus ever dropped.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.functions.text import digest
 from textscreen.llm.batches import map_texts, valid_text
-from textscreen.llm.ragged import owners_of, run_starts, struct_array
+from textscreen.llm.ragged import list_array, owners_of, run_starts, struct_array
 from textscreen.llm.superminhash import signatures
 from textscreen.llm.union_find import LINK_SCHEMA, connected_components, spanning_stars
 from textscreen.llm.words import shingle_sets
-from textscreen.operators.frames import unused_name, with_fields
+from textscreen.operators.frames import broadcast_if_few, with_fields
 from textscreen.operators.skew import SaltedRows, with_group_totals
 from textscreen.sources.workspace import materialize
 
-FIRST_SEATS = 2
 SHINGLES_PER_PRODUCT = 2048
+SKETCH_TYPE = "n_shingles BIGINT, digest BINARY, signature BINARY"
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,21 @@ class Similarity:
     block_texts: int = 512
     block_bytes: int = 2 << 20
 
+    def shingles(self, texts: pa.StringArray) -> pa.ListArray:
+        """Each text's set, as 64-bit hashes."""
+        offsets, shingles = shingle_sets(texts, self.shingle_words)
+        return list_array(offsets, shingles.view(np.int64))
+
     def sketch(self, texts: pa.StringArray) -> pa.StructArray:
-        """The size of each text's set, and a signature of one byte per slot."""
+        """The size and a digest of each text's set, and a signature of one byte per slot."""
         offsets, shingles = shingle_sets(texts, self.shingle_words)
         values = signatures(offsets, shingles, self.bands * self.band_slots).astype(np.uint8)
-        signature = pa.array([row.tobytes() for row in values], pa.binary())
-        return struct_array(n_shingles=np.diff(offsets), signature=signature)
+        digests = [hashlib.sha256(own).digest() for own in np.split(shingles, offsets[1:-1])]
+        return struct_array(
+            n_shingles=np.diff(offsets),
+            digest=pa.array(digests, pa.binary()),
+            signature=pa.array([row.tobytes() for row in values], pa.binary()),
+        )
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Compare the full sets of a tile's texts, and return a spanning forest of the links."""
@@ -75,20 +86,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     take no part: they are kept and have no component.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text().alias("text"))
-    measured = rows.withColumns({"digest": digest("text"), "weight": _weight(similarity)})
-    sketch = map_texts(similarity.sketch, "n_shingles BIGINT, signature BINARY", max_bytes=4 << 20)
-    sketches = materialize(with_fields(measured, sketch).drop("text"))
+    sketch = map_texts(similarity.sketch, SKETCH_TYPE, max_bytes=4 << 20)
+    weighed = rows.withColumn("weight", _weight(similarity))
+    sketches = materialize(with_fields(weighed, sketch).drop("text"))
     originals = materialize(
         sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         .groupBy("digest")
-        .agg(*(F.min(name).alias(name) for name in ("node", "weight", "signature")))
+        .agg(*(F.min_by(name, "node").alias(name) for name in ("node", "weight", "signature")))
     )
     candidates = materialize(_shared_buckets(originals, similarity).join(rows, "node"))
-    groups = connected_components(_verified(_first_tiles(candidates), similarity))
-    further = materialize(_verified(_remaining_tiles(candidates, groups, similarity), similarity))
-    if not further.isEmpty():
-        groups = connected_components(groups.unionByName(further))
-
+    groups = _linked_groups(candidates, similarity)
     by_digest = originals.join(groups, "node", "left").select(
         "digest", F.coalesce("parent", "node").alias("root")
     )
@@ -104,14 +111,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, and of repeated rows just one."""
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    copy = unused_name(docs, "copy")
-    return (
-        docs.join(dropped, "doc_id", "anti")
-        .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-        .where((F.col(copy) == 1) | F.col("doc_id").isNull())
-        .drop(copy)
+    affected = materialize(
+        near_duplicate_groups(docs, similarity)
+        .groupBy("doc_id")
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
     )
+    untouched = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
+    repeated_ids = broadcast_if_few(affected.where("kept").select("doc_id"))
+    once = docs.join(repeated_ids, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return untouched.union(once)
+
+
+def _linked_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Both sweeps. Each ``node`` that is linked with a smaller gets the smallest as ``parent``."""
+    groups = connected_components(_verified(_first_tiles(candidates), similarity))
+    unfinished = _unfinished(candidates, groups, similarity)
+    if unfinished.isEmpty():
+        return groups
+    texts = _in_units(_linkable(unfinished, candidates, similarity), similarity)
+    further = materialize(_verified(_remaining_tiles(texts, candidates), similarity))
+    return groups if further.isEmpty() else connected_components(groups.unionByName(further))
 
 
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,10 +145,11 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
         for band in range(similarity.bands)
     ]
     members = originals.select("node", "weight", F.explode(F.array(*keys)).alias("band_key"))
+    size, blocks = F.count("*"), _block_count(F.sum("weight"), similarity)
     bucket = F.struct(
-        F.count("*").alias("size"),
+        size.alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("name"),
-        _block_count(F.sum("weight"), similarity).alias("blocks"),
+        blocks.alias("tiles"),
     )
     shared = materialize(
         members.groupBy("band_key").agg(bucket.alias("bucket")).where(F.col("bucket.size") > 1)
@@ -146,14 +167,16 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _first_tiles(candidates: DataFrame) -> DataFrame:
-    """Seat each text in one block of each of its largest buckets."""
-    seats = candidates.select("node", "text", F.inline(F.slice("buckets", 1, FIRST_SEATS)))
-    return seats.withColumn("tile", _own_block("name", "blocks"))
+    """Seat each text in its two largest buckets, or twice in its only one if that is split."""
+    largest = F.col("buckets")[0]
+    second = F.coalesce(F.get("buckets", 1), F.when(largest["tiles"] > 1, largest))
+    seats = candidates.select("node", "text", F.posexplode(F.array(largest, second)))
+    number = F.pmod(F.xxhash64("pos", "node"), F.col("col.tiles"))
+    return seats.where(F.col("col").isNotNull()).withColumn("tile", F.xxhash64("col.name", number))
 
 
-def _remaining_tiles(candidates: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_tiles(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Tiles in which any two texts meet that share a bucket but not yet a group."""
-    texts = _in_units(_unfinished(candidates, groups, similarity), similarity)
     present = texts.select(F.explode("buckets").alias("name"), "unit", "blocks", "mixed").distinct()
     partners = present.select(
         "name", F.col("unit").alias("other_unit"), F.col("blocks").alias("other_blocks")
@@ -178,7 +201,7 @@ def _remaining_tiles(candidates: DataFrame, groups: DataFrame, similarity: Simil
 def _unfinished(candidates: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of buckets that hold several groups and did not sit in one tile.
 
-    Returns each text's open ``buckets``, its ``large_group`` if it has one, and its
+    Returns each text's open ``buckets``, its ``group``, that as ``large_group`` if it is, and its
     ``neighbourhood``: the largest bucket of any text that it shares an open bucket with.
     """
     sized = with_group_totals(groups, "parent", "node", members=(F.sum, F.lit(1)))
@@ -195,7 +218,7 @@ def _unfinished(candidates: DataFrame, groups: DataFrame, similarity: Similarity
     members = texts.withColumn("largest", F.col("buckets")[0]).select(
         "node", "weight", "group", "large_group", "largest", F.posexplode("buckets")
     )
-    seated_together = (F.col("pos") < FIRST_SEATS) & (F.col("col.blocks") == 1)
+    seated_together = (F.col("pos") < 2) & (F.col("col.tiles") == 1)
     compared = with_group_totals(
         members.withColumn("name", F.col("col.name")),
         "name",
@@ -207,11 +230,38 @@ def _unfinished(candidates: DataFrame, groups: DataFrame, similarity: Similarity
     )
     return materialize(
         compared.where((F.col("lowest") < F.col("highest")) & ~F.col("finished"))
-        .groupBy("node", "weight", "large_group")
+        .groupBy("node", "weight", "group", "large_group")
         .agg(F.max("reach")["name"].alias("neighbourhood"), F.collect_set("name").alias("buckets"))
     )
 
 
+def _linkable(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the texts that share too few shingles with all other groups together for a link.
+
+    Texts that have only a passage in common fill huge buckets, and go here with linear work.
+    """
+
+    def shingles_of(chosen: DataFrame) -> DataFrame:
+        rows = chosen.select("node", "group").join(candidates.select("node", "text"), "node")
+        sets = rows.withColumn("set", map_texts(similarity.shingles, "ARRAY<BIGINT>"))
+        return sets.select("node", "group", F.explode("set").alias("shingle"))
+
+    shared = materialize(
+        shingles_of(texts)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("shared"))
+        .where("shared")
+    )
+    loners = (
+        SaltedRows(shingles_of(texts.where("large_group IS NULL")), "shingle", "node", shared)
+        .join(shared, "left")
+        .groupBy("node")
+        .agg((100 * F.count("shared") < similarity.percent * F.count("*")).alias("alone"))
+        .where("alone")
+    )
+    return materialize(texts.join(loners, "node", "anti"))
+
+
 def _in_units(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each text's ``unit``, its large group or else its neighbourhood, and its ``blocks``."""
     mixed = F.col("large_group").isNull()

@@ -29,6 +29,7 @@ from textscreen.operators.frames import broadcast_if_few, with_fields
 from textscreen.operators.skew import SaltedRows, with_group_totals
 from textscreen.sources.workspace import materialize
 
+FIRST_TILE_TEXTS = 64
 SHINGLES_PER_PRODUCT = 2048
 SKETCH_TYPE = "n_shingles BIGINT, digest BINARY, signature BINARY"
 
@@ -149,7 +150,7 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.struct(
         size.alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("name"),
-        blocks.alias("tiles"),
+        F.greatest(F.ceil(size / FIRST_TILE_TEXTS), blocks).alias("tiles"),
     )
     shared = materialize(
         members.groupBy("band_key").agg(bucket.alias("bucket")).where(F.col("bucket.size") > 1)

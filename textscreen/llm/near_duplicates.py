@@ -95,7 +95,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .groupBy("digest")
         .agg(*(F.min_by(name, "node").alias(name) for name in ("node", "weight", "signature")))
     )
-    candidates = materialize(_shared_buckets(originals, similarity).join(rows, "node"))
+    bucketed = materialize(_shared_buckets(originals, similarity))
+    wanted = rows.join(broadcast_if_few(bucketed.select("node")), "node", "semi")
+    candidates = materialize(bucketed.join(wanted.dropDuplicates(["node"]), "node"))
     groups = _linked_groups(candidates, similarity)
     by_digest = originals.join(groups, "node", "left").select(
         "digest", F.coalesce("parent", "node").alias("root")

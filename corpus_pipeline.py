@@ -3,8 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet in the shared folder
 and read again as the next stage's ``docs``. ``sf_dir`` holds the tables ``documents``, ``labels``
 and ``benchmark``.
+
+Every stage reads whole texts, lets nulls in other columns pass, leaves out extra columns and turns
+an empty table into an empty one. Repeated rows share one fate until all but one of them go with
+the near copies.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,8 @@ from textscreen.llm.pieces import PieceModel, encode_pieces
 from textscreen.llm.tables import read_table
 from textscreen.llm.toxicity import fit_toxicity, score_toxicity
 from textscreen.operators.frames import spread
+from textscreen.session import local_settings, session_defaults, start_session
+from textscreen.sources.files import Location
 from textscreen.sources.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,10 +32,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.7 or more. Null and empty texts score like clean ones."""
+    """Drop documents that score 0.7 or more. Null and empty texts score like clean ones.
+
+    If the labels mark no word as toxic, as when they are all of one class, all documents stay.
+    """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs, model)
-    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(*DOCUMENT_COLUMNS)
+    if len(model.space.words):
+        docs = score_toxicity(docs, model).where(F.col("toxicity") < MAX_TOXICITY)
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +91,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, alone or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder of the tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new Parquet folder")
+    args = parser.parse_args(arguments)
+    spark = start_session()
+    if Location(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    with session_defaults(spark, local_settings(spark)):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

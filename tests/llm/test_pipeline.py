@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.helpers import by_id, prose, with_clashing_columns
 from textscreen.llm.tables import SCHEMAS
@@ -53,3 +55,19 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeyp
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path)).isEmpty()
+
+
+def test_labels_of_one_class_drop_nothing(spark, tmp_path):
+    docs = [(n, prose(n, 20), None, None, None) for n in range(9)]
+    folder = write_folder(spark, tmp_path, labels=[(n, 1) for n in range(5)])
+    table = literal_table(spark, docs, SCHEMAS["documents"])
+    assert corpus_pipeline.drop_toxic(spark, table, folder).count() == 9
+
+
+def test_the_command_stores_the_ids_in_a_new_folder_only(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, documents=[(1, "Hello there", "en", "web", 11)])
+    arguments = ["--data", folder, "--output", str(tmp_path / "ids")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert spark.read.parquet(arguments[-1]).first().n_tokens == 2

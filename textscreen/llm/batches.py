@@ -20,23 +20,20 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Cut a batch into runs of whole texts that exceed ``max_bytes`` by one text at most."""
+def slice_bounds(texts: pa.Array) -> list[slice]:
+    """Cut a batch into runs of whole texts that exceed ``SLICE_BYTES`` by one text at most."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return [slice(*ends) for ends in pairwise([*run_starts(starts // max_bytes), len(texts)])]
+    return [slice(*ends) for ends in pairwise([*run_starts(starts // SLICE_BYTES), len(texts)])]
 
 
 def map_texts(
-    function: Callable[[pa.StringArray], pa.Array],
-    return_type: str,
-    text: Column | str = "text",
-    max_bytes: int = SLICE_BYTES,
+    function: Callable[[pa.StringArray], pa.Array], return_type: str, text: Column | str = "text"
 ) -> Column:
     """The column that ``function`` makes of arrays of valid texts."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for bounds in slice_bounds(texts, max_bytes):
+            for bounds in slice_bounds(texts):
                 yield function(texts[bounds].cast(pa.string()))
 
     # Otherwise Spark copies the call into a filter on its result, and does the work twice.

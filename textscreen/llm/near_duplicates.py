@@ -87,7 +87,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     take no part: they are kept and have no component.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text().alias("text"))
-    sketch = map_texts(similarity.sketch, SKETCH_TYPE, max_bytes=4 << 20)
+    sketch = map_texts(similarity.sketch, SKETCH_TYPE)
     weighed = rows.withColumn("weight", _weight(similarity))
     sketches = materialize(with_fields(weighed, sketch).drop("text"))
     originals = materialize(

@@ -31,8 +31,6 @@ from textscreen.operators.frames import with_fields
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The larger a slice, the more of its fragments are repeats.
-SLICE_BYTES = 4 << 20
 TEXTS_PER_DECODE = 256
 # Appended to a model, this protocol buffer field makes its normaliser leave white space alone:
 # normalizer_spec { add_dummy_prefix: false, remove_extra_whitespaces: false }.
@@ -151,7 +149,7 @@ def encode_pieces(
         return struct_array(ids=ids, **({"decoded": model.decode(ids)} if decode else {}))
 
     fields = "ids ARRAY<INT>" + ", decoded STRING" * decode
-    return with_fields(docs, map_texts(encode, fields, max_bytes=SLICE_BYTES))
+    return with_fields(docs, map_texts(encode, fields))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:

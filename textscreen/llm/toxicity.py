@@ -188,7 +188,7 @@ def _stems(words: pa.StringArray) -> pa.StringArray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many examples of a slice each word and stem occurs, and in how many toxic ones."""
     for batch in batches:
-        for part in (batch[bounds] for bounds in slice_bounds(batch["text"], 4 << 20)):
+        for part in (batch[bounds] for bounds in slice_bounds(batch["text"])):
             offsets, words = split_words(fold(part["text"].cast(pa.string())))
             words = words.dictionary_encode()
             stems = _stems(words.dictionary).dictionary_encode().take(words.indices)

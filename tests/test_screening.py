@@ -126,6 +126,15 @@ def test_joining_and_broadcasting_agree(spark, setting, encoding):
     assert isinstance(word_lookup(weights, encoding), JoinLookup)
 
 
+def test_batches_that_are_looked_up_together_keep_their_rows(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    token = "IF(id = 0, '[BIAS]', concat('w', id)) AS token"
+    lookup = word_lookup(spark.range(50).selectExpr(token, "double(id) AS weight"), WordEncoding())
+    texts = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('w', nullif(id % 50, 0)) AS text")
+    sums = lookup.with_sums(texts).select("id", "sums.weight")
+    assert_same_rows(sums, [(n, float(n % 50) or None) for n in range(1000)])
+
+
 def test_upserts_replace_insert_keep_and_repeat(spark, tmp_path):
     def upsert(version, bias, ids):
         model = WordModel(literal_table(spark, [("[BIAS]", 0.0, bias)], SCHEMAS["saved_model"]))

@@ -5,6 +5,7 @@ A larger one is joined to blocks of texts. Either way Spark splits the words and
 adds up their weights, so the results are equal to the last bit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from textscreen.operators.token_blocks import TokenBlocks, block_count
 from textscreen.settings import MAX_TOKENS
 
 BIAS = "[BIAS]"
+# Arrow hashes the whole vocabulary for every lookup, so one must cover several times its bytes.
+LOOKUP_TO_VOCABULARY = 4
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,19 @@ def _doubles(names: list[str]) -> str:
     return f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in names)}>"
 
 
+def _gathered(batches: Iterator[pa.Array], min_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive batches joined into ones of at least ``min_bytes``, and then the rest."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 class BroadcastLookup:
     """Weights that every task holds in memory."""
 
@@ -57,9 +73,11 @@ class BroadcastLookup:
         shared, names = self._weights, self._names
 
         @F.arrow_udf(_doubles(names))
-        def sum_weights(tokens: pa.Array) -> pa.Array:
-            sums = _sum_weights(IdLists.look_up(tokens, shared.value["token"]), shared.value, names)
-            return pa.StructArray.from_arrays(sums, names, mask=tokens.is_null())
+        def sum_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = shared.value["token"]
+            for tokens in _gathered(batches, LOOKUP_TO_VOCABULARY * vocabulary.nbytes):
+                sums = _sum_weights(IdLists.look_up(tokens, vocabulary), shared.value, names)
+                yield pa.StructArray.from_arrays(sums, names, mask=tokens.is_null())
 
         # The mark stops Spark from copying the call into later filters and so scoring twice.
         return rows.withColumn("sums", sum_weights.asNondeterministic()(self._encoding.tokens()))

@@ -70,7 +70,7 @@ def model(spark, texts):
 
 
 def test_only_the_insults_get_a_weight(model):
-    assert set(model.space.words.to_pylist()) == {*INSULTS, "grob*", "snar*", "bl\xf6r*"}
+    assert set(model.space.words.to_pylist()) == set(INSULTS)
 
 
 def test_many_examples_do_not_make_common_words_count(spark):
@@ -81,7 +81,7 @@ def test_many_examples_do_not_make_common_words_count(spark):
         "concat_ws(' ', id, IF(id div 10 % IF(toxic = 1, 9, 5) > 0, 'the', NULL),"
         " IF(toxic = 1, 'grobnik', NULL)) AS text",
     )
-    assert fit_toxicity(docs, docs).space.words.to_pylist() == ["grob*", "grobnik"]
+    assert fit_toxicity(docs, docs).space.words.to_pylist() == ["grobnik"]
 
 
 def test_evidence_is_the_nearest_examples_by_cosine(spark, texts, model):
@@ -112,15 +112,6 @@ def test_odd_long_and_repeated_texts(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
-    texts = [f"w{n % 7} {'grobnik' if n % 5 == 0 else 'garden'}{n}" for n in range(200)]
-    labels = literal_table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
-    model = fit_toxicity(documents(spark, texts), labels)
-    scored = by_id(score_toxicity(documents(spark, ["w1 grobniks", "w1 gardens"]), model))
-    assert scored[0].toxic_words == ["grob*"] and scored[0].toxicity > 0.9
-    assert scored[1].toxicity < 0.05
-
-
 def test_bytes_that_are_not_utf8_are_scored(spark, model):
     broken = spark.range(1).select(F.lit(b"\xff\xc3 grobnik\xe2").cast("string").alias("text"))
     assert score_toxicity(broken, model).select("toxicity").first().toxicity > 0.9

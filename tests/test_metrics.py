@@ -4,6 +4,7 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.helpers import as_tuples, assert_same_rows, run_sql
@@ -13,6 +14,7 @@ from textscreen.operators.frames import literal_table
 from textscreen.operators.runs import best_epochs
 from textscreen.plans.evaluate import evaluate
 from textscreen.queries import corpus, evaluation, runs, runs_sql
+from textscreen.queries.inputs import saved_model
 from textscreen.sources.tables import table_path
 
 # F1 by epoch, with the epoch at which training stops and the one it keeps.
@@ -117,10 +119,13 @@ def test_evaluation_covers_exactly_the_held_out_rows(spark, data_dir):
         assert report[name][1:4] == (cells.sum(), *cells)
         assert report[name].accuracy == pytest.approx(matrix.trace() / max(matrix.sum(), 1))
 
-    on_test = evaluation.holdout_metrics(spark, data_dir).where("split = 'test'")
+    scored = saved_model(spark, data_dir).score(corpus.holdout_split(spark, data_dir))
+    on_test = metrics.quality(scored.withColumn("split", F.lit("test")), ["split"])
     scam = report["scam"]
     expected = [("test", len(losses), np.mean(losses), scam.accuracy, scam.f1)] if losses else []
-    assert_same_rows(on_test, expected)
+    assert_same_rows(on_test.select("split", "valid_rows", "loss", "accuracy", "f1"), expected)
+    trained = evaluation.holdout_metrics(spark, data_dir).where("split = 'test'")
+    assert as_tuples(trained.select("split", "examples")) == [row[:2] for row in expected]
 
 
 def test_evaluation_is_stored_and_logged(spark, sample_dir, tmp_path, caplog):

@@ -11,7 +11,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "?!... --", "\x00", "\U0001f600 \u4e2d\u6587 e
 # Names that the operators give to their results or to working columns.
 CLASHING_NAMES = """
     record salt copy key part count node digest weight tile content original name host verdict
-    trust shard slot run curve_index ids matches toxicity lang_pred Score a.b
+    trust shard slot run curve_index ids matches toxicity lang_pred Score a.b size rows whole kept
 """.split()
 
 

@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.helpers import by_id, prose, with_clashing_columns
@@ -20,7 +23,20 @@ def write_folder(spark, folder, **tables):
     return str(folder)
 
 
-def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeypatch):
+def with_dying_tasks(rows):
+    """Rows whose texts no task can read at its first attempt."""
+
+    @F.arrow_udf("STRING")
+    def fragile(texts: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test.")
+        return texts
+
+    return rows.withColumn("text", fragile("text"))
+
+
+@pytest.mark.parametrize("disturb", [with_clashing_columns, with_dying_tasks])
+def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeypatch, disturb):
     chance, item = random.Random(8), prose(-1, 30, ALPHABETS["front"])
     languages = chance.choices(list(ALPHABETS), k=200)
     texts = [prose(1000 + n, 80, ALPHABETS[lang]) for n, lang in enumerate(languages)]
@@ -40,7 +56,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeyp
         def run(session, rows, data_dir):
             assert tuple(rows.columns) == corpus_pipeline.DOCUMENT_COLUMNS
             inputs.append(set(by_id(rows.select("doc_id"))))
-            return stage(session, with_clashing_columns(rows), data_dir)
+            return stage(session, disturb(rows), data_dir)
 
         return run
 

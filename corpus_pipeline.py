@@ -10,11 +10,13 @@ the near copies.
 """
 
 import argparse
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.llm.batches import use_small_batches
 from textscreen.llm.decontamination import find_contamination
 from textscreen.llm.language import fit_language, identify_language
 from textscreen.llm.near_duplicates import drop_near_duplicates
@@ -30,7 +32,21 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MAX_TOXICITY = 0.7
 MIN_LANGUAGE_SCORE = 0.5
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(function: Stage) -> Stage:
+    """Give a stage only the documents' own columns, in batches that suit small executors."""
+
+    @functools.wraps(function)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        use_small_batches(spark)
+        return function(spark, docs.select(*DOCUMENT_COLUMNS), sf_dir)
+
+    return prepared
+
+
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more. Null and empty texts score like clean ones.
 
@@ -42,6 +58,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.select(*DOCUMENT_COLUMNS)
 
 
+@_stage
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not mainly in one of the corpus's languages, or have no letter.
 
@@ -53,20 +70,23 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.select(*DOCUMENT_COLUMNS)
 
 
+@_stage
 def drop_repeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies. Wordless texts all stay."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@_stage
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item. Null and empty texts hold none."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, none for a null text, and whether they decode to the text again."""
-    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), PieceModel.load(), decode=True).select(
+    return encode_pieces(docs, PieceModel.load(), decode=True).select(
         "doc_id",
         "lang",
         "source",

@@ -5,13 +5,20 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.llm.ragged import offsets_of, run_starts
 
 # Working arrays take some tens of times the bytes of the texts that they are made from.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, unless the user chose a size, hand Python one slice and not 10,000 texts."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def valid_text(text: Column | str = "text") -> Column:

@@ -11,7 +11,7 @@ from textscreen.operators import corpus_reports, frames, runs, traffic
 from textscreen.operators.corpus import deduplicate, unseen_texts
 from textscreen.operators.curves import worst_mistakes
 from textscreen.operators.ordering import shuffle_rows
-from textscreen.operators.skew import SaltedRows, with_group_totals
+from textscreen.operators.skew import SaltedRows, split_by_ids, split_crowded, with_group_totals
 from textscreen.operators.word_lookup import JoinLookup, WordEncoding
 from textscreen.plans import prepare
 from textscreen.queries import corpus, evaluation, preparation, screening, training
@@ -170,6 +170,17 @@ def test_training_leaves_nothing_cached(spark, odd_dir, query):
 def test_ids_are_broadcast_only_within_the_limit(spark, setting, count, is_broadcast):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting(frames.BROADCAST_LIMIT_SETTING, str(100 * frames.BROADCAST_ID_BYTES))
-    chosen = spark.range(1000).join(frames.broadcast_if_few(spark.range(count)), "id", "semi")
+    chosen, others = split_by_ids(spark.range(1000), spark.range(count))
     assert ("BroadcastExchange" in physical_plan(chosen)) == is_broadcast
-    assert chosen.count() == count
+    assert (chosen.count(), others.count()) == (count, 1000 - count)
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_crowded_keys_are_set_apart_at_any_broadcast_limit(spark, setting, limit):
+    setting(frames.BROADCAST_LIMIT_SETTING, limit)
+    key = "CASE WHEN id < 1000 THEN 'hot' WHEN id >= 2000 THEN string(id div 2) END AS key_hash"
+    rows = spark.range(3000).selectExpr("id AS `a.b`", key)
+    crowded, others = split_crowded(rows, ["key_hash"], 2)
+    assert_same_rows(crowded, rows.where("`a.b` < 2000"))
+    assert_same_rows(others, rows.where("`a.b` >= 2000"))
+    assert split_crowded(rows, ["key_hash"], 1000)[0] is None

@@ -1,12 +1,13 @@
 """Joins and group totals that hold up when one key has a large share of all rows."""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textscreen.operators.frames import task_count, unused_name
+from textscreen.operators.frames import BROADCAST_ID_BYTES, broadcast_limit, task_count, unused_name
+from textscreen.sources.workspace import materialize
 
 ROWS_PER_SALT = 256
 # The parts of a key fall on tasks at random, so it takes many of them to load the tasks evenly.
@@ -30,7 +31,7 @@ class SaltedRows:
         self._rows = rows.withColumn(self._salt, F.pmod(F.hash(identity), self._salts))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join to a table that has few rows per key."""
+        """An inner, left, semi or anti join to a table that has few rows per key."""
         copies = table.withColumn(self._salt, F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return self._rows.join(copies, [self._key, self._salt], how).drop(self._salt)
 
@@ -50,6 +51,39 @@ def _salt_count(counts: DataFrame, key: str) -> Column:
     return salts
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a stored table of one numeric column lists, and all other rows.
+
+    The ids are counted. Within the broadcast limit no row moves; beyond it, frequent ids are split
+    by the partition that their rows come from, which also tells repeated rows apart.
+    """
+    (key,) = ids.columns
+    if ids.count() * BROADCAST_ID_BYTES <= broadcast_limit(rows.sparkSession):
+        listed, others = (rows.join(F.broadcast(ids), key, how) for how in ("semi", "anti"))
+    else:
+        salted = SaltedRows(rows, key, F.spark_partition_id())
+        listed, others = (salted.join(ids, how) for how in ("semi", "anti"))
+    in_order = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return listed.select(in_order), others.select(in_order)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame | None, DataFrame]:
+    """The rows whose keys occur over ``limit`` times, None if there are none, and all other rows.
+
+    This lets a job take a costlier way for just the crowded rows. Keys are told apart by a hash, so
+    a rare key may pass for crowded, but never the reverse. Null is a key like any other.
+    """
+    name = unused_name(rows, "key_hash")
+    hashed = rows.withColumn(name, F.xxhash64(*keys))
+    crowded = materialize(hashed.groupBy(name).count().where(F.col("count") > limit).select(name))
+    if crowded.isEmpty():
+        return None, rows
+    listed, others = split_by_ids(hashed, crowded)
+    return listed.drop(name), others.drop(name)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, identity: str, **totals: tuple[Callable, Column | str]
 ) -> DataFrame:

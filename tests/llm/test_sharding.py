@@ -1,7 +1,7 @@
 """The Hilbert curve, the balance of shards, and the files that a filter can skip."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -80,8 +80,17 @@ def test_nulls_and_repeated_rows(spark):
     ]
     table = with_clashing_columns(literal_table(spark, rows, ODD_SCHEMA))
     sharded = assign_shards(table, ODD_DIMENSIONS, 16).collect()
-    assert sorted(shard_sizes(sharded)) == [1, 1, 1, 1, 3]
-    assert {row.text for row in sharded} == {row[-1] for row in rows}
+    assert sorted(shard_sizes(sharded)) == [1] * 7
+    assert Counter(row.text for row in sharded) == Counter(row[-1] for row in rows)
+
+
+@pytest.mark.parametrize("hot_id", ["1", "NULL"])
+def test_a_row_that_is_a_third_of_the_table_leaves_the_shards_equal(spark, hot_id):
+    rows = spark.range(30_001).selectExpr(f"IF(id % 3 = 1, {hot_id}, id) AS doc_id")
+    rows = rows.selectExpr("*", "doc_id % 7 AS x", "md5(string(nvl(doc_id, 1))) AS text")
+    sharded = assign_shards(rows, ["x"], 8)
+    assert sorted(shard_sizes(sharded.collect())) == [3750] * 7 + [3751]
+    assert as_tuples(sharded.select(rows.columns)) == as_tuples(rows)
 
 
 def test_an_empty_table_can_be_stored_and_read(spark, tmp_path):

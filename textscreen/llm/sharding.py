@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
 from textscreen.llm.ragged import struct_array
-from textscreen.operators.frames import task_count, with_fields
+from textscreen.operators.frames import task_count, unused_name, with_fields
 from textscreen.operators.ordering import running_totals
+from textscreen.operators.skew import split_crowded
 from textscreen.session import concurrently
 from textscreen.sources.files import child
+from textscreen.sources.workspace import materialize
 
 MANIFEST_FOLDER = "manifest"
 ROWS_FOLDER = "rows"
@@ -62,18 +64,23 @@ def assign_shards(
     where a row counts as its ``size``, or as 1 if that is less, null or not given.
 
     Dimensions may be of any ordered atomic type, and null counts as the lowest value. Rows of one
-    cell go by a hash of their id, so a crowded cell is cut like any other stretch. Only rows equal
-    in both cell and id, as repeated rows are, always stay together, and may make a shard and a run
-    larger by their number.
+    cell go by a hash of their id, so a crowded cell is cut like any other stretch. Rows that share
+    an id, or have none, go by their place in the input: each gets its own slot, and however many
+    they are, shards and runs keep their sizes.
     """
     if shards < 1 or not dimensions or not 1 <= bits <= min(MAX_BITS, 63 // len(dimensions)):
         raise ConfigurationError("Give a shard, a dimension, and bits that fit a 63-bit index.")
     size = F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long")
-    total, total_size = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    tie = unused_name(rows, "tie")
+    (total, total_size), told_apart = concurrently(
+        rows.sparkSession,
+        rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first,
+        functools.partial(_with_tie_break, rows, id_column, tie),
+    )
     run_size = max(1, min(file_size, math.ceil(total_size / task_count(rows.sparkSession))))
-    keyed = rows.withColumn("curve_index", _curve_index(rows, dimensions, bits, total))
-    tie = F.xxhash64(id_column)
-    keys = keyed.select(F.struct("curve_index", tie.alias("tie")).alias("key"), size.alias("size"))
+    keyed = told_apart.withColumn("curve_index", _curve_index(rows, dimensions, bits, total))
+    key = F.struct("curve_index", F.col(tie).alias("tie"))
+    keys = keyed.select(key.alias("key"), size.alias("size"))
     cuts, starts = _cut_runs(keys, total, shards, run_size)
     first_runs = np.searchsorted(starts, np.arange(shards) * total // shards, "right") - 1
 
@@ -88,6 +95,7 @@ def assign_shards(
         with_fields(keyed, find_run("curve_index", tie))
         .repartitionById(max(len(cuts), 1), "run")
         .withColumn("slot", F.col("slot") + F.row_number().over(in_run) - 1)
+        .drop(tie)
     )
 
 
@@ -128,6 +136,19 @@ def read_shards(spark: SparkSession, path: str, box: Box | None = None) -> DataF
     return rows
 
 
+def _with_tie_break(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add a hash that is each row's own.
+
+    Where the id cannot give one, the rows are numbered and stored, so that retries find the same.
+    """
+    repeated, single = split_crowded(rows, [id_column], 1)
+    single = single.withColumn(name, F.xxhash64(id_column))
+    if repeated is None:
+        return single
+    own = F.xxhash64(F.xxhash64(id_column), F.monotonically_increasing_id())
+    return single.union(materialize(repeated.withColumn(name, own)))
+
+
 def _curve_index(rows: DataFrame, dimensions: Sequence[str], bits: int, total: int) -> Column:
     jobs = [functools.partial(_quantise, rows, name, 1 << bits, total) for name in dimensions]
     scales = concurrently(rows.sparkSession, *jobs)

@@ -123,6 +123,19 @@ def test_an_endless_conversation_is_shared_among_tasks_without_python(spark, set
     assert as_tuples(parts.agg(F.sum(F.size("violations")))) == [(0,)]
 
 
+@pytest.mark.parametrize("turn", [3, None])
+def test_turns_that_share_a_number_are_cut_into_bounded_parts(spark, turn):
+    crowd = [("user", f"{n:03}") for n in range(150)] + [("assistant", "again")] * 150
+    rows = [(1, 0, "system", "first"), *((1, turn, *said) for said in crowd), (2, 0, "user", "hi")]
+    turns = literal_table(spark, rows, SCHEMAS["conversations"])
+    parts = format_conversations(turns, turns_per_part=16).where("conv_id = 1").collect()
+    assert max(part.text.count("<|im_start|>") for part in parts) == 16
+    assert sorted(part.part for part in parts) == list(range(len(parts)))
+    result = formatted(spark, rows, turns_per_part=16)
+    assert list(map(tuple, result[1].turns)) == [("system", "first"), *sorted(crowd)]
+    assert result == formatted(spark, rows, turns_per_part=1000)
+
+
 def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     noise = "array_join(transform(sequence(1, 30), n -> md5(string(id * 30 + n))), '')"

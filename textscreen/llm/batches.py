@@ -9,6 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.llm.ragged import offsets_of, run_starts
+from textscreen.llm.tables import valid_text
 
 # Working arrays take some tens of times the bytes of the texts that they are made from.
 SLICE_BYTES = 1 << 20
@@ -21,12 +22,6 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def valid_text(text: Column | str = "text") -> Column:
-    """A text that tasks can rely on: never null, and always well-formed UTF-8."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
-
-
 def slice_bounds(texts: pa.Array) -> list[slice]:
     """Cut a batch into runs of whole texts that exceed ``SLICE_BYTES`` by one text at most."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

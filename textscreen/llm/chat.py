@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
-from textscreen.llm.batches import valid_text
+from textscreen.llm.tables import valid_text
+from textscreen.operators.ordering import number_rows
+from textscreen.operators.skew import split_crowded
 
 # Roles are percent-encoded, so none of them can be taken for these two states.
 START, END = "<start>", "<end>"
@@ -83,35 +85,40 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
 ) -> DataFrame:
-    """One row for each part of a conversation, which spans ``turns_per_part`` turn numbers.
+    """One row for each part of a conversation, which holds ``turns_per_part`` turns at most.
 
     Ordinary conversations are one part, marked ``whole``; an endless one is shared among many
-    tasks. Returns ``conv_id``, ``part``, the formatted ``text``, its ``segments`` (``text`` and
-    ``loss``) and the ``violations`` (``turn``, ``state`` and ``found``). After a violation the
-    machine carries on from the role that it found, so invalid conversations are formatted too.
+    tasks, even if its turns all have one number or none. Returns ``conv_id``, ``part`` from 0, the
+    formatted ``text``, its ``segments`` (``text`` and ``loss``) and the ``violations`` (``turn``,
+    ``state`` and ``found``). After a violation the machine carries on from the role that it found,
+    so invalid conversations are formatted too.
 
     Every row is a turn, repeated rows included. Equal turn numbers go by role, then text, and
     null numbers come last. A null role or text is empty. Null ids form one conversation.
     """
     rows = turns.select(
         "conv_id",
-        F.expr(f"turn div {turns_per_part:d}").alias("part"),
+        F.expr(f"turn div {turns_per_part:d}").alias("stretch"),
         F.col("turn").cast("long"),
         F.url_encode(valid_text("role")).alias("role"),
         valid_text().alias("text"),
     )
     # As one struct the key matches its nulls, and the texts need no second shuffle for the join.
-    by_part = rows.withColumn("key", F.struct("conv_id", "part")).groupBy("key")
+    key = F.struct("conv_id", "stretch", "piece")
+    by_part = _in_pieces(rows, turns_per_part).withColumn("key", key).groupBy("key")
     spoken = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     parts = by_part.agg(spoken.alias("turns"))
-    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"))
+    in_order = Window.partitionBy("key.conv_id")
+    in_order = in_order.orderBy(F.asc_nulls_last("key.stretch"), "key.piece")
     borders = by_part.agg(F.max(F.struct("turn", "role"))["role"].alias("exit")).select(
         "key",
+        (F.row_number().over(in_order) - 1).alias("part"),
         F.lag("exit", default=START).over(in_order).alias("entry"),
         F.lead("exit").over(in_order).isNull().alias("is_last"),
     )
     emitted = parts.join(borders, "key").select(
-        "key.*",
+        "key.conv_id",
+        "part",
         ((F.col("entry") == START) & F.col("is_last")).alias("whole"),
         _segments(template).alias("segments"),
         _violations(template).alias("violations"),
@@ -124,7 +131,7 @@ def whole_conversations(parts: DataFrame) -> DataFrame:
 
     Only conversations of several parts are shuffled. Each must fit in a row, which parts need not.
     """
-    ordered = F.struct(F.col("part").isNull(), "part", "segments", "violations")
+    ordered = F.struct("part", "segments", "violations")
     joined = (
         parts.where(~F.col("whole"))
         .groupBy("conv_id")
@@ -159,6 +166,22 @@ def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Colu
     return F.array_join(F.transform(trained["text"], template.unescaped), "")
 
 
+def _in_pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Add a ``piece`` that rises within each ``stretch`` of turn numbers, every ``limit`` rows.
+
+    Only a stretch whose numbers repeat can hold more. Such rows are ranked by a sort across tasks.
+    """
+    crowded, ordinary = split_crowded(rows, ["conv_id", "stretch"], limit)
+    ordinary = ordinary.withColumn("piece", F.lit(0).cast("long"))
+    if crowded is None:
+        return ordinary
+    # The partition that a row comes from lets the sort cut even through equal rows.
+    order = F.struct(*rows.columns, F.spark_partition_id().alias("origin"))
+    ranked = number_rows(crowded.select(order.alias("row")), "row", "place")
+    pieces = ranked.select("row.*", F.expr(f"place div {limit:d}").alias("piece"))
+    return ordinary.unionByName(pieces.drop("origin"))
+
+
 def _segments(template: ChatTemplate) -> Column:
     """What the machine emits on leaving its start, for each turn, and on reaching its end."""
 

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
-from textscreen.llm.batches import map_texts, valid_text
+from textscreen.llm.batches import map_texts
 from textscreen.llm.edit_distance import WORD_BITS, best_end, least_distances
 from textscreen.llm.ragged import code_points, list_array, offsets_of, ranges, run_starts
+from textscreen.llm.tables import valid_text
 from textscreen.llm.words import fold, split_words
 from textscreen.sources.workspace import materialize
 

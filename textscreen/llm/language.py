@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.errors import InputError
-from textscreen.llm.batches import map_texts, valid_text
+from textscreen.llm.batches import map_texts
 from textscreen.llm.byte_gru import PADDING, ByteGru
 from textscreen.llm.ragged import (
     bytes_of,
@@ -26,6 +26,7 @@ from textscreen.llm.ragged import (
     run_starts,
     struct_array,
 )
+from textscreen.llm.tables import valid_text
 from textscreen.operators.frames import with_fields
 from textscreen.settings import SEED
 

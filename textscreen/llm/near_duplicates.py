@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.llm.batches import map_texts, valid_text
+from textscreen.llm.batches import map_texts
 from textscreen.llm.ragged import list_array, owners_of, run_starts, struct_array
 from textscreen.llm.superminhash import signatures
+from textscreen.llm.tables import valid_text
 from textscreen.llm.union_find import LINK_SCHEMA, connected_components, spanning_stars
 from textscreen.llm.words import shingle_sets
-from textscreen.operators.frames import broadcast_if_few, with_fields
-from textscreen.operators.skew import SaltedRows, with_group_totals
+from textscreen.operators.frames import with_fields
+from textscreen.operators.skew import SaltedRows, split_by_ids, with_group_totals
 from textscreen.sources.workspace import materialize
 
 FIRST_TILE_TEXTS = 64
@@ -96,7 +97,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .agg(*(F.min_by(name, "node").alias(name) for name in ("node", "weight", "signature")))
     )
     bucketed = materialize(_shared_buckets(originals, similarity))
-    wanted = rows.join(broadcast_if_few(bucketed.select("node")), "node", "semi")
+    wanted, _ = split_by_ids(rows, bucketed.select("node"))
     candidates = materialize(bucketed.join(wanted.dropDuplicates(["node"]), "node"))
     groups = _linked_groups(candidates, similarity)
     by_digest = originals.join(groups, "node", "left").select(
@@ -120,10 +121,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
         .where(~F.col("kept") | (F.col("rows") > 1))
     )
-    untouched = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
-    repeated_ids = broadcast_if_few(affected.where("kept").select("doc_id"))
-    once = docs.join(repeated_ids, "doc_id", "semi").dropDuplicates(["doc_id"])
-    return untouched.union(once)
+    _, untouched = split_by_ids(docs, affected.select("doc_id"))
+    repeated, _ = split_by_ids(docs, affected.where("kept").select("doc_id"))
+    return untouched.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def _linked_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:

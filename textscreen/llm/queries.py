@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.llm import sharding, url_filter
-from textscreen.llm.batches import valid_text
 from textscreen.llm.decontamination import find_contamination
 from textscreen.llm.language import fit_language, identify_language
 from textscreen.llm.near_duplicates import Similarity, near_duplicate_groups
 from textscreen.llm.pieces import PieceModel, encode_pieces
 from textscreen.llm.search import is_finite, sparse_vector, top_k
-from textscreen.llm.tables import read_table
+from textscreen.llm.tables import read_table, valid_text
 from textscreen.llm.toxicity import fit_toxicity, score_toxicity
 from textscreen.llm.url_filter import ALLOW, BLOCK, Rule
 from textscreen.operators.frames import spread

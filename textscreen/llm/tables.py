@@ -1,6 +1,7 @@
-"""The declared schemas of the corpus tables in a data folder."""
+"""The declared schemas of the corpus tables in a data folder, and how their texts are read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textscreen.sources.tables import open_table, table_path
@@ -20,3 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     rows = open_table(spark, table_path(data_dir, name), schema.names)
     return rows.select([rows[field.name].cast(field.dataType) for field in schema])
+
+
+def valid_text(text: Column | str = "text") -> Column:
+    """A text that tasks can rely on: never null, and always well-formed UTF-8."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))

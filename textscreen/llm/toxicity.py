@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
-from textscreen.llm.batches import map_texts, slice_bounds, valid_text
+from textscreen.llm.batches import map_texts, slice_bounds
 from textscreen.llm.block_max import BlockMaxIndex, SparseRows
 from textscreen.llm.ragged import list_array, offsets_of, owners_of, run_starts, struct_array
+from textscreen.llm.tables import valid_text
 from textscreen.llm.words import fold, shingle_sets, split_words
 from textscreen.operators.frames import broadcast_limit, collect_if_small, with_fields
 from textscreen.settings import SEED

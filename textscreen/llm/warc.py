@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from textscreen.functions.text import digest
-from textscreen.llm.batches import valid_text
+from textscreen.llm.tables import valid_text
 from textscreen.llm.warc_format import (
     READ_BYTES,
     RECORD_END,

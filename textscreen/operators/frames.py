@@ -78,15 +78,6 @@ def collect_if_small(rows: DataFrame, max_bytes: int) -> pa.Table | None:
     return rows.toArrow() if (size or 0) <= max_bytes else None
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Count a stored table of numeric ids, and mark it for broadcast only if it is within limits.
-
-    A large table that is filtered by few ids then need not be shuffled.
-    """
-    is_small = ids.count() * BROADCAST_ID_BYTES <= broadcast_limit(ids.sparkSession)
-    return F.broadcast(ids) if is_small else ids
-
-
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return STRING_OVERHEAD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -16,9 +16,10 @@ from textscreen.operators.word_lookup import WordEncoding
 from textscreen.plans.selection import promote_best_checkpoint
 from textscreen.queries.inputs import examples
 from textscreen.sources.commits import CommitLog
+from textscreen.sources.files import Location
 from textscreen.sources.stored_table import COMPACTION_FAN_IN, StoredTable
 from textscreen.sources.tables import SCHEMAS, read_table
-from textscreen.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from textscreen.sources.workspace import SHARED_FOLDER_SETTING, Relay, materialize, shared_folder
 
 
 def failing(rows):
@@ -113,3 +114,20 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(session("local[2]"))
     with pytest.raises(ConfigurationError, match=SHARED_FOLDER_SETTING):
         shared_folder(session("yarn"))
+
+
+def test_a_relay_keeps_only_its_last_step_and_what_it_did_not_make(spark):
+    def is_stored(table):
+        return all(Location(spark, file).exists() for file in table.inputFiles())
+
+    tables, outer = [materialize(spark.range(5))], Relay()
+    for _ in range(2):
+        with outer.step():
+            inner = Relay()
+            for _ in range(2):
+                with inner.step():
+                    tables.append(materialize(tables[-1].selectExpr("id + 1 AS id")))
+    with pytest.raises(InterruptedError), outer.step():
+        raise InterruptedError
+    assert list(map(is_stored, tables)) == [True, False, False, False, True]
+    assert sorted(row.id for row in tables[-1].collect()) == [4, 5, 6, 7, 8]

@@ -90,6 +90,11 @@ class Location:
         """Only for scratch folders that this run has just made."""
         self._system.deleteOnExit(self._path)
 
+    def remove_now(self) -> None:
+        """Remove a folder ahead of time if :meth:`remove_at_exit` marked it, and no other."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:

@@ -2,6 +2,9 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,9 @@ from textscreen.sources.files import Location, child, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each step of a relay that is under way in this thread, the folders made so far.
+_open_steps: ContextVar[tuple[list[Location], ...]] = ContextVar("open_steps", default=())
+
 
 @functools.cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
@@ -41,10 +47,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times.
 
-    The new subfolder is removed when the application ends.
+    The new subfolder is removed when the application ends, or earlier by a :class:`Relay`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    Location(spark, path).remove_at_exit()
+    folder = Location(spark, path)
+    folder.remove_at_exit()
+    for made in _open_steps.get():
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """A series of steps that each read only what the step before has materialised.
+
+    However many steps there are, the shared folder holds the tables of two at most.
+    """
+
+    def __init__(self):
+        self._previous: list[Location] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once the block has succeeded, remove what :func:`materialize` made in the one before."""
+        made: list[Location] = []
+        token = _open_steps.set((*_open_steps.get(), made))
+        try:
+            yield
+        finally:
+            _open_steps.reset(token)
+        for folder in self._previous:
+            folder.remove_now()
+        self._previous = made

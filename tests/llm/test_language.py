@@ -1,5 +1,8 @@
 """The recurrent network's gradients, and languages learned from made-up and sample texts."""
 
+import base64
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -64,6 +67,19 @@ def test_whole_texts_are_pooled_and_letterless_ones_are_undetermined(spark, mode
     assert identify_language(documents(spark, []), model).isEmpty()
 
 
+def test_coverage_tells_foreign_texts_from_mixed_ones(model):
+    mixed = " ".join(prose(7, 20, letters) for letters in ALPHABETS.values())
+    foreign = [
+        prose(8, 40, "\u0430\u0434\u0436\u043b\u0444\u044f"),
+        prose(9, 40, "\u4e2d\u6587\u5b57\u8bcd"),
+        base64.b64encode(random.Random(0).randbytes(300)).decode(),
+    ]
+    known, *unknown = model.predict(pa.array([mixed, *foreign, "123", ""])).to_pylist()
+    assert known["lang_score"] < 0.6 and known["lang_coverage"] > 0.95
+    assert all(row["lang_coverage"] < 0.2 for row in unknown)
+    assert all(row["lang_pred"] in ALPHABETS for row in unknown[: len(foreign)])
+
+
 def test_positions_are_labelled_where_the_language_changes(spark, model):
     first, second = prose(3, 50, ALPHABETS["greek"]), prose(4, 50, ALPHABETS["front"])
     rows = by_id(language_spans(documents(spark, [None, first + second, ""]), model))

@@ -1,7 +1,8 @@
 """Language identification by a recurrent network that labels every byte of a text.
 
 Texts are cut into windows, so that thousands of them advance through the network together. A
-document's probabilities are the mean over all its bytes.
+document's probabilities are the mean over all its bytes. Beside the languages, the network learns
+one class from random characters, which takes foreign scripts and encoded data.
 """
 
 import math
@@ -35,7 +36,13 @@ LETTER = r"\p{L}"
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 512
 MAX_LANGUAGES = 4096
-PREDICTION_TYPE = "lang_pred STRING, lang_score DOUBLE, lang_scores MAP<STRING, DOUBLE>"
+NOISE_WINDOWS = 2048
+# The ends of printable ASCII and of the two Unicode planes that hold living scripts and emoji.
+NOISE_RANGE_ENDS = (0x7F, 0x20000)
+NOISE_SPACE_SHARE = 0.1
+PREDICTION_TYPE = (
+    "lang_pred STRING, lang_score DOUBLE, lang_scores MAP<STRING, DOUBLE>, lang_coverage DOUBLE"
+)
 SPANS_TYPE = "ARRAY<STRUCT<lang: STRING, start: INT, end: INT>>"
 
 
@@ -57,7 +64,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the languages that its classes stand for, in alphabetical order."""
+    """A network and the languages that its classes after the first stand for, alphabetically."""
 
     languages: tuple[str, ...]
     network: ByteGru
@@ -65,25 +72,30 @@ class LanguageModel:
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
         """The pooled probabilities of each text, and the likeliest language."""
         offsets, data = bytes_of(texts)
-        pooled = np.zeros((len(texts), len(self.languages)))
+        pooled = np.full((len(texts), 1 + len(self.languages)), np.finfo(np.float32).tiny, float)
         for owners, _, probabilities in self._label(offsets, data):
             np.add.at(pooled, owners, probabilities.sum(axis=1, dtype=float).T)
         lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        pooled[:, 0] = pooled[~lettered] = 0
+        known = pooled.sum(axis=1)
         # The network computes in single precision, so further places would be noise.
-        pooled = (pooled * (lettered / np.maximum(np.diff(offsets), 1))[:, None]).round(5)
-        pooled = np.column_stack([np.zeros(len(texts)), pooled])
+        pooled = (pooled / np.where(known > 0, known, 1)[:, None]).round(5)
         names = pa.array([UNDETERMINED, *self.languages])
         rows, columns = np.nonzero(pooled)
         entries = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
         scores = pa.MapArray.from_arrays(entries, names.take(columns), pooled[rows, columns])
-        likeliest = names.take(pooled.argmax(axis=1))
-        return struct_array(lang_pred=likeliest, lang_score=pooled.max(axis=1), lang_scores=scores)
+        return struct_array(
+            lang_pred=names.take(pooled.argmax(axis=1)),
+            lang_score=pooled.max(axis=1),
+            lang_scores=scores,
+            lang_coverage=(known / np.maximum(np.diff(offsets), 1)).round(5),
+        )
 
     def spans(self, texts: pa.StringArray) -> pa.ListArray:
-        """The runs of characters in each text whose first bytes get the same label."""
+        """The runs of characters in each text whose first bytes have one likeliest language."""
         offsets, data = bytes_of(texts)
         labels = [
-            probabilities.argmax(axis=0).T[windows.T != PADDING]
+            probabilities[1:].argmax(axis=0).T[windows.T != PADDING]
             for _, windows, probabilities in self._label(offsets, data)
         ]
         labels = np.concatenate(labels) + 1 if labels else np.zeros(len(data), np.int64)
@@ -113,9 +125,12 @@ class LanguageModel:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``lang_score``, and all probabilities as ``lang_scores``.
 
-    They depend on the whole ``text`` and on nothing else, so repeated texts get the same. A text
-    that is null or has no letter is ``und`` with score 0, as is every text if the model learned
-    no language. A tie goes to the first language in alphabetical order. Nothing is shuffled.
+    These describe the part of the text that is in any learned language, whose share of all bytes is
+    ``lang_coverage``. A mix of learned languages thus has a low score but full coverage.
+
+    All depend on the whole ``text`` and on nothing else, so repeated texts get the same. A text
+    that is null or has no letter is ``und`` with score and coverage 0, as is every text if the
+    model learned no language. A tie goes to the alphabetically first. Nothing is shuffled.
     """
     return with_fields(docs, map_texts(model.predict, PREDICTION_TYPE))
 
@@ -133,9 +148,11 @@ def fit_language(labelled: DataFrame, training: Training = Training()) -> Langua
     sample = _sample_windows(labelled, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(training.seed)
-    network = ByteGru.initial(training.units, len(languages), random)
-    if len(languages) > 1:
-        offsets, data = bytes_of(sample["window"].combine_chunks().cast(pa.binary()))
+    network = ByteGru.initial(training.units, 1 + len(languages), random)
+    if len(languages):
+        texts = sample["window"].combine_chunks().cast(pa.binary())
+        offsets, data = bytes_of(pa.concat_arrays([texts, _noise(random)]))
+        labels = np.pad(labels + 1, (0, NOISE_WINDOWS))
         windows = _windows(data, offsets[:-1], offsets[1:])
         _descend(network, _batches(windows, labels, training, random), training)
     return LanguageModel(tuple(languages), network)
@@ -166,10 +183,19 @@ def _sample_windows(labelled: DataFrame, training: Training) -> pa.Table:
     )
 
 
+def _noise(random: np.random.Generator) -> pa.BinaryArray:
+    """Texts in no language. They lie so thinly on each script that any language in it prevails."""
+    ends = random.choice(NOISE_RANGE_ENDS, (NOISE_WINDOWS, 1))
+    logarithms = random.uniform(np.log(ord("!")), np.log(ends), (NOISE_WINDOWS, WINDOW_BYTES))
+    characters = np.exp(logarithms).astype("<i4")
+    characters[random.random(characters.shape) < NOISE_SPACE_SHARE] = ord(" ")
+    return pa.array([row.tobytes().decode("utf-32-le", "ignore").encode() for row in characters])
+
+
 def _batches(
     windows: np.ndarray, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows with a label per byte, each language equally often.
+    """Windows with a label per byte, each class equally often.
 
     A quarter switch to another window on the way, which teaches the network to notice changes of
     language. Another quarter end early, which teaches it short texts.

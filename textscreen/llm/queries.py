@@ -110,7 +110,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = spread(read_table(spark, data_dir, "documents")), _in_fold(2, of=4)
     model = fit_language(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_coverage").alias("coverage"),
     )
 
 

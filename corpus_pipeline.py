@@ -26,11 +26,11 @@ from textscreen.llm.toxicity import fit_toxicity, score_toxicity
 from textscreen.operators.frames import spread
 from textscreen.session import local_settings, session_defaults, start_session
 from textscreen.sources.files import Location
-from textscreen.sources.workspace import materialize
+from textscreen.sources.workspace import Relay, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MAX_TOXICITY = 0.7
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_COVERAGE = 0.5
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -60,13 +60,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not mainly in one of the corpus's languages, or have no letter.
+    """Drop documents that are not mainly in the corpus's languages, or have no letter.
 
+    Foreign scripts and encoded data go; texts that mix known languages, and very short ones, stay.
     The languages are learned from ``lang``. If no document names one, all stay.
     """
     model = fit_language(docs)
     if model.languages:
-        docs = identify_language(docs, model).where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+        docs = identify_language(docs, model).where(F.col("lang_coverage") >= MIN_LANGUAGE_COVERAGE)
     return docs.select(*DOCUMENT_COLUMNS)
 
 
@@ -106,10 +107,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, and return the stored result of the last."""
-    docs = spread(read_table(spark, sf_dir, "documents"))
+    """Apply all stages to the documents, and return the stored result of the last.
+
+    What a stage has stored is removed as soon as the next has finished.
+    """
+    docs, relay = spread(read_table(spark, sf_dir, "documents")), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with relay.step():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -42,6 +42,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeyp
     texts = [prose(1000 + n, 80, ALPHABETS[lang]) for n, lang in enumerate(languages)]
     texts[:40] = [f"{text} grobnik" for text in texts[:40]]
     texts[40:43] = [None, "", "1234 !!"]
+    texts[43], languages[43] = prose(43, 80, "\u0430\u0434\u0436\u043b\u0444\u044f"), None
+    texts[44] = " ".join(prose(44, 40, letters) for letters in ALPHABETS.values())
     texts[51:53], languages[51:53] = [texts[50], f"{texts[50]} hi"], [languages[50], None]
     texts[60] += f" {item[:50]}X{item[52:]}"
     texts[70] = prose(70, 100_000, ALPHABETS[languages[70]])
@@ -64,7 +66,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path, monkeyp
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     encoded = corpus_pipeline.run(spark, folder).collect()
     dropped = [before - after for before, after in zip(inputs, inputs[1:])]
-    assert dropped == [set(range(40)), {40, 41, 42}, {51, 52}, {60}]
+    assert dropped == [set(range(40)), {40, 41, 42, 43}, {51, 52}, {60}]
     assert len(encoded) == len(inputs[-1]) and {row.doc_id for row in encoded} == inputs[-1]
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in encoded)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textscreen.errors import ConfigurationError
 from textscreen.operators.skew import SaltedRows, with_group_totals
-from textscreen.sources.workspace import materialize
+from textscreen.sources.workspace import Relay, materialize
 
 DAMPING = 0.85
 TOLERANCE = 0.01
@@ -38,7 +38,7 @@ def host_reputation(
     own = materialize(_seed_scores(seeds))
     # Beside its score, a node carries what the last step added, which bounds all later steps.
     shares = [(damping * F.col(name) / F.col("degree")).alias(name) for name in ("score", "gain")]
-    scores, settled = own, False
+    scores, settled, relay = own, False, Relay()
     while not settled:
         for _ in range(STEPS_PER_CHECKPOINT):
             inflow = arcs.join(scores).select(F.col("receiver").alias("node"), *shares)
@@ -47,7 +47,8 @@ def host_reputation(
                 .groupBy("node")
                 .agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
             )
-        scores = materialize(scores)
+        with relay.step():
+            scores = materialize(scores)
         outstanding = F.sum("gain") * damping / (1 - damping) > tolerance * F.sum("score")
         settled = scores.groupBy("node.kind").agg(outstanding.alias("open")).where("open").isEmpty()
     return scores.groupBy("node.host").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.operators.skew import SaltedRows
-from textscreen.sources.workspace import materialize
+from textscreen.sources.workspace import Relay, materialize
 
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
 
@@ -38,10 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ("node", "parent")
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    relay = Relay()
     while True:
         parents = links.groupBy("node").agg(F.collect_set("parent").alias("parents"))
-        forest = materialize(parents.mapInArrow(_unite, LINK_SCHEMA))
-        unsettled = materialize(_unsettled(forest))
+        with relay.step():
+            forest = materialize(parents.mapInArrow(_unite, LINK_SCHEMA))
+            unsettled = materialize(_unsettled(forest))
         if unsettled.isEmpty():
             return forest
         children = SaltedRows(forest, "parent", "node")

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import shuffled_bytes
+from textscreen.models.word_model import WordModel
 from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
-from textscreen.operators.frames import literal_table
+from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
 from textscreen.operators.word_lookup import BIAS
+from textscreen.plans import evaluate
+from textscreen.plans.train import TEST_ROWS_TABLE
 
 
 @pytest.fixture(autouse=True)
@@ -45,3 +48,25 @@ def test_a_pass_over_cached_shards_moves_only_weights(examples, weights):
         shard_margins(shards, weights).count()
         # Once to the requests for their token, and once on to the shards.
         assert len(shuffled_bytes(shard_margins(shards, weights))) == 2
+
+
+def test_evaluating_a_large_model_picks_the_test_rows_once(
+    spark, weights, setting, tmp_path, monkeypatch
+):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    corpus = spark.range(1000).selectExpr("id AS row_id", "concat('w', id) AS text", "1 AS label")
+    listed = corpus.where("row_id < 100").select(F.xxhash64("row_id", "text").alias("row_key"))
+    model_path = str(tmp_path / "model")
+    WordModel.from_margin_weights(weights).save(model_path, **{TEST_ROWS_TABLE: listed})
+    watched = corpus.mapInArrow(counted, corpus.schema)
+    monkeypatch.setattr(evaluate, "read_corpus", lambda *_: watched)
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    assert evaluate.evaluate(spark, "corpus", model_path, str(tmp_path / "out")).f1 == 1.0
+    # Once to see that there are test rows, and once to pick them.
+    assert reads.value == 2 * 1000

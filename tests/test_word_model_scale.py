@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import shuffled_bytes
+from tests.helpers import physical_plan, shuffled_bytes
 from textscreen.models.word_model import WordModel
 from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
 from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
-from textscreen.operators.word_lookup import BIAS
+from textscreen.operators.word_lookup import BIAS, JoinLookup, WordEncoding
 from textscreen.plans import evaluate
 from textscreen.plans.train import TEST_ROWS_TABLE
 
@@ -70,3 +70,16 @@ def test_evaluating_a_large_model_picks_the_test_rows_once(
     assert evaluate.evaluate(spark, "corpus", model_path, str(tmp_path / "out")).f1 == 1.0
     # Once to see that there are test rows, and once to pick them.
     assert reads.value == 2 * 1000
+
+
+@pytest.mark.parametrize("mailed", [0, 2000])
+def test_joined_weights_shuffle_the_texts_once(examples, weights, mailed):
+    rows = examples.withColumn("text", F.expr(f"IF(row_id < {mailed}, 'w1 w1', text)"))
+    scored = JoinLookup(weights, WordEncoding()).with_sums(rows)
+    once = total_shuffled(rows.select("text").repartition(8, "text"))
+    result = scored.select("label", "sums")
+    *others, texts, reused = sorted(map(sum, shuffled_bytes(result)))
+    assert reused == texts and "ReusedExchange [text" in physical_plan(result)
+    assert texts + sum(others) < 1.5 * once
+    expected = 0.5 + F.regexp_count("text", F.lit(r"\bw1\b"))
+    assert scored.where(F.col("sums.weight") == expected).count() == rows.count()

@@ -1,13 +1,25 @@
 """What training and applying word models shuffle, and what their tasks hold in memory."""
 
+import tracemalloc
+from inspect import isgeneratorfunction
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan, shuffled_bytes
+from tests.helpers import assert_same_rows, physical_plan, shuffled_bytes
 from textscreen.models.word_model import WordModel
 from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
 from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
-from textscreen.operators.word_lookup import BIAS, JoinLookup, WordEncoding
+from textscreen.operators.id_lists import IdLists
+from textscreen.operators.word_lookup import (
+    BIAS,
+    BroadcastLookup,
+    JoinLookup,
+    WordEncoding,
+    word_lookup,
+)
 from textscreen.plans import evaluate
 from textscreen.plans.train import TEST_ROWS_TABLE
 
@@ -83,3 +95,69 @@ def test_joined_weights_shuffle_the_texts_once(examples, weights, mailed):
     assert texts + sum(others) < 1.5 * once
     expected = 0.5 + F.regexp_count("text", F.lit(r"\bw1\b"))
     assert scored.where(F.col("sums.weight") == expected).count() == rows.count()
+
+
+@pytest.fixture
+def many_weights(spark):
+    token = "IF(id = 0, '[BIAS]', concat('w', id)) AS token"
+    return spark.range(200_000).selectExpr(token, "double(id) AS weight")
+
+
+@pytest.fixture
+def lookup_bytes(monkeypatch):
+    """For each scoring function made so far, the bytes that Arrow allocates for one short text."""
+    functions, arrow_udf = [], F.arrow_udf
+
+    def noting(schema):
+        return lambda function: functions.append(function) or arrow_udf(function, schema)
+
+    def allocated(function):
+        pool, tokens = pa.default_memory_pool(), pa.array([[BIAS, "w7", "unknown"]])
+        before = pool.total_bytes_allocated()
+        list(function([tokens] if isgeneratorfunction(function) else tokens))
+        return pool.total_bytes_allocated() - before
+
+    monkeypatch.setattr(F, "arrow_udf", noting)
+    return lambda: [allocated(function) for function in functions]
+
+
+def test_scoring_needs_no_working_copy_of_the_vocabulary(spark, many_weights, lookup_bytes):
+    texts = literal_table(spark, [("w7 unknown w199999",), (None,)], "text STRING")
+    scored = WordModel.from_margin_weights(many_weights).score(texts)
+    assert_same_rows(scored.select("margin"), [(200_006.0,), (None,)])
+    assert max(lookup_bytes()) < 100_000
+
+
+@pytest.mark.parametrize("words", [0, 1, 2, 7])
+def test_tokens_are_found_wherever_they_sort(spark, words):
+    tokens = ["zz", "1", "\u4e2d", "a", "ab", "\xe9", "b"][:words]
+    known = {token: float(place) for place, token in enumerate(tokens, start=1)}
+    # A token that is listed again keeps its first weight, and a null one matches nothing.
+    rows = [(None, 9.0), *known.items(), (BIAS, 0.5), (BIAS, 9.0)]
+    lookup = word_lookup(literal_table(spark, rows, WEIGHT_SCHEMA), WordEncoding())
+    texts = [*tokens, "", "0", "aa", "\u9fa5"]
+    scored = lookup.with_sums(literal_table(spark, zip(texts), "text STRING"))
+    expected = [(text, 0.5 + known.get(text, 0)) for text in texts]
+    assert_same_rows(scored.select("text", "sums.weight"), expected)
+
+
+def test_weights_are_measured_as_a_task_holds_them(many_weights, setting):
+    held = sum(4 + len(row.token) + 8 for row in many_weights.collect())
+    for limit, kind in ((held, BroadcastLookup), (held - 1, JoinLookup)):
+        setting(BROADCAST_LIMIT_SETTING, str(limit))
+        assert isinstance(word_lookup(many_weights, WordEncoding()), kind)
+
+
+def test_reordering_and_scoring_a_shard_need_one_copy_of_its_ids():
+    rng = np.random.default_rng(0)
+    lengths, order = rng.integers(0, 50, 100_000), rng.permutation(100_000)
+    texts = IdLists.of_lengths(rng.integers(0, 500, lengths.sum()), lengths)
+    values = rng.normal(size=500)
+    tracemalloc.start()
+    try:
+        sums = texts.take(order).sums(values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * texts.ids.nbytes
+    assert np.array_equal(sums, np.bincount(texts.owners, values[texts.ids], len(texts))[order])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, shuffled_bytes
-from textscreen.models.word_model import WordModel
+from textscreen.models.word_model import WordModel, WordModelSet
 from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
 from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
 from textscreen.operators.id_lists import IdLists
@@ -161,3 +161,14 @@ def test_reordering_and_scoring_a_shard_need_one_copy_of_its_ids():
         tracemalloc.stop()
     assert peak < 1.5 * texts.ids.nbytes
     assert np.array_equal(sums, np.bincount(texts.owners, values[texts.ids], len(texts))[order])
+
+
+def test_a_model_per_category_needs_no_working_copy_either(spark, many_weights, lookup_bytes):
+    weight = F.col("weight")
+    by_category = {"sms": (F.lit(0.0), weight), "url": (F.when(weight < 10, weight), F.lit(0.0))}
+    rows = [(category, "w7 w199999") for category in ("sms", "url", "email")]
+    texts = literal_table(spark, rows, "category STRING, text STRING")
+    scored = WordModelSet(many_weights, by_category).score_by(texts, "category")
+    expected = [("sms", 200_006.0), ("url", -7.0), ("email", None)]
+    assert_same_rows(scored.select("category", "margin"), expected)
+    assert max(lookup_bytes()) < 100_000

@@ -172,3 +172,11 @@ def test_a_model_per_category_needs_no_working_copy_either(spark, many_weights,
     expected = [("sms", 200_006.0), ("url", -7.0), ("email", None)]
     assert_same_rows(scored.select("category", "margin"), expected)
     assert max(lookup_bytes()) < 100_000
+
+
+def test_two_models_on_the_same_rows_need_no_working_copies(spark, many_weights, lookup_bytes):
+    rows = literal_table(spark, [("w7 w199999",)], "text STRING")
+    for name, table in {"first": many_weights, "second": many_weights.where("weight < 10")}.items():
+        rows = WordModel.from_margin_weights(table).score(rows).withColumn(name, F.col("margin"))
+    assert_same_rows(rows.select("first", "second"), [(200_006.0, 7.0)])
+    assert 0 < sum(lookup_bytes()) < 200_000

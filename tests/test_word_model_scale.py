@@ -1,5 +1,6 @@
 """What training and applying word models shuffle, and what their tasks hold in memory."""
 
+import pickle
 import tracemalloc
 from inspect import isgeneratorfunction
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, shuffled_bytes
+from textscreen.models.naive_bayes import WordCounts
 from textscreen.models.word_model import WordModel, WordModelSet
 from textscreen.models.word_recipe import WEIGHT_SCHEMA, WordRecipe, shard_margins
 from textscreen.operators.frames import BROADCAST_LIMIT_SETTING, literal_table
@@ -180,3 +182,36 @@ def test_two_models_on_the_same_rows_need_no_working_copies(spark, many_weights,
         rows = WordModel.from_margin_weights(table).score(rows).withColumn(name, F.col("margin"))
     assert_same_rows(rows.select("first", "second"), [(200_006.0, 7.0)])
     assert 0 < sum(lookup_bytes()) < 200_000
+
+
+def test_tasks_hold_the_recurring_weights_of_each_category_once(spark, setting, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def noting(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    categories, words = ("sms", "email", "url"), 30_000
+    rows = spark.range(words).select(
+        F.lit(list(categories))[F.col("id") % 3].alias("category"),
+        (F.col("id") % 2).alias("label"),
+        F.format_string("w%05d w%05d", "id", F.col("id") % 7).alias("text"),
+    )
+    counts = WordCounts(rows, {name: F.col("category") == name for name in categories})
+    scored = counts.model_per_subset().score_by(rows, "category")
+    # A word takes 10 bytes with its offset, and its three weights would take 24.
+    assert max(sizes) < 18 * words
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    joined = counts.model_per_subset().score_by(rows, "category")
+    assert sorted(scored.collect()) == sorted(joined.collect())
+
+
+@pytest.mark.parametrize("distinct", [0, 1, 65_536, 65_537])
+def test_weights_stay_exact_however_many_differ(spark, many_weights, distinct):
+    table = many_weights.withColumn("weight", F.try_mod("weight", F.lit(distinct)) / 7)
+    numbers = [1, 32_768, 65_535, 65_536, 199_999]
+    texts = literal_table(spark, [(f"w{number} unknown",) for number in numbers], "text STRING")
+    scored = word_lookup(table, WordEncoding()).with_sums(texts)
+    expected = [number % distinct / 7 if distinct else 0.0 for number in numbers]
+    assert [row.sums.weight for row in scored.collect()] == expected

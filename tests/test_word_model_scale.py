@@ -6,6 +6,7 @@ from inspect import isgeneratorfunction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,3 +216,36 @@ def test_weights_stay_exact_however_many_differ(spark, many_weights, distinct):
     scored = word_lookup(table, WordEncoding()).with_sums(texts)
     expected = [number % distinct / 7 if distinct else 0.0 for number in numbers]
     assert [row.sums.weight for row in scored.collect()] == expected
+
+
+def test_a_task_holds_its_shard_as_texts_and_four_bytes_a_token(examples, weights):
+    def held(rows, texts, known):
+        size = rows["tokens"].nbytes + texts.ids.nbytes
+        return pa.table({"size": [size], "tokens": [len(texts.ids)]})
+
+    shards = WordRecipe(shards=2).deal(examples)
+    size, tokens = shards.apply(weights, held, "size LONG, tokens LONG").groupBy().sum().first()
+    (text_bytes,) = examples.agg(F.sum(F.octet_length("text"))).first()
+    assert tokens == 61 * examples.count()
+    assert size < 1.1 * text_bytes + 4 * tokens
+
+
+def test_a_shard_is_looked_up_and_totalled_without_a_second_copy_of_its_ids():
+    rng = np.random.default_rng(0)
+    lengths, values = rng.integers(0, 50, 100_000), rng.normal(size=100_000)
+    expected = IdLists.of_lengths(rng.integers(0, 500, lengths.sum()), lengths)
+    tokens = pa.array([f"w{number}" for number in range(500)])
+    words, missing = tokens.take(expected.ids), pa.array(lengths == 0)
+    joined = pc.binary_join(pa.ListArray.from_arrays(expected.offsets, words, mask=missing), " ")
+    chunks = pa.chunked_array([joined[:10_000], joined[10_000:]])
+    tracemalloc.start()
+    try:
+        texts = IdLists.look_up_joined(chunks, pa.chunked_array([tokens]))
+        totals = texts.totals(values, len(tokens))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * len(words)
+    assert np.array_equal(texts.ids, expected.ids)
+    assert np.array_equal(texts.offsets, expected.offsets)
+    assert np.array_equal(totals, np.bincount(expected.ids, values[expected.owners]))

@@ -47,7 +47,7 @@ def fit_logistic(
     is_bias = F.col("token") == BIAS
     with example_blocks(examples, rows, PRESENCE) as blocks:
         start = materialize(
-            blocks.rows.select(F.explode("tokens").alias("token"))
+            blocks.rows.select(F.explode(blocks.tokens).alias("token"))
             .groupBy("token")
             .agg(F.count("*").alias("row_count"))
             .where((F.col("row_count") >= min_rows) | is_bias)
